@@ -1,4 +1,7 @@
-"""Building blocks for expressions over many columns, whatever their names."""
+"""Building blocks for expressions over many columns, whatever their names.
+
+Every operation on a ``Column`` is a call to the JVM, so wide expressions are written as SQL text.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +19,29 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """The text as a SQL constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def double_literal(number: float | None) -> str:
+    """The number as a SQL constant of type double."""
+    return "double(NULL)" if number is None else f"double('{float(number)!r}')"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """SQL that is true where every condition holds, and when there are none."""
+    return " AND ".join(f"({condition})" for condition in conditions) or "true"
+
+
+def array_of(elements: Iterable[str], element_type: str) -> str:
+    """SQL for an array that has its type also when it is empty."""
+    return f"cast(array({', '.join(elements)}) AS array<{element_type}>)"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def array_literal(values: Iterable[object], element_type: str) -> Column:
@@ -26,11 +49,7 @@ def array_literal(values: Iterable[object], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition holds, and when there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def total(terms: Iterable[Column]) -> Column:
     """The sum of the terms within a row, a null term counting as 0."""
-    return reduce(operator.add, (F.coalesce(term, F.lit(0)) for term in terms), F.lit(0))
+    zero = F.lit(0)
+    return reduce(operator.add, (F.coalesce(term, zero) for term in terms), zero)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelward.functions.columns import double_literal, quoted
+
 SCORE_SCALE = 1e9
 SEED = 7
 
@@ -19,9 +21,9 @@ def percent(part: Column, whole: Column) -> Column:
     return F.coalesce(F.rint(F.try_divide(part * 10000.0, whole)) / 100, F.lit(0.0))
 
 
-def score_key(score: Column | str) -> Column:
+def score_key(score: str) -> Column:
     """A sort key that compares scores at 9 decimals, so that float noise breaks no tie."""
-    return F.rint((F.col(score) if isinstance(score, str) else score) * SCORE_SCALE)
+    return F.expr(f"rint({quoted(score)} * {double_literal(SCORE_SCALE)})")
 
 
 def significant(value: Column, digits: int) -> Column:
@@ -34,11 +36,11 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def min_max_scale(value: Column, low: float | None, high: float | None) -> Column:
-    """Map ``low`` to 0 and ``high`` to 1. A null value or a range without width gives 0."""
+def min_max_scale(name: str, low: float | None, high: float | None) -> str:
+    """SQL that maps ``low`` to 0 and ``high`` to 1. Null, or a range without width, gives 0."""
     if low == high:
-        return F.lit(0.0)
-    return F.coalesce((value.cast("double") - low) / float(high - low), F.lit(0.0))
+        return "0D"
+    return f"nvl(({quoted(name)} - {double_literal(low)}) / {double_literal(high - low)}, 0D)"
 
 
 def spread(value: Column | str) -> Column:
@@ -51,5 +53,5 @@ def fold_number(n_folds: int, *keys: str, seed: int = SEED) -> Column:
 
     MD5 is used because every engine has it, so the folds can be reproduced outside Spark.
     """
-    text = F.concat_ws(":", F.lit(str(seed)), *[F.col(key).cast("string") for key in keys])
-    return (F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") % n_folds).cast("int")
+    text = f"concat_ws(':', {seed}, {', '.join(map(quoted, keys))})"
+    return F.expr(f"int(bigint(conv(left(md5({text}), 8), 16, 10)) % {n_folds})")

@@ -1,7 +1,7 @@
-"""Arithmetic on ``array<double>`` columns.
+"""Arithmetic on ``array<double>`` columns, which are given by name.
 
-Cosine similarity is the dot product of two ``unit`` vectors, and Pearson correlation is the dot
-product of two ``centered_unit`` vectors, so one search serves both measures.
+Cosine similarity is the dot product of two ``unit`` vectors, and Pearson correlation is the same
+for ``centered`` vectors, so one search serves both measures.
 """
 
 from __future__ import annotations
@@ -10,28 +10,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column, right: Column) -> Column:
+def dot(left: str, right: str) -> Column:
     """The dot product of two vectors of equal length."""
-    return _sum(F.zip_with(left, right, lambda a, b: a * b))
+    return F.expr(_sum(f"zip_with({left}, {right}, (_a, _b) -> _a * _b)"))
 
 
-def unit(vector: Column) -> Column:
+def unit(vector: str) -> Column:
     """The vector scaled to length 1. An all-zero vector stays as it is."""
-    length = _repeated(F.sqrt(dot(vector, vector)), vector)
-    return F.zip_with(vector, length, lambda x, by: F.when(by > 0, x / by).otherwise(0.0))
+    length = f"sqrt({_sum(f'transform({vector}, _a -> _a * _a)')})"
+    return _each_with(vector, length, "if(_b > 0, _a / _b, 0D)")
 
 
-def centered_unit(vector: Column) -> Column:
-    """The vector less its mean, scaled to length 1. A constant vector gives null."""
-    mean = _repeated(_sum(vector) / F.size(vector), vector)
-    centered = F.zip_with(vector, mean, lambda x, by: x - by)
-    return F.when(F.array_min(vector) < F.array_max(vector), unit(centered))
+def centered(vector: str) -> Column:
+    """The vector less its mean."""
+    return _each_with(vector, f"{_sum(vector)} / size({vector})", "_a - _b")
 
 
-def _sum(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x)
+def varies(vector: str) -> Column:
+    """Whether the vector is not constant, and so has a correlation with others."""
+    return F.expr(f"array_min({vector}) < array_max({vector})")
 
 
-def _repeated(value: Column, like: Column) -> Column:
-    """Used inside a lambda, ``value`` would be computed anew for every position."""
-    return F.array_repeat(value, F.size(like))
+def _sum(vector: str) -> str:
+    return f"aggregate({vector}, 0D, (_sum, _term) -> _sum + _term)"
+
+
+def _each_with(vector: str, scalar: str, result: str) -> Column:
+    """Combine each ``_a`` with the scalar ``_b``, which inside a lambda would be computed anew."""
+    repeated = f"array_repeat({scalar}, size({vector}))"
+    return F.expr(f"zip_with({vector}, {repeated}, (_a, _b) -> {result})")

@@ -1,40 +1,39 @@
-"""Rules that repair values or reject rows."""
+"""Rules that repair values or reject rows. A rule over many columns is returned as SQL text."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import all_of, column, quoted
+from reelward.functions.columns import all_of, column, double_literal, quoted, text_literal
 
 
-def is_complete(names: Collection[str]) -> Column:
+def is_complete(names: Collection[str]) -> str:
     """True for the rows without a null in any of the columns."""
-    return F.expr(" AND ".join([f"{quoted(name)} IS NOT NULL" for name in names] or ["true"]))
+    return all_of(f"{quoted(name)} IS NOT NULL" for name in names)
 
 
-def limit_breaches(
-    limits: Mapping[str, float], truncated: Collection[str] = ()
-) -> dict[str, Column]:
+def limit_breaches(limits: Mapping[str, float], truncated: Collection[str] = ()) -> dict[str, str]:
     """Per limited column, whether the value is strictly above its limit. Null never is.
 
     The ``truncated`` columns are judged without their fraction.
     """
 
-    def breach(name: str, limit: float) -> Column:
-        value = column(name)
-        above = value >= math.floor(limit) + 1 if name in truncated else value > limit
-        return above.eqNullSafe(True)
+    def breach(name: str, limit: float) -> str:
+        above = f">= {math.floor(limit) + 1}" if name in truncated else f"> {double_literal(limit)}"
+        return f"({quoted(name)} {above}) IS TRUE"
 
     return {name: breach(name, limit) for name, limit in limits.items()}
 
 
-def avoids_values(banned: Mapping[str, str]) -> Column:
+def avoids_values(banned: Mapping[str, str]) -> str:
     """True for the rows in which no column holds its banned value. Null is not banned."""
-    return all_of(~column(name).eqNullSafe(value) for name, value in banned.items())
+    return all_of(
+        f"{quoted(name)} IS DISTINCT FROM {text_literal(value)}" for name, value in banned.items()
+    )
 
 
 def remap_categories(rows: DataFrame, name: str, mapping: DataFrame) -> DataFrame:
@@ -53,6 +52,6 @@ def fill_mode(rows: DataFrame, name: str) -> DataFrame:
         .dropna()
         .groupBy("value")
         .count()
-        .agg(F.min_by("value", F.struct(-F.col("count"), "value")))
+        .selectExpr("min_by(value, struct(-count, value))")
     )
     return rows.withColumn(name, F.coalesce(column(name), commonest.scalar()))

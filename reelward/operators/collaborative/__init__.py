@@ -3,5 +3,12 @@
 The modules here name the two sides of a rating by their role. An *entity* is what is compared
 with its own kind, and a *context* is what two entities can have in common. User-based models
 take users as entities and movies as contexts; item-based models swap them. Ratings come as
-``entity``, ``context`` and ``rating``, without nulls and with one row per entity and context.
+``entity``, ``context`` and a positive ``rating``, without nulls and with one row per entity and
+context. A *target* is a pair of an entity and a context whose rating is to be estimated.
 """
+
+TARGET = ["entity", "context"]
+
+# The rating scale, and how many neighbours are heard.
+LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
+N_NEIGHBORS = 40

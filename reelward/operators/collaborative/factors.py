@@ -26,9 +26,10 @@ class FactorModel:
     ) -> None:
         self._biases = Biases.fit(ratings, n_passes=3)
         # MLlib takes 32-bit ids, so both sides are numbered first.
+        known = {"entity": self._biases.entities, "context": self._biases.contexts}
         numbers = {
-            side: materialize(number_rows(known.select(side), [], [side], f"{side}_no"))
-            for side, known in (("entity", self._biases.entities), ("context", self._biases.contexts))
+            side: number_rows(rows.select(side), [], [side], f"{side}_no")
+            for side, rows in known.items()
         }
         n_ratings = ratings.count()
         if not n_ratings:
@@ -59,8 +60,7 @@ class FactorModel:
         joined = self._biases.with_baseline(targets)
         for side, factors in self._factors.items():
             joined = joined.join(factors.toDF(side, f"{side}_factors"), side, "left")
-        entity, context = F.col("entity_factors"), F.col("context_factors")
-        is_cold = entity.isNull() | context.isNull()
-        warm_estimate = on_scale(F.col("baseline") + dot(entity, context))
+        is_cold = F.expr("entity_factors IS NULL OR context_factors IS NULL")
+        warm_estimate = on_scale(F.col("baseline") + dot("entity_factors", "context_factors"))
         estimate = F.when(is_cold, self._biases.mean).otherwise(warm_estimate)
         return joined.select(*targets.columns, is_cold.alias("is_cold"), estimate.alias("estimate"))

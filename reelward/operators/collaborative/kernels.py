@@ -1,0 +1,231 @@
+"""The array arithmetic that one block of entities does on the lists that it reads."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reelward.functions.numbers import SCORE_SCALE
+from reelward.operators.collaborative import HIGHEST_RATING, LOWEST_RATING
+from reelward.operators.collaborative.measures import MEASURES, TERMS, Setting, terms_of
+
+
+def related_pairs(
+    reads: pa.Table, lists: pa.Table, measures: Sequence[str], min_support: int
+) -> pa.Table:
+    """The measures between the block's entities and the related entities with higher ids."""
+    pairs = _Pairs(reads, lists, measures, only_higher=True)
+    related = np.flatnonzero(pairs.n_shared >= min_support)
+    return pa.table(
+        {
+            "entity": pairs.entity[related],
+            "other": pairs.other[related],
+            "n_shared": pairs.n_shared[related],
+            **{name: pairs.scores(name, related)[0] for name in measures},
+        }
+    )
+
+
+def partners(reads: pa.Table, lists: pa.Table, settings: Sequence[Setting]) -> pa.Table:
+    """Per setting and target, the ``n_wanted`` best related raters of its context; all if null."""
+    pairs = _Pairs(reads, lists, [setting.measure for setting in settings], only_higher=False)
+    all_rows, all_pairs, all_ratings = pairs.raters_of_targets()
+    found = []
+    for number, (measure, min_support) in enumerate(settings):
+        related = np.flatnonzero(pairs.n_shared[all_pairs] >= min_support)
+        row, pair = all_rows[related], all_pairs[related]
+        score, hub_score = pairs.scores(measure, pair)
+        order = [-np.rint(score * SCORE_SCALE), pairs.other[pair]]
+        wanted = _among_first(row, order, pairs.reads["n_wanted"].to_numpy()[row])
+        columns = {
+            "setting": np.full(len(row), number, np.int32),
+            "entity": pairs.entity[pair],
+            "context": pairs.reads["target"].take(row),
+            "other": pairs.other[pair],
+            "rating": all_ratings[related],
+            "score": score,
+            "hub_score": pa.array(hub_score, from_pandas=True),
+        }
+        found.append(pa.table(columns).filter(wanted))
+    return pa.concat_tables(found)
+
+
+def leading_cells(reads: pa.Table, lists: pa.Table, groups: pa.Table, n: int, k: int) -> pa.Table:
+    """Estimate the contexts that an entity or its ordinary neighbours rated; null for its own.
+
+    Only those that can bear on the entity's best ``n`` are returned: the best ``n`` themselves, and
+    those that lie before the ``n``-th untouched context of their group.
+    """
+    cells = _Cells(reads, lists, groups)
+    estimate = cells.estimates(k)
+    is_best = _among_first(cells.asker, [-np.rint(estimate * SCORE_SCALE), cells.context], n)
+    n_touched_before = _rank_in_runs(cells.asker * groups.num_rows + cells.group)
+    is_early = cells.position - cells.start - n_touched_before < n
+    columns = {
+        "entity": cells.entity,
+        "context": cells.context,
+        "start": cells.start,
+        "estimate": pa.array(estimate, from_pandas=True),
+    }
+    return pa.table(columns).filter(is_best | is_early)
+
+
+def cell_counts(reads: pa.Table, lists: pa.Table, groups: pa.Table) -> pa.Table:
+    """Per entity and group, the number of contexts that it or its ordinary neighbours rated."""
+    cells = _Cells(reads, lists, groups)
+    number, first = _distinct(cells.asker * groups.num_rows + cells.group)
+    return pa.table(
+        {"entity": cells.entity[first], "start": cells.start[first], "count": np.bincount(number)}
+    )
+
+
+class _Pairs:
+    """Each entity of a block with each other entity in the lists that it reads, and their sums."""
+
+    def __init__(
+        self, reads: pa.Table, lists: pa.Table, measures: Sequence[str], only_higher: bool
+    ) -> None:
+        self.reads = reads = reads.sort_by("entity")
+        entity, other = reads["entity"].to_numpy(), _entries(lists, "other")
+        row, entry = _read(lists, "context", reads)
+        distinct = (np.less if only_higher else np.not_equal)(entity[row], other[entry])
+        self._row, self._entry = row, entry = row[distinct], entry[distinct]
+        self._asker = _codes(entity)
+        self._pair, first = _distinct(self._asker[row] * len(other) + _codes(other)[entry])
+        self._pair_row, self._pair_entry = row[first], entry[first]
+        self.entity, self.other = entity[self._pair_row], other[self._pair_entry]
+
+        self._rating = _entries(lists, "rating")
+        own, theirs, shared = _shared(reads["rating"].to_numpy()[row], self._rating[entry])
+        self._sums = {
+            term: np.bincount(self._pair, TERMS[term](own, theirs)) for term in terms_of(measures)
+        }
+        self.n_shared = np.bincount(self._pair, shared).astype(np.int64)
+        self._hubs = [
+            (reads[name].to_numpy(), _entries(lists, name))
+            for name in reads.column_names
+            if name.startswith("hub")
+        ]
+        for own, theirs in self._hubs:
+            self.n_shared += ~np.isnan(own)[self._pair_row] & ~np.isnan(theirs)[self._pair_entry]
+
+    def scores(self, measure: str, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A measure for some related pairs: over all shared contexts, and over shared hubs."""
+        terms, formula = MEASURES[measure]
+        n_hubs, in_hubs = np.zeros(len(pair)), np.zeros((len(terms), len(pair)))
+        for own, theirs in self._hubs:
+            *ratings, shared = _shared(own[self._pair_row[pair]], theirs[self._pair_entry[pair]])
+            n_hubs += shared
+            in_hubs += [TERMS[term](*ratings) for term in terms]
+        overall = formula(self.n_shared[pair], *in_hubs + [self._sums[t][pair] for t in terms])
+        with np.errstate(invalid="ignore"):
+            return overall, formula(n_hubs, *in_hubs)
+
+    def raters_of_targets(self) -> list[np.ndarray]:
+        """For each rater met of a target's context: the target's row, the pair and the rating.
+
+        A hub has no list, so its raters are looked for among the entity's own pairs.
+        """
+        asked = pc.is_valid(self.reads["target"]).to_numpy()[self._row]
+        parts = [(self._row[asked], self._pair[asked], self._rating[self._entry[asked]])]
+        for slot, (_, theirs) in enumerate(self._hubs):
+            targets = np.flatnonzero(self.reads["slot"].to_numpy() == slot)
+            which, pair = _matches(self._asker[targets], self._asker[self._pair_row])
+            rating = theirs[self._pair_entry[pair]]
+            rated = ~np.isnan(rating)
+            parts.append((targets[which[rated]], pair[rated], rating[rated]))
+        return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+
+class _Cells:
+    """Each entity of a block with each context in the lists that it reads, by position."""
+
+    def __init__(self, reads: pa.Table, lists: pa.Table, groups: pa.Table) -> None:
+        self._reads, self._lists, self._groups = reads.sort_by("entity"), lists, groups
+        entity, position = self._reads["entity"].to_numpy(), _entries(lists, "position")
+        self._row, self._entry = _read(lists, "other", self._reads)
+        self._askers = _codes(entity)
+        keys = self._askers[self._row] * position.max(initial=0) + position[self._entry]
+        self._cell, first = _distinct(keys)
+        row, entry = self._row[first], self._entry[first]
+        self.entity, self.asker = entity[row], self._askers[row]
+        self.context, self.position = _entries(lists, "context")[entry], position[entry]
+        starts = groups["start"].to_numpy()
+        self.group = np.searchsorted(starts, position, side="right")[entry] - 1
+        self.start = starts[self.group]
+
+    def estimates(self, k: int) -> np.ndarray:
+        """Hear the best ``k`` neighbours. A read of the entity's own list has no ``sim``."""
+        sim = self._reads["sim"].to_numpy()
+        voices = [(self._row, self._cell, _entries(self._lists, "deviation")[self._entry])]
+        for slot, of_group in enumerate(np.array(self._groups["signature"].to_pylist(), float).T):
+            related = np.flatnonzero(self._reads["slot"].to_numpy() == slot)
+            which, cell = _matches(self._askers[related], self.asker)
+            deviation = of_group[self.group[cell]]
+            rated = ~np.isnan(deviation)
+            voices.append((related[which[rated]], cell[rated], deviation[rated]))
+        row, cell, deviation = (np.concatenate(column) for column in zip(*voices, strict=True))
+        level = np.nan_to_num(-np.rint(sim * SCORE_SCALE), nan=-np.inf)
+        precedence = np.argsort(np.lexsort((self._reads["neighbor"].to_numpy(), level)))
+        weight = sim[row] * _among_first(cell, [precedence[row]], k)
+        mean = np.empty(len(self._askers))
+        mean[self._askers] = self._reads["mean"].to_numpy()
+        pull = np.bincount(cell, weight * deviation) / np.bincount(cell, weight)
+        return np.clip(mean[self.asker] + pull, LOWEST_RATING, HIGHEST_RATING)
+
+
+def _entries(lists: pa.Table, name: str) -> np.ndarray:
+    """One field of all the lists, end to end. Null becomes NaN."""
+    return pc.list_flatten(lists[name]).to_numpy()
+
+
+def _read(lists: pa.Table, key: str, reads: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each read with each entry of its list, as positions in ``reads`` and among the entries."""
+    field = next(name for name in lists.column_names if name not in (key, "block"))
+    wanted = pc.index_in(reads[key], lists[key]).fill_null(-1).to_numpy()
+    return _matches(wanted, pc.list_parent_indices(lists[field]).to_numpy())
+
+
+def _matches(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions on both sides of all equal values, the second array being sorted."""
+    starts = np.searchsorted(ordered, wanted)
+    lengths = np.searchsorted(ordered, wanted, side="right") - starts
+    shift = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    return np.repeat(np.arange(len(wanted)), lengths), np.arange(len(shift)) + shift
+
+
+def _codes(values: np.ndarray) -> np.ndarray:
+    """Number the distinct values from 0, in the order in which they first appear."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each key among the distinct ones, and a position at which each rank occurs."""
+    distinct, rank = np.unique(keys, return_inverse=True)
+    position = np.empty(len(distinct), np.int64)
+    position[rank] = np.arange(len(keys))
+    return rank, position
+
+
+def _shared(own: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both ratings, set to 0 where either is missing so that no term counts, and where not."""
+    shared = ~np.isnan(own + theirs)
+    return np.where(shared, own, 0.0), np.where(shared, theirs, 0.0), shared
+
+
+def _rank_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """Number the members of each run of equal values from 0."""
+    index = np.arange(len(ordered))
+    return index - np.maximum.accumulate(index * (np.diff(ordered, prepend=-1) != 0))
+
+
+def _among_first(group: np.ndarray, order: Sequence[np.ndarray], k: int | np.ndarray) -> np.ndarray:
+    """Whether each element is one of its group's first ``k``. Only larger groups are sorted."""
+    crowded = np.flatnonzero(np.bincount(group)[group] > k)
+    ranked = crowded[np.lexsort([keys[crowded] for keys in (*reversed(order), group)])]
+    first = np.ones(len(group), bool)
+    first[ranked] = _rank_in_runs(group[ranked]) < np.broadcast_to(k, group.shape)[ranked]
+    return first

@@ -1,182 +1,190 @@
-"""What pairs of entities have in common, without listing the pairs of the largest contexts.
+"""What entities have in common with each other, without a table of all their pairs.
 
-Pairing the raters of a context costs the square of their number, so a hit movie or a shared
-account would outweigh all else. Such contexts are *hubs*. An entity's ratings in the hubs are
-kept as a short array, its *signature*, and the hubs' part of any pair's sums is computed from
-two signatures. Pairs are formed in the ordinary contexts, in evenly sized tiles.
+Entities *meet* in the ordinary contexts that they share, and their signatures add what they share
+in hubs. Most entities meet the others within their block, which passes on only the pairs asked
+for. A heavy entity meets them in a join, whose sums Spark spreads over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import array_literal, total
+from reelward.functions.columns import total
+from reelward.operators.collaborative import TARGET, kernels
+from reelward.operators.collaborative.blocks import Blocks, Limits
+from reelward.operators.collaborative.hubs import Hubs
+from reelward.operators.collaborative.measures import MEASURES, TERMS, Setting, terms_of
 from reelward.operators.joins import tiled_join
+from reelward.operators.ranking import best_first, top_k_per_group
 from reelward.sources.workspace import materialize
 
-# A context with more ratings than this may be treated as a hub. No result depends on it.
-HUB_SIZE = 2_000
-
-# What one shared context adds to each sum of a pair, given the two ratings.
-_TERMS: dict[str, Callable[[Column, Column], Column]] = {
-    "difference": lambda own, other: own - other,
-    "squared_difference": lambda own, other: (own - other) * (own - other),
-    "product": lambda own, other: own * other,
-    "own_square": lambda own, other: F.when(other.isNotNull(), own * own),
-    "other_square": lambda own, other: F.when(own.isNotNull(), other * other),
-}
-SIMILARITIES = ("msd", "cosine")
-
-
-def measure(name: str, n_shared: Column, summed: Callable[[str], Column]) -> Column:
-    """``msd``, ``cosine`` or ``mean_diff`` over the shared ratings; null if there are none."""
-    if name == "msd":
-        return 1 / (1 + F.try_divide(summed("squared_difference"), n_shared))
-    if name == "cosine":
-        lengths = F.sqrt(summed("own_square") * summed("other_square"))
-        return F.try_divide(F.least(summed("product"), lengths), lengths)
-    if name == "mean_diff":
-        return F.try_divide(summed("difference"), n_shared)
-    raise ValueError(f"unknown measure {name!r}")
-
-
-@dataclass(frozen=True)
-class Hubs:
-    """The largest contexts, largest first.
-
-    Attributes:
-        ids: The hubs. Their order is that of the slots of a signature.
-        signatures: ``entity`` and ``signature``, for the entities with a rating in some hub.
-    """
-
-    ids: Sequence[int]
-    signatures: DataFrame
-
-    @classmethod
-    def of(cls, ratings: DataFrame, ids: Sequence[int]) -> Hubs:
-        """Gather the signatures for the given contexts."""
-        context = F.col("context")
-        slots = [F.max(F.when(context == hub, F.col("rating"))) for hub in ids]
-        signature = F.array(*slots).cast("array<double>").alias("signature")
-        signatures = ratings.where(context.isin(*ids)).groupBy("entity").agg(signature)
-        return cls(ids, materialize(signatures) if ids else signatures)
-
-    def holds(self, context: str = "context") -> Column:
-        """Whether the named column is a hub."""
-        return F.col(context).isin(*self.ids)
-
-    def slot(self) -> Column:
-        """The slot of ``context`` in a signature, from 0; null for an ordinary context."""
-        position = F.array_position(array_literal(self.ids, "long"), F.col("context"))
-        return (F.nullif(position, F.lit(0)) - 1).cast("int")
+# The most hubs. Where signatures get compared with each other there must be few distinct ones;
+# otherwise only their width counts.
+_MAX_COMPARED_HUBS = 4
+_MAX_HUBS = 16
+_PARTNERS = (
+    "setting int, entity long, context long, other long, rating double, score double, "
+    "hub_score double"
+)
 
-    def sign(self, rows: DataFrame, side: str) -> DataFrame:
-        """Add ``<side>_signature`` for the entity in column ``side``; null if it has none."""
-        return rows.join(self.signatures.toDF(side, f"{side}_signature"), side, "left")
 
-    def n_shared(self) -> Column:
-        """The number of hubs rated in both ``entity_signature`` and ``other_signature``."""
-        return total((own + other).isNotNull().cast("long") for own, other in self._slots())
-
-    def summed(self, term: str) -> Column:
-        """A sum over those hubs."""
-        return total(_TERMS[term](own, other) for own, other in self._slots())
+def related_pairs(
+    ratings: DataFrame, measures: Sequence[str], min_support: int, limits: Limits = Limits()
+) -> DataFrame:
+    """Every related pair, with ``entity`` below ``other``: its ``n_shared`` and ``measures``."""
+    hubs = Hubs.find(ratings, limits.list_length, _MAX_HUBS)
+    meetings = _meetings(ratings, hubs, n_skipped=min_support - 1)
+    blocks = Blocks(meetings, _as_raters(meetings), "context", limits)
+    pairs = blocks.run(
+        partial(kernels.related_pairs, measures=measures, min_support=min_support),
+        ", ".join(["entity long, other long, n_shared long", *[f"{m} double" for m in measures]]),
+    )
+    if blocks.heavy_reads is None:
+        return pairs
+    sums = _joined_sums(blocks.heavy_reads, meetings, measures).where("entity < other")
+    of_heavy = _with_hubs(sums, hubs).where(f"n_shared >= {min_support}")
+    scores = [_score(name, hubs).alias(name) for name in measures]
+    return pairs.unionByName(of_heavy.select("entity", "other", "n_shared", *scores))
 
-    def measure(self, name: str) -> Column:
-        """A measure for a pair that shares nothing but hubs."""
-        return measure(name, self.n_shared(), self.summed)
 
-    def _slots(self) -> list[tuple[Column, Column]]:
-        own, other = F.col("entity_signature"), F.col("other_signature")
-        return [(own[slot], other[slot]) for slot in range(len(self.ids))]
+class PartnerSearch:
+    """The *partners* of distinct targets: the related entities that rated the target's context.
 
+    With a ``min_support`` of 1 any two raters of a hub are related, which is too many to list. The
+    search then finds a hub target's *close* partners, which it meets in some ordinary context, and
+    leaves the *distant* ones to be worked out from their signatures.
 
-def largest(ratings: DataFrame, side: str, more_than: int, at_most: int) -> list[int]:
-    """The ids in column ``side`` that have ``more_than`` ratings, largest first."""
-    counts = ratings.groupBy(side).count().where(F.col("count") > more_than)
-    return [row[side] for row in counts.orderBy(F.desc("count"), side).take(at_most)]
+    If the targets concern only a few entities, ``asking`` should be a condition that finds them.
+    """
 
+    def __init__(
+        self,
+        ratings: DataFrame,
+        targets: DataFrame,
+        settings: Sequence[Setting],
+        k: int | None = None,
+        limits: Limits = Limits(),
+        asking: Column | str = "true",
+    ) -> None:
+        self.settings, self.k = list(settings), k
+        min_support = min(setting.min_support for setting in settings)
+        at_most = _MAX_COMPARED_HUBS if min_support == 1 else _MAX_HUBS
+        self.hubs = hubs = Hubs.find(ratings, limits.list_length, at_most)
+        self.has_distant_partners = min_support == 1 and bool(hubs.ids)
+        self._meetings = _meetings(ratings, hubs, at_most if min_support == 1 else min_support - 1)
+        self._targets = hubs.sign(targets.select(*TARGET), "entity")
+
+        n_wanted = F.lit(k).cast("int")
+        if self.has_distant_partners:
+            n_wanted = F.when(~hubs.holds(), n_wanted)
+        questions = self._targets.withColumns({"slot": hubs.slot(), "n_wanted": n_wanted}).selectExpr(
+            "entity",
+            "context AS target",
+            "if(slot IS NULL, context, NULL) AS context",
+            "slot",
+            "n_wanted",
+            *_hub_ratings(hubs),
+        )
+        reads = self._meetings.where(asking).unionByName(questions, allowMissingColumns=True)
+        self._blocks = Blocks(reads, _as_raters(self._meetings), "context", limits)
+
+    def partners(self) -> DataFrame:
+        """Per ``setting``, counted from 0, each target's best ``k`` partners; all if ``k`` is None.
+
+        A row has the partner as ``other``, its ``rating`` in the target's context, the setting's
+        measure as ``score`` and the same over the shared hubs alone as ``hub_score``. Where there
+        are distant partners, all close ones are returned.
+        """
+        found = self._blocks.run(partial(kernels.partners, settings=self.settings), _PARTNERS)
+        heavy = self._blocks.heavy_reads
+        return found if heavy is None else found.unionByName(self._joined_partners(heavy))
+
+    def hub_targets(self) -> DataFrame:
+        """The targets that can have distant partners, with their ``entity_signature``."""
+        return self._targets.where(self.hubs.holds()).dropna(subset="entity_signature")
+
+    def _joined_partners(self, reads: DataFrame) -> DataFrame:
+        measures = {setting.measure for setting in self.settings}
+        sums = materialize(_joined_sums(reads.where("target IS NULL"), self._meetings, measures))
+        asked = reads.dropna(subset="target").select(*TARGET, "target", "slot", "n_wanted")
+        raters = self._meetings.selectExpr("context", "entity AS other", "rating")
+        through_lists = tiled_join(asked, raters, "context").join(sums, ["entity", "other"], "left")
+        through_pairs = asked.dropna(subset="slot").join(sums, "entity")
+        met = _with_hubs(through_lists.unionByName(through_pairs, True), self.hubs).withColumns(
+            {"context": F.col("target"), "rating": F.expr("nvl(rating, other_signature[slot])")}
+        )
+        scores = {name: (_score(name, self.hubs), self.hubs.measure(name)) for name in measures}
+        per_setting = [
+            F.struct(F.lit(number), F.lit(min_support), *scores[measure]).cast(
+                "struct<setting: int, min_support: int, score: double, hub_score: double>"
+            )
+            for number, (measure, min_support) in enumerate(self.settings)
+        ]
+        partners = met.select("*", F.inline(F.array(*per_setting))).where(
+            "rating IS NOT NULL AND n_shared >= min_support"
+        )
+        if self.k is not None:
+            # A partner that is wanted whatever its rank forms a group of its own.
+            apart = partners.selectExpr("*", "if(n_wanted IS NULL, other, NULL) AS apart")
+            order = best_first("score", "other")
+            partners = top_k_per_group(apart, ["setting", *TARGET, "apart"], order, self.k)
+        return partners.select("setting", *TARGET, "other", "rating", "score", "hub_score")
 
-def find_hubs(ratings: DataFrame, min_support: int, hub_size: int = HUB_SIZE) -> Hubs:
-    """The hubs of a rating table.
 
-    When one shared context relates two entities, signatures get compared with each other, so
-    there must be few distinct ones. Otherwise only their width counts.
-    """
-    return Hubs.of(ratings, largest(ratings, "context", hub_size, 4 if min_support == 1 else 16))
+def swap_sides(rows: DataFrame) -> DataFrame:
+    """Let entities and contexts trade places."""
+    return rows.withColumns({"entity": F.col("context"), "context": F.col("entity")})
 
 
-def related_pairs(
-    ratings: DataFrame, hubs: Hubs, min_support: int, measures: Sequence[str]
-) -> DataFrame:
-    """Every pair with at least ``min_support`` shared contexts, with ``entity`` below ``other``.
+def _meetings(ratings: DataFrame, hubs: Hubs, n_skipped: int) -> DataFrame:
+    """Where each entity meets others, with its signature spelled out as ``hub0``, ``hub1``, ...
 
-    Returns ``n_shared`` and the ``measures``. Each entity sits out its ``min_support - 1``
-    largest hubs when pairs are formed. No related pair is lost by that, since the smallest
-    context that it shares is not among them (prefix filtering, Chaudhuri et al., ICDE 2006).
+    It sits out its ``n_skipped`` largest hubs. No pair with more shared contexts than that is lost,
+    since its smallest one is not among them (prefix filtering, Chaudhuri et al., ICDE 2006). In its
+    other hubs it has a null ``rating``, as the signatures account for the values there.
     """
-    n_larger_hubs = F.size(F.array_compact(F.slice("entity_signature", 1, hubs.slot())))
-    return _pairs(ratings, hubs, min_support, measures, n_larger_hubs >= min_support - 1)
-
-
-def close_pairs(ratings: DataFrame, hubs: Hubs, measures: Sequence[str]) -> DataFrame:
-    """As ``related_pairs``, for the pairs that share an ordinary context. Their hubs count too."""
-    return _pairs(ratings, hubs, 1, measures, F.lit(False))
+    meetings = (
+        hubs.sign(ratings, "entity")
+        .withColumn("slot", hubs.slot())
+        .where(f"slot IS NULL OR size(array_compact(slice(entity_signature, 1, slot))) >= {n_skipped}")
+        .selectExpr(*TARGET, "if(slot IS NULL, rating, NULL) AS rating", *_hub_ratings(hubs))
+    )
+    return materialize(meetings) if hubs.ids else ratings.select(*TARGET, "rating")
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair as seen from either of its entities."""
-    turned = pairs.withColumns({"entity": F.col("other"), "other": F.col("entity")})
-    if "mean_diff" in pairs.columns:
-        turned = turned.withColumn("mean_diff", -F.col("mean_diff"))
-    return pairs.unionByName(turned)
+def _hub_ratings(hubs: Hubs) -> list[str]:
+    return [f"entity_signature[{slot}] AS hub{slot}" for slot in range(len(hubs.ids))]
 
 
-def swap_sides(rows: DataFrame) -> DataFrame:
-    """Let entities and contexts trade places."""
-    return rows.withColumns({"entity": F.col("context"), "context": F.col("entity")})
+def _as_raters(meetings: DataFrame) -> DataFrame:
+    return meetings.withColumnRenamed("entity", "other")
 
 
-def _pairs(
-    ratings: DataFrame, hubs: Hubs, min_support: int, measures: Sequence[str], meets_in_hub: Column
-) -> DataFrame:
-    """A hub rating that ``meets_in_hub`` only brings pairs together; signatures add its value."""
-    rated_hubs = total(
-        F.when(F.col("entity_signature")[slot].isNotNull(), 1 << slot)
-        for slot in range(len(hubs.ids))
-    )
-    sides = (
-        hubs.sign(ratings, "entity")
-        .where(~hubs.holds() | meets_in_hub)
-        .select("context", "entity", F.when(~hubs.holds(), F.col("rating")), rated_hubs)
+def _joined_sums(own: DataFrame, meetings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per ``entity`` of ``own`` and ``other`` entity that it meets, their sums outside the hubs."""
+    ratings = F.col("own_rating"), F.col("other_rating")
+    met = tiled_join(
+        own.selectExpr("context", "entity", "rating AS own_rating"),
+        meetings.selectExpr("context", "entity AS other", "rating AS other_rating"),
+        "context",
     )
-    own, other = F.col("own_rating"), F.col("other_rating")
-    n_hubs = F.bit_count(F.col("own_hubs").bitwiseAND(F.col("other_hubs")))
-    ordinary = (
-        tiled_join(
-            sides.toDF("context", "entity", "own_rating", "own_hubs"),
-            sides.toDF("context", "other", "other_rating", "other_hubs"),
-            "context",
-        )
-        .where(F.col("entity") < F.col("other"))
-        .groupBy("entity", "other")
-        .agg(
-            (F.count(own) + F.max(n_hubs)).alias("n_shared"),
-            *[F.sum(term(own, other)).alias(name) for name, term in _TERMS.items()],
-        )
-        .where(F.col("n_shared") >= min_support)
+    return met.groupBy("entity", "other").agg(
+        F.count("own_rating").alias("n_ordinary"),
+        *[F.sum(TERMS[term](*ratings)).alias(term) for term in terms_of(measures)],
     )
 
-    def summed(term: str) -> Column:
-        return total([F.col(term), hubs.summed(term)])
 
-    return hubs.sign(hubs.sign(ordinary, "entity"), "other").select(
-        "entity",
-        "other",
-        "n_shared",
-        *[measure(name, F.col("n_shared"), summed).alias(name) for name in measures],
-    )
+def _with_hubs(sums: DataFrame, hubs: Hubs) -> DataFrame:
+    """The pairs of distinct entities that share anything, with both signatures and ``n_shared``."""
+    signed = hubs.sign(hubs.sign(sums, "entity"), "other")
+    n_shared = total([F.col("n_ordinary"), hubs.n_shared()])
+    return signed.withColumn("n_shared", n_shared).where("entity != other AND n_shared > 0")
+
+
+def _score(measure: str, hubs: Hubs) -> Column:
+    terms, formula = MEASURES[measure]
+    return formula(F.col("n_shared"), *[total([F.col(term), hubs.summed(term)]) for term in terms])

@@ -3,13 +3,45 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 1_000
+MAX_TASKS = 200_000
 _MATCHES_PER_TASK = 4_000_000
-_MAX_TASKS = 200_000
+# A key is hot from this many rows. Only the largest are salted: each other key then holds less
+# than a thousandth of the table.
+_HOT_ROWS = 1_000_000
+_MAX_HOT_KEYS = 1_000
+_N_SALTS = 1_024
+
+
+def largest_keys(rows: DataFrame, key: str, more_than: int, at_most: int) -> list[int]:
+    """The values of ``key`` that are on ``more_than`` rows, the commonest first."""
+    counts = rows.groupBy(key).count().where(f"count > {more_than} AND {key} IS NOT NULL")
+    return [row[key] for row in counts.orderBy(F.desc("count"), key).take(at_most)]
+
+
+def hot_keys(rows: DataFrame, key: str, n_rows: int, hot_rows: int = _HOT_ROWS) -> list[int]:
+    """The keys worth salting in a table of ``n_rows``."""
+    return largest_keys(rows, key, hot_rows, _MAX_HOT_KEYS) if n_rows > hot_rows else []
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
+    """Inner join to a table with one row per ``key``, spreading the ``hot`` keys over many tasks.
+
+    This is for a lookup that comes straight from an aggregate on the same key. Spark does not
+    shuffle such a table again, and so cannot split a hot key by itself.
+    """
+    if not hot:
+        return rows.join(lookup, key)
+    n_salts = F.expr(f"if({key} IN ({', '.join(map(str, hot))}), {_N_SALTS}, 1)")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+    repeated = lookup.withColumn("_salt", each_below(n_salts))
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")
 
 
 def tiled_join(
@@ -22,43 +54,56 @@ def tiled_join(
     ``tile_rows`` rows, and every pair of strips becomes a join key of its own. Both inputs are
     read more than once and should be cheap to read.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = sides.groupBy(key).agg(
-        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
-    )
-    n_left, n_right = F.col("n_left"), F.col("n_right")
-    matches = n_left.cast("double") * n_right
-    is_hot = matches > tile_rows**2
-    n_matches, n_hot = sizes.agg(F.sum(matches), F.count_if(is_hot)).first()
+    sizes = side_sizes(left, right, key).selectExpr("*", "double(n_left) * n_right AS n_matches")
+    is_hot = F.expr(f"n_matches > {tile_rows**2}")
+    n_matches, n_hot = sizes.agg(F.sum("n_matches"), F.count_if(is_hot)).first()
 
     tile = [key]
     if n_hot:
-        strips = sizes.where(is_hot).select(
-            key,
-            F.ceil(n_left / tile_rows).alias("_rows"),
-            F.ceil(n_right / tile_rows).alias("_columns"),
+        strips = sizes.where(is_hot).selectExpr(
+            key, f"ceil(n_left / {tile_rows}) AS _rows", f"ceil(n_right / {tile_rows}) AS _columns"
         )
         left = _cut(left, strips, key, own="_row", across="_column")
         right = _cut(right, strips, key, own="_column", across="_row")
         tile += ["_row", "_column"]
 
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(max(cores, math.ceil((n_matches or 0) / _MATCHES_PER_TASK)), _MAX_TASKS)
+    n_tasks = min(share_count(left, n_matches or 0, _MATCHES_PER_TASK), MAX_TASKS)
     joined = left.repartition(n_tasks, *tile).join(right.repartition(n_tasks, *tile), tile)
     return joined.drop("_row", "_column")
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, n_salts: int = 64) -> DataFrame:
-    """Inner join to a table with one row per ``key``, spreading each key over ``n_salts`` tasks."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(n_salts)))
-    repeated = lookup.withColumn("_salt", each_below(F.lit(n_salts)))
-    # Spark's size estimate ignores the repetition, so it must not decide on a broadcast.
-    return salted.join(repeated.hint("merge"), [key, "_salt"]).drop("_salt")
+def cogroup(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``combine`` on both tables' rows of each key. The caller must bound their number."""
+    # Spark loses a column that both sides take from the same source, unless it is named anew.
+    groups = [side.toDF(*side.columns).groupBy(*keys) for side in (left, right)]
+    return groups[0].cogroup(groups[1]).applyInArrow(lambda one, two: combine(one, two), schema)
+
+
+def side_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``n_left`` and ``n_right``: the rows that each non-null ``key`` has in either table."""
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    return (
+        sides.dropna()
+        .groupBy(key)
+        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+    )
+
+
+def share_count(rows: DataFrame, work: float, work_per_share: int) -> int:
+    """Into how many shares to cut the work on a table: small enough, and one per core at least."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(work / work_per_share / cores), 1)
 
 
 def each_below(count: Column) -> Column:
     """Generator: one row for each whole number from 0 up to a positive ``count``, exclusive."""
-    return F.explode(F.sequence(F.lit(0).cast("long"), count.cast("long") - 1))
+    return F.explode(F.sequence(F.expr("0L"), count.cast("long") - 1))
 
 
 def _cut(side: DataFrame, strips: DataFrame, key: str, own: str, across: str) -> DataFrame:

@@ -13,51 +13,50 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelward.operators.joins import each_below
 from reelward.operators.ranking import number_rows
-from reelward.sources.workspace import materialize
 
 _PAGE = 4_096
 
 
 @dataclass(frozen=True)
 class Lookalikes:
-    """Rows grouped by one column.
+    """Rows lined up group by group, and by id within a group.
 
     Attributes:
-        groups: The shared value, ``group_id`` (the group's lowest id) and ``group_size``.
-        members: Each row's id, its ``group_id`` and its ``position`` by id, from 1.
+        members: Each row's id, the shared value and its ``position`` in the line, from 1.
+        groups: The shared value, ``group_id`` (the group's lowest id), ``start`` (that member's
+            position) and ``group_size``.
     """
 
-    groups: DataFrame
     members: DataFrame
+    groups: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, id_name: str, shared: str) -> Lookalikes:
         """Group rows that have distinct ids by the non-null column ``shared``."""
-        numbered = materialize(
-            number_rows(rows.select(id_name, shared), [shared], [id_name], "position")
+        members = number_rows(rows.select(id_name, shared), [], [shared, id_name], "position")
+        groups = members.groupBy(shared).agg(
+            F.expr(f"min({id_name}) AS group_id"),
+            F.expr("min(position) AS start"),
+            F.expr("count(*) AS group_size"),
         )
-        groups = materialize(
-            numbered.groupBy(shared).agg(
-                F.min(id_name).alias("group_id"), F.count("*").alias("group_size")
-            )
-        )
-        return cls(groups, numbered.join(groups, shared).select(id_name, "group_id", "position"))
+        return cls(members, groups)
 
 
-def draw(requests: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join each request to the ``members`` of its group with a ``position`` from 1 to ``take``.
+def draw(requests: DataFrame, members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Join each request to the ``take`` members from the ``position`` that its ``start`` names.
 
     The positions are spelled out and joined one to one, so no request touches the rest of a large
-    group. Long requests are first cut into pages that go to different tasks.
+    group. Long requests are first cut into pages that go to different tasks. With ``keys``,
+    positions count within each key.
     """
-    take, start = F.col("take"), F.col("_page") * _PAGE
-    pages = requests.where(take > 0).withColumn("_page", each_below(F.ceil(take / _PAGE)))
+    pages = requests.where("take > 0").selectExpr(
+        "*", f"explode(sequence(start, start + take - 1, {_PAGE}L)) AS _page"
+    )
+    positions = f"explode(sequence(_page, least(_page + {_PAGE}, start + take) - 1)) AS position"
     return (
         pages.repartition(*pages.columns)
-        .withColumn("_offset", each_below(F.least(take - start, F.lit(_PAGE))))
-        .withColumn("position", start + F.col("_offset") + 1)
+        .selectExpr("*", positions)
         .join(members, [*keys, "position"])
-        .drop("take", "_page", "_offset", "position")
+        .drop("start", "take", "_page", "position")
     )

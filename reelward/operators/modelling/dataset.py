@@ -1,9 +1,10 @@
-"""Encoded rows, ready for a regression model."""
+"""Encoded rows, ready for regression models and their cross-validation."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import eq, ne
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,37 +13,62 @@ from reelward.functions.columns import array_literal
 from reelward.operators.modelling.encoding import Encoder
 from reelward.sources.workspace import materialize
 
+# For each of some numbered fits, the fold that it does not see; None if it sees all.
+HeldOut = Mapping[int, int | None]
+
 
 @dataclass(frozen=True)
 class Dataset:
     """A feature matrix with its target.
 
     Attributes:
-        rows: A unique ``id``, the target ``y`` and the features ``x``, as ``array<double>``.
-        names: The name of each position of ``x``.
-        n_rows: The number of rows.
+        rows: A unique ``id``, its ``fold``, the target ``y`` and the features ``x``.
+        names: The name of the feature at each position.
+        n_scaled: How many features, from the first, are scaled by their minimum and maximum.
+        fold_sizes: The number of rows in each fold that has any.
     """
 
     rows: DataFrame
     names: Sequence[str]
-    n_rows: int
+    n_scaled: int
+    fold_sizes: Mapping[int, int]
 
     @classmethod
-    def encode(cls, rows: DataFrame, encoder: Encoder, id_name: str, target: str) -> Dataset:
-        """Encode the rows and store them, since every fit reads them several times."""
-        encoded = materialize(rows.select(id_name, target, encoder.vector()).toDF("id", "y", "x"))
-        return cls(encoded, list(encoder.sources), encoded.count())
-
-    def select(self, names: Collection[str]) -> Dataset:
-        """The same rows with only some of the features, in their present order."""
-        positions = [i for i, name in enumerate(self.names) if name in names]
-        kept = F.transform(array_literal(positions, "int"), lambda position: F.col("x")[position])
-        return Dataset(
-            self.rows.withColumn("x", kept), [self.names[i] for i in positions], self.n_rows
-        )
-
-    def feature_rows(self) -> DataFrame:
-        """The non-zero entries, as ``y``, ``feature`` and ``x``."""
-        entries = self.rows.select("y", F.posexplode("x").alias("position", "x")).where("x != 0")
-        feature = array_literal(self.names, "string")[F.col("position")]
-        return entries.select("y", feature.alias("feature"), "x")
+    def encode(
+        cls, rows: DataFrame, encoder: Encoder, id_name: str, target: str, fold: str
+    ) -> Dataset:
+        """Encode the rows and store them, since every fit reads them again."""
+        columns = f"bigint({id_name}) AS id", f"int({fold}) AS fold", f"double({target}) AS y", "x"
+        encoded = materialize(encoder.transform(rows).selectExpr(*columns))
+        fold_sizes = dict(sorted(encoded.groupBy("fold").count().collect()))
+        return cls(encoded, list(encoder.sources), len(encoder.spec.scaled), fold_sizes)
+
+    @property
+    def features(self) -> range:
+        """The positions of all features."""
+        return range(len(self.names))
+
+    @property
+    def usable_folds(self) -> list[int]:
+        """The folds that have rows both inside and outside them."""
+        return list(self.fold_sizes) if len(self.fold_sizes) > 1 else []
+
+    def n_training_rows(self, held_out: int | None) -> int:
+        """The number of rows outside a fold."""
+        return sum(size for fold, size in self.fold_sizes.items() if fold != held_out)
+
+    def training_rows(self, held_out: HeldOut) -> DataFrame:
+        """Each row once for every fit that learns from it, with the fit's number as ``trial``."""
+        return self._repeated(held_out, ne)
+
+    def test_rows(self, held_out: HeldOut) -> DataFrame:
+        """Each row once for every fit that does not see it, with the fit's number as ``trial``."""
+        return self._repeated(held_out, eq)
+
+    def _repeated(self, held_out: HeldOut, matches: Callable[[int, int | None], bool]) -> DataFrame:
+        by_fold = [
+            [number for number, unseen in held_out.items() if matches(fold, unseen)]
+            for fold in range(max(self.fold_sizes, default=0) + 1)
+        ]
+        trials = array_literal(by_fold, "array<int>")[F.col("fold")]
+        return self.rows.withColumn("trial", F.explode(trials))

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from reelward.functions.columns import array_literal, column
+from reelward.functions.columns import array_literal, array_of, quoted, text_literal
 from reelward.functions.numbers import min_max_scale
 from reelward.operators.profiling import distinct_values
-from reelward.sources.tables import small_table, write_table
+from reelward.session import together
+from reelward.sources.tables import read_document, write_document
 from reelward.sources.workspace import collect_bounded
 
-# Each flag is a position in every vector, so columns with more values than this are not categories.
+# Every model weighs every flag, so columns with more values than this are not categories.
 MAX_FLAGS = 100_000
 
 Ranges = Mapping[str, Sequence[float | None]]
@@ -26,8 +25,8 @@ class FeatureSpec:
     """Which columns become features.
 
     Attributes:
-        scaled: Numbers that are mapped to 0..1 by their minimum and maximum.
-        plain: Numbers that stay as they are.
+        scaled: Numbers that are mapped to 0..1 by their minimum and maximum. Null becomes 0.
+        plain: Numbers that stay as they are, except that null becomes 0.
         categorical: Columns that give one flag, ``column=value``, per value. Null sets no flag.
     """
 
@@ -35,6 +34,11 @@ class FeatureSpec:
     plain: Sequence[str]
     categorical: Sequence[str]
 
+    @property
+    def columns(self) -> list[str]:
+        """All columns that the features come from."""
+        return [*self.scaled, *self.plain, *self.categorical]
+
     def within(self, available: Collection[str]) -> FeatureSpec:
         """The same features, less those whose column is not available."""
         kinds = (self.scaled, self.plain, self.categorical)
@@ -42,13 +46,14 @@ class FeatureSpec:
 
     def ranges(self, rows: DataFrame) -> Ranges:
         """The minimum and maximum of each scaled column."""
-        bounds = [F.array(F.min(value), F.max(value)) for value in map(column, self.scaled)]
-        return dict(zip(self.scaled, rows.agg(*bounds).first(), strict=True)) if bounds else {}
+        bounds = [f"array(min({name}), max({name}))" for name in map(quoted, self.scaled)]
+        found = rows.selectExpr(*bounds).first() if bounds else []
+        return dict(zip(self.scaled, found, strict=True))
 
-    def numbers(self, ranges: Ranges) -> list[Column]:
-        """The values of the scaled and then of the plain features."""
-        scaled = [min_max_scale(column(name), *ranges[name]) for name in self.scaled]
-        return scaled + [column(name).cast("double") for name in self.plain]
+    def numbers(self, ranges: Ranges) -> list[str]:
+        """SQL for the values of the scaled and then of the plain features."""
+        scaled = [min_max_scale(name, *ranges[name]) for name in self.scaled]
+        return scaled + [f"nvl(double({quoted(name)}), 0D)" for name in self.plain]
 
 
 def feature_rows(rows: DataFrame, spec: FeatureSpec, keep: Sequence[str]) -> DataFrame:
@@ -56,11 +61,14 @@ def feature_rows(rows: DataFrame, spec: FeatureSpec, keep: Sequence[str]) -> Dat
 
     This long form needs no list of the categories, however many there are.
     """
-    names = [F.lit(name) for name in (*spec.scaled, *spec.plain)]
-    names += [F.concat(F.lit(f"{name}="), column(name)) for name in spec.categorical]
-    values = spec.numbers(spec.ranges(rows)) + [F.lit(1.0)] * len(spec.categorical)
-    pairs = F.arrays_zip(F.array(*names).alias("feature"), F.array(*values).alias("x"))
-    return rows.select(*keep, F.inline(pairs)).dropna(subset=["feature"])
+    names = [text_literal(name) for name in (*spec.scaled, *spec.plain)]
+    names += [f"concat({text_literal(name + '=')}, {quoted(name)})" for name in spec.categorical]
+    values = spec.numbers(spec.ranges(rows)) + ["1D"] * len(spec.categorical)
+    return (
+        rows.selectExpr(*keep, f"{array_of(names, 'string')} feature", f"{array_of(values, 'double')} x")
+        .selectExpr(*keep, "inline(arrays_zip(feature, x))")
+        .dropna(subset="feature")
+    )
 
 
 @dataclass(frozen=True)
@@ -77,51 +85,45 @@ class Encoder:
     @classmethod
     def fit(cls, rows: DataFrame, spec: FeatureSpec) -> Encoder:
         """Learn the ranges and, in code point order, the categories."""
+        values = distinct_values(rows, spec.categorical).dropna()
+        ranges, found = together(
+            rows.sparkSession,
+            lambda: spec.ranges(rows),
+            lambda: collect_bounded(values, MAX_FLAGS, "categories"),
+        )
         categories: dict[str, list[str]] = {name: [] for name in spec.categorical}
-        found = distinct_values(rows, spec.categorical).dropna()
-        for name, value in sorted(collect_bounded(found, MAX_FLAGS, "categories")):
+        for name, value in sorted(found):
             categories[name].append(value)
-        return cls(spec, spec.ranges(rows), categories)
-
-    def rescaled(self, rows: DataFrame) -> Encoder:
-        """The same features, scaled by the ranges of other rows."""
-        return replace(self, ranges=self.spec.ranges(rows))
-
-    def select(self, features: Collection[str]) -> Encoder:
-        """An encoder of only some of the features, in their present order."""
-        spec = self.spec.within({self.sources[feature] for feature in features})
-        categories = {
-            name: [value for value in self.categories[name] if f"{name}={value}" in features]
-            for name in spec.categorical
-        }
-        return Encoder(spec, {name: self.ranges[name] for name in spec.scaled}, categories)
+        return cls(spec, ranges, categories)
 
     @property
     def sources(self) -> dict[str, str]:
-        """The features in the order of the vector, each with the column that it comes from."""
+        """The features in order of position, each with the column that it comes from."""
         numbers = {name: name for name in (*self.spec.scaled, *self.spec.plain)}
         flags = {
             f"{name}={value}": name for name, values in self.categories.items() for value in values
         }
         return numbers | flags
 
-    def vector(self) -> Column:
-        """All features of a row as an ``array<double>``."""
-
-        def flags(name: str) -> Column:
-            values = array_literal(self.categories[name], "string")
-            return F.transform(values, lambda value: column(name).eqNullSafe(value).cast("double"))
-
-        numbers = F.array(*self.spec.numbers(self.ranges)).cast("array<double>")
-        return F.concat(numbers, *map(flags, self.categories))
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``x``, a map from position to value that leaves out just the flags that are 0."""
+        entries = [f"struct({i}, {value})" for i, value in enumerate(self.spec.numbers(self.ranges))]
+        n_before = len(entries)
+        for number, (name, values) in enumerate(self.categories.items()):
+            found = f"nullifzero(array_position(_categories[{number}], string({quoted(name)})))"
+            entries.append(f"struct(int({found} + {n_before - 1}), 1D)")
+            n_before += len(values)
+        all_entries = array_of(entries, "struct<position: int, value: double>")
+        x = f"map_from_entries(filter({all_entries}, _entry -> _entry.position IS NOT NULL)) AS x"
+        categories = array_literal(self.categories.values(), "array<string>")
+        return rows.withColumn("_categories", categories).selectExpr("*", x).drop("_categories")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the encoder in a model's folder."""
-        table = small_table(spark, [[json.dumps(asdict(self))]], "encoder string")
-        write_table(table, folder, "encoder")
+        write_document(spark, asdict(self), folder, "encoder")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoder:
         """Read the encoder from a model's folder."""
-        stored = json.loads(spark.read.parquet(f"{folder}/encoder").first().encoder)
+        stored = read_document(spark, folder, "encoder")
         return cls(FeatureSpec(**stored["spec"]), stored["ranges"], stored["categories"])

@@ -2,81 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelward.functions.columns import array_literal
 from reelward.functions.numbers import significant
 from reelward.operators.modelling.dataset import Dataset
-from reelward.operators.ranking import top_k
+from reelward.operators.ranking import top_k_per_group
 
 # How many features the analysis of variance keeps.
 N_BEST = 25
 
 
 def anova_f(entries: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each feature's one-way ``f_value``, every value of the target being a class.
+    """Per ``trial``, each feature's one-way ``f_value``, every value of the target being a class.
 
     ``entries`` has ``y``, ``feature`` and ``x`` and may leave out zeros; ``targets`` has the ``y``
     of every row. Constant features are left out. A feature that varies, but within no class, has
     a null value. Nothing is returned for fewer than two classes or a class per row.
     """
-    classes = targets.groupBy("y").agg(F.count("*").alias("size"))
-    n_classes, n_rows = classes.agg(F.count("*"), F.sum("size")).first()
-    n, size, mean, class_mean = F.col("n"), F.col("size"), F.col("mean"), F.col("class_mean")
-    is_uniform = (F.col("low") == F.col("high")) & (n == size)
-    within = n * F.col("variance") + mean * mean * n * (size - n) / size
+    classes = targets.groupBy("trial", "y").agg(F.expr("count(*) AS size"))
+    totals = classes.groupBy("trial").agg(F.expr("count(*) AS n_classes"), F.expr("sum(size) AS n_rows"))
+    moments = "count(*) n", "avg(x) mean", "var_pop(x) variance", "min(x) low", "max(x) high"
+    within = "n * variance + mean * mean * n * (size - n) / size"
     per_class = (
-        entries.where(F.col("x") != 0)
-        .groupBy("feature", "y")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("x").alias("mean"),
-            F.var_pop("x").alias("variance"),
-            F.min("x").alias("low"),
-            F.max("x").alias("high"),
-        )
-        .join(classes, "y")
-        .withColumns(
-            {
-                "class_mean": mean * n / size,
-                "overall_mean": F.sum(mean * n).over(Window.partitionBy("feature")) / n_rows,
-                "within": F.when(is_uniform, 0.0).otherwise(within),
-            }
+        entries.where("x != 0")
+        .groupBy("trial", "feature", "y")
+        .agg(*map(F.expr, moments))
+        .join(classes, ["trial", "y"])
+        .join(totals, "trial")
+        .selectExpr(
+            "*",
+            "sum(mean * n) OVER (PARTITION BY trial, feature) / n_rows AS overall_mean",
+            f"if(low = high AND n = size, 0, {within}) AS within",
         )
     )
-    in_all_zero_classes = (n_rows - F.sum(size)) * F.max("overall_mean") ** 2
-    between = F.sum(size * (class_mean - F.col("overall_mean")) ** 2) + in_all_zero_classes
-    f_value = F.try_divide(between * ((n_rows or 0) - n_classes), F.sum("within") * (n_classes - 1))
-    varies = (F.sum(n) < n_rows) | (F.min("low") < F.max("high"))
+    in_all_zero_classes = "(n_rows - sum(size)) * pow(max(overall_mean), 2)"
+    between = f"(sum(size * pow(mean * n / size - overall_mean, 2)) + {in_all_zero_classes})"
+    f_value = f"try_divide({between} * (n_rows - n_classes), sum(within) * (n_classes - 1))"
     return (
-        per_class.groupBy("feature")
-        .agg(f_value.alias("f_value"), varies.alias("varies"))
-        .where(F.col("varies") & F.lit(1 < n_classes < (n_rows or 0)))
-        .drop("varies")
+        per_class.groupBy("trial", "feature", "n_classes", "n_rows")
+        .agg(F.expr(f"{f_value} AS f_value"), F.expr("sum(n) < n_rows OR min(low) < max(high) AS varies"))
+        .where("varies AND 1 < n_classes AND n_classes < n_rows")
+        .select("trial", "feature", "f_value")
     )
 
 
-def best_by_anova(entries: DataFrame, targets: DataFrame, k: int = N_BEST) -> DataFrame:
-    """The ``k`` features with the highest ``f_value``; a null value is a perfect separation."""
+def rank_by_anova(scores: DataFrame, k: int = N_BEST) -> DataFrame:
+    """Each trial's ``k`` features with the highest ``f_value``; null is a perfect separation."""
     order = [significant(F.col("f_value"), 8).desc_nulls_first(), "feature"]
-    return top_k(anova_f(entries, targets), order, k)
+    return top_k_per_group(scores, ["trial"], order, k)
 
 
-def k_best(data: Dataset, k: int = N_BEST) -> set[str]:
-    """The names of a dataset's best features by analysis of variance."""
-    return {row.feature for row in best_by_anova(data.feature_rows(), data.rows, k).collect()}
+def k_best(data: Dataset, held_out: Sequence[int | None], k: int = N_BEST) -> list[list[int]]:
+    """For each fold to be held out, the positions of the best features among the other rows."""
+    rows = data.training_rows(dict(enumerate(held_out)))
+    scores = anova_f(rows.selectExpr("trial", "y", "explode(x) AS (feature, x)"), rows)
+    position = F.col("feature")
+    named = scores.withColumns(
+        {"position": position, "feature": array_literal(data.names, "string")[position]}
+    )
+    best = rank_by_anova(named, k).collect()
+    return [sorted(row.position for row in best if row.trial == i) for i in range(len(held_out))]
 
 
-def important_features(
-    names: Sequence[str], importances: Iterable[np.ndarray], times_mean: float
-) -> set[str]:
-    """The features that reach a multiple of the mean importance in at least one model."""
-    return {
-        name
-        for model in importances
-        for name, importance in zip(names, model, strict=True)
-        if importance >= times_mean * model.mean()
-    }
+def important_features(weights: np.ndarray, times_mean: float) -> list[int]:
+    """The features that reach a multiple of the mean importance in at least one model's row."""
+    importances = np.abs(weights)
+    reached = importances >= times_mean * importances.mean(axis=1, keepdims=True)
+    return np.flatnonzero(reached.any(axis=0)).tolist()

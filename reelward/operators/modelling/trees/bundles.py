@@ -1,0 +1,87 @@
+"""What one task does with the rows that have reached a node of a bundle of trees."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from reelward.functions.numbers import SEED
+from reelward.operators.modelling.learners import Boosting, Forest
+from reelward.operators.modelling.matrices import dense
+from reelward.operators.modelling.trees import MAX_DEPTH
+from reelward.operators.modelling.trees.subtrees import LEAF, Grower, Subtree
+
+SUBTREES = (
+    "bundle int, node long, tree int, features array<int>, numbers array<double>, "
+    "gains map<int, double>"
+)
+VOTES = "bundle int, id long, vote double"
+
+
+class Bundle(NamedTuple):
+    """Some ``trees`` of a trial that share their crown, and so get the same rows."""
+
+    trial: int
+    learner: Forest | Boosting
+    features: Sequence[int]
+    trees: range
+
+
+def grow_subtrees(rows: pa.Table, bundles: Sequence[Bundle]) -> pa.Table:
+    """One row per tree. The first holds the ``gains`` per feature of them all."""
+    rows = rows.sort_by("id")
+    bundle, node = bundles[rows["bundle"][0].as_py()], rows["node"][0].as_py()
+    grow = _boosted if isinstance(bundle.learner, Boosting) else _bagged
+    trees, gains = zip(*grow(rows, bundle, node), strict=True)
+    # The last place keeps a leaf a leaf.
+    position = np.array([*bundle.features, LEAF], np.int32)
+    summed = dict(zip(bundle.features, np.sum(gains, axis=0), strict=True))
+    return pa.table(
+        {
+            "bundle": pa.repeat(rows["bundle"][0], len(trees)),
+            "node": pa.repeat(rows["node"][0], len(trees)),
+            "tree": pa.array(bundle.trees, pa.int32()),
+            "features": [position[tree.features] for tree in trees],
+            "numbers": [tree.numbers for tree in trees],
+            "gains": pa.array([summed] + [{}] * (len(trees) - 1), pa.map_(pa.int32(), pa.float64())),
+        }
+    )
+
+
+def vote(rows: pa.Table, subtrees: pa.Table) -> pa.Table:
+    """The sum of the subtrees' predictions for each row. Without subtrees there is no vote."""
+    rows, subtrees = rows if subtrees.num_rows else rows[:0], subtrees.sort_by("tree")
+    trees = [
+        Subtree(features.values.to_numpy(), numbers.values.to_numpy())
+        for features, numbers in zip(subtrees["features"], subtrees["numbers"], strict=True)
+    ]
+    used = np.unique(np.concatenate([[LEAF], *[tree.features for tree in trees]]))
+    x, votes = dense(rows, used[1:]), np.zeros(rows.num_rows)
+    for features, numbers in trees:
+        votes += Subtree(np.searchsorted(used, features) - 1, numbers).predict(x)
+    return pa.table({"bundle": rows["bundle"], "id": rows["id"], "vote": votes})
+
+
+def _bagged(rows: pa.Table, bundle: Bundle, node: int) -> Iterator[tuple[Subtree, np.ndarray]]:
+    """Rows without a ``weight`` have not been sampled yet, so each tree draws its own sample."""
+    grower, y = Grower(dense(rows, bundle.features)), rows["y"].to_numpy()
+    depth_left = MAX_DEPTH - (node.bit_length() - 1)
+    for tree in bundle.trees:
+        random, weights = np.random.default_rng([SEED, tree, node]), rows["weight"].to_numpy()
+        if rows["weight"].null_count:
+            weights = np.bincount(random.integers(len(y), size=len(y)), np.ones(len(y)), len(y))
+        yield grower.grow(y, weights, depth_left, bundle.learner.max_features, random)
+
+
+def _boosted(rows: pa.Table, bundle: Bundle, node: int) -> Iterator[tuple[Subtree, np.ndarray]]:
+    x, errors = dense(rows, bundle.features), rows["y"].to_numpy()
+    grower, random = Grower(x), np.random.default_rng([SEED, node])
+    for number in bundle.trees:
+        rate = bundle.learner.learning_rate if number else 1.0
+        tree, gains = grower.grow(errors, np.ones(len(x)), bundle.learner.max_depth, None, random)
+        tree.numbers[tree.features == LEAF] *= rate
+        errors = errors - tree.predict(x)
+        yield tree, gains * rate * (2 - rate)

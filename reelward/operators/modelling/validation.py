@@ -8,23 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fold_sizes(rows: DataFrame, fold_column: str) -> dict[int, int]:
-    """The number of rows in each fold that has rows both inside and outside it."""
-    sizes = dict(sorted(rows.groupBy(fold_column).count().collect()))
-    return sizes if len(sizes) > 1 else {}
+def usable_folds(rows: DataFrame, fold_column: str) -> list[int]:
+    """The folds that have rows both inside and outside them."""
+    folds = sorted(fold for (fold,) in rows.select(fold_column).distinct().collect())
+    return folds if len(folds) > 1 else []
 
 
 def split_fold(rows: DataFrame, fold_column: str, fold: int) -> tuple[DataFrame, DataFrame]:
     """The rows outside the fold, to learn from, and those inside it, to test on."""
-    inside = F.col(fold_column) == fold
-    return rows.where(~inside), rows.where(inside)
+    return rows.where(f"{fold_column} != {fold}"), rows.where(f"{fold_column} = {fold}")
 
 
 def error_metrics(actual: str, predicted: str) -> list[Column]:
     """Aggregates: ``rmse``, ``mae`` and ``mape``, the last as a fraction of the actual value."""
-    error = F.abs(F.col(actual) - F.col(predicted))
+    error = f"abs({actual} - {predicted})"
     return [
-        F.sqrt(F.avg(error * error)).alias("rmse"),
-        F.avg(error).alias("mae"),
-        F.avg(error / F.greatest(F.abs(actual), F.lit(sys.float_info.epsilon))).alias("mape"),
+        F.expr(f"sqrt(avg({error} * {error})) AS rmse"),
+        F.expr(f"avg({error}) AS mae"),
+        F.expr(f"avg({error} / greatest(abs({actual}), {sys.float_info.epsilon})) AS mape"),
     ]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import array_literal, column, quoted
+from reelward.functions.columns import array_of, quoted, text_literal
 from reelward.operators.ranking import number_rows
 
 # 2^14 registers give a standard error of 0.8%.
@@ -35,37 +35,30 @@ def column_profile(rows: DataFrame, by: Sequence[str] = (), marker: str | None =
         rows.withColumn("_marker", F.lit(marker))
         .groupBy(*by)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.expr(f"array({', '.join(filled)})").alias("filled"),
-            F.expr(f"array({', '.join(marked)})").alias("marked"),
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"{array_of(filled, 'long')} AS filled"),
+            F.expr(f"{array_of(marked, 'long')} AS marked"),
         )
     )
-    position = F.col("position")
-    return totals.select("*", F.posexplode("filled").alias("position", "n_filled")).select(
+    return totals.selectExpr("*", "posexplode(filled) AS (position, n_filled)").selectExpr(
         *by,
-        array_literal(kinds, "string")[position].alias("column_name"),
-        (position + 1).alias("column_no"),
-        array_literal(kinds.values(), "string")[position].alias("data_type"),
+        f"{_texts(kinds)}[position] AS column_name",
+        "position + 1 AS column_no",
+        f"{_texts(kinds.values())}[position] AS data_type",
         "n_rows",
         "n_filled",
-        (F.col("n_rows") - F.col("n_filled")).alias("n_null"),
-        F.col("marked")[position].alias("n_marker"),
+        "n_rows - n_filled AS n_null",
+        "marked[position] AS n_marker",
     )
 
 
 def cells(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The named columns as rows of ``column_name`` and ``cell``, the value as text."""
     kinds = dict(rows.dtypes)
-
-    def as_text(name: str) -> Column:
-        # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-        value = column(name) + 0.0 if kinds[name] == "double" else column(name)
-        return value.cast("string")
-
-    values = F.array(*map(as_text, names)).cast("array<string>")
-    column_name = array_literal(names, "string")[F.col("position")].alias("column_name")
-    exploded = rows.select(*by, F.posexplode(values).alias("position", "cell"))
-    return exploded.select(*by, column_name, "cell")
+    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
+    values = (f"string({quoted(name)}{' + 0D' * (kinds[name] == 'double')})" for name in names)
+    exploded = rows.selectExpr(*by, f"posexplode({array_of(values, 'string')}) AS (position, cell)")
+    return exploded.selectExpr(*by, f"{_texts(names)}[position] AS column_name", "cell")
 
 
 def distinct_values(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -73,27 +66,23 @@ def distinct_values(rows: DataFrame, names: Sequence[str], by: Sequence[str] = (
     return cells(rows, names, by).distinct()
 
 
-def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def value_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` for every non-null value of each named column, ranked commonest first."""
-    counts = (
-        cells(rows, names).dropna().groupBy("column_name", "cell").agg(F.count("*").alias("n_rows"))
-    )
-    return number_rows(counts, ["column_name"], [F.desc("n_rows"), "cell"], "rank_no")
+    keys = [*by, "column_name"]
+    counts = cells(rows, names, by).dropna().groupBy(*keys, "cell").agg(F.expr("count(*) AS n_rows"))
+    return number_rows(counts, keys, [F.desc("n_rows"), "cell"], "rank_no")
 
 
 def approximate_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, the exact ``n_filled`` and a HyperLogLog estimate, ``approx_distinct``."""
 
-    def summary(name: str) -> Column:
-        value = column(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("n_filled"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-        )
+    def summary(name: str) -> str:
+        value = quoted(name)
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_SKETCH_BITS})"
+        return f"struct({text_literal(name)}, count({value}), hll_sketch_estimate({sketch}))"
 
-    return rows.agg(F.array(*map(summary, rows.columns)).alias("all")).select(F.inline("all"))
+    summaries = rows.selectExpr(f"array({', '.join(map(summary, rows.columns))}) AS summaries")
+    return summaries.selectExpr("inline(summaries) AS (column_name, n_filled, approx_distinct)")
 
 
 def content_profile(rows: DataFrame) -> DataFrame:
@@ -119,3 +108,7 @@ def content_profile(rows: DataFrame) -> DataFrame:
         .withColumn("n_chars", F.when(F.col("data_type") == "string", F.col("n_chars")))
         .select("column_name", "n_rows", "n_filled", "n_distinct", "n_chars")
     )
+
+
+def _texts(values: Iterable[str]) -> str:
+    return array_of(map(text_literal, values), "string")

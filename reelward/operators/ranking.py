@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import column, quoted
+from reelward.functions.columns import array_literal, column, quoted
 from reelward.functions.numbers import score_key
 from reelward.sources.workspace import materialize
 
@@ -81,4 +81,14 @@ def running_total(
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number all rows of each group from 1; without keys, number the whole table."""
-    return running_total(rows, keys, order, F.lit(1), name)
+    if keys:
+        return running_total(rows, keys, order, F.lit(1), name)
+    marks = ["spark_partition_id() AS _slice", "monotonically_increasing_id() AS _mark"]
+    sliced = materialize(rows.orderBy(*order).selectExpr("*", *marks))
+    slices = sorted(sliced.groupBy("_slice").agg(F.min("_mark"), F.count("*")).collect())
+    shifts, n_before = [0] * (slices[-1][0] + 1 if slices else 0), 0
+    for number, first_mark, n_rows in slices:
+        shifts[number] = n_before + 1 - first_mark
+        n_before += n_rows
+    shift = array_literal(shifts, "long")[F.col("_slice")]
+    return sliced.withColumn(name, F.col("_mark") + shift).drop("_slice", "_mark")

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import column
+from reelward.functions.columns import quoted
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -25,9 +25,9 @@ def stack_labelled(tables: Mapping[object, DataFrame], label: str) -> DataFrame:
 def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns with the given types; null where the table has no such column."""
     present = set(rows.columns)
-    return rows.select(
+    return rows.selectExpr(
         *[
-            (column(name) if name in present else F.lit(None)).cast(kind).alias(name)
+            f"cast({quoted(name) if name in present else 'NULL'} AS {kind}) AS {quoted(name)}"
             for name, kind in types.items()
         ]
     )

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import all_of
+from reelward.functions.columns import all_of, text_literal
 from reelward.functions.numbers import truncate
 from reelward.operators.cleaning import avoids_values, is_complete, limit_breaches
 from reelward.operators.profiling import column_profile
@@ -137,23 +137,22 @@ RULES = {
 
 def decide_columns(checkups: DataFrame) -> DataFrame:
     """Per cohort with rows and per column, the ``decision`` and the counts behind it."""
-    profile = column_profile(with_cohort(checkups), by=["cohort"], marker=NO_DATA)
-    name, n_rows, n_null = F.col("column_name"), F.col("n_rows"), F.col("n_null")
-    n_very_sparse = F.count_if(100 * n_null >= SPARSE_IN_BOTH_PCT * n_rows)
-    decision = (
-        F.when(name.isin(*KEY_COLUMNS), "kept")
-        .when(n_very_sparse.over(Window.partitionBy(name)) == len(COHORTS), "sparse_both")
-        .when(100 * n_null > SPARSE_PCT * n_rows, "sparse")
-    )
+    n_very_sparse = f"count_if(100 * n_null >= {SPARSE_IN_BOTH_PCT} * n_rows)"
+    cases = [
+        (_is_one_of(KEY_COLUMNS), "kept"),
+        (f"{n_very_sparse} OVER (PARTITION BY column_name) = {len(COHORTS)}", "sparse_both"),
+        (f"100 * n_null > {SPARSE_PCT} * n_rows", "sparse"),
+    ]
     for cohort, rules in RULES.items():
-        own = F.col("cohort") == cohort
+        own, unused = f"cohort = '{cohort}'", [*rules.unused, *rules.required_but_unused]
         if rules.drops_unanswered:
-            decision = decision.when(own & (F.col("n_marker") == n_rows), "only_nd")
-        decision = decision.when(
-            own & name.isin(*rules.unused, *rules.required_but_unused), "unused"
-        )
-    return profile.select(
-        "cohort", "column_name", "n_rows", "n_null", decision.otherwise("kept").alias("decision")
+            cases.append((f"{own} AND n_marker = n_rows", "only_nd"))
+        cases.append((f"{own} AND {_is_one_of(unused)}", "unused"))
+    decision = " ".join(f"WHEN {condition} THEN '{verdict}'" for condition, verdict in cases)
+    # The profile has a row per cohort and column, so it needs no further shuffle.
+    profile = column_profile(with_cohort(checkups), by=["cohort"], marker=NO_DATA).coalesce(1)
+    return profile.selectExpr(
+        "cohort", "column_name", "n_rows", "n_null", f"CASE {decision} ELSE 'kept' END AS decision"
     )
 
 
@@ -182,19 +181,20 @@ class CheckupCleaning:
         """The columns of the cleaned table."""
         return [name for name in self.checked_columns if name not in self.rules.required_but_unused]
 
-    def row_tests(self) -> list[Column]:
+    def row_tests(self) -> list[str]:
         """What a row must be to stay, in order: complete, plausible, free of banned values."""
         checked = self.checked_columns
         limits = {name: limit for name, limit in self.rules.limits.items() if name in checked}
         banned = {name: value for name, value in self.rules.banned.items() if name in checked}
         breaches = limit_breaches(limits, self.rules.limited_as_whole).values()
-        return [is_complete(checked), all_of(~breach for breach in breaches), avoids_values(banned)]
+        is_plausible = all_of(f"NOT {breach}" for breach in breaches)
+        return [is_complete(checked), is_plausible, avoids_values(banned)]
 
     def cleaned(self) -> DataFrame:
         """The rows that pass every test, with the kept columns."""
-        whole = {name: truncate(F.col(name)) for name in self.rules.whole_numbers}
-        passing = self.raw.where(all_of(self.row_tests()))
-        return passing.withColumns(whole).selectExpr(*self.kept_columns)
+        kept = self.kept_columns
+        whole = {name: truncate(F.col(name)) for name in self.rules.whole_numbers if name in kept}
+        return self.raw.where(all_of(self.row_tests())).selectExpr(*kept).withColumns(whole)
 
 
 def plan_cleaning(
@@ -202,8 +202,9 @@ def plan_cleaning(
 ) -> dict[str, CheckupCleaning]:
     """Profile the cohorts in one pass, fetching at most one row per cohort and column."""
     years = [year for cohort in cohorts for year in COHORT_YEARS[cohort]]
-    decisions = decide_columns(checkups.where(F.col("yr").isin(years)))
-    unusable = decisions.where(~F.col("decision").isin("kept", "unused")).collect()
+    never_used = set.intersection(*[set(RULES[cohort].unused) for cohort in cohorts])
+    decisions = decide_columns(checkups.where(F.col("yr").isin(years)).drop(*never_used))
+    unusable = decisions.where("decision NOT IN ('kept', 'unused')").collect()
     return {
         cohort: CheckupCleaning(
             in_cohort(checkups, cohort),
@@ -239,6 +240,10 @@ def clean_checkups_post(
     return _clean_and_store(spark, input_dir, output_dir, POST)
 
 
+def _is_one_of(names: Sequence[str]) -> str:
+    return f"column_name IN ({', '.join(map(text_literal, names))})"
+
+
 def _clean_and_store(
     spark: SparkSession, input_dir: str, output_dir: str | None, cohort: str
 ) -> DataFrame:

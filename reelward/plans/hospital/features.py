@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelward.functions.numbers import fold_number
-from reelward.operators.modelling.encoding import FeatureSpec, feature_rows
-from reelward.operators.modelling.selection import best_by_anova
+from reelward.operators.modelling.dataset import Dataset
+from reelward.operators.modelling.encoding import Encoder, FeatureSpec, feature_rows
+from reelward.operators.modelling.selection import anova_f, rank_by_anova
 from reelward.plans.hospital.checkups import CORE_MEASURES
 from reelward.plans.hospital.cohorts import POST, PRE
 from reelward.plans.hospital.patients import load_patients
@@ -67,10 +67,10 @@ class ModelInput:
     spec: FeatureSpec
 
     @classmethod
-    def of(cls, patients: DataFrame, cohort: str) -> ModelInput:
+    def of(cls, patients: DataFrame, spec: FeatureSpec) -> ModelInput:
         """Take what the models need from a cohort's patient table."""
         aged = patients.dropna(subset="age").select("*", *fold_columns())
-        return cls(aged, FEATURES[cohort].within(patients.columns))
+        return cls(aged, spec.within(patients.columns))
 
     def matrix(self) -> DataFrame:
         """One row per patient and feature, leaving out the flags that are 0."""
@@ -79,26 +79,33 @@ class ModelInput:
 
     def best_features(self) -> DataFrame:
         """The features that best separate the patients by their number of stays."""
-        entries = self.matrix().withColumnRenamed("stays", "y")
-        return best_by_anova(entries, self.patients.select(F.col("stays").alias("y")))
+        entries = self.matrix().selectExpr("0 AS trial", "stays AS y", "feature", "x")
+        scores = anova_f(entries, self.patients.selectExpr("0 AS trial", "stays AS y"))
+        return rank_by_anova(scores).select("rank_no", "feature", "f_value")
+
+    def encode(self, fold: str = "fold5") -> tuple[Encoder, Dataset]:
+        """Learn the scaling and the categories, and apply them."""
+        encoder = Encoder.fit(self.patients, self.spec)
+        return encoder, Dataset.encode(self.patients, encoder, "patient_id", "stays", fold)
 
 
 def load_model_inputs(
-    spark: SparkSession, input_dir: str, cohorts: Sequence[str], towns: bool = False
+    spark: SparkSession, input_dir: str, specs: Mapping[str, FeatureSpec]
 ) -> list[ModelInput]:
-    """The stored model input of each cohort, straight from the raw tables."""
-    patients = load_patients(spark, input_dir, cohorts, towns)
+    """The stored model input of each cohort in ``specs``, straight from the raw tables."""
+    columns = {name for spec in specs.values() for name in spec.columns}
+    patients = load_patients(spark, input_dir, list(specs), columns)
 
     def store(cohort: str) -> ModelInput:
-        planned = ModelInput.of(patients[cohort], cohort)
+        planned = ModelInput.of(patients[cohort], specs[cohort])
         return ModelInput(materialize(planned.patients), planned.spec)
 
-    return concurrently(spark, store, cohorts)
+    return concurrently(spark, store, specs)
 
 
 def load_pre_input(spark: SparkSession, input_dir: str) -> ModelInput:
     """The pre-pandemic patients, on whom the models are chosen."""
-    return load_model_inputs(spark, input_dir, [PRE])[0]
+    return load_model_inputs(spark, input_dir, {PRE: FEATURES[PRE]})[0]
 
 
 def feature_matrix_pre(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -108,7 +115,7 @@ def feature_matrix_pre(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def feature_matrix_post(spark: SparkSession, input_dir: str) -> DataFrame:
     """The same after the pandemic, with the towns and the questions added since."""
-    return load_model_inputs(spark, input_dir, [POST], towns=True)[0].matrix()
+    return load_model_inputs(spark, input_dir, {POST: FEATURES[POST]})[0].matrix()
 
 
 def select_k_best(spark: SparkSession, input_dir: str) -> DataFrame:

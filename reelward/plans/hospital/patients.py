@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelward.functions.dates import parse_date
@@ -13,11 +13,23 @@ from reelward.operators.ranking import last_row_per_key
 from reelward.operators.reshaping import capitalize_columns, conform, stack_labelled
 from reelward.plans.hospital.checkups import plan_cleaning
 from reelward.plans.hospital.cohorts import COHORTS, POST, PRE, in_cohort
-from reelward.plans.hospital.discharges import stays_per_patient, tidy_discharges
 from reelward.plans.hospital.members import repair_post_members, repair_pre_members
+from reelward.session import together
 from reelward.sources.tables import read_table, write_tables
 from reelward.sources.workspace import output_folder
 
+_OF_STAY = (
+    "yr",
+    "month_name",
+    "diagnosis",
+    "specialty",
+    "discharge_type",
+    "transfusion",
+    "antibiotic",
+)
+_OF_MEMBER = ("member_row_id", "age", "sex", "life_stage", "age_band", "town")
+# A patient is dated by their last stay alone.
+_DATING = ("yr", "month_name", "birth_date", "filled_on")
 _OVERVIEW = {
     "patient_id": "bigint",
     "stays": "bigint",
@@ -39,42 +51,65 @@ _OVERVIEW = {
 }
 
 
-def merge_sources(discharges: DataFrame, members: DataFrame, checkups: DataFrame) -> DataFrame:
-    """One cohort's patients, from its three cleaned tables.
+def merge_sources(
+    discharges: DataFrame,
+    members: DataFrame | None,
+    checkups: DataFrame,
+    columns: Collection[str] | None = None,
+) -> DataFrame:
+    """One cohort's patients from its cleaned tables, with all columns or just those asked for.
 
     Each table gives the patient's last row on file. All three are cut to one row per patient
     before they meet, so a patient with very many records weighs on no join.
     """
-    stays = stays_per_patient(discharges).select(
-        "patient_id",
-        "stays",
-        F.col("row_id").alias("discharge_row_id"),
-        "yr",
-        "month_name",
-        "diagnosis",
-        "specialty",
-        "discharge_type",
-        "transfusion",
-        "antibiotic",
-        parse_date(F.col("admitted_at")).alias("admitted_on"),
-        parse_date(F.col("discharged_at")).alias("discharged_on"),
+
+    def last_record(records: DataFrame, id_name: str, *aggregates: Column) -> DataFrame:
+        if columns is not None:
+            wanted = {"row_id", "patient_id", *columns}
+            records = records.selectExpr(*[name for name in records.columns if name in wanted])
+        last = last_row_per_key(records, ["patient_id"], "row_id", *aggregates)
+        return last.withColumnRenamed("row_id", id_name)
+
+    days = {f"{event}_on": parse_date(F.col(f"{event}_at")) for event in ("admitted", "discharged")}
+    stays = discharges.withColumns(days).selectExpr("row_id", "patient_id", *_OF_STAY, *days)
+    patients = last_record(stays, "discharge_row_id", F.expr("count(*) AS stays")).join(
+        last_record(checkups.drop(*_DATING), "checkup_row_id"), "patient_id"
     )
-    member = _last_record(members, "member_row_id").withColumn("age", truncate(F.col("age")))
-    checkup = _last_record(checkups, "checkup_row_id")
-    return stays.join(checkup, "patient_id").join(member, "patient_id", "left")
+    if members is None:
+        return patients
+    people = members.drop(*_DATING).withColumn("age", truncate(F.col("age")))
+    return patients.join(last_record(people, "member_row_id"), "patient_id", "left")
 
 
 def load_patients(
-    spark: SparkSession, input_dir: str, cohorts: Sequence[str] = COHORTS, towns: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    cohorts: Sequence[str] = COHORTS,
+    columns: Collection[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Each cohort's patients, straight from the raw tables; with their ``towns`` if asked."""
-    members = read_table(spark, input_dir, "members")
-    aliases = read_table(spark, input_dir, "town_aliases") if towns else None
-    discharges = tidy_discharges(read_table(spark, input_dir, "discharges"))
-    repaired = {PRE: repair_pre_members(members), POST: repair_post_members(members, aliases)}
-    cleanings = plan_cleaning(read_table(spark, input_dir, "checkups"), cohorts)
+    """Each cohort's patients from the raw tables, opening only those that ``columns`` need."""
+
+    def table(name: str, *needed_for: str) -> DataFrame | None:
+        is_needed = columns is None or not set(needed_for).isdisjoint(columns)
+        return read_table(spark, input_dir, name) if is_needed else None
+
+    def repaired_members() -> dict[str, DataFrame]:
+        members = table("members", *_OF_MEMBER)
+        if members is None:
+            return {}
+        aliases = table("town_aliases", "town")
+        return {PRE: repair_pre_members(members), POST: repair_post_members(members, aliases)}
+
+    cleanings, members, discharges = together(
+        spark,
+        lambda: plan_cleaning(read_table(spark, input_dir, "checkups"), cohorts),
+        repaired_members,
+        lambda: read_table(spark, input_dir, "discharges"),
+    )
     return {
-        cohort: merge_sources(in_cohort(discharges, cohort), repaired[cohort], cleaning.cleaned())
+        cohort: merge_sources(
+            in_cohort(discharges, cohort), members.get(cohort), cleaning.cleaned(), columns
+        )
         for cohort, cleaning in cleanings.items()
     }
 
@@ -97,10 +132,5 @@ def patient_overview(patients: Mapping[str, DataFrame]) -> DataFrame:
 
 def patient_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one full patient table per cohort and return the main columns of both."""
-    patients = load_patients(spark, input_dir, towns=True)
+    patients = load_patients(spark, input_dir)
     return patient_overview(store_patients(patients, output_folder(spark, output_dir)))
-
-
-def _last_record(records: DataFrame, id_name: str) -> DataFrame:
-    undated = records.drop("yr", "month_name", "birth_date", "filled_on")
-    return last_row_per_key(undated, ["patient_id"], "row_id").withColumnRenamed("row_id", id_name)

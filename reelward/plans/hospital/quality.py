@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import total
+from reelward.functions.columns import all_of
 from reelward.functions.numbers import percent
 from reelward.operators.profiling import column_profile, distinct_values, text_columns, value_counts
 from reelward.operators.reshaping import stack_labelled
 from reelward.operators.statistics import approximate_percentiles, box_summary
 from reelward.plans.hospital.checkups import MEASURES, RULES, CheckupCleaning, plan_cleaning
 from reelward.plans.hospital.cohorts import POST, PRE, with_cohort
-from reelward.sources.schemas import HOSPITAL_TABLES
-from reelward.sources.tables import read_table, small_table
+from reelward.sources.schemas import HOSPITAL_TABLES, column_range
+from reelward.sources.tables import read_table, read_tables, small_table
 
 _PERCENTS = (1, 25, 50, 75, 99)
 
 
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of every hospital column is missing before and after the pandemic."""
-    profiles = {
-        name: column_profile(with_cohort(read_table(spark, input_dir, name)), by=["cohort"])
-        for name in HOSPITAL_TABLES
-    }
+    tables = zip(HOSPITAL_TABLES, read_tables(spark, input_dir, *HOSPITAL_TABLES), strict=True)
+    profiles = {name: column_profile(with_cohort(table), by=["cohort"]) for name, table in tables}
     null_pct = percent(F.col("n_null"), F.col("n_rows")).alias("null_pct")
     return stack_labelled(profiles, "table_name").select(
         "table_name", "cohort", "column_name", "n_rows", "n_null", null_pct
@@ -44,6 +40,12 @@ def discharge_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return value_counts(discharges, text_columns(discharges))
 
 
+def checkup_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often each answer occurs in every grade, condition and class of each cohort's checkups."""
+    checkups = with_cohort(read_table(spark, input_dir, "checkups"))
+    return value_counts(checkups, column_range("checkups", "bmi_class", "needs_doctor"), ["cohort"])
+
+
 def columns_only_in_post(spark: SparkSession, input_dir: str) -> DataFrame:
     """The checkup columns that became usable after the pandemic, and how many values they take."""
     cleanings = plan_cleaning(read_table(spark, input_dir, "checkups"))
@@ -110,17 +112,17 @@ def _measurements(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _funnel(cleaning: CheckupCleaning) -> DataFrame:
     """Count each patient's surviving rows per step, then add up the patients."""
-    survives = list(accumulate(cleaning.row_tests(), lambda a, b: a & b, initial=F.lit(True)))
-    left = [F.count_if(test).alias(f"left{step}") for step, test in enumerate(survives)]
-
-    def summary(step: int) -> Column:
-        n_rows, before = (total([F.sum(f"left{each}")]) for each in (step, max(step - 1, 0)))
-        return F.struct(
-            F.lit(step + 1).alias("step_no"),
-            n_rows.alias("n_rows"),
-            F.count(F.when(F.col(f"left{step}") > 0, F.col("patient_id"))).alias("n_patients"),
-            (before - n_rows).alias("n_removed"),
-        )
-
-    steps = F.array(*map(summary, range(len(survives)))).alias("steps")
-    return cleaning.raw.groupBy("patient_id").agg(*left).agg(steps).select(F.inline("steps"))
+    tests = cleaning.row_tests()
+    steps = range(len(tests) + 1)
+    left = [F.expr(f"count_if({all_of(tests[:step])}) AS left{step}") for step in steps]
+    summaries = [
+        f"struct({step + 1}, nvl(sum(left{step}), 0), count(if(left{step} > 0, patient_id, NULL)), "
+        f"nvl(sum(left{max(step - 1, 0)} - left{step}), 0))"
+        for step in steps
+    ]
+    return (
+        cleaning.raw.groupBy("patient_id")
+        .agg(*left)
+        .selectExpr(f"array({', '.join(summaries)}) AS steps")
+        .selectExpr("inline(steps) AS (step_no, n_rows, n_patients, n_removed)")
+    )

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from reelward.functions.numbers import percent
 from reelward.operators.ranking import top_k, top_k_per_group
-from reelward.operators.reshaping import conform
+from reelward.operators.reshaping import conform, stack_labelled
 from reelward.operators.statistics import correlation_matrix, histogram
 from reelward.plans.hospital.checkups import CORE_MEASURES
 from reelward.plans.hospital.cohorts import COHORTS, PRE, UNKNOWN
-from reelward.plans.hospital.patients import load_patients, patient_overview
+from reelward.plans.hospital.patients import load_patients
 from reelward.sources.workspace import materialize
 
+_CORRELATED = ("age", "stays", *CORE_MEASURES)
+
 
 def compare_shares(patients: DataFrame, category: str, k: int) -> DataFrame:
     """The ``k`` commonest values after the pandemic, with both cohorts' counts and shares.
@@ -109,63 +111,62 @@ def histogram_report(patients: DataFrame) -> DataFrame:
 
 def correlation_report(cohort_patients: DataFrame) -> DataFrame:
     """Correlations of age, stays and the core measures in one cohort's full patient table."""
-    variables = ("age", "stays", *CORE_MEASURES)
-    numbers = conform(cohort_patients, dict.fromkeys(variables, "double"))
-    return correlation_matrix(numbers, variables).withColumnRenamed("n_rows", "n_patients")
+    numbers = conform(cohort_patients, dict.fromkeys(_CORRELATED, "double"))
+    return correlation_matrix(numbers, _CORRELATED).withColumnRenamed("n_rows", "n_patients")
 
 
 def diagnosis_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which diagnoses put most people in hospital after the pandemic, and their share before."""
-    return diagnosis_report(_overview(spark, input_dir))
+    return diagnosis_report(_both_cohorts(spark, input_dir, "diagnosis"))
 
 
 def specialty_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which specialties treat most patients after the pandemic, and their share before."""
-    return specialty_report(_overview(spark, input_dir))
+    return specialty_report(_both_cohorts(spark, input_dir, "specialty"))
 
 
 def age_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """At which ages most people are in hospital after the pandemic, and their share before."""
-    return age_report(_overview(spark, input_dir))
+    return age_report(_both_cohorts(spark, input_dir, "age"))
 
 
 def stay_length_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """How long the patients' last stays took before and after the pandemic."""
-    return stay_length_report(_overview(spark, input_dir))
+    return stay_length_report(_both_cohorts(spark, input_dir, "admitted_on", "discharged_on"))
 
 
 def functional_class_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many patients fall in each functional class before and after the pandemic."""
-    return functional_class_report(_overview(spark, input_dir))
+    return functional_class_report(_both_cohorts(spark, input_dir, "functional_class"))
 
 
 def life_stage_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which stages of life need the hospital most, in each cohort."""
-    return life_stage_report(_overview(spark, input_dir))
+    return life_stage_report(_both_cohorts(spark, input_dir, "life_stage"))
 
 
 def discharge_type_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """How the patients' last stays ended, in each cohort."""
-    return discharge_type_report(_overview(spark, input_dir))
+    return discharge_type_report(_both_cohorts(spark, input_dir, "discharge_type"))
 
 
 def sex_life_stage_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """How each cohort's patients divide by sex, and by stage of life within sex."""
-    return sex_life_stage_report(_overview(spark, input_dir))
+    return sex_life_stage_report(_both_cohorts(spark, input_dir, "sex", "life_stage"))
 
 
 def patient_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
     """How the number of stays and age are distributed in each cohort."""
-    return histogram_report(_overview(spark, input_dir))
+    return histogram_report(_both_cohorts(spark, input_dir, "stays", "age"))
 
 
 def patient_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     """How age, number of stays and the clinical measures move together before the pandemic."""
-    return correlation_report(load_patients(spark, input_dir, [PRE])[PRE])
+    return correlation_report(load_patients(spark, input_dir, [PRE], _CORRELATED)[PRE])
 
 
-def _overview(spark: SparkSession, input_dir: str) -> DataFrame:
-    return patient_overview(load_patients(spark, input_dir))
+def _both_cohorts(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
+    return stack_labelled(load_patients(spark, input_dir, columns=columns), "cohort")
 
 
 def _side_by_side(patients: DataFrame, category: str) -> DataFrame:

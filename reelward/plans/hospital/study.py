@@ -12,12 +12,12 @@ from reelward.plans.hospital import reports
 from reelward.plans.hospital.checkups import checkup_overview, plan_cleaning
 from reelward.plans.hospital.cohorts import COHORTS, POST, PRE
 from reelward.plans.hospital.discharges import tidy_discharges
-from reelward.plans.hospital.features import ModelInput
+from reelward.plans.hospital.features import FEATURES, ModelInput
 from reelward.plans.hospital.members import repair_post_members, repair_pre_members
 from reelward.plans.hospital.patients import merge_sources, patient_overview, store_patients
 from reelward.session import concurrently
 from reelward.sources.schemas import HOSPITAL_TABLES
-from reelward.sources.tables import read_table, row_counts, write_table
+from reelward.sources.tables import read_tables, row_counts, write_table
 from reelward.sources.workspace import output_folder
 
 _COHORT_REPORTS = {
@@ -44,8 +44,8 @@ def health_study_run(
     before anything is written. Every output is replaced whole and is built only from outputs of
     the same run, so a stopped run is simply started again.
     """
-    members, discharges, checkups, aliases = (
-        read_table(spark, input_dir, name) for name in (*HOSPITAL_TABLES, "town_aliases")
+    members, discharges, checkups, aliases = read_tables(
+        spark, input_dir, *HOSPITAL_TABLES, "town_aliases"
     )
     folder = output_folder(spark, output_dir)
     cleanings = plan_cleaning(checkups)
@@ -70,7 +70,7 @@ def health_study_run(
     }
     patients = store_patients(merged, folder)
     overview = write_table(patient_overview(patients), folder, "patient_table")
-    pre, post = (ModelInput.of(patients[cohort], cohort) for cohort in COHORTS)
+    pre, post = (ModelInput.of(patients[cohort], FEATURES[cohort]) for cohort in COHORTS)
     results = _store_stage(
         spark,
         folder,

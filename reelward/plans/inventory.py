@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelward.operators.profiling import approximate_cardinality, column_profile
 from reelward.operators.reshaping import stack_labelled
 from reelward.sources.schemas import HOSPITAL_TABLES, MOVIE_TABLES
-from reelward.sources.tables import read_table
+from reelward.sources.tables import read_tables
 
 
 def table_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,5 +26,5 @@ def _each_table(
     spark: SparkSession, input_dir: str, profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     names = (*MOVIE_TABLES, *HOSPITAL_TABLES)
-    profiles = {name: profile(read_table(spark, input_dir, name)) for name in names}
+    profiles = dict(zip(names, map(profile, read_tables(spark, input_dir, *names)), strict=True))
     return stack_labelled(profiles, "table_name")

@@ -5,14 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelward.functions.dates import epoch_date
+from reelward.functions.dates import epoch_date, epoch_timestamp
 from reelward.functions.numbers import score_key
+from reelward.operators.joins import largest_keys
 from reelward.operators.ranking import number_rows, top_k_per_group
 from reelward.plans.movies.training import valid_rating
 from reelward.sources.tables import read_table
 from reelward.sources.workspace import materialize
 
 
+def busiest_user(ratings: DataFrame) -> int | None:
+    """The user with the most rating rows, the lowest id on ties."""
+    return next(iter(largest_keys(ratings, "user_id", more_than=0, at_most=1)), None)
+
+
+def viewing_history(spark: SparkSession, input_dir: str, user_id: int | None = None) -> DataFrame:
+    """The movies that one user, by default the busiest, has rated: how often, when and how well.
+
+    The user's id reaches the scan, so files that cannot hold it are skipped.
+    """
+    ratings = read_table(spark, input_dir, "ratings")
+    user = F.lit(busiest_user(ratings) if user_id is None else user_id)
+    seen_at = epoch_timestamp(F.col("rated_at"))
+    return (
+        ratings.where(F.col("user_id") == user)
+        .groupBy("user_id", "movie_id")
+        .agg(
+            F.count("*").alias("n_views"),
+            F.min(seen_at).alias("first_view"),
+            F.max(seen_at).alias("last_view"),
+            F.avg(valid_rating()).alias("mean_rating"),
+        )
+        .join(read_table(spark, input_dir, "movies"), "movie_id", "left")
+        .select("user_id", "movie_id", "title", "n_views", "first_view", "last_view", "mean_rating")
+    )
+
+
 def distinct_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each distinct rating row once, with the number of times it was delivered."""
     ratings = read_table(spark, input_dir, "ratings")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelward.functions.dates import epoch_timestamp
-from reelward.sources.tables import read_table, write_table, write_tables
+from reelward.sources.tables import read_tables, write_table, write_tables
 from reelward.sources.workspace import materialize, output_folder
 
 # A movie is popular once it has more rating rows than this.
@@ -64,12 +64,12 @@ def popular_catalog(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the three tables of the working catalog and return its movies."""
-    ratings, movies = read_table(spark, input_dir, "ratings"), read_table(spark, input_dir, "movies")
+    ratings, movies = read_tables(spark, input_dir, "ratings", "movies")
     return store_catalog(ratings, movies, output_folder(spark, output_dir))["movies_final"]
 
 
 def rating_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return one viewing event per rating row of a popular movie."""
-    ratings, movies = read_table(spark, input_dir, "ratings"), read_table(spark, input_dir, "movies")
+    ratings, movies = read_tables(spark, input_dir, "ratings", "movies")
     events = viewing_events(popular_ratings(ratings, materialize(popular_movies(ratings))), movies)
     return write_table(events, output_folder(spark, output_dir), "rating_events")

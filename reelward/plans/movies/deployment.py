@@ -8,7 +8,7 @@ from reelward.plans.movies.catalog import store_catalog, viewing_events
 from reelward.plans.movies.features import MovieFeatures
 from reelward.plans.movies.profiles import export_lists, recommend_unseen
 from reelward.session import concurrently
-from reelward.sources.tables import read_table, row_counts, write_table
+from reelward.sources.tables import read_tables, row_counts, write_table
 from reelward.sources.workspace import output_folder
 
 
@@ -20,7 +20,7 @@ def movie_deployment_run(
     Both inputs are checked before anything is written. Every output is replaced whole and is
     built only from outputs of the same run, so a stopped run is simply started again.
     """
-    ratings, movies = read_table(spark, input_dir, "ratings"), read_table(spark, input_dir, "movies")
+    ratings, movies = read_tables(spark, input_dir, "ratings", "movies")
     folder = output_folder(spark, output_dir)
     catalog = store_catalog(ratings, movies, folder)
     ratings_final, movies_final = catalog["ratings_final"], catalog["movies_final"]

@@ -7,71 +7,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelward.functions.dates import epoch_date
+from reelward.operators.ranking import top_k_per_group
 from reelward.plans.movies.catalog import POPULAR_ABOVE, rating_counts
 from reelward.sources.deliveries import AppendTable, KeyedTable
 from reelward.sources.tables import read_table, write_table
-from reelward.sources.workspace import materialize, output_folder, scratch_folder
+from reelward.sources.workspace import output_folder, scratch_folder
 
 _RATING = "user_id long, movie_id long, movie_rating double, rated_at long"
 _COUNT = (
     "movie_id long, n_ratings long, entered_with long, n_at_entry long, "
-    "held array<struct<user_id: long, movie_id: long, movie_rating: double, rated_at: long>>"
+    f"held array<struct<{_RATING}>>"
 )
+_IS_POPULAR = f"n_ratings > {POPULAR_ABOVE}"
 
 
 class GrowingCatalog:
     """Rating counts per movie, and all ratings of the movies that have become popular.
 
-    Until a movie is popular its ratings, at most ten, wait in its row of the counts. So a delivery
-    never reads earlier deliveries, and a hit movie's ratings are never gathered in one place.
+    Until a movie is popular its ratings, at most ten, are ``held`` in its row of the counts. So a
+    delivery never reads earlier deliveries, and a hit movie's ratings are never gathered.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._counts = KeyedTable(
-            spark, f"{folder}/movie_counts", StructType.fromDDL(_COUNT), ["movie_id"]
-        )
-        self._published = AppendTable(spark, f"{folder}/popular_ratings", StructType.fromDDL(_RATING))
+        counts, ratings = StructType.fromDDL(_COUNT), StructType.fromDDL(_RATING)
+        self._counts = KeyedTable(spark, f"{folder}/movie_counts", counts, ["movie_id"])
+        self._published = AppendTable(spark, f"{folder}/popular_ratings", ratings)
 
     def apply(self, delivery: int, ratings: DataFrame) -> None:
         """Take in a numbered delivery of rating rows. Applying it again changes nothing.
 
-        The counts are stored last. After a stop in between, the delivery meets the same counts
-        again, and its ratings are found to be published already.
+        What it publishes follows from the counts as it left them, so after a stop between the two
+        steps the second one is simply made up for.
         """
-        if self._counts.has(str(delivery)):
-            return
-        arrived = ratings.select(
-            "user_id", "movie_id", F.col("rating").alias("movie_rating"), "rated_at"
+        name = str(delivery)
+        arrived = ratings.selectExpr("user_id", "movie_id", "rating AS movie_rating", "rated_at")
+        self._counts.upsert(name, self._counted(arrived, delivery))
+        popular = self._counts.changes(name).where(_IS_POPULAR)
+        passing = arrived.join(popular, "movie_id", "left_semi")
+        self._published.append(name, passing.unionByName(popular.selectExpr("inline(held)")))
+
+    def _counted(self, arrived: DataFrame, delivery: int) -> DataFrame:
+        """The new counts. A movie that has just become popular still holds its earlier ratings."""
+        first_few = (
+            top_k_per_group(arrived, ["movie_id"], ["movie_id"], POPULAR_ABOVE)
+            .groupBy("movie_id")
+            .agg(F.expr(f"collect_list(struct({', '.join(arrived.columns)})) AS first_few"))
         )
-        n_ratings = F.col("n_ratings")
-        is_popular = n_ratings > POPULAR_ABOVE
-        movies = materialize(
+        return (
             rating_counts(arrived)
             .withColumnRenamed("n_ratings", "n_arrived")
+            .join(first_few.hint("merge"), "movie_id")
             .join(self._counts.read(), "movie_id", "left")
-            .withColumn("n_ratings", F.col("n_arrived") + F.coalesce(n_ratings, F.lit(0)))
-        )
-        released = movies.where(is_popular).select(F.inline("held"))
-        passing = arrived.join(movies.where(is_popular), "movie_id", "left_semi")
-        self._published.append(str(delivery), passing.unionByName(released))
-
-        waiting = (
-            arrived.join(movies.where(~is_popular), "movie_id", "left_semi")
-            .groupBy("movie_id")
-            .agg(F.collect_list(F.struct(*arrived.columns)).alias("waiting"))
-        )
-        updated = movies.join(waiting, "movie_id", "left").withColumns(
-            {
-                "entered_with": F.coalesce("entered_with", F.when(is_popular, delivery)),
-                "n_at_entry": F.coalesce("n_at_entry", F.when(is_popular, n_ratings)),
-                "held": F.coalesce(F.concat("held", "waiting"), "waiting"),
-            }
+            .withColumn("n_ratings", F.expr("zeroifnull(n_ratings) + n_arrived"))
+            .selectExpr(
+                "movie_id",
+                "n_ratings",
+                f"nvl(entered_with, if({_IS_POPULAR}, {delivery}, NULL)) AS entered_with",
+                f"nvl(n_at_entry, if({_IS_POPULAR}, n_ratings, NULL)) AS n_at_entry",
+                f"CASE WHEN NOT {_IS_POPULAR} THEN nvl(held || first_few, first_few) "
+                "WHEN entered_with IS NULL THEN held END AS held",
+            )
         )
-        self._counts.upsert(str(delivery), updated)
 
     def movies(self) -> DataFrame:
         """The popular movies, with the delivery they ``entered_with`` and their count then."""
-        return self._counts.read().where(F.col("n_ratings") > POPULAR_ABOVE).drop("held")
+        return self._counts.read().where(_IS_POPULAR).drop("held")
 
     def ratings(self) -> DataFrame:
         """Every rating row of the popular movies."""

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelward.functions.numbers import fold_number
+from reelward.operators.collaborative import HIGHEST_RATING, LOWEST_RATING
 from reelward.operators.collaborative.baselines import Biases, rating_summary
-from reelward.operators.collaborative.knn import HIGHEST_RATING, LOWEST_RATING
 from reelward.operators.reshaping import stack_labelled
 from reelward.plans.movies.catalog import popular_movies
 from reelward.sources.tables import read_table

@@ -1,10 +1,10 @@
-"""The Spark session that the jobs are tuned for."""
+"""The Spark session that the jobs are tuned for, and running independent steps at once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Folds and passes repeat the same plans, which can then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams accept rows however late, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,9 +34,9 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """The running session, or a new one. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("reelward").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
 
 
 def concurrently(
@@ -43,3 +46,8 @@ def concurrently(
     with ThreadPoolExecutor(limit) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [call.result() for call in calls]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other at once, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)

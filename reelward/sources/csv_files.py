@@ -6,7 +6,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelward.functions.columns import column
 from reelward.sources.tables import InputError, nan_as_null, require_columns
 
 _DIALECT = {
@@ -50,4 +49,4 @@ def read_csv(
         for name in untyped.columns
     ]
     typed = load(schema=StructType(in_file_order), enforceSchema=False)
-    return nan_as_null(typed.select(*map(column, wanted.names)))
+    return nan_as_null(typed, wanted.names)

@@ -42,7 +42,7 @@ class _DeliveredTable:
         return [_Mark(int(version), kind, unquote(name)) for version, kind, name in fields]
 
     def _store(self, mark: _Mark, rows: DataFrame) -> None:
-        rows.select(*self._schema.names).write.mode("overwrite").parquet(self._path(mark))
+        rows.selectExpr(*self._schema.names).write.mode("overwrite").parquet(self._path(mark))
         name = f"{mark.version:012d}-{mark.kind}-{quote(mark.delivery, safe='')}"
         touch(self._spark, f"{self._folder}/_done/{name}")
 
@@ -99,6 +99,18 @@ class KeyedTable(_DeliveredTable):
             self._store(marks[-1], self.read())
         self._store(_Mark(len(marks), _PART, delivery), rows)
 
+    def add(self, delivery: str, amounts: DataFrame) -> None:
+        """Add amounts, one row per key, to the stored ones, unless this delivery has done so."""
+        names = [name for name in self._schema.names if name not in self._keys]
+        stored = self.read().selectExpr(*self._keys, *[f"{name} AS _{name}" for name in names])
+        sums = [f"{name} + zeroifnull(_{name}) AS {name}" for name in names]
+        self.upsert(delivery, amounts.join(stored, self._keys, "left").selectExpr(*self._keys, *sums))
+
+    def changes(self, delivery: str) -> DataFrame:
+        """The rows that one delivery inserted or replaced, as it left them."""
+        own = [mark for mark in self._marks() if mark.delivery == delivery]
+        return self._load(own).drop("version")
+
     def read(self) -> DataFrame:
         """The current rows."""
         marks = self._marks()

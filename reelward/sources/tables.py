@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -29,7 +31,12 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     except AnalysisException as error:
         raise InputError(f"cannot read table {name} at {path}") from error
     require_columns(table.columns, SCHEMAS[name].names, f"table {name}")
-    return nan_as_null(table.selectExpr(*SCHEMAS[name].names))
+    return nan_as_null(table, SCHEMAS[name].names)
+
+
+def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
+    """Open several input tables at once."""
+    return concurrently(spark, lambda name: read_table(spark, input_dir, name), names)
 
 
 def stream_table(
@@ -40,7 +47,7 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file, but takes a pattern that matches one.
-    return nan_as_null(reader.parquet(f"{input_dir}/{{{name}.parquet}}"))
+    return nan_as_null(reader.parquet(f"{input_dir}/{{{name}.parquet}}"), SCHEMAS[name].names)
 
 
 def write_table(
@@ -61,6 +68,17 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, stored, strict=True))
 
 
+def write_document(spark: SparkSession, document: object, folder: str, name: str) -> None:
+    """Store a model's settings as JSON, in a table of one row."""
+    write_table(small_table(spark, [[json.dumps(document)]], "document string"), folder, name)
+
+
+def read_document(spark: SparkSession, folder: str, name: str) -> Any:
+    """Read what ``write_document`` has stored."""
+    stored = spark.read.schema("document string").parquet(f"{folder}/{name}")
+    return json.loads(stored.first().document)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns: str) -> DataFrame:
     """A few computed rows, such as scores, as a table with the ``columns`` given in DDL."""
     schema = StructType.fromDDL(columns)
@@ -85,11 +103,12 @@ def require_columns(found: Iterable[str], expected: Iterable[str], where: str) -
         raise InputError(f"{where} lacks the columns {', '.join(missing)}")
 
 
-def nan_as_null(rows: DataFrame) -> DataFrame:
-    """Turn NaN into null. Both mean missing, but Spark sorts NaN above every number."""
+def nan_as_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named columns with NaN as null. Both mean missing, but NaN sorts above every number."""
+    fractional = {name for name, kind in rows.dtypes if kind in ("double", "float")}
     return rows.selectExpr(
         *[
-            f"if(isnan({name}), NULL, {name}) AS {name}" if kind in ("double", "float") else name
-            for name, kind in ((quoted(name), kind) for name, kind in rows.dtypes)
+            f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if name in fractional else quoted(name)
+            for name in names
         ]
     )

@@ -42,14 +42,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a Parquet copy of them.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and continue from a Parquet copy, in their own session or ``spark``.
 
     Besides cutting the lineage, this gives later plans the true size of the rows and lets them
     read single columns. A join against the copy shuffles both sides, which is the only shape
     in which adaptive execution can split a hot key.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -12,6 +12,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 _USES = "-- uses:"
 
 
+def spec_names() -> list[str]:
+    """The names of all queries."""
+    return sorted(_FILES)
+
+
 def sql_spec(name: str) -> str:
     """The named query as one statement over the input tables."""
     steps: dict[str, str] = {}

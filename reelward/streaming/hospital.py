@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelward.functions.columns import array_of, text_literal
 from reelward.operators.cleaning import limit_breaches
 from reelward.operators.reshaping import stack
 from reelward.plans.hospital.checkups import RULES, CheckupRules
@@ -64,4 +65,5 @@ def stream_checkup_limits(
 def _broken(rules: CheckupRules) -> Column:
     """The names of the columns that break their limit, in alphabetical order."""
     breaches = limit_breaches(rules.limits, rules.limited_as_whole)
-    return F.array_compact(F.array(*[F.when(breaches[name], name) for name in sorted(breaches)]))
+    names = (f"if({breaches[name]}, {text_literal(name)}, NULL)" for name in sorted(breaches))
+    return F.expr(f"array_compact({array_of(names, 'string')})")

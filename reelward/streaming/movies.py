@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from reelward.functions.dates import epoch_date
 from reelward.functions.titles import genre_list
-from reelward.operators.joins import salted_lookup
 from reelward.plans.movies.profiles import viewings
 from reelward.plans.movies.refresh import GrowingCatalog
 from reelward.plans.movies.training import current_ratings, valid_rating
 from reelward.sources.tables import read_table, stream_table
 from reelward.sources.workspace import output_folder
-from reelward.streaming.runner import FILES_PER_BATCH, catch_up, upsert_stream
+from reelward.streaming.runner import FILES_PER_BATCH, add_stream, catch_up, upsert_stream
 
 # No genre has an empty name, so this one can stand for all of a user's movies.
 _ANY_GENRE = ""
@@ -57,17 +56,18 @@ def stream_genre_daily_views(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each genre's views and mean valid rating per UTC day."""
-    daily = (
-        stream_table(spark, input_dir, "ratings", files_per_batch)
-        .withColumn("view_day", epoch_date(F.col("rated_at")))
-        .dropna(subset="view_day")
-        .transform(_with_genres, read_table(spark, input_dir, "movies"))
-        .withColumn("genre", F.explode("genres"))
-        .groupBy("view_day", "genre")
-        .agg(F.count("*").alias("n_views"), F.avg(valid_rating()).alias("mean_rating"))
+    keys, genres = ["view_day", "genre"], _genres(spark, input_dir)
+    views = stream_table(spark, input_dir, "ratings", files_per_batch).select(
+        "movie_id", epoch_date(F.col("rated_at")).alias("view_day"), valid_rating().alias("rating")
     )
-    folder = output_folder(spark, output_dir)
-    return upsert_stream(daily, ["view_day", "genre"], folder, "genre_daily_views")
+
+    def per_day(batch: DataFrame) -> DataFrame:
+        sums = "count(*) AS n_views", "count(rating) AS n_rated", "nvl(sum(rating), 0) AS stars"
+        tagged = batch.dropna(subset="view_day").join(genres, "movie_id")
+        return tagged.withColumn("genre", F.explode("genres")).groupBy(*keys).agg(*map(F.expr, sums))
+
+    daily = add_stream(views, per_day, keys, output_folder(spark, output_dir), "genre_daily_views")
+    return daily.selectExpr(*keys, "n_views", "try_divide(stars, n_rated) AS mean_rating")
 
 
 def stream_user_genre_profiles(
@@ -77,26 +77,23 @@ def stream_user_genre_profiles(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep, per user and genre, the share of the listed movies they have seen that bear it."""
-    counts = (
-        viewings(stream_table(spark, input_dir, "ratings", files_per_batch))
-        .transform(_with_genres, read_table(spark, input_dir, "movies"))
-        .withColumn("genre", F.explode(F.array_append("genres", _ANY_GENRE)))
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n_movies"))
-    )
+    keys, genres = ["user_id", "genre"], _genres(spark, input_dir)
+    first_views = viewings(stream_table(spark, input_dir, "ratings", files_per_batch))
+
+    def per_user(batch: DataFrame) -> DataFrame:
+        genre = F.explode(F.array_append("genres", _ANY_GENRE))
+        tagged = batch.join(genres, "movie_id").withColumn("genre", genre)
+        return tagged.groupBy(*keys).agg(F.expr("count(*) AS n_movies"))
+
     folder = output_folder(spark, output_dir)
     return (
-        upsert_stream(counts, ["user_id", "genre"], folder, "user_genre_profiles")
+        add_stream(first_views, per_user, keys, folder, "user_genre_profiles")
         .withColumn("n_seen", F.max("n_movies").over(Window.partitionBy("user_id")))
         .where(F.col("genre") != _ANY_GENRE)
         .withColumn("weight", F.col("n_movies") / F.col("n_seen"))
     )
 
 
-def _with_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The ratings of listed movies, with their list of ``genres``.
-
-    Stateful streams run without adaptive execution, so hit movies are spread by hand.
-    """
-    genres = movies.select("movie_id", genre_list(F.col("genres")).alias("genres"))
-    return salted_lookup(ratings, genres, "movie_id")
+def _genres(spark: SparkSession, input_dir: str) -> DataFrame:
+    movies = read_table(spark, input_dir, "movies")
+    return movies.select("movie_id", genre_list(F.col("genres")).alias("genres"))

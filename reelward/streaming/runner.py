@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelward.sources.deliveries import KeyedTable
+from reelward.sources.workspace import materialize
 
 # The most input files in one micro-batch, which bounds the work that a failure can undo.
 FILES_PER_BATCH = 10_000
@@ -43,3 +44,26 @@ def upsert_stream(totals: DataFrame, keys: Sequence[str], folder: str, name: str
 
     catch_up(totals.writeStream.outputMode("update").foreachBatch(store), folder, name)
     return table.read()
+
+
+def add_stream(
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    folder: str,
+    name: str,
+) -> DataFrame:
+    """Add each micro-batch's summary to the sums in the table ``folder/name``, and return it.
+
+    The summary is a batch query, so adaptive execution can split the hot keys of its joins, which
+    it does not do within a stateful stream.
+    """
+    spark = rows.sparkSession
+    schema = summarize(spark.createDataFrame([], rows.schema)).schema
+    table = KeyedTable(spark, f"{folder}/{name}", schema, keys)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.add(str(batch_id), summarize(materialize(batch, spark)))
+
+    catch_up(rows.writeStream.foreachBatch(store), folder, name)
+    return table.read()
