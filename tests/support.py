@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelward.sources.schemas import SCHEMAS
@@ -50,11 +51,20 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
         (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
         for column in table.columns
     ]
-    floats_last = sorted(range(len(columns)), key=lambda i: pa.types.is_floating(table.schema[i].type))
+    is_float = [pa.types.is_floating(kind) for kind in table.schema.types]
+    floats_last = sorted(range(len(columns)), key=is_float.__getitem__)
     rows = zip(*columns, strict=True)
     return sorted(rows, key=lambda row: [(row[i] is None, row[i]) for i in floats_last])
 
 
+def by_key(result: DataFrame, *keys: str) -> dict[object, Row]:
+    """The rows by their key, which must not repeat. A key of several columns is a tuple."""
+    rows = result.collect()
+    keyed = {itemgetter(*keys)(row): row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and, in any order, the same rows up to float noise."""
     assert actual.schema.names == expected.schema.names
