@@ -41,7 +41,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name. Its result is stored or, with no output folder, shown."""
+    """Run the job that the arguments name. Its result is stored, or else shown."""
     jobs = find_jobs()
     parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
@@ -63,8 +63,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _is_job(function: Callable[..., object]) -> bool:
     signature = inspect.signature(function)
     required = [name for name, each in signature.parameters.items() if each.default is each.empty]
-    is_public = not function.__name__.startswith("_")
-    return is_public and (required, signature.return_annotation) == (["spark", "input_dir"], "DataFrame")
+    return (
+        not function.__name__.startswith("_")
+        and required == ["spark", "input_dir"]
+        and signature.return_annotation == "DataFrame"
+    )
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -79,5 +82,5 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             kind = _OPTIONS.get(option.annotation.removesuffix(" | None"))
             if kind and option.name != "output_dir":
                 flag = "--" + option.name.replace("_", "-")
-                command.add_argument(flag, default=option.default, help="default: %(default)s", **kind)
+                command.add_argument(flag, default=option.default, help="(%(default)s)", **kind)
     return parser

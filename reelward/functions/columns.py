@@ -49,6 +49,16 @@ def array_literal(values: Iterable[object], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def lookup(values: Iterable[object], element_type: str, index: str) -> Column:
+    """The constant at the position, from 0, that the column ``index`` names; else null."""
+    return F.get(array_literal(values, element_type), index)
+
+
+def expressions(*texts: str) -> list[Column]:
+    """Several pieces of SQL as columns."""
+    return [F.expr(text) for text in texts]
+
+
 def total(terms: Iterable[Column]) -> Column:
     """The sum of the terms within a row, a null term counting as 0."""
     zero = F.lit(0)

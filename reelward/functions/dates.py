@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,8 +55,8 @@ def epoch_date(seconds: Column) -> Column:
 
 def month_number(name: Column) -> Column:
     """1 to 12 for a full Spanish month name in any case; null for other text."""
-    position = F.array_position(array_literal(MONTH_NAMES, "string"), F.upper(name))
-    return F.nullif(position, F.lit(0)).cast("int")
+    numbers = F.map_from_arrays(array_literal(MONTH_NAMES, "string"), F.expr("sequence(1, 12)"))
+    return F.try_element_at(numbers, F.translate(name, ascii_lowercase, ascii_uppercase))
 
 
 def _on_calendar(seconds: Column) -> Column:

@@ -43,7 +43,7 @@ def min_max_scale(name: str, low: float | None, high: float | None) -> str:
     return f"nvl(({quoted(name)} - {double_literal(low)}) / {double_literal(high - low)}, 0D)"
 
 
-def spread(value: Column | str) -> Column:
+def standard_deviation(value: Column | str) -> Column:
     """Aggregate: the population standard deviation, exactly 0 when all values are equal."""
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
 

@@ -40,7 +40,7 @@ class FactorModel:
             self._biases.with_baseline(ratings)
             .join(numbers["entity"], "entity")
             .join(numbers["context"], "context")
-            .select("entity_no", "context_no", (F.col("rating") - F.col("baseline")).alias("rating"))
+            .selectExpr("entity_no", "context_no", "rating - baseline AS rating")
         )
         als = ALS(rank=rank, regParam=penalty, maxIter=n_passes, seed=SEED, checkpointInterval=5)
         als.setUserCol("entity_no").setItemCol("context_no")

@@ -13,13 +13,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import total
+from reelward.functions.columns import expressions, total
 from reelward.operators.collaborative import TARGET, kernels
 from reelward.operators.collaborative.blocks import Blocks, Limits
 from reelward.operators.collaborative.hubs import Hubs
 from reelward.operators.collaborative.measures import MEASURES, TERMS, Setting, terms_of
 from reelward.operators.joins import tiled_join
 from reelward.operators.ranking import best_first, top_k_per_group
+from reelward.operators.reshaping import stack
 from reelward.sources.workspace import materialize
 
 # The most hubs. Where signatures get compared with each other there must be few distinct ones;
@@ -79,17 +80,16 @@ class PartnerSearch:
         self._targets = hubs.sign(targets.select(*TARGET), "entity")
 
         n_wanted = F.lit(k).cast("int")
-        if self.has_distant_partners:
-            n_wanted = F.when(~hubs.holds(), n_wanted)
-        questions = self._targets.withColumns({"slot": hubs.slot(), "n_wanted": n_wanted}).selectExpr(
+        # A target reads the list of its context, unless that is a hub.
+        questions = self._targets.select(
             "entity",
-            "context AS target",
-            "if(slot IS NULL, context, NULL) AS context",
-            "slot",
-            "n_wanted",
-            *_hub_ratings(hubs),
+            F.col("context").alias("target"),
+            F.when(~hubs.holds(), F.col("context")).alias("context"),
+            hubs.slot().alias("slot"),
+            F.when(~(hubs.holds() & self.has_distant_partners), n_wanted).alias("n_wanted"),
+            *expressions(*_hub_ratings(hubs)),
         )
-        reads = self._meetings.where(asking).unionByName(questions, allowMissingColumns=True)
+        reads = stack([self._meetings.where(asking), questions])
         self._blocks = Blocks(reads, _as_raters(self._meetings), "context", limits)
 
     def partners(self) -> DataFrame:
@@ -114,7 +114,7 @@ class PartnerSearch:
         raters = self._meetings.selectExpr("context", "entity AS other", "rating")
         through_lists = tiled_join(asked, raters, "context").join(sums, ["entity", "other"], "left")
         through_pairs = asked.dropna(subset="slot").join(sums, "entity")
-        met = _with_hubs(through_lists.unionByName(through_pairs, True), self.hubs).withColumns(
+        met = _with_hubs(stack([through_lists, through_pairs]), self.hubs).withColumns(
             {"context": F.col("target"), "rating": F.expr("nvl(rating, other_signature[slot])")}
         )
         scores = {name: (_score(name, self.hubs), self.hubs.measure(name)) for name in measures}
@@ -147,13 +147,15 @@ def _meetings(ratings: DataFrame, hubs: Hubs, n_skipped: int) -> DataFrame:
     since its smallest one is not among them (prefix filtering, Chaudhuri et al., ICDE 2006). In its
     other hubs it has a null ``rating``, as the signatures account for the values there.
     """
-    meetings = (
+    if not hubs.ids:
+        return ratings.select(*TARGET, "rating")
+    n_larger_hubs = "size(array_compact(slice(entity_signature, 1, slot)))"
+    return materialize(
         hubs.sign(ratings, "entity")
         .withColumn("slot", hubs.slot())
-        .where(f"slot IS NULL OR size(array_compact(slice(entity_signature, 1, slot))) >= {n_skipped}")
+        .where(f"slot IS NULL OR {n_larger_hubs} >= {n_skipped}")
         .selectExpr(*TARGET, "if(slot IS NULL, rating, NULL) AS rating", *_hub_ratings(hubs))
     )
-    return materialize(meetings) if hubs.ids else ratings.select(*TARGET, "rating")
 
 
 def _hub_ratings(hubs: Hubs) -> list[str]:

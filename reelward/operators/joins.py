@@ -67,7 +67,7 @@ def tiled_join(
         right = _cut(right, strips, key, own="_column", across="_row")
         tile += ["_row", "_column"]
 
-    n_tasks = min(share_count(left, n_matches or 0, _MATCHES_PER_TASK), MAX_TASKS)
+    n_tasks = task_count(left, n_matches or 0, _MATCHES_PER_TASK)
     joined = left.repartition(n_tasks, *tile).join(right.repartition(n_tasks, *tile), tile)
     return joined.drop("_row", "_column")
 
@@ -101,6 +101,11 @@ def share_count(rows: DataFrame, work: float, work_per_share: int) -> int:
     return cores * max(math.ceil(work / work_per_share / cores), 1)
 
 
+def task_count(rows: DataFrame, work: float, work_per_task: int) -> int:
+    """A task per share of the work, up to as many as a stage can bear."""
+    return min(share_count(rows, work, work_per_task), MAX_TASKS)
+
+
 def each_below(count: Column) -> Column:
     """Generator: one row for each whole number from 0 up to a positive ``count``, exclusive."""
     return F.explode(F.sequence(F.expr("0L"), count.cast("long") - 1))

@@ -9,13 +9,16 @@ from operator import eq, ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import array_literal
+from reelward.functions.columns import lookup
+from reelward.operators.joins import task_count
 from reelward.operators.modelling.encoding import Encoder
 from reelward.sources.workspace import materialize
 
 # For each of some numbered fits, the fold that it does not see; None if it sees all.
 HeldOut = Mapping[int, int | None]
 
+_COPIES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -70,5 +73,9 @@ class Dataset:
             [number for number, unseen in held_out.items() if matches(fold, unseen)]
             for fold in range(max(self.fold_sizes, default=0) + 1)
         ]
-        trials = array_literal(by_fold, "array<int>")[F.col("fold")]
-        return self.rows.withColumn("trial", F.explode(trials))
+        n_copies = sum(size * len(by_fold[fold]) for fold, size in self.fold_sizes.items())
+        rows = self.rows if n_copies else self.rows.limit(0)
+        if len(held_out) > 1:
+            # Spark sizes its tasks by the rows that they read, not by the copies that they make.
+            rows = rows.repartition(task_count(rows, n_copies, _COPIES_PER_TASK), "id")
+        return rows.withColumn("trial", F.explode(lookup(by_fold, "array<int>", "fold")))

@@ -6,6 +6,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelward.functions.columns import array_literal, array_of, quoted, text_literal
 from reelward.functions.numbers import min_max_scale
@@ -16,6 +17,7 @@ from reelward.sources.workspace import collect_bounded
 
 # Every model weighs every flag, so columns with more values than this are not categories.
 MAX_FLAGS = 100_000
+_NO_FLAG = -1
 
 Ranges = Mapping[str, Sequence[float | None]]
 
@@ -64,11 +66,8 @@ def feature_rows(rows: DataFrame, spec: FeatureSpec, keep: Sequence[str]) -> Dat
     names = [text_literal(name) for name in (*spec.scaled, *spec.plain)]
     names += [f"concat({text_literal(name + '=')}, {quoted(name)})" for name in spec.categorical]
     values = spec.numbers(spec.ranges(rows)) + ["1D"] * len(spec.categorical)
-    return (
-        rows.selectExpr(*keep, f"{array_of(names, 'string')} feature", f"{array_of(values, 'double')} x")
-        .selectExpr(*keep, "inline(arrays_zip(feature, x))")
-        .dropna(subset="feature")
-    )
+    pairs = f"arrays_zip({array_of(names, 'string')}, {array_of(values, 'double')})"
+    return rows.selectExpr(*keep, f"inline({pairs}) AS (feature, x)").dropna(subset="feature")
 
 
 @dataclass(frozen=True)
@@ -107,16 +106,22 @@ class Encoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``x``, a map from position to value that leaves out just the flags that are 0."""
-        entries = [f"struct({i}, {value})" for i, value in enumerate(self.spec.numbers(self.ranges))]
-        n_before = len(entries)
+        numbers = self.spec.numbers(self.ranges)
+        positions = [str(position) for position in range(len(numbers))]
+        n_before = len(numbers)
         for number, (name, values) in enumerate(self.categories.items()):
-            found = f"nullifzero(array_position(_categories[{number}], string({quoted(name)})))"
-            entries.append(f"struct(int({found} + {n_before - 1}), 1D)")
+            # Place 0 is that of a value which is not found.
+            by_place = f"array_prepend(sequence({n_before}, {n_before + len(values)}), {_NO_FLAG})"
+            place = f"int(array_position(_categories[{number}], string({quoted(name)})))"
+            positions.append(f"coalesce({by_place}[{place}], {_NO_FLAG})")
             n_before += len(values)
-        all_entries = array_of(entries, "struct<position: int, value: double>")
-        x = f"map_from_entries(filter({all_entries}, _entry -> _entry.position IS NOT NULL)) AS x"
-        categories = array_literal(self.categories.values(), "array<string>")
-        return rows.withColumn("_categories", categories).selectExpr("*", x).drop("_categories")
+        ones = f"array_repeat(1D, size(x) - {len(numbers)})"
+        return (
+            rows.withColumn("_categories", array_literal(self.categories.values(), "array<string>"))
+            .withColumn("x", F.expr(f"array_remove({array_of(positions, 'int')}, {_NO_FLAG})"))
+            .withColumn("x", F.expr(f"map_from_arrays(x, {array_of(numbers, 'double')} || {ones})"))
+            .drop("_categories")
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the encoder in a model's folder."""

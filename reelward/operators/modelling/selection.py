@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import array_literal
+from reelward.functions.columns import expressions, lookup
 from reelward.functions.numbers import significant
 from reelward.operators.modelling.dataset import Dataset
 from reelward.operators.ranking import top_k_per_group
@@ -25,13 +25,13 @@ def anova_f(entries: DataFrame, targets: DataFrame) -> DataFrame:
     a null value. Nothing is returned for fewer than two classes or a class per row.
     """
     classes = targets.groupBy("trial", "y").agg(F.expr("count(*) AS size"))
-    totals = classes.groupBy("trial").agg(F.expr("count(*) AS n_classes"), F.expr("sum(size) AS n_rows"))
+    totals = classes.groupBy("trial").agg(*expressions("count(*) n_classes", "sum(size) n_rows"))
     moments = "count(*) n", "avg(x) mean", "var_pop(x) variance", "min(x) low", "max(x) high"
     within = "n * variance + mean * mean * n * (size - n) / size"
     per_class = (
         entries.where("x != 0")
         .groupBy("trial", "feature", "y")
-        .agg(*map(F.expr, moments))
+        .agg(*expressions(*moments))
         .join(classes, ["trial", "y"])
         .join(totals, "trial")
         .selectExpr(
@@ -43,9 +43,10 @@ def anova_f(entries: DataFrame, targets: DataFrame) -> DataFrame:
     in_all_zero_classes = "(n_rows - sum(size)) * pow(max(overall_mean), 2)"
     between = f"(sum(size * pow(mean * n / size - overall_mean, 2)) + {in_all_zero_classes})"
     f_value = f"try_divide({between} * (n_rows - n_classes), sum(within) * (n_classes - 1))"
+    varies = "sum(n) < n_rows OR min(low) < max(high)"
     return (
         per_class.groupBy("trial", "feature", "n_classes", "n_rows")
-        .agg(F.expr(f"{f_value} AS f_value"), F.expr("sum(n) < n_rows OR min(low) < max(high) AS varies"))
+        .agg(*expressions(f"{f_value} AS f_value", f"{varies} AS varies"))
         .where("varies AND 1 < n_classes AND n_classes < n_rows")
         .select("trial", "feature", "f_value")
     )
@@ -61,10 +62,8 @@ def k_best(data: Dataset, held_out: Sequence[int | None], k: int = N_BEST) -> li
     """For each fold to be held out, the positions of the best features among the other rows."""
     rows = data.training_rows(dict(enumerate(held_out)))
     scores = anova_f(rows.selectExpr("trial", "y", "explode(x) AS (feature, x)"), rows)
-    position = F.col("feature")
-    named = scores.withColumns(
-        {"position": position, "feature": array_literal(data.names, "string")[position]}
-    )
+    name = lookup(data.names, "string", "feature")
+    named = scores.withColumns({"position": F.col("feature"), "feature": name})
     best = rank_by_anova(named, k).collect()
     return [sorted(row.position for row in best if row.trial == i) for i in range(len(held_out))]
 

@@ -1,7 +1,8 @@
-"""What one task does with the rows that have reached a node of a bundle of trees."""
+"""Bundles of trees, and what one task does with the rows that have reached a node of one."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelward.functions.numbers import SEED
-from reelward.operators.modelling.learners import Boosting, Forest
+from reelward.operators.modelling.learners import Boosting, Forest, Trial
 from reelward.operators.modelling.matrices import dense
 from reelward.operators.modelling.trees import MAX_DEPTH
 from reelward.operators.modelling.trees.subtrees import LEAF, Grower, Subtree
@@ -20,6 +21,12 @@ SUBTREES = (
 )
 VOTES = "bundle int, id long, vote double"
 
+# Small trees are grown several at a time, as long as their arrays fit the processor's cache.
+_ROWS_AT_ONCE = 20_000
+_MAX_TREES_AT_ONCE = 32
+
+Grown = Iterator[tuple[list[Subtree], np.ndarray]]
+
 
 class Bundle(NamedTuple):
     """Some ``trees`` of a trial that share their crown, and so get the same rows."""
@@ -29,16 +36,46 @@ class Bundle(NamedTuple):
     features: Sequence[int]
     trees: range
 
+    @property
+    def divisor(self) -> int:
+        """What the sum of all the trial's trees is divided by."""
+        return self.learner.n_trees if isinstance(self.learner, Forest) else 1
+
+    @property
+    def is_sampled(self) -> bool:
+        """Whether each tree grows on a sample of its own."""
+        return isinstance(self.learner, Forest) and self.learner.bootstrap
+
+    @property
+    def n_tried(self) -> int:
+        """How many features are tried per split."""
+        limit = self.learner.max_features if isinstance(self.learner, Forest) else None
+        return limit or len(self.features)
+
+
+def bundle_trees(number: int, trial: Trial, trees_per_bundle: float) -> list[Bundle]:
+    """Deal a trial's trees into bundles. Boosted trees build on each other, and stay in one."""
+    n_trees = trial.learner.n_trees
+    is_forest = isinstance(trial.learner, Forest)
+    n_bundles = math.ceil(n_trees / max(trees_per_bundle, 1)) if is_forest else 1
+    return [
+        Bundle(number, trial.learner, trial.features, range(first, n_trees, n_bundles))
+        for first in range(n_bundles)
+    ]
+
 
 def grow_subtrees(rows: pa.Table, bundles: Sequence[Bundle]) -> pa.Table:
     """One row per tree. The first holds the ``gains`` per feature of them all."""
     rows = rows.sort_by("id")
     bundle, node = bundles[rows["bundle"][0].as_py()], rows["node"][0].as_py()
-    grow = _boosted if isinstance(bundle.learner, Boosting) else _bagged
-    trees, gains = zip(*grow(rows, bundle, node), strict=True)
+    grow = _bagged if isinstance(bundle.learner, Forest) else _boosted
+    trees, gains = [], np.zeros(len(bundle.features))
+    for new_trees, new_gains in grow(rows, bundle, node):
+        trees += new_trees
+        gains += new_gains
     # The last place keeps a leaf a leaf.
     position = np.array([*bundle.features, LEAF], np.int32)
-    summed = dict(zip(bundle.features, np.sum(gains, axis=0), strict=True))
+    gain_maps = [dict(zip(bundle.features, gains, strict=True))] + [{}] * (len(trees) - 1)
     return pa.table(
         {
             "bundle": pa.repeat(rows["bundle"][0], len(trees)),
@@ -46,14 +83,16 @@ def grow_subtrees(rows: pa.Table, bundles: Sequence[Bundle]) -> pa.Table:
             "tree": pa.array(bundle.trees, pa.int32()),
             "features": [position[tree.features] for tree in trees],
             "numbers": [tree.numbers for tree in trees],
-            "gains": pa.array([summed] + [{}] * (len(trees) - 1), pa.map_(pa.int32(), pa.float64())),
+            "gains": pa.array(gain_maps, pa.map_(pa.int32(), pa.float64())),
         }
     )
 
 
 def vote(rows: pa.Table, subtrees: pa.Table) -> pa.Table:
     """The sum of the subtrees' predictions for each row. Without subtrees there is no vote."""
-    rows, subtrees = rows if subtrees.num_rows else rows[:0], subtrees.sort_by("tree")
+    if not subtrees.num_rows:
+        return pa.table({})
+    subtrees = subtrees.sort_by("tree")
     trees = [
         Subtree(features.values.to_numpy(), numbers.values.to_numpy())
         for features, numbers in zip(subtrees["features"], subtrees["numbers"], strict=True)
@@ -65,23 +104,32 @@ def vote(rows: pa.Table, subtrees: pa.Table) -> pa.Table:
     return pa.table({"bundle": rows["bundle"], "id": rows["id"], "vote": votes})
 
 
-def _bagged(rows: pa.Table, bundle: Bundle, node: int) -> Iterator[tuple[Subtree, np.ndarray]]:
+def _bagged(rows: pa.Table, bundle: Bundle, node: int) -> Grown:
     """Rows without a ``weight`` have not been sampled yet, so each tree draws its own sample."""
     grower, y = Grower(dense(rows, bundle.features)), rows["y"].to_numpy()
     depth_left = MAX_DEPTH - (node.bit_length() - 1)
-    for tree in bundle.trees:
-        random, weights = np.random.default_rng([SEED, tree, node]), rows["weight"].to_numpy()
+
+    def weights(random: np.random.Generator) -> np.ndarray:
         if rows["weight"].null_count:
-            weights = np.bincount(random.integers(len(y), size=len(y)), np.ones(len(y)), len(y))
-        yield grower.grow(y, weights, depth_left, bundle.learner.max_features, random)
+            return np.bincount(random.integers(len(y), size=len(y)), minlength=len(y))
+        return rows["weight"].to_numpy()
+
+    step = min(math.ceil(_ROWS_AT_ONCE / len(y)), _MAX_TREES_AT_ONCE)
+    for start in range(0, len(bundle.trees), step):
+        numbers = bundle.trees[start : start + step]
+        randoms = [np.random.default_rng([SEED, number, node]) for number in numbers]
+        seeds = [random.integers(2**63) for random in randoms]
+        samples = np.array([weights(random) for random in randoms])
+        yield grower.grow(y, samples, seeds, depth_left, bundle.n_tried)
 
 
-def _boosted(rows: pa.Table, bundle: Bundle, node: int) -> Iterator[tuple[Subtree, np.ndarray]]:
+def _boosted(rows: pa.Table, bundle: Bundle, node: int) -> Grown:
     x, errors = dense(rows, bundle.features), rows["y"].to_numpy()
-    grower, random = Grower(x), np.random.default_rng([SEED, node])
-    for number in bundle.trees:
+    grower, weights = Grower(x), np.ones((1, len(x)))
+    seeds = np.random.default_rng([SEED, node]).integers(2**63, size=len(bundle.trees))
+    for number, seed in enumerate(seeds):
         rate = bundle.learner.learning_rate if number else 1.0
-        tree, gains = grower.grow(errors, np.ones(len(x)), bundle.learner.max_depth, None, random)
+        (tree,), gains = grower.grow(errors, weights, [seed], bundle.learner.max_depth)
         tree.numbers[tree.features == LEAF] *= rate
         errors = errors - tree.predict(x)
-        yield tree, gains * rate * (2 - rate)
+        yield [tree], gains * rate * (2 - rate)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +19,24 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]
 
 
-def column_profile(rows: DataFrame, by: Sequence[str] = (), marker: str | None = None) -> DataFrame:
+def column_profile(
+    rows: DataFrame, by: Sequence[str] = (), markers: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row per group and column: its position and type, and how many values it has.
 
     Besides ``by``, the columns are ``column_name``, ``column_no``, ``data_type``, ``n_rows``,
-    ``n_filled``, ``n_null`` and ``n_marker``, the number of values equal to ``marker``.
+    ``n_filled``, ``n_null`` and ``n_marker``, the number of values equal to the column's marker.
     """
-    kinds = {name: kind for name, kind in rows.dtypes if name not in by}
+    kinds, markers = {name: kind for name, kind in rows.dtypes if name not in by}, markers or {}
     filled = [f"count({quoted(name)})" for name in kinds]
     marked = [
-        f"count_if({quoted(name)} = _marker)" if marker is not None and kind == "string" else "0L"
-        for name, kind in kinds.items()
+        f"count_if({quoted(name)} = {text_literal(markers[name])})" if name in markers else "0"
+        for name in kinds
     ]
-    totals = (
-        rows.withColumn("_marker", F.lit(marker))
-        .groupBy(*by)
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"{array_of(filled, 'long')} AS filled"),
-            F.expr(f"{array_of(marked, 'long')} AS marked"),
-        )
+    totals = rows.groupBy(*by).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"{array_of(filled, 'long')} AS filled"),
+        F.expr(f"{array_of(marked, 'long')} AS marked"),
     )
     return totals.selectExpr("*", "posexplode(filled) AS (position, n_filled)").selectExpr(
         *by,
@@ -69,7 +67,8 @@ def distinct_values(rows: DataFrame, names: Sequence[str], by: Sequence[str] = (
 def value_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` for every non-null value of each named column, ranked commonest first."""
     keys = [*by, "column_name"]
-    counts = cells(rows, names, by).dropna().groupBy(*keys, "cell").agg(F.expr("count(*) AS n_rows"))
+    values = cells(rows, names, by).dropna()
+    counts = values.groupBy(*keys, "cell").agg(F.expr("count(*) AS n_rows"))
     return number_rows(counts, keys, [F.desc("n_rows"), "cell"], "rank_no")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import array_literal, column, quoted
+from reelward.functions.columns import column, lookup, quoted
 from reelward.functions.numbers import score_key
 from reelward.sources.workspace import materialize
 
@@ -40,9 +40,11 @@ def last_row_per_key(
 ) -> DataFrame:
     """Each key's whole row with the highest ``order``, nulls included, plus any ``aggregates``.
 
-    ``order`` must be unique within a key. As an aggregate rather than a window, this shrinks a
-    hot key before the shuffle and does not read the columns that nothing uses later.
+    ``order`` must be unique within a key. A hot key shrinks to one row per task before the shuffle.
+    A window is the faster way for wide rows, but gives no aggregates and cannot run on a stream.
     """
+    if not aggregates:
+        return top_k_per_group(rows, keys, [column(order).desc()], 1).drop("rank_no")
     last_values = [
         F.expr(f"max_by({quoted(name)}, {quoted(order)}) AS {quoted(name)}")
         for name in rows.columns
@@ -90,5 +92,5 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     for number, first_mark, n_rows in slices:
         shifts[number] = n_before + 1 - first_mark
         n_before += n_rows
-    shift = array_literal(shifts, "long")[F.col("_slice")]
+    shift = lookup(shifts, "long", "_slice")
     return sliced.withColumn(name, F.col("_mark") + shift).drop("_slice", "_mark")

@@ -12,10 +12,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import all_of, text_literal
+from reelward.functions.columns import all_of, array_of, text_literal
 from reelward.functions.numbers import truncate
 from reelward.operators.cleaning import avoids_values, is_complete, limit_breaches
-from reelward.operators.profiling import column_profile
+from reelward.operators.profiling import column_profile, text_columns
 from reelward.operators.reshaping import conform
 from reelward.plans.hospital.cohorts import COHORT_YEARS, COHORTS, POST, PRE, in_cohort, with_cohort
 from reelward.sources.schemas import column_range
@@ -143,14 +143,16 @@ def decide_columns(checkups: DataFrame) -> DataFrame:
         (f"{n_very_sparse} OVER (PARTITION BY column_name) = {len(COHORTS)}", "sparse_both"),
         (f"100 * n_null > {SPARSE_PCT} * n_rows", "sparse"),
     ]
+    markers = {}
     for cohort, rules in RULES.items():
         own, unused = f"cohort = '{cohort}'", [*rules.unused, *rules.required_but_unused]
         if rules.drops_unanswered:
+            markers |= _possibly_unanswered(in_cohort(checkups, cohort))
             cases.append((f"{own} AND n_marker = n_rows", "only_nd"))
         cases.append((f"{own} AND {_is_one_of(unused)}", "unused"))
     decision = " ".join(f"WHEN {condition} THEN '{verdict}'" for condition, verdict in cases)
     # The profile has a row per cohort and column, so it needs no further shuffle.
-    profile = column_profile(with_cohort(checkups), by=["cohort"], marker=NO_DATA).coalesce(1)
+    profile = column_profile(with_cohort(checkups), ["cohort"], markers).coalesce(1)
     return profile.selectExpr(
         "cohort", "column_name", "n_rows", "n_null", f"CASE {decision} ELSE 'kept' END AS decision"
     )
@@ -240,6 +242,13 @@ def clean_checkups_post(
     return _clean_and_store(spark, input_dir, output_dir, POST)
 
 
+def _possibly_unanswered(checkups: DataFrame) -> dict[str, str]:
+    """A column can be ``ND`` throughout only if it is so in any one row, which few are."""
+    names = text_columns(checkups)
+    (answers,) = checkups.selectExpr(array_of(names, "string")).first() or [[]]
+    return {name: NO_DATA for name, answer in zip(names, answers) if answer == NO_DATA}
+
+
 def _is_one_of(names: Sequence[str]) -> str:
     return f"column_name IN ({', '.join(map(text_literal, names))})"
 

@@ -23,12 +23,12 @@ SEXES = ("F", "M")
 
 def repair_pre_members(members: DataFrame) -> DataFrame:
     """The 2017-2018 records with an age, derived from the birth date where it is 0 or missing."""
-    has_age = F.abs("age") >= 1
-    born = parse_date(F.col("birth_date"))
-    derived = age_at_period(born, F.col("yr"), month_number(F.col("month_name")))
+    has_age, born = F.expr("abs(age) >= 1"), parse_date(F.col("birth_date"))
+    derived = age_at_period(F.col("born"), F.col("yr"), month_number(F.col("month_name")))
     return (
         in_cohort(members, PRE)
         .where(has_age | born.isNotNull())
+        .withColumn("born", F.when(~has_age.eqNullSafe(True), born))
         .withColumn("age", F.when(has_age, truncate(F.col("age"))).otherwise(derived))
         .select(
             *column_range("members", "row_id", "month_name"),

@@ -41,7 +41,7 @@ def discharge_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def checkup_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How often each answer occurs in every grade, condition and class of each cohort's checkups."""
+    """Per cohort, how often each answer occurs in the checkups' grades, conditions and classes."""
     checkups = with_cohort(read_table(spark, input_dir, "checkups"))
     return value_counts(checkups, column_range("checkups", "bmi_class", "needs_doctor"), ["cohort"])
 
@@ -50,7 +50,8 @@ def columns_only_in_post(spark: SparkSession, input_dir: str) -> DataFrame:
     """The checkup columns that became usable after the pandemic, and how many values they take."""
     cleanings = plan_cleaning(read_table(spark, input_dir, "checkups"))
     pre, post = cleanings[PRE], cleanings[POST]
-    names = [] if post.raw.isEmpty() else [name for name in post.kept_columns if name in pre.unusable]
+    usable_after = [] if post.raw.isEmpty() else post.kept_columns
+    names = [name for name in usable_after if name in pre.unusable]
     reasons = small_table(
         spark,
         [(name, pre.unusable[name]) for name in names],
@@ -78,10 +79,11 @@ def out_of_range_report(spark: SparkSession, input_dir: str) -> DataFrame:
     keys = ["cohort", "column_name"]
     limits = [(cohort, *limit) for cohort, rules in RULES.items() for limit in rules.limits.items()]
     table = small_table(spark, limits, "cohort string, column_name string, upper_limit double")
+    limited = sorted({name for _, name, _ in limits})
     is_over = F.col("value") > F.col("upper_limit")
     found = (
         with_cohort(read_table(spark, input_dir, "checkups"))
-        .unpivot(["cohort", "patient_id"], sorted({row[1] for row in limits}), "column_name", "value")
+        .unpivot(["cohort", "patient_id"], limited, "column_name", "value")
         .join(F.broadcast(table), keys)
         .groupBy(*keys)
         .agg(

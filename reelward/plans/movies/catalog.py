@@ -15,7 +15,8 @@ POPULAR_ABOVE = 10
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
     """``n_ratings`` per movie. Every row counts, also a repeated or an invalid one."""
-    return ratings.dropna(subset="movie_id").groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
+    per_movie = ratings.dropna(subset="movie_id").groupBy("movie_id")
+    return per_movie.agg(F.expr("count(*) AS n_ratings"))
 
 
 def popular_movies(ratings: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ def build_session(
 ) -> SparkSession:
     """The running session, or a new one. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("reelward").config(map={**SETTINGS, **(settings or {})})
-    return SparkSession.getActiveSession() or (builder.master(master) if master else builder).getOrCreate()
+    if master:
+        builder = builder.master(master)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def concurrently(

@@ -104,7 +104,8 @@ class KeyedTable(_DeliveredTable):
         names = [name for name in self._schema.names if name not in self._keys]
         stored = self.read().selectExpr(*self._keys, *[f"{name} AS _{name}" for name in names])
         sums = [f"{name} + zeroifnull(_{name}) AS {name}" for name in names]
-        self.upsert(delivery, amounts.join(stored, self._keys, "left").selectExpr(*self._keys, *sums))
+        both = amounts.join(stored, self._keys, "left")
+        self.upsert(delivery, both.selectExpr(*self._keys, *sums))
 
     def changes(self, delivery: str) -> DataFrame:
         """The rows that one delivery inserted or replaced, as it left them."""

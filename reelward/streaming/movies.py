@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelward.functions.columns import expressions
 from reelward.functions.dates import epoch_date
 from reelward.functions.titles import genre_list
 from reelward.plans.movies.profiles import viewings
@@ -63,8 +64,9 @@ def stream_genre_daily_views(
 
     def per_day(batch: DataFrame) -> DataFrame:
         sums = "count(*) AS n_views", "count(rating) AS n_rated", "nvl(sum(rating), 0) AS stars"
-        tagged = batch.dropna(subset="view_day").join(genres, "movie_id")
-        return tagged.withColumn("genre", F.explode("genres")).groupBy(*keys).agg(*map(F.expr, sums))
+        listed = batch.dropna(subset="view_day").join(genres, "movie_id")
+        tagged = listed.withColumn("genre", F.explode("genres"))
+        return tagged.groupBy(*keys).agg(*expressions(*sums))
 
     daily = add_stream(views, per_day, keys, output_folder(spark, output_dir), "genre_daily_views")
     return daily.selectExpr(*keys, "n_views", "try_divide(stars, n_rated) AS mean_rating")

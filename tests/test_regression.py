@@ -10,6 +10,7 @@ from reelward.operators.modelling.encoding import Encoder, FeatureSpec
 from reelward.operators.modelling.learners import SINGLE_TREE, Boosting, Forest, Linear, Trial
 from reelward.operators.modelling.regression import Models
 from reelward.operators.modelling.selection import important_features, k_best
+from reelward.operators.modelling.trees.growth import grow_trees
 from reelward.operators.modelling.trees.subtrees import LEAF, Grower
 from reelward.operators.modelling.trees.tables import TreeTables
 from reelward.sources.tables import small_table
@@ -108,7 +109,7 @@ def test_least_squares_matches_numpy_despite_collinear_features(data):
 def test_a_subtree_makes_the_best_splits(data, depth):
     x, y, _ = arrays(data)
     weights = np.arange(len(y)) % 3
-    tree, gains = Grower(x).grow(y, weights.astype(float), depth, None, np.random.default_rng(0))
+    (tree,), gains = Grower(x).grow(y, weights[None], [1], depth)
     x, y = x.repeat(weights, axis=0), y.repeat(weights)
     assert tree.predict(x) == pytest.approx(exhaustive_tree(x, y, depth))
     assert gains.sum() == pytest.approx(len(y) * (y.var() - (y - tree.predict(x)).var()))
@@ -116,11 +117,11 @@ def test_a_subtree_makes_the_best_splits(data, depth):
 
 def test_a_subtree_tries_only_some_features_but_never_a_useless_one():
     x = np.column_stack([np.zeros(64), np.arange(64) // 32, np.arange(64) % 2])
-    y, grower = 10 * x[:, 1] + x[:, 2], Grower(x)
+    y, seeds = 10 * x[:, 1] + x[:, 2], np.random.default_rng(0).integers(2**63, size=20)
 
     def roots(max_features):
-        grown = (grower.grow(y, np.ones(64), 9, max_features, np.random.default_rng(n)) for n in range(20))
-        return {tree.features[0] for tree, _ in grown}
+        trees, _ = Grower(x).grow(y, np.ones((20, 64)), seeds, 9, max_features)
+        return {tree.features[0] for tree in trees}
 
     assert (roots(1), roots(2), roots(None)) == ({1, 2}, {1}, {1})
 
@@ -128,15 +129,15 @@ def test_a_subtree_tries_only_some_features_but_never_a_useless_one():
 def test_a_subtree_stops_where_no_split_helps():
     x = np.array([[0.0], [0.0], [1.0], [1.0]])
     for y in ([0.1] * 4, [1.0, 3.0, 3.0, 1.0]):
-        tree, _ = Grower(x).grow(np.array(y), np.ones(4), 9, None, np.random.default_rng(0))
+        (tree,), _ = Grower(x).grow(np.array(y), np.ones((1, 4)), [1], 9)
         assert list(tree.features) == [LEAF]
 
 
 def test_a_crown_makes_the_splits_that_one_task_would(spark, data, tmp_path):
     x, y, _ = arrays(data)
     trials = {0: Trial(SINGLE_TREE, [0, 3, 5])}
-    whole = TreeTables.fit(data, trials, max_rows=1_000)
-    TreeTables.fit(data, trials, max_rows=70).save(str(tmp_path))
+    whole = grow_trees(data, trials, max_rows=1_000)
+    grow_trees(data, trials, max_rows=70).save(str(tmp_path))
     crowned = TreeTables.load(spark, str(tmp_path))
     assert (len(whole.crown), len(crowned.crown) > 1) == (0, True)
     (root,) = crowned.crown[0].collect()
@@ -148,7 +149,7 @@ def test_a_crown_makes_the_splits_that_one_task_would(spark, data, tmp_path):
 def test_a_third_of_the_rows_being_alike_ends_as_a_leaf_of_the_crown(data):
     alike = "if(id < 140, map(0, 9D, 1, 0D, 2, 0D, 3, 0D), x) AS x", "y + if(id < 140, 50, 0) AS y"
     skewed = replace(data, rows=data.rows.selectExpr("id", "fold", *alike))
-    trees = TreeTables.fit(skewed, {0: Trial(SINGLE_TREE, data.features)}, max_rows=130)
+    trees = grow_trees(skewed, {0: Trial(SINGLE_TREE, data.features)}, max_rows=130)
     assert trees.crown[1].where("feature IS NULL").count() == 1
     assert predictions(trees, skewed)[:140] == pytest.approx(arrays(skewed)[1][:140].mean())
 
