@@ -22,7 +22,7 @@ SUBTREES = (
 VOTES = "bundle int, id long, vote double"
 
 # Small trees are grown several at a time, as long as their arrays fit the processor's cache.
-_ROWS_AT_ONCE = 20_000
+_ROWS_AT_ONCE = 8_000
 _MAX_TREES_AT_ONCE = 32
 
 Grown = Iterator[tuple[list[Subtree], np.ndarray]]

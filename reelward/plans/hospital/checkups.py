@@ -17,7 +17,7 @@ from reelward.functions.numbers import truncate
 from reelward.operators.cleaning import avoids_values, is_complete, limit_breaches
 from reelward.operators.profiling import column_profile, text_columns
 from reelward.operators.reshaping import conform
-from reelward.plans.hospital.cohorts import COHORT_YEARS, COHORTS, POST, PRE, in_cohort, with_cohort
+from reelward.plans.hospital.cohorts import COHORTS, POST, PRE, in_cohort, with_cohort
 from reelward.sources.schemas import column_range
 from reelward.sources.tables import read_table, write_table
 from reelward.sources.workspace import output_folder
@@ -135,7 +135,7 @@ RULES = {
 }
 
 
-def decide_columns(checkups: DataFrame) -> DataFrame:
+def decide_columns(checkups: DataFrame, cohorts: Sequence[str] = COHORTS) -> DataFrame:
     """Per cohort with rows and per column, the ``decision`` and the counts behind it."""
     n_very_sparse = f"count_if(100 * n_null >= {SPARSE_IN_BOTH_PCT} * n_rows)"
     cases = [
@@ -144,7 +144,8 @@ def decide_columns(checkups: DataFrame) -> DataFrame:
         (f"100 * n_null > {SPARSE_PCT} * n_rows", "sparse"),
     ]
     markers = {}
-    for cohort, rules in RULES.items():
+    for cohort in cohorts:
+        rules = RULES[cohort]
         own, unused = f"cohort = '{cohort}'", [*rules.unused, *rules.required_but_unused]
         if rules.drops_unanswered:
             markers |= _possibly_unanswered(in_cohort(checkups, cohort))
@@ -152,7 +153,7 @@ def decide_columns(checkups: DataFrame) -> DataFrame:
         cases.append((f"{own} AND {_is_one_of(unused)}", "unused"))
     decision = " ".join(f"WHEN {condition} THEN '{verdict}'" for condition, verdict in cases)
     # The profile has a row per cohort and column, so it needs no further shuffle.
-    profile = column_profile(with_cohort(checkups), ["cohort"], markers).coalesce(1)
+    profile = column_profile(with_cohort(checkups, cohorts), ["cohort"], markers).coalesce(1)
     return profile.selectExpr(
         "cohort", "column_name", "n_rows", "n_null", f"CASE {decision} ELSE 'kept' END AS decision"
     )
@@ -203,9 +204,8 @@ def plan_cleaning(
     checkups: DataFrame, cohorts: Sequence[str] = COHORTS
 ) -> dict[str, CheckupCleaning]:
     """Profile the cohorts in one pass, fetching at most one row per cohort and column."""
-    years = [year for cohort in cohorts for year in COHORT_YEARS[cohort]]
     never_used = set.intersection(*[set(RULES[cohort].unused) for cohort in cohorts])
-    decisions = decide_columns(checkups.where(F.col("yr").isin(years)).drop(*never_used))
+    decisions = decide_columns(checkups.drop(*never_used), cohorts)
     unusable = decisions.where("decision NOT IN ('kept', 'unused')").collect()
     return {
         cohort: CheckupCleaning(

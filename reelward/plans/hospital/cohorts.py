@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 PRE, POST = "pre", "post"
 # The years of each cohort.
@@ -16,12 +17,15 @@ UNKNOWN = "Sin información"
 
 def in_cohort(records: DataFrame, cohort: str) -> DataFrame:
     """The records of one cohort's years."""
-    return records.where(F.col("yr").isin(*COHORT_YEARS[cohort]))
+    return records.where(_in_years_of(cohort))
+
+
+def with_cohort(records: DataFrame, cohorts: Sequence[str] = COHORTS) -> DataFrame:
+    """The records of the cohorts, with a ``cohort`` column."""
+    cohort = f"if({_in_years_of(PRE)}, '{PRE}', '{POST}') AS cohort"
+    return records.where(_in_years_of(*cohorts)).selectExpr("*", cohort)
 
 
-def with_cohort(records: DataFrame) -> DataFrame:
-    """The records of both cohorts, with a ``cohort`` column."""
-    year = F.col("yr")
-    return records.where(year.isin(*COHORT_YEARS[PRE], *COHORT_YEARS[POST])).withColumn(
-        "cohort", F.when(year.isin(*COHORT_YEARS[PRE]), PRE).otherwise(POST)
-    )
+def _in_years_of(*cohorts: str) -> str:
+    years = [str(year) for cohort in cohorts for year in COHORT_YEARS[cohort]]
+    return f"yr IN ({', '.join(years)})"

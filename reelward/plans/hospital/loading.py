@@ -13,14 +13,15 @@ from reelward.sources.workspace import output_folder
 
 
 def load_hospital_csv(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, multiline: bool = True
 ) -> DataFrame:
     """Store each ``<table>.csv`` as ``<table>.parquet``, and profile what was stored.
 
-    All three headers are checked before anything is written.
+    All three headers are checked before anything is written. Each ``<table>.csv`` may be a folder
+    of many files. A single large file is split only if ``multiline`` text is ruled out.
     """
     tables = {
-        f"{name}.parquet": read_csv(spark, f"{input_dir}/{name}.csv", SCHEMAS[name])
+        f"{name}.parquet": read_csv(spark, f"{input_dir}/{name}.csv", SCHEMAS[name], multiline)
         for name in HOSPITAL_TABLES
     }
     stored = write_tables(tables, output_folder(spark, output_dir)).values()

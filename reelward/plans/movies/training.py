@@ -50,9 +50,12 @@ def training_set(ratings: DataFrame) -> DataFrame:
     )
 
 
-def load_training(spark: SparkSession, input_dir: str, sides: dict[str, str]) -> DataFrame:
+def load_training(
+    spark: SparkSession, input_dir: str, sides: dict[str, str], *fold_columns: str
+) -> DataFrame:
     """The stored training set, with the ``sides`` (``BY_USER`` or ``BY_MOVIE``) in their roles."""
-    return materialize(training_ratings(spark, input_dir)).withColumnsRenamed(sides)
+    training = training_ratings(spark, input_dir).select(*sides, "rating", *fold_columns)
+    return materialize(training.withColumnsRenamed(sides))
 
 
 def with_ids(rows: DataFrame, sides: dict[str, str]) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from reelward.functions.columns import expressions
 from reelward.functions.dates import epoch_date
 from reelward.functions.titles import genre_list
-from reelward.plans.movies.profiles import viewings
 from reelward.plans.movies.refresh import GrowingCatalog
 from reelward.plans.movies.training import current_ratings, valid_rating
 from reelward.sources.tables import read_table, stream_table
@@ -80,7 +79,7 @@ def stream_user_genre_profiles(
 ) -> DataFrame:
     """Keep, per user and genre, the share of the listed movies they have seen that bear it."""
     keys, genres = ["user_id", "genre"], _genres(spark, input_dir)
-    first_views = viewings(stream_table(spark, input_dir, "ratings", files_per_batch))
+    first_views = _first_views(stream_table(spark, input_dir, "ratings", files_per_batch))
 
     def per_user(batch: DataFrame) -> DataFrame:
         genre = F.explode(F.array_append("genres", _ANY_GENRE))
@@ -96,6 +95,21 @@ def stream_user_genre_profiles(
     )
 
 
+def _first_views(ratings: DataFrame) -> DataFrame:
+    """Each pair of a known user and movie, in the one micro-batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregate shrinks a much repeated pair before the shuffle. All
+    rows of a micro-batch share one ``current_timestamp``, which a replay of the batch keeps.
+    """
+    return (
+        ratings.selectExpr("user_id", "movie_id", "current_timestamp() AS batch_time")
+        .dropna()
+        .groupBy("user_id", "movie_id")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+    )
+
+
 def _genres(spark: SparkSession, input_dir: str) -> DataFrame:
     movies = read_table(spark, input_dir, "movies")
     return movies.select("movie_id", genre_list(F.col("genres")).alias("genres"))

@@ -65,5 +65,5 @@ def add_stream(
     def store(batch: DataFrame, batch_id: int) -> None:
         table.add(str(batch_id), summarize(materialize(batch, spark)))
 
-    catch_up(rows.writeStream.foreachBatch(store), folder, name)
+    catch_up(rows.writeStream.outputMode("update").foreachBatch(store), folder, name)
     return table.read()

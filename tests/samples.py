@@ -50,7 +50,8 @@ def _ratings(random: Random) -> list[tuple]:
     users = [None, -7, 0, 2**61, *range(1, 41), *[99] * 22]
     movies = [None, -3, 0, 2**62, *range(1, 34), 500, *[1] * 19]
     stars = [*(half / 2 for half in range(1, 11)), 4.0, 4.0, 5.0, 3.25, None, NAN, 0.0, 45.0]
-    times = [None, -1, 0, -(2**62), 253_402_300_800, 1_609_459_199, *range(1_609_459_200, 1_616_000_000, 999_999)]
+    times = [None, -1, -(2**62), -62_135_596_800, 253_402_300_799, 253_402_300_800, 1_609_459_199]
+    times += range(1_609_459_200, 1_616_000_000, 999_999)
     rows = [tuple(map(random.choice, (users, movies, stars, times))) for _ in range(1_100)]
     steady = [(50, movie, 3.0, 5) for movie in range(1, 12)]
     borderline = [(user, movie, 2.0, 7) for movie, n in ((34, 10), (35, 11)) for user in range(n)]
