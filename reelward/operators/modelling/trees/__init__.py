@@ -1,10 +1,10 @@
 """Regression trees that are stored as tables.
 
-A fully grown tree has about as many nodes as it has rows to learn from. MLlib keeps every node on
-the driver, so its forests end where the driver's memory does. Here the top of a tree, its *crown*,
-is split by Spark aggregations until a node's rows fit into one task. The rows are then shuffled by
-node, and each task grows the *subtree* below its node and returns it as a row of a table (Panda et
-al., VLDB 2009). Predicting is a join against these tables.
+A fully grown tree has about as many nodes as it has rows to learn from. MLlib keeps every node in
+the memory of one machine, which limits its forests. Here the top of a tree, its *crown*, is split
+by Spark aggregations until a node's rows fit into one task. The rows are then shuffled by node, and
+each task grows the *subtree* below its node and returns it as a row of a table (Panda et al., VLDB
+2009). Predicting is a join against these tables.
 
 Nodes are numbered from 1 at the root. A row goes from node ``n`` to ``2n + 1`` if its value of the
 node's feature reaches the threshold, and to ``2n`` otherwise.

@@ -37,10 +37,11 @@ def checkup(row_id: int, yr: int, **changes: object) -> dict[str, object]:
 
 
 def _movies(random: Random) -> list[tuple]:
-    titles = ["Twin (1999)", "Twin (1999)", 'A "cut", C:\\reel (2004) ', "Span (1990-1994)", "夜 (1931)"]
-    titles += ["Both (1980) (1985)", " No year", "Wide (１９９９)", "", None, "Late (2020)"]
-    genres = ["Drama", "Drama", "Drama|War", "War|Drama|Drama|", "drama| War", "(unlisted)", "", None]
-    genres += ["Drama|War|drama| War|(unlisted)|Épico"]
+    titles = ["Twin (1999)", "Twin (1999)", 'A "cut", C:\\reel (2004) ', "Span (1990-1994)"]
+    titles += ["夜 (1931)", "Both (1980) (1985)", " No year", "Wide (１９９９)", "", None]
+    titles += ["Late (2020)"]
+    genres = ["Drama", "Drama", "Drama|War", "War|Drama|Drama|", "drama| War", "(unlisted)"]
+    genres += ["", None, "Drama|War|drama| War|(unlisted)|Épico"]
     ids = [-3, 0, *range(1, 37), 2**62]
     return [(each, random.choice(titles), random.choice(genres)) for each in ids]
 
@@ -86,12 +87,13 @@ def _members(random: Random) -> list[dict[str, object]]:
 
 
 def _discharges(random: Random) -> list[dict[str, object]]:
+    common = [f"Mal {n}" for n in range(12)]
     return _records(
         random,
         500,
         admitted_at=_DATE_TEXTS,
         discharged_at=_DATE_TEXTS,
-        diagnosis=(*(f"Mal {n}" for n in range(12)), 'Mal "raro", leve', "mal 1", "Úlcera", "", None),
+        diagnosis=(*common, 'Mal "raro", leve', "mal 1", "Úlcera", "", None),
         specialty=("Cirugía", "Cirugia", "Interna", None),
         discharge_type=("Alta", "Fuga", "Sin información", "sin información", None),
         transfusion=("Sí", "No", None),
@@ -102,7 +104,8 @@ def _discharges(random: Random) -> list[dict[str, object]]:
 
 def _checkups(random: Random) -> list[dict[str, object]]:
     measures = dict.fromkeys(column_range("checkups", "weight", "tsh"), (0.0, 20.5, 41.0, 72.9))
-    answers = dict.fromkeys(column_range("checkups", "bmi_class", "main_dx"), ("Sí", "No", "No", ""))
+    questions = column_range("checkups", "bmi_class", "main_dx")
+    answers = dict.fromkeys(questions, ("Sí", "No", "No", ""))
     flaws = [
         *({"weight": value} for value in (None, NAN, 200.0, 200.5)),
         *({"cigarettes": value} for value in (90.9, 91.0)),
@@ -113,9 +116,10 @@ def _checkups(random: Random) -> list[dict[str, object]]:
     ]
     rows = []
     for record in _records(random, 700, uric_acid=(None, None, NAN, 4.0), **measures, **answers):
-        old_form = {"cardio_risk": None, "pressure_risk": "ND"} if record["yr"] in (2017, 2018) else {}
+        if record["yr"] in (2017, 2018):
+            record |= {"cardio_risk": None, "pressure_risk": "ND"}
         flaw = random.choice(flaws) if random.random() < 0.3 else {}
-        rows.append(checkup(**record | old_form | flaw))
+        rows.append(checkup(**record | flaw))
     return rows
 
 

@@ -19,7 +19,8 @@ def test_columns_are_dropped_at_the_right_shares(spark, tmp_path):
             for n in range(10)
         ]
 
-    rows = cohort(0, 2017, weight=3, height=4, bmi=5, hdl=5, patient_id=9) + cohort(10, 2022, bmi=5, hdl=4)
+    rows = cohort(0, 2017, weight=3, height=4, bmi=5, hdl=5, patient_id=9)
+    rows += cohort(10, 2022, bmi=5, hdl=4)
     found = checkup_column_decisions(spark, write_inputs(tmp_path, checkups=rows))
     decisions = by_key(found, "column_name", "cohort")
     expected = {
@@ -32,10 +33,12 @@ def test_columns_are_dropped_at_the_right_shares(spark, tmp_path):
         "smoking": ["kept", "kept"],
         "filled_on": ["kept", "unused"],
     }
-    assert {name: [decisions[name, each].decision for each in ("pre", "post")] for name in expected} == expected
+    for name, both in expected.items():
+        assert [decisions[name, each].decision for each in ("pre", "post")] == both
 
 
 def test_each_cohort_has_its_own_rules_for_rows(spark, tmp_path):
+    # Each flaw, and whether the row stays before and after the pandemic.
     flaws = [
         ({"weight": 200.0, "spo2": 97.9}, True, True),
         ({"weight": 200.1}, False, True),
@@ -47,7 +50,9 @@ def test_each_cohort_has_its_own_rules_for_rows(spark, tmp_path):
         ({"care_setting": "Sin dato"}, False, True),
         ({"visit_type": None}, True, False),
     ]
-    rows = [checkup(yr * 100 + n, yr, **case[0]) for yr in (2018, 2021) for n, case in enumerate(flaws)]
+    rows = [
+        checkup(yr * 100 + n, yr, **case[0]) for yr in (2018, 2021) for n, case in enumerate(flaws)
+    ]
     input_dir = write_inputs(tmp_path / "in", checkups=rows)
     for stays, job in enumerate([clean_checkups_pre, clean_checkups_post], start=1):
         kept = {row.row_id % 100: row for row in job(spark, input_dir, f"{tmp_path}/out").collect()}
@@ -64,7 +69,8 @@ def test_an_unknown_age_is_derived_from_the_birth_date(spark, tmp_path):
         {"row_id": n, "yr": 2018, "age": age, "birth_date": born, "month_name": month}
         for n, (age, born, month) in enumerate(cases)
     ]
-    repaired = clean_members_pre(spark, write_inputs(tmp_path / "in", members=members), f"{tmp_path}/out")
+    input_dir = write_inputs(tmp_path / "in", members=members)
+    repaired = clean_members_pre(spark, input_dir, f"{tmp_path}/out")
     assert rows_of(repaired.select("row_id", "age", "life_stage")) == [
         (0, 41, "Adultez"),
         (1, 13, "Infancia"),
@@ -83,7 +89,8 @@ def test_towns_are_replaced_once_and_then_filled_with_the_commonest(spark, tmp_p
 
 
 def test_a_patient_needs_a_stay_and_a_usable_checkup_but_no_member_record(spark, tmp_path):
-    stays = [(1, 1, 2018, "first"), (9, 1, 2017, None), (2, 2, 2018, "a"), (3, 3, 2018, "b"), (4, 1, 2019, "c")]
+    stays = [(1, 1, 2018, "first"), (9, 1, 2017, None), (2, 2, 2018, "a")]
+    stays += [(3, 3, 2018, "b"), (4, 1, 2019, "c")]
     discharges = [dict(zip(("row_id", "patient_id", "yr", "diagnosis"), stay)) for stay in stays]
     checkups = [checkup(1, 2017), checkup(5, 2018, patient_id=1, bmi=400.0), checkup(2, 2021)]
     input_dir = write_inputs(tmp_path / "in", discharges=discharges, checkups=checkups)

@@ -29,7 +29,8 @@ def test_only_real_dates_with_real_times_are_parsed(check):
     valid = ["2016-02-29", "2016-02-29 23:59:59", "2016-02-29T00:00:00"]
     invalid = ["2017-02-29", "29/02/2016", "2016-2-9", "2016-02-29 24:00:00", "2016-02-29 10:00"]
     invalid += [" 2016-02-29", "2016-02-29\n", "0000-01-01", "ND", "", None]
-    check(dates.parse_date, "string", dict.fromkeys(valid, date(2016, 2, 29)) | dict.fromkeys(invalid))
+    cases = dict.fromkeys(valid, date(2016, 2, 29)) | dict.fromkeys(invalid)
+    check(dates.parse_date, "string", cases)
 
 
 def test_date_text_is_read_as_utc(check):
@@ -72,7 +73,8 @@ def test_the_premiere_year_ends_the_title(check):
 
 
 def test_genres_are_distinct_and_compared_exactly(check):
-    check(titles.genre_list, "string", {"War| War|war|War|": ["War", " War", "war"], "": [], None: []})
+    cases = {"War| War|war|War|": ["War", " War", "war"], "": [], None: []}
+    check(titles.genre_list, "string", cases)
 
 
 def test_fractions_are_cut_toward_zero(check):
@@ -101,4 +103,5 @@ def test_vectors_are_centered_and_scaled(check):
 
 def test_constants_survive_as_sql_text(spark):
     text, number = "it's \\n ${spark.app.name} ñ", -1 / 3e300
-    assert spark.range(1).selectExpr(text_literal(text), double_literal(number)).first() == (text, number)
+    constants = spark.range(1).selectExpr(text_literal(text), double_literal(number))
+    assert constants.first() == (text, number)

@@ -22,7 +22,8 @@ def rows(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "12")
-    return session.range(N_ROWS).selectExpr("id", "if(id % 3 = 0, 7, id % 500) AS key", "id * 37 % 101 AS score")
+    columns = "id", "if(id % 3 = 0, 7, id % 500) AS key", "id * 37 % 101 AS score"
+    return session.range(N_ROWS).selectExpr(*columns)
 
 
 def largest_share(result):
@@ -61,12 +62,15 @@ def test_running_totals_carry_across_slices(rows):
 
 def test_a_long_draw_takes_the_lowest_ids_of_its_group(rows):
     alike = Lookalikes.of(rows, "id", "key")
-    requests = alike.groups.selectExpr("start", "CASE key WHEN 7 THEN 4500 WHEN 8 THEN 1 ELSE 0 END AS take")
+    take = "CASE key WHEN 7 THEN 4500 WHEN 8 THEN 1 ELSE 0 END AS take"
+    requests = alike.groups.selectExpr("start", take)
     of_hot_key = [n for n in range(N_ROWS) if n % 3 == 0 or n % 500 == 7]
     assert set(by_key(draw(requests, alike.members), "id")) == {8, *of_hot_key[:4_500]}
 
 
 def test_the_last_row_keeps_its_nulls(spark):
-    records = small_table(spark, [(1, 5, None), (1, 2, "old"), (2, 3, "only")], "key int, n int, text string")
+    versions = [(1, 5, None), (1, 2, "old"), (2, 3, "only")]
+    records = small_table(spark, versions, "key int, n int, text string")
+    assert sorted(last_row_per_key(records, ["key"], "n").collect()) == versions[::2]
     last = last_row_per_key(records, ["key"], "n", F.count("*"))
     assert sorted(last.collect()) == [(1, 5, None, 2), (2, 3, "only", 1)]

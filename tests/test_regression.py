@@ -17,7 +17,9 @@ from reelward.sources.tables import small_table
 from tests.support import by_key
 
 SPEC = FeatureSpec(["dose", "noise", "flat"], ["shift"], ["ward"])
-COLUMNS = "id long, fold int, y double, dose double, noise double, flat double, shift int, ward string"
+COLUMNS = (
+    "id long, fold int, y double, dose double, noise double, flat double, shift int, ward string"
+)
 
 
 @pytest.fixture(scope="module")
@@ -48,10 +50,10 @@ def predictions(model, data, number=0):
 
 def exhaustive_tree(x, y, depth):
     """The fitted values of a tree that tries every split."""
-    sides = [x[:, feature] >= value for feature in range(x.shape[1]) for value in np.unique(x[:, feature])[1:]]
+    sides = [values >= value for values in x.T for value in np.unique(values)[1:]]
     fitted = np.full(len(y), y.mean())
     if depth and sides:
-        right = min(sides, key=lambda side: y[side].var() * side.sum() + y[~side].var() * (~side).sum())
+        right = min(sides, key=lambda side: sum(y[s].var() * s.sum() for s in (side, ~side)))
         for side in (right, ~right):
             fitted[side] = exhaustive_tree(x[side], y[side], depth - 1)
     return fitted
@@ -102,7 +104,8 @@ def test_least_squares_matches_numpy_despite_collinear_features(data):
         centred = ((x - x[seen].mean(axis=0)) / widths)[:, trial.features]
         shortest = np.linalg.pinv(centred[seen], 1e-9) @ y[seen]
         assert models.weights()[number, trial.features] == pytest.approx(shortest, abs=1e-9)
-        assert predictions(models, data, number) == pytest.approx(centred @ shortest + y[seen].mean())
+        fitted = centred @ shortest + y[seen].mean()
+        assert predictions(models, data, number) == pytest.approx(fitted)
 
 
 @pytest.mark.parametrize("depth", [1, 3])
@@ -186,7 +189,8 @@ def test_boosting_is_the_same_by_mllib_as_in_a_task(data):
 def test_errors_are_measured_on_the_right_rows(data):
     _, y, fold = arrays(data)
     models = Models.fit(data, [Trial(learner, [], 2) for learner in (Linear(), Boosting())])
-    for errors, rows in ((models.test_errors(), fold == 2), (models.training_errors([1]), fold != 2)):
+    sides = (models.test_errors(), fold == 2), (models.training_errors([1]), fold != 2)
+    for errors, rows in sides:
         off = np.abs(y[rows] - y[fold != 2].mean())
-        expected = (rows.sum(), np.sqrt(np.mean(off**2)), off.mean(), np.mean(off / np.abs(y[rows])))
+        expected = rows.sum(), np.sqrt(np.mean(off**2)), off.mean(), np.mean(off / np.abs(y[rows]))
         assert all(each == pytest.approx(expected) for each in errors)

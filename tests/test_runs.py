@@ -50,7 +50,8 @@ def test_the_movie_run_finishes_after_a_stop_and_exports_plain_csv(spark, odd_di
         assert header == ["title", "movie_id", "user_id"]
         records += rest
     lists = rows_of(run_sql(odd_dir, sql_spec("content_recommendations")))
-    assert sorted(records) == sorted([title or "", str(movie), str(user)] for user, _, movie, title, _ in lists)
+    expected = [[title or "", str(movie), str(user)] for user, _, movie, title, _ in lists]
+    assert sorted(records) == sorted(expected)
 
 
 def test_the_study_finishes_after_a_stop_and_stores_each_result(spark, odd_dir, tmp_path):
@@ -66,7 +67,8 @@ def test_the_study_finishes_after_a_stop_and_stores_each_result(spark, odd_dir,
 
 def test_a_movie_enters_the_catalog_with_its_earlier_ratings(spark, tmp_path):
     catalog = GrowingCatalog(spark, str(tmp_path))
-    for delivery, n_rows, n_published in [(1, 4, 0), (2, 6, 0), (2, 6, 0), (3, 1, 11), (4, 2, 13), (3, 1, 13)]:
+    steps = [(1, 4, 0), (2, 6, 0), (2, 6, 0), (3, 1, 11), (4, 2, 13), (3, 1, 13)]
+    for delivery, n_rows, n_published in steps:
         rows = [(9, 1, 3.0, delivery)] * n_rows + [(9, None, 3.0, 0)] * 11
         catalog.apply(delivery, spark.createDataFrame(input_table("ratings", rows)))
         assert catalog.ratings().count() == n_published
@@ -84,7 +86,8 @@ def test_feed_deliveries_may_come_in_any_order_and_twice(spark, odd_dir, tmp_pat
 
 def test_a_later_merge_takes_up_only_the_new_lines(spark, odd_dir, tmp_path):
     tables = odd_tables()
-    earlier = write_inputs(tmp_path / "in", **tables | {"discharge_feed": tables["discharge_feed"][:90]})
+    del tables["discharge_feed"][90:]
+    earlier = write_inputs(tmp_path / "in", **tables)
     merge_discharge_feed(spark, earlier, f"{tmp_path}/out")
     merged = merge_discharge_feed(spark, odd_dir, f"{tmp_path}/out", n_deliveries=3)
     assert_matches_spec(merged, odd_dir, "merged_stay_counts")
@@ -92,9 +95,11 @@ def test_a_later_merge_takes_up_only_the_new_lines(spark, odd_dir, tmp_path):
 
 def test_unreadable_feed_lines_are_quarantined_with_their_origin(spark, tmp_path):
     # Made-up lines, most of them damaged on purpose.
-    lines = ["id,yr", '7,2018,,ND,,"a ""b"", c", x ', "", "7,2018,,,,", '7,2018,,,,"open,', "7,18,,,,,"]
+    lines = ["id,yr", '7,2018,,ND,,"a ""b"", c", x ', ""]
+    lines += ["7,2018,,,,", '7,2018,,,,"open,', "7,18,,,,,"]
     feed = [(n, "f.csv", n, line) for n, line in enumerate(lines, start=1)]
-    ingest_discharge_feed(spark, write_inputs(tmp_path / "in", discharge_feed=feed), f"{tmp_path}/out")
+    input_dir = write_inputs(tmp_path / "in", discharge_feed=feed)
+    ingest_discharge_feed(spark, input_dir, f"{tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/feed_accepted")) == [
         (2, "ok", 7, 2018, None, None, None, 'a "b", c', " x ")
     ]

@@ -85,6 +85,7 @@ def test_approximate_cardinality_is_within_five_percent(spark, request, folder):
 
 
 def test_capitalized_names_must_stay_distinct(spark):
-    assert capitalize_columns(spark.sql("SELECT 1 AS `ÁREA m2`, 2 AS b_C")).columns == ["Área m2", "B_c"]
+    capitalized = capitalize_columns(spark.sql("SELECT 1 AS `ÁREA m2`, 2 AS b_C"))
+    assert capitalized.columns == ["Área m2", "B_c"]
     with pytest.raises(ValueError, match="Age"):
         capitalize_columns(spark.sql("SELECT 1 AS age, 2 AS AGE"))

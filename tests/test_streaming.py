@@ -56,4 +56,5 @@ def test_checkups_are_accepted_or_quarantined_once(spark, odd_dir, tmp_path):
     assert_matches_spec(verdicts, odd_dir, "broken_limits")
     quarantined = spark.read.parquet(f"{tmp_path}/out/checkups_quarantine")
     assert quarantined.count() == verdicts.where("n_broken > 0").count()
-    assert {row.glucose for row in quarantined.where("broken_columns = 'glucose,tsh'").collect()} == {600}
+    doubly_broken = quarantined.where("broken_columns = 'glucose,tsh'")
+    assert {row.glucose for row in doubly_broken.collect()} == {600}
