@@ -157,6 +157,12 @@ def test_a_third_of_the_rows_being_alike_ends_as_a_leaf_of_the_crown(data):
     assert predictions(trees, skewed)[:140] == pytest.approx(arrays(skewed)[1][:140].mean())
 
 
+def test_a_crown_ignores_the_rows_outside_a_trees_sample(data):
+    distinct = replace(data, rows=data.rows.selectExpr("id", "fold", "y", "map(0, y) AS x"))
+    trees = grow_trees(distinct, {0: Trial(Forest(12), [0])}, max_rows=330)
+    assert len({root.gain for root in trees.crown[0].collect()}) == 12
+
+
 @pytest.mark.parametrize("max_rows", [None, 150], ids=["in tasks", "with crowns"])
 def test_a_forest_learns_the_signal_whatever_the_layout_or_the_held_out_targets(data, max_rows):
     _, y, fold = arrays(data)
