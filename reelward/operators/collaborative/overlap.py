@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelward.functions.columns import expressions, total
-from reelward.operators.collaborative import TARGET, kernels
+from reelward.operators.collaborative import TARGET
 from reelward.operators.collaborative.blocks import Blocks, Limits
 from reelward.operators.collaborative.hubs import Hubs
+from reelward.operators.collaborative.kernels.pairs import partners_in_block, related_in_block
 from reelward.operators.collaborative.measures import MEASURES, TERMS, Setting, terms_of
 from reelward.operators.joins import tiled_join
 from reelward.operators.ranking import best_first, top_k_per_group
@@ -41,7 +42,7 @@ def related_pairs(
     meetings = _meetings(ratings, hubs, n_skipped=min_support - 1)
     blocks = Blocks(meetings, _as_raters(meetings), "context", limits)
     pairs = blocks.run(
-        partial(kernels.related_pairs, measures=measures, min_support=min_support),
+        partial(related_in_block, measures=measures, min_support=min_support),
         ", ".join(["entity long, other long, n_shared long", *[f"{m} double" for m in measures]]),
     )
     if blocks.heavy_reads is None:
@@ -73,10 +74,13 @@ class PartnerSearch:
     ) -> None:
         self.settings, self.k = list(settings), k
         min_support = min(setting.min_support for setting in settings)
-        at_most = _MAX_COMPARED_HUBS if min_support == 1 else _MAX_HUBS
-        self.hubs = hubs = Hubs.find(ratings, limits.list_length, at_most)
+        if min_support == 1:
+            max_hubs = n_skipped = _MAX_COMPARED_HUBS
+        else:
+            max_hubs, n_skipped = _MAX_HUBS, min_support - 1
+        self.hubs = hubs = Hubs.find(ratings, limits.list_length, max_hubs)
         self.has_distant_partners = min_support == 1 and bool(hubs.ids)
-        self._meetings = _meetings(ratings, hubs, at_most if min_support == 1 else min_support - 1)
+        self._meetings = _meetings(ratings, hubs, n_skipped)
         self._targets = hubs.sign(targets.select(*TARGET), "entity")
 
         n_wanted = F.lit(k).cast("int")
@@ -99,7 +103,7 @@ class PartnerSearch:
         measure as ``score`` and the same over the shared hubs alone as ``hub_score``. Where there
         are distant partners, all close ones are returned.
         """
-        found = self._blocks.run(partial(kernels.partners, settings=self.settings), _PARTNERS)
+        found = self._blocks.run(partial(partners_in_block, settings=self.settings), _PARTNERS)
         heavy = self._blocks.heavy_reads
         return found if heavy is None else found.unionByName(self._joined_partners(heavy))
 
@@ -147,6 +151,8 @@ def _meetings(ratings: DataFrame, hubs: Hubs, n_skipped: int) -> DataFrame:
     since its smallest one is not among them (prefix filtering, Chaudhuri et al., ICDE 2006). In its
     other hubs it has a null ``rating``, as the signatures account for the values there.
     """
+    if n_skipped < 0:
+        raise ValueError("min_support must be at least 1")
     if not hubs.ids:
         return ratings.select(*TARGET, "rating")
     n_larger_hubs = "size(array_compact(slice(entity_signature, 1, slot)))"

@@ -9,9 +9,10 @@ from operator import eq, ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import lookup
+from reelward.functions.columns import array_literal, lookup
 from reelward.operators.joins import task_count
 from reelward.operators.modelling.encoding import Encoder
+from reelward.operators.modelling.learners import Trial
 from reelward.sources.workspace import materialize
 
 # For each of some numbered fits, the fold that it does not see; None if it sees all.
@@ -64,6 +65,19 @@ class Dataset:
         """Each row once for every fit that learns from it, with the fit's number as ``trial``."""
         return self._repeated(held_out, ne)
 
+    def rows_of(self, trials: Mapping[int, Trial]) -> DataFrame:
+        """The training rows of some numbered trials, with only the features that each may use."""
+        allowed = [[] for _ in range(max(trials, default=0) + 1)]
+        for number, trial in trials.items():
+            chosen = set(trial.features)
+            allowed[number] = [position in chosen for position in self.features]
+        narrowed = "map_filter(x, (position, _) -> allowed[trial][position]) AS x"
+        return (
+            self.training_rows({number: trial.held_out for number, trial in trials.items()})
+            .withColumn("allowed", array_literal(allowed, "array<boolean>"))
+            .selectExpr("trial", "id", "y", narrowed)
+        )
+
     def test_rows(self, held_out: HeldOut) -> DataFrame:
         """Each row once for every fit that does not see it, with the fit's number as ``trial``."""
         return self._repeated(held_out, eq)

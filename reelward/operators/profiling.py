@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelward.functions.columns import array_of, quoted, text_literal
 from reelward.operators.ranking import number_rows
+from reelward.sources.tables import small_table
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -91,21 +92,22 @@ def content_profile(rows: DataFrame) -> DataFrame:
     """
     contents = (
         cells(rows, rows.columns)
-        .dropna()
         .groupBy("column_name", "cell")
         .count()
         .groupBy("column_name")
         .agg(
-            F.count("*").alias("n_distinct"),
-            F.sum(F.length("cell") * F.col("count")).alias("n_chars"),
+            F.expr("sum(count) AS n_rows"),
+            F.expr("sum(nvl2(cell, count, 0)) AS n_filled"),
+            F.expr("count(cell) AS n_distinct"),
+            F.expr("sum(length(cell) * count) AS n_chars"),
         )
     )
     return (
-        column_profile(rows)
+        small_table(rows.sparkSession, rows.dtypes, "column_name string, data_type string")
         .join(contents, "column_name", "left")
-        .fillna(0, ["n_distinct", "n_chars"])
-        .withColumn("n_chars", F.when(F.col("data_type") == "string", F.col("n_chars")))
-        .select("column_name", "n_rows", "n_filled", "n_distinct", "n_chars")
+        .fillna(0)
+        .withColumn("n_chars", F.expr("if(data_type = 'string', n_chars, NULL)"))
+        .drop("data_type")
     )
 
 

@@ -22,6 +22,7 @@ OK, MALFORMED, BAD_NUMBER = "ok", "malformed", "bad_number"
 # These patterns never backtrack, so they take a line of any length.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _SEVEN_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{6}}\z"
+_ID_AND_YEAR = r'\A("?)\d{1,18}\1,("?)\d{4}\2,'
 _PATIENT = ["cohort", "patient_id"]
 
 
@@ -32,12 +33,11 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     """
     line, fields = F.col("raw_line"), F.col("fields")
     split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"))
-    has_numbers = fields[0].rlike(r"\A\d{1,18}\z") & fields[1].rlike(r"\A\d{4}\z")
-    status = F.when(fields.isNull(), MALFORMED).when(has_numbers, OK).otherwise(BAD_NUMBER)
+    status = F.when(~line.rlike(_SEVEN_FIELDS), MALFORMED).when(line.rlike(_ID_AND_YEAR), OK)
     return (
         lines.where((F.col("line_no") > 1) & (line != ""))
-        .withColumn("fields", F.when(line.rlike(_SEVEN_FIELDS), F.transform(split, _unquote)))
-        .withColumns({"status": status, "fields": F.when(has_numbers, fields)})
+        .withColumn("status", status.otherwise(BAD_NUMBER))
+        .withColumn("fields", F.when(F.col("status") == OK, F.transform(split, _unquote)))
         .select(
             *lines.columns,
             "status",

@@ -193,7 +193,9 @@ def test_the_four_variants(ratings, targets):
         assert row.n_neighbors == len(partners(*target, setting)[:K])
 
 
-def test_an_unknown_variant_is_refused(ratings):
+def test_meaningless_settings_are_refused(ratings):
+    with pytest.raises(ValueError, match="min_support"):
+        related_pairs(ratings, ["msd"], 0)
     with pytest.raises(ValueError, match="median"):
         Normalizer.fit(ratings, ["median"])
 
