@@ -21,8 +21,8 @@ SUBTREES = (
 )
 VOTES = "bundle int, id long, vote double"
 
-# Small trees are grown several at a time, as long as their arrays fit the processor's cache.
-_ROWS_AT_ONCE = 8_000
+# Small trees are grown several at a time, which spreads the cost of each NumPy call.
+_ROWS_AT_ONCE = 24_000
 _MAX_TREES_AT_ONCE = 32
 
 Grown = Iterator[tuple[list[Subtree], np.ndarray]]

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelward.plans.movies.catalog import store_catalog, viewing_events
 from reelward.plans.movies.features import MovieFeatures
-from reelward.plans.movies.profiles import export_lists, recommend_unseen
-from reelward.session import concurrently
+from reelward.plans.movies.profiles import EXPORT_SCHEMA, export_lists, recommend_unseen
+from reelward.session import together
+from reelward.sources.csv_files import read_csv
 from reelward.sources.tables import read_tables, row_counts, write_table
 from reelward.sources.workspace import output_folder
 
@@ -25,10 +26,15 @@ def movie_deployment_run(
     catalog = store_catalog(ratings, movies, folder)
     ratings_final, movies_final = catalog["ratings_final"], catalog["movies_final"]
     events, features = viewing_events(ratings_final, movies_final), MovieFeatures.of(movies_final)
+
+    def exported() -> DataFrame:
+        path = export_lists(recommend_unseen(ratings_final, features), folder)
+        return read_csv(spark, path, EXPORT_SCHEMA)
+
     steps = {
         "rating_events": lambda: write_table(events, folder, "rating_events"),
         "movie_features": lambda: features.store(folder),
-        "recommendations": lambda: export_lists(recommend_unseen(ratings_final, features), folder),
+        "recommendations": exported,
     }
-    stored = concurrently(spark, lambda step: step(), steps.values())
+    stored = together(spark, *steps.values())
     return row_counts({**catalog, **dict(zip(steps, stored, strict=True))})
