@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,13 +22,29 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    file_system, path = _locate(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+def move(spark: SparkSession, file: str, target: str) -> None:
+    """Give a file a new name on the same file system, failing if that name is taken."""
+    file_system, path = _locate(spark, file)
+    target_path = _locate(spark, target)[1]
+    if file_system.exists(target_path) or not file_system.rename(path, target_path):
+        raise FileExistsError(target)
+
+
+class TemporaryFolder:
+    """A new folder inside ``parent``, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/reelward-scratch-{uuid4().hex}"
+        self._file_system, self._path = _locate(spark, self.path)
+        if self._file_system.exists(self._path):
+            raise FileExistsError(self.path)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

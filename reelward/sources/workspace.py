@@ -8,9 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from reelward.sources.folders import make_temporary
+from reelward.session import overridden
+from reelward.sources.folders import TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _log = logging.getLogger(__name__)
 
 
@@ -37,9 +39,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared one, which lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/reelward-scratch-{uuid4().hex}"
-    make_temporary(spark, folder)
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -50,9 +50,46 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     in which adaptive execution can split a hot key.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _copy(rows, spark, scratch_folder(spark))
+
+
+class Scratch:
+    """The copies that one step needs on the way to its result. They go when its block ends.
+
+    The shuffle files behind a copy go as soon as it is written, so a step of many shuffles takes
+    the disk of its largest one and not that of all.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._copies: list[tuple[DataFrame, TemporaryFolder]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*[copy for copy, _ in self._copies])
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, until the block ends or the copy is released."""
+        folder = TemporaryFolder(self._spark, shared_folder(self._spark))
+        with overridden(self._spark, _DROP_SHUFFLE_FILES):
+            copy = _copy(rows, self._spark, folder.path)
+        self._copies.append((copy, folder))
+        return copy
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """A copy that outlasts the block."""
+        with overridden(self._spark, _DROP_SHUFFLE_FILES):
+            return materialize(rows, self._spark)
+
+    def release(self, *copies: DataFrame) -> None:
+        """Remove held copies that nothing will read again."""
+        released = set(map(id, copies))
+        for copy, folder in self._copies:
+            if id(copy) in released:
+                folder.remove()
+        self._copies = [held for held in self._copies if id(held[0]) not in released]
 
 
 def collect_bounded(rows: DataFrame, most: int, what: str) -> list[Row]:
@@ -61,3 +98,8 @@ def collect_bounded(rows: DataFrame, most: int, what: str) -> list[Row]:
     if len(fetched) > most:
         raise ValueError(f"found more than {most} {what}")
     return fetched
+
+
+def _copy(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
