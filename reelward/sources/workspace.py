@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,7 +13,6 @@ from reelward.session import overridden
 from reelward.sources.folders import TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _log = logging.getLogger(__name__)
 
 
@@ -53,6 +53,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _copy(rows, spark, scratch_folder(spark))
 
 
+def dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a query's shuffle files are removed as soon as it has run."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 class Scratch:
     """The copies that one step needs on the way to its result. They go when its block ends.
 
@@ -73,14 +78,14 @@ class Scratch:
     def hold(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``, until the block ends or the copy is released."""
         folder = TemporaryFolder(self._spark, shared_folder(self._spark))
-        with overridden(self._spark, _DROP_SHUFFLE_FILES):
+        with dropping_shuffle_files(self._spark):
             copy = _copy(rows, self._spark, folder.path)
         self._copies.append((copy, folder))
         return copy
 
     def result(self, rows: DataFrame) -> DataFrame:
         """A copy that outlasts the block."""
-        with overridden(self._spark, _DROP_SHUFFLE_FILES):
+        with dropping_shuffle_files(self._spark):
             return materialize(rows, self._spark)
 
     def release(self, *copies: DataFrame) -> None:
