@@ -118,24 +118,26 @@ def _mismatches(nodes: DataFrame) -> DataFrame:
 
 def _findings(leaves: DataFrame) -> DataFrame:
     """Name each difference. Bytes put in or taken out shift all later records without harm."""
-    on_both_sides = leaves.selectExpr("archive", "expected.sha256").intersect(
-        leaves.selectExpr("archive", "found.sha256")
+    shifted = leaves.select("archive", "expected.sha256").intersect(
+        leaves.select("archive", "found.sha256")
     )
-    return (
-        leaves.withColumn("sha256", F.coalesce("expected.sha256", "found.sha256"))
-        .join(on_both_sides.withColumn("is_moved", F.lit(True)), ["archive", "sha256"], "left")
-        .selectExpr(
-            "archive",
-            "node AS offset",
-            "coalesce(expected.length, found.length) AS length",
-            """CASE WHEN NOT found.is_record THEN 'damaged'
-                    WHEN NOT expected.is_record THEN 'primary_damaged'
-                    WHEN is_moved THEN 'moved'
-                    WHEN found IS NULL THEN 'missing'
-                    WHEN expected IS NULL THEN 'extra'
-                    ELSE 'changed' END AS finding""",
-            "coalesce(expected.target_uri, found.target_uri) AS target_uri",
-            "lower(hex(expected.sha256)) AS primary_sha256",
-            "lower(hex(found.sha256)) AS replica_sha256",
-        )
+    for side in ("expected", "found"):
+        marks = shifted.selectExpr("archive", f"sha256 AS {side}_sha256", f"true AS {side}_moved")
+        keyed = leaves.withColumn(f"{side}_sha256", F.col(f"{side}.sha256"))
+        leaves = keyed.join(marks, ["archive", f"{side}_sha256"], "left")
+    is_lost = "expected IS NOT NULL AND expected_moved IS NULL"
+    is_new = "found IS NOT NULL AND found_moved IS NULL"
+    return leaves.selectExpr(
+        "archive",
+        "node AS offset",
+        "coalesce(expected.length, found.length) AS length",
+        f"""CASE WHEN {is_new} AND NOT found.is_record THEN 'damaged'
+                 WHEN {is_lost} AND NOT expected.is_record THEN 'primary_damaged'
+                 WHEN {is_lost} AND {is_new} THEN 'changed'
+                 WHEN {is_lost} THEN 'missing'
+                 WHEN {is_new} THEN 'extra'
+                 ELSE 'moved' END AS finding""",
+        "coalesce(expected.target_uri, found.target_uri) AS target_uri",
+        "lower(hex(expected_sha256)) AS primary_sha256",
+        "lower(hex(found_sha256)) AS replica_sha256",
     )
