@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelward.llm.vectors import all_finite, matrix_of
 from reelward.operators.joins import MAX_TASKS, each_below, share_count
 from reelward.operators.ranking import top_k_per_group
+from reelward.sources.workspace import materialize
 
 _MATCHES = "query_id long, vec_id long, score long"
 _QUERIES_AT_ONCE = 256
@@ -51,8 +52,10 @@ def top_inner_products(
     the query's own id is left out.
 
     Rows with a null id or vector take no part. A short vector counts as filled up with zeros. An
-    id that is on several rows is listed once, with its best score. Other columns are ignored.
+    id that is on several rows asks once, with its smallest vector, and is listed once, with its
+    best score. Other columns are ignored.
     """
+    queries = materialize(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     n_blocks = share_count(candidates, candidates.count(), block_candidates)
     n_batches = max(math.ceil(queries.count() / block_queries), 1)
 
