@@ -2,7 +2,7 @@
 
 The blocks of an article hang on few tag paths, and those paths carry long, punctuated text. So
 text length and punctuation are summed per path and fused, with their ratios per block, into one
-score. Smoothing lends a path the score of the paths around it, which saves headings, lists and
+score. Smoothing adds to that the score of a strong path nearby, which saves headings, lists and
 tables within the article. The paths above a share of the best score are the content.
 
 Ratios cannot tell a long advert or comment from a short article, so what the markup says about an
@@ -38,7 +38,8 @@ class Selection:
 
     threshold: float = 0.3
     # For each layout element between a path and the one whose score it borrows.
-    decay: float = 0.4
+    decay: float = 0.2
+    decay_within_article: float = 0.7
     # For a path outside the page's article or main element, if that holds any text.
     outside_article: float = 0.1
 
@@ -65,16 +66,17 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
         on_path[block.path].append(block)
     weights = _markup_weights(paths, on_path, selection)
     fused = {path: weights[path] * _fuse(own) for path, own in on_path.items()}
-    nearby = _smooth(fused, paths, selection.decay)
     needed = selection.threshold * max(fused.values(), default=0)
+    strong = {path: score for path, score in fused.items() if score >= needed}
+    nearby = _smooth(strong, paths, selection)
 
     def is_content(path: TagPath) -> bool:
         own = on_path[path]
         n_chars = sum(len(block.text) for block in own)
         plain_share = 1 - sum(block.n_link_chars for block in own) / n_chars
-        # A headline often stands in a layout element of its own.
-        reach = 1 / selection.decay if path.tag in HEADINGS else 1
-        return weights[path] * plain_share * reach * nearby[path] >= needed > 0
+        # Headings, and above all the headline, often stand a step or two away from their text.
+        reach = selection.decay ** -((path.tag in HEADINGS) + (path.tag == "h1"))
+        return fused[path] + weights[path] * plain_share * reach * nearby[path] >= needed > 0
 
     content = set(filter(is_content, on_path))
     return "\n\n".join(block.text for block in blocks if block.path in content)
@@ -89,11 +91,17 @@ def _fuse(blocks: list[Block]) -> float:
 
 
 def _smooth(
-    scores: dict[TagPath, float], paths: list[TagPath], decay: float
+    scores: dict[TagPath, float], paths: list[TagPath], selection: Selection
 ) -> dict[TagPath, float]:
-    """Each path's highest score among all paths, lowered by ``decay`` per layout step to them."""
+    """Each path's highest score among all paths, lowered for each layout step to them."""
+    steps, within_article = [], set()
+    for path in paths[1:]:
+        is_inside = path.parent.tag == "article" or path.parent in within_article
+        if is_inside and path.tag != "article":
+            within_article.add(path)
+        decay = selection.decay_within_article if path in within_article else selection.decay
+        steps.append((path, path.parent, 1 if path.tag in TEXT_TAGS else decay))
     smoothed = {path: scores.get(path, 0.0) for path in paths}
-    steps = [(path, path.parent, 1 if path.tag in TEXT_TAGS else decay) for path in paths[1:]]
     for path, parent, factor in reversed(steps):
         smoothed[parent] = max(smoothed[parent], factor * smoothed[path])
     for path, parent, factor in steps:
