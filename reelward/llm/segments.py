@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from reelward.llm.arrays import list_column, struct_column
 from reelward.llm.words import Words
 
-SCAN = "n_words long, segments array<struct<start: long, end: long, log_odds: double>>"
+PASSAGES = "array<struct<start: long, end: long, log_odds: double, log_e_value: double>>"
 
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
@@ -27,36 +28,42 @@ def lower_case_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The positive ``log_odds`` of the marker ``words``, and the negative ones of all others."""
+    """Marker ``words`` with their positive ``log_odds``, and their ``rate`` in toxic text.
+
+    All other words are rarer in toxic text by just that share, so their log-odds are ``-rate``.
+    """
 
     words: pa.Array
     log_odds: np.ndarray
-    other_log_odds: float
+    rate: float
 
-    def scan(self, texts: pa.Array) -> pa.Array:
-        """Each text's number of words, and all its maximal segments by character positions."""
+    def passages(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's maximal segments that clean text of its length has less than once."""
         words = lower_case_words(texts)
         markers = pc.index_in(words.strings().flatten(), self.words).fill_null(-1).to_numpy()
         hits = np.flatnonzero(markers >= 0)
         gains = self.log_odds[markers[hits]].tolist()
-        losses = (self.other_log_odds * (np.diff(hits, prepend=-1) - 1)).tolist()
+        losses = (-self.rate * (np.diff(hits, prepend=-1) - 1)).tolist()
 
         found, scores, bounds = [], [], [0]
-        for start, end in pairwise(np.searchsorted(hits, words.bounds).tolist()):
-            own = maximal_segments(gains[start:end], losses[start + 1 : end])
-            for first, last, score in own:
-                found.append((start + first, start + last))
-                scores.append(score)
+        hits_of_texts = pairwise(np.searchsorted(hits, words.bounds).tolist())
+        for (start, end), n_words in zip(hits_of_texts, words.counts.tolist()):
+            for first, last, total in maximal_segments(gains[start:end], losses[start + 1 : end]):
+                if (log_e_value := math.log(self.rate * n_words) - total) < 0:
+                    found.append((start + first, start + last))
+                    scores.append((total, log_e_value))
             bounds.append(len(found))
         firsts, lasts = hits[np.array(found, np.int64).reshape(-1, 2).T]
+        totals, log_e_values = np.array(scores, np.float64).reshape(-1, 2).T.copy()
 
         continuations = np.flatnonzero(words.data >> 6 == 0b10)
         text_starts = np.repeat(words.byte_bounds[:-1], np.diff(bounds))
         edges = [text_starts, words.starts[firsts], words.ends[lasts]]
         origins, starts, ends = edges - np.searchsorted(continuations, edges)
-        log_odds = np.array(scores, np.float64)
-        segments = struct_column(start=starts - origins, end=ends - origins, log_odds=log_odds)
-        return struct_column(n_words=words.counts, segments=list_column(np.array(bounds), segments))
+        passages = struct_column(
+            start=starts - origins, end=ends - origins, log_odds=totals, log_e_value=log_e_values
+        )
+        return list_column(np.array(bounds), passages)
 
 
 def maximal_segments(

@@ -2,11 +2,12 @@
 
 Each word scores the log-odds of standing in a toxic text and not in a clean one, under a Dirichlet
 prior (Monroe, Colaresi and Quinn 2008). A linear scan finds every passage whose total cannot be
-improved. In a clean text of ``n`` words, about ``rate * n * exp(-decay * s)`` passages reach a total
-of ``s`` by chance (Karlin and Altschul 1990), and a passage is significant if that number, its
-E-value, is small. The significant passages of a text add up to its evidence, which a logistic
-curve turns into a probability. So a short insult is found in a long text, while length alone does
-not make a text toxic.
+improved. The best totals in clean text follow an extreme-value law (Karlin and Altschul 1990): as
+the scores are log-odds, ``n`` words reach a total of ``s`` about ``rate * n * exp(-s)`` times by
+chance, where ``rate`` is the share of marker words in toxic text. A passage is significant if that
+number, its E-value, is below 1. The logarithms of these E-values add up to a text's evidence
+(Karlin and Altschul 1993), which a logistic curve turns into a probability. So a short insult is
+found in a long text, while length alone does not make a text toxic.
 """
 
 from __future__ import annotations
@@ -21,22 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelward.llm.arrays import list_column, row_numbers, struct_column
-from reelward.llm.batches import (
-    computed,
-    computed_by,
-    shipped,
-    unused_name,
-    whole_text,
-    with_fields,
-)
-from reelward.llm.segments import SCAN, Lexicon, lower_case_words
+from reelward.llm.batches import computed, computed_by, shipped, whole_text, with_fields
+from reelward.llm.segments import PASSAGES, Lexicon, lower_case_words
 from reelward.llm.words import mix
 from reelward.sources.workspace import Scratch
 
 _N_FOLDS = 4
 _N_FAMILY_HASHES = 3
-# The total from which the passages of clean texts are taken to follow the exponential tail.
-_TAIL_FROM = 1.0
+# Evidence beyond this leaves no doubt, and is not told apart.
+_CERTAIN = 30.0
 # The slope of the logistic curve before any example is seen, and the pull towards it.
 _PRIOR_SLOPE, _RIDGE = 1.0, 0.1
 
@@ -54,41 +48,13 @@ class Training:
     # A marker must be this much commoner in toxic texts, with a G statistic of p < 0.001.
     min_odds: float = 3.0
     min_g_statistic: float = 10.83
-    max_e_value: float = 1.0
-
-
-@dataclass(frozen=True)
-class Tail:
-    """How often passages of clean text reach a total by chance, and what counts as too seldom."""
-
-    rate: float
-    decay: float
-    max_e_value: float
-
-    def significant(self, scan: Column) -> Column:
-        """The significant segments of a scan, each with the logarithm of its E-value."""
-        log_n_chances = F.log(self.rate * F.greatest(scan["n_words"], F.lit(1)))
-
-        def rated(segment: Column) -> Column:
-            log_e_value = log_n_chances - self.decay * segment["log_odds"]
-            return segment.withField("log_e_value", log_e_value)
-
-        limit = math.log(self.max_e_value)
-        return F.filter(F.transform(scan["segments"], rated), lambda each: each.log_e_value < limit)
-
-    def evidence(self, passages: Column) -> Column:
-        """By how much the significant passages together pass the limit, on a log scale."""
-        limit = math.log(self.max_e_value)
-        margins = F.transform(passages, lambda passage: limit - passage["log_e_value"])
-        return F.log1p(F.aggregate(margins, F.lit(0.0), lambda total, margin: total + margin))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The word scores, their behaviour in clean text, and the curve from evidence to a score."""
+    """The word scores, and the curve from a text's evidence to its score."""
 
     lexicon: Lexicon
-    tail: Tail
     intercept: float
     slope: float
 
@@ -100,15 +66,9 @@ class ToxicityModel:
         One that is null, empty or without such a passage gets the lowest score.
         """
         load_lexicon = shipped(documents.sparkSession, self.lexicon)
-        scan = unused_name(documents, "scan")
-        log_odds = self.intercept + self.slope * self.tail.evidence(F.col("passages"))
-        scanned = computed_by(lambda: load_lexicon().scan, SCAN, whole_text())
-        return (
-            documents.withColumn(scan, scanned)
-            .withColumn("passages", self.tail.significant(F.col(scan)))
-            .withColumn("score", 1 / (1 + F.exp(-log_odds)))
-            .drop(scan)
-        )
+        passages = computed_by(lambda: load_lexicon().passages, PASSAGES, whole_text())
+        score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence()))
+        return documents.withColumn("passages", passages).withColumn("score", score)
 
 
 def fit_toxicity(
@@ -116,9 +76,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``documents`` (``doc_id``, ``text``) that have a ``toxic`` label of 0 or 1.
 
-    The tail and the curve are fitted on texts scanned with a lexicon that has not seen them. Copies
-    of a text share one vote and one fold. Rows with a null id or label are left out, and an id with
-    both labels counts as toxic. Without examples, every text scores 0.1.
+    The curve is fitted on texts scanned with a lexicon that has not seen them. Copies of a text
+    share one vote and one fold. Rows with a null id or label are left out, and an id with both
+    labels counts as toxic. Without examples, every text scores 0.1.
     """
     sample = (
         labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -132,13 +92,21 @@ def fit_toxicity(
         examples = _weighted(texts.join(F.broadcast(sample), "doc_id"), scratch)
         *fold_lexicons, lexicon = _fit_lexicons(examples, training)
         load_lexicons = shipped(documents.sparkSession, fold_lexicons)
-        scan = computed_by(lambda: partial(_scan_by_fold, load_lexicons()), SCAN, "text", "fold")
-        scanned = scratch.hold(examples.select("doc_id", "toxic", "weight", scan.alias("scan")))
-        tail = _fit_tail(scanned.where("NOT toxic"), training.max_e_value)
-        evidence = tail.evidence(tail.significant(F.col("scan")))
-        points = scanned.groupBy("doc_id", "toxic").agg(F.max(evidence), F.sum("weight"))
-        curve = _fit_curve(*[column.to_numpy() for column in points.toArrow().columns[1:]])
-    return ToxicityModel(lexicon, tail, *curve)
+        passages = computed_by(
+            lambda: partial(_passages_by_fold, load_lexicons()), PASSAGES, "text", "fold"
+        )
+        points = (
+            examples.withColumn("passages", passages)
+            .groupBy("doc_id", "toxic")
+            .agg(F.max(_evidence()), F.sum("weight"))
+            .toArrow()
+        )
+    return ToxicityModel(lexicon, *_fit_curve(*[each.to_numpy() for each in points.columns[1:]]))
+
+
+def _evidence() -> Column:
+    summed = F.expr("aggregate(passages, 0D, (so_far, passage) -> so_far - passage.log_e_value)")
+    return F.least(summed, F.lit(_CERTAIN))
 
 
 def _weighted(examples: DataFrame, scratch: Scratch) -> DataFrame:
@@ -231,27 +199,13 @@ def _lexicon(
         & (surplus[0] > 1)
         & (log_odds >= math.log(training.min_odds))
     )
-    toxic_rate, clean_rate = rates[:, is_marker].sum(axis=1)
-    return Lexicon(words.filter(is_marker), log_odds[is_marker], clean_rate - toxic_rate)
+    return Lexicon(words.filter(is_marker), log_odds[is_marker], rates[0, is_marker].sum())
 
 
-def _scan_by_fold(lexicons: list[Lexicon], texts: pa.Array, folds: pa.Array) -> pa.Array:
+def _passages_by_fold(lexicons: list[Lexicon], texts: pa.Array, folds: pa.Array) -> pa.Array:
     rows = [np.flatnonzero(folds.to_numpy() == fold) for fold in range(_N_FOLDS)]
-    scans = [lexicon.scan(texts.take(own)) for lexicon, own in zip(lexicons, rows, strict=True)]
-    return pa.concat_arrays(scans).take(np.argsort(np.concatenate(rows)))
-
-
-def _fit_tail(clean: DataFrame, max_e_value: float) -> Tail:
-    """The maximum-likelihood tail of clean passages, starting from one passage of decay 1."""
-    in_tail = f"filter(scan.segments.log_odds, total -> total > {_TAIL_FROM})"
-    sums = clean.selectExpr(
-        "sum(weight * scan.n_words)",
-        f"sum(weight * size({in_tail}))",
-        f"sum(weight * aggregate({in_tail}, 0D, (excess, total) -> excess + total - {_TAIL_FROM}))",
-    )
-    n_words, n_passages, excess = (1 + (value or 0) for value in sums.first())
-    decay = n_passages / excess
-    return Tail(n_passages / n_words * math.exp(decay * _TAIL_FROM), decay, max_e_value)
+    found = [lexicon.passages(texts.take(own)) for lexicon, own in zip(lexicons, rows, strict=True)]
+    return pa.concat_arrays(found).take(np.argsort(np.concatenate(rows)))
 
 
 def _fit_curve(toxic: np.ndarray, evidence: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
