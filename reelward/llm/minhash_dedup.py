@@ -147,7 +147,7 @@ def near_duplicate_documents(
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept`` for
     each row. Words are split at ASCII white space, with A to Z in lower case. Every link is
     confirmed on the full sets. With the defaults, a pair at exactly 0.75 escapes the signatures
-    with a chance of 1 in 9,000, and one at 0.8 with 1 in 8 million; see ``miss_chance``.
+    with a chance of 1 in 8,000, and one at 0.8 with 1 in 7 million; see ``miss_chance``.
 
     A text that is null or has no words is linked with nothing, and neither is a row without an
     id, which is kept. A text too short for a shingle is one shingle. Rows that share an id are one

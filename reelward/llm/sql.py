@@ -115,8 +115,8 @@ WITH vectors AS MATERIALIZED (
 scores AS (
     SELECT query.vec_id AS query_id, candidate.vec_id,
            coalesce(list_sum(list_transform(
-               list_zip(query.vector, candidate.vector), lambda pair: pair[1] * pair[2])), 0)::BIGINT
-               AS score
+               list_zip(query.vector, candidate.vector), lambda pair: pair[1] * pair[2]
+           )), 0)::BIGINT AS score
     FROM vectors query JOIN vectors candidate ON query.vec_id <> candidate.vec_id
     WHERE query.vec_id % 50 = 0
 )
