@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from reelward.llm.batches import computed, whole_text
 from reelward.session import concurrently
 from reelward.sources.folders import TemporaryFolder, list_names, move
+from reelward.sources.workspace import dropping_shuffle_files
 
 RECORDS = (
     "archive string, offset long, length long, sha256 binary, is_record boolean,"
@@ -57,14 +58,16 @@ def write_archives(
         position.alias("position"),
         computed(compress, "binary", _resource_record(captured_at)).alias("data"),
     )
-    write_files(members, folder)
+    with dropping_shuffle_files(pages.sparkSession):
+        write_files(members.repartition(n_archives, "archive"), folder)
 
 
 def write_files(parts: DataFrame, folder: str) -> None:
     """Write one file per ``archive``: its parts' ``data`` in the order of their ``position``.
 
-    Spark has no sink for raw bytes, but its text sink writes them unchanged with a separator after
-    each row. So each part has to end with a zero byte, which is cut off and serves as separator.
+    The parts of an archive must lie in one partition. Spark has no sink for raw bytes, but its text
+    sink writes them unchanged with a separator after each row. So each part has to end with a zero
+    byte, which is cut off and serves as the separator.
     """
     spark = parts.sparkSession
     staging = TemporaryFolder(spark, folder)
@@ -78,7 +81,7 @@ def write_files(parts: DataFrame, folder: str) -> None:
         move(spark, f"{written}/{file}", f"{folder}/{partition.removeprefix('archive=')}")
 
     try:
-        in_order = parts.repartition("archive").sortWithinPartitions("archive", "position")
+        in_order = parts.sortWithinPartitions("archive", "position")
         writer = in_order.selectExpr("archive", f"{line} AS line").write.mode("append")
         writer.partitionBy("archive").text(staging.path, compression="none", lineSep="\0")
         partitions = [name for name in list_names(spark, staging.path) if "=" in name]
