@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelward.llm.arrays import list_column, row_numbers, struct_column
@@ -113,14 +113,16 @@ def _weighted(examples: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``n_words``, a ``fold`` and a ``weight``, lest one much copied text teach its words."""
     traits = computed(_traits, "n_words long, families array<long>", "text")
     examples = scratch.hold(with_fields(examples, traits))
+    members = examples.select("doc_id", "toxic", F.explode("families").alias("family"))
+    # What is broadcast here has at most a few rows per example.
+    families = members.groupBy("family", "toxic").count().where("count > 1")
     weights = scratch.hold(
-        examples.select("doc_id", "toxic", F.explode("families").alias("family"))
-        .withColumn("n_alike", F.count("*").over(Window.partitionBy("family", "toxic")))
+        members.join(F.broadcast(families), ["family", "toxic"])
         .groupBy("doc_id")
-        .agg((1 / F.max("n_alike")).alias("weight"))
+        .agg((1 / F.max("count")).alias("weight"))
     )
-    fold = F.pmod(F.col("families")[0], _N_FOLDS)
-    return examples.join(F.broadcast(weights), "doc_id").withColumn("fold", fold)
+    weighted = examples.join(F.broadcast(weights), "doc_id", "left").fillna({"weight": 1.0})
+    return weighted.withColumn("fold", F.pmod(F.col("families")[0], _N_FOLDS))
 
 
 def _traits(texts: pa.Array) -> pa.Array:
