@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from operator import eq, ne
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelward.functions.columns import array_literal, lookup
-from reelward.operators.joins import task_count
+from reelward.functions.columns import expressions, lookup
+from reelward.operators.joins import MAX_TASKS, task_count
 from reelward.operators.modelling.encoding import Encoder
-from reelward.operators.modelling.learners import Trial
+from reelward.operators.modelling.matrices import ENTRIES, Matrix
 from reelward.sources.workspace import materialize
 
 # For each of some numbered fits, the fold that it does not see; None if it sees all.
 HeldOut = Mapping[int, int | None]
 
 _COPIES_PER_TASK = 500_000
+_ROWS_PER_BATCH = 10_000
+_ROWS_PER_TASK = 200_000
+# Below this many rows, a further task costs a pass more time than it saves.
+_FEWEST_ROWS_PER_TASK = 1_500
+# Sums of targets keep this many bits below the largest target, so whole targets stay as they are.
+_TARGET_BITS = 28
 
 
 @dataclass(frozen=True)
@@ -29,13 +40,17 @@ class Dataset:
         rows: A unique ``id``, its ``fold``, the target ``y`` and the features ``x``.
         names: The name of the feature at each position.
         n_scaled: How many features, from the first, are scaled by their minimum and maximum.
+        n_numbers: How many features, from the first, are numbers. All others are flags.
         fold_sizes: The number of rows in each fold that has any.
+        largest_target: The highest absolute value of ``y``.
     """
 
     rows: DataFrame
     names: Sequence[str]
     n_scaled: int
+    n_numbers: int
     fold_sizes: Mapping[int, int]
+    largest_target: float
 
     @classmethod
     def encode(
@@ -44,14 +59,32 @@ class Dataset:
         """Encode the rows and store them, since every fit reads them again."""
         columns = f"bigint({id_name}) AS id", f"int({fold}) AS fold", f"double({target}) AS y", "x"
         encoded = materialize(encoder.transform(rows).selectExpr(*columns))
-        fold_sizes = dict(sorted(encoded.groupBy("fold").count().collect()))
-        return cls(encoded, list(encoder.sources), len(encoder.spec.scaled), fold_sizes)
+        summary = expressions("count(*) AS size", "max(abs(y)) AS largest")
+        folds = sorted(encoded.groupBy("fold").agg(*summary).collect())
+        return cls(
+            encoded,
+            list(encoder.sources),
+            len(encoder.spec.scaled),
+            len(encoder.spec.scaled) + len(encoder.spec.plain),
+            {each.fold: each.size for each in folds},
+            max((each.largest for each in folds), default=0.0),
+        )
 
     @property
     def features(self) -> range:
         """The positions of all features."""
         return range(len(self.names))
 
+    @property
+    def shape(self) -> tuple[int, int]:
+        """How many numbers there are, and how many features in all."""
+        return self.n_numbers, len(self.names)
+
+    @property
+    def target_step(self) -> float:
+        """The power of two to which targets and errors are rounded before they are added up."""
+        return math.ldexp(1, math.frexp(self.largest_target)[1] - _TARGET_BITS)
+
     @property
     def usable_folds(self) -> list[int]:
         """The folds that have rows both inside and outside them."""
@@ -65,23 +98,44 @@ class Dataset:
         """Each row once for every fit that learns from it, with the fit's number as ``trial``."""
         return self._repeated(held_out, ne)
 
-    def rows_of(self, trials: Mapping[int, Trial]) -> DataFrame:
-        """The training rows of some numbered trials, with only the features that each may use."""
-        allowed = [[] for _ in range(max(trials, default=0) + 1)]
-        for number, trial in trials.items():
-            chosen = set(trial.features)
-            allowed[number] = [position in chosen for position in self.features]
-        narrowed = "map_filter(x, (position, _) -> allowed[trial][position]) AS x"
-        return (
-            self.training_rows({number: trial.held_out for number, trial in trials.items()})
-            .withColumn("allowed", array_literal(allowed, "array<boolean>"))
-            .selectExpr("trial", "id", "y", narrowed)
-        )
-
     def test_rows(self, held_out: HeldOut) -> DataFrame:
         """Each row once for every fit that does not see it, with the fit's number as ``trial``."""
         return self._repeated(held_out, eq)
 
+    def fold_bounds(self) -> dict[int, np.ndarray]:
+        """Each fold's lowest and, below them, highest values of the numbers."""
+        numbers = range(self.n_numbers)
+        ends = [f"{end}(nvl(x[{i}], 0D))" for end in ("min", "max") for i in numbers]
+        found = self.rows.groupBy("fold").agg(F.expr(f"array({', '.join(ends)})")).collect()
+        return {fold: np.reshape(bounds, (2, self.n_numbers)) for fold, bounds in found}
+
+    def spread(self, n_tasks: int) -> DataFrame:
+        """``id``, ``fold``, ``y`` in whole target steps and the ``ENTRIES``, over some tasks."""
+        y = (F.rint(F.col("y") / self.target_step) * self.target_step).alias("y")
+        return self.rows.select("id", "fold", y, *expressions(*ENTRIES)).repartition(n_tasks, "id")
+
+    def arrays(self, n_tasks: int | None = None) -> RDD:
+        """Batches of rows as plain arrays: ids, folds, targets and the fields of a ``Matrix``.
+
+        Trees take hundreds of short passes over the same rows. An RDD can keep them in the form
+        that a pass needs, and starts a pass in a fraction of the time of a query.
+        """
+        n_rows, shape = self.n_training_rows(None), self.shape
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(n_rows // _FEWEST_ROWS_PER_TASK, cores)
+        n_tasks = n_tasks or min(max(n_rows // _ROWS_PER_TASK, worthwhile, 2), MAX_TASKS)
+
+        def batches(rows: Iterable[Row]) -> Iterator[tuple]:
+            while some := list(islice(rows, _ROWS_PER_BATCH)):
+                *fields, positions, amounts = zip(*some)
+                entries = {
+                    "positions": pa.array(positions, pa.list_(pa.int32())),
+                    "amounts": pa.array(amounts, pa.list_(pa.float64())),
+                }
+                yield *map(np.array, fields), tuple(Matrix.of(pa.table(entries), *shape))
+
+        return self.spread(n_tasks).rdd.mapPartitions(batches)
+
     def _repeated(self, held_out: HeldOut, matches: Callable[[int, int | None], bool]) -> DataFrame:
         by_fold = [
             [number for number, unseen in held_out.items() if matches(fold, unseen)]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,16 +110,20 @@ class Encoder:
         """Add ``x``, a map from position to value that leaves out just the flags that are 0."""
         numbers = self.spec.numbers(self.ranges)
         positions = [str(position) for position in range(len(numbers))]
-        n_before = len(numbers)
-        for number, (name, values) in enumerate(self.categories.items()):
-            # Place 0 is that of a value which is not found.
-            by_place = f"array_prepend(sequence({n_before}, {n_before + len(values)}), {_NO_FLAG})"
-            place = f"int(array_position(_categories[{number}], string({quoted(name)})))"
-            positions.append(f"coalesce({by_place}[{place}], {_NO_FLAG})")
-            n_before += len(values)
+        # A map in Spark is searched from end to end, so each column's values are hashed into many.
+        buckets: list[dict[str, int]] = []
+        next_position = count(len(numbers))
+        for name, values in self.categories.items():
+            own: list[dict[str, int]] = [{} for _ in range(len(values) // 2 + 1)]
+            for value in values:
+                own[zlib.crc32(value.encode()) % len(own)][value] = next(next_position)
+            text = f"string({quoted(name)})"
+            bucket = f"_categories[int({len(buckets)} + crc32({text}) % {len(own)})]"
+            positions.append(f"coalesce({bucket}[{text}], {_NO_FLAG})")
+            buckets += own
         ones = f"array_repeat(1D, size(x) - {len(numbers)})"
         return (
-            rows.withColumn("_categories", array_literal(self.categories.values(), "array<string>"))
+            rows.withColumn("_categories", array_literal(buckets, "map<string, int>"))
             .withColumn("x", F.expr(f"array_remove({array_of(positions, 'int')}, {_NO_FLAG})"))
             .withColumn("x", F.expr(f"map_from_arrays(x, {array_of(numbers, 'double')} || {ones})"))
             .drop("_categories")

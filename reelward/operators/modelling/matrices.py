@@ -1,23 +1,116 @@
-"""The features of a task's rows as a NumPy matrix."""
+"""A dataset's rows in batches of NumPy arrays, and sums over all of them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD
+
+Total = TypeVar("Total")
 
 # The form in which the map ``x`` is handed to a task.
 ENTRIES = ("map_keys(x) AS positions", "map_values(x) AS amounts")
+_FAN_IN = 8
+
+
+class Matrix(NamedTuple):
+    """Some rows' features, in columns that are numbered from 0: first numbers, then flags.
+
+    Attributes:
+        numbers: One line per number, with a value for each row.
+        flags: The flags that each row sets, counted from the first flag and filled up with
+            ``n_flags``. It has the same layout, so its size does not depend on ``n_flags``.
+        n_flags: How many flags there are.
+    """
+
+    numbers: np.ndarray
+    flags: np.ndarray
+    n_flags: int
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch, n_numbers: int, n_features: int) -> Matrix:
+        """All features, from the ``ENTRIES`` of the rows."""
+        lengths = pc.list_value_length(rows["positions"]).to_numpy()
+        row = np.repeat(np.arange(rows.num_rows), lengths)
+        position = pc.list_flatten(rows["positions"]).to_numpy()
+        is_flag = position >= n_numbers
+        numbers = np.zeros((n_numbers, rows.num_rows))
+        amounts = pc.list_flatten(rows["amounts"]).to_numpy()
+        numbers[position[~is_flag], row[~is_flag]] = amounts[~is_flag]
+        row, n_flags = row[is_flag], n_features - n_numbers
+        line = np.arange(len(row)) - np.searchsorted(row, row)
+        flags = np.full((line.max(initial=-1) + 1, rows.num_rows), n_flags, np.int32)
+        flags[line, row] = position[is_flag] - n_numbers
+        return cls(numbers, flags, n_flags)
+
+    def narrowed(self, columns: Sequence[int]) -> Matrix:
+        """Just these columns, which are in ascending order."""
+        columns = np.asarray(columns, np.intp)
+        numbers, kept = np.split(columns, [np.searchsorted(columns, len(self.numbers))])
+        renumbered = np.full(self.n_flags + 1, len(kept), np.int32)
+        renumbered[kept - len(self.numbers)] = np.arange(len(kept))
+        flags = np.sort(renumbered[self.flags], axis=0)
+        return Matrix(self.numbers[numbers], flags[(flags < len(kept)).any(axis=1)], len(kept))
+
+    def entries(self) -> dict[str, pa.ListArray]:
+        """The ``ENTRIES`` of the rows, with the columns as positions."""
+        n_numbers = len(self.numbers)
+        positions = np.vstack([np.indices(self.numbers.shape)[0], n_numbers + self.flags]).T
+        amounts = np.vstack([self.numbers, np.ones(self.flags.shape)]).T
+        is_set = positions < n_numbers + self.n_flags
+        bounds = pa.array(np.append(0, np.cumsum(is_set.sum(axis=1))), pa.int32())
+        return {
+            "positions": pa.ListArray.from_arrays(bounds, positions[is_set].astype(np.int32)),
+            "amounts": pa.ListArray.from_arrays(bounds, amounts[is_set]),
+        }
+
+    def take(self, rows: np.ndarray) -> Matrix:
+        """Just these rows."""
+        return Matrix(self.numbers.take(rows, axis=1), self.flags.take(rows, axis=1), self.n_flags)
+
+    def values(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The value that each of the rows has in a column of its own."""
+        values, flag = np.empty(len(rows)), columns - len(self.numbers)
+        is_flag = flag >= 0
+        values[~is_flag] = self.numbers[columns[~is_flag], rows[~is_flag]]
+        values[is_flag] = (self.flags.take(rows[is_flag], axis=1) == flag[is_flag]).any(axis=0)
+        return values
+
+
+class Batch(NamedTuple):
+    """A bounded number of a dataset's rows."""
+
+    ids: np.ndarray
+    folds: np.ndarray
+    y: np.ndarray
+    x: Matrix
+
+    @classmethod
+    def of(cls, arrays: tuple) -> Batch:
+        """The batch in an element of ``Dataset.arrays``."""
+        *fields, x = arrays
+        return cls(*fields, Matrix(*x))
+
+    def training(self, held_out: int | None, features: Sequence[int]) -> Batch:
+        """The rows outside a fold, with just some features."""
+        rows = np.flatnonzero(self.folds != held_out)
+        x = self.x.take(rows).narrowed(features)
+        return Batch(self.ids[rows], self.folds[rows], self.y[rows], x)
+
+
+def on_grid(values: np.ndarray, step: float) -> np.ndarray:
+    """Multiples of a power of two, whose sums are exact and so do not depend on their order."""
+    return np.rint(values / step) * step
 
 
-def dense(rows: pa.Table | pa.RecordBatch, features: Sequence[int]) -> np.ndarray:
-    """One column for each of the ``features``, from the ``ENTRIES`` of the rows."""
-    wanted = pa.array(list(features), pa.int32())
-    column = pc.index_in(pc.list_flatten(rows["positions"]), wanted).fill_null(-1).to_numpy()
-    row = pc.list_parent_indices(rows["positions"]).to_numpy()
-    # The entries of all other features land in a last column, which is cut off.
-    matrix = np.zeros((rows.num_rows, len(features) + 1), order="F")
-    matrix[row, column] = pc.list_flatten(rows["amounts"]).to_numpy()
-    return matrix[:, :-1]
+def aggregate(
+    batches: RDD, summarize: Callable[..., list[Total]], merge: Callable[[Total, Total], Total]
+) -> list[Total]:
+    """Summarize each batch where it lies, and merge the summaries item by item in a tree."""
+    depth = max(math.ceil(math.log(batches.getNumPartitions(), _FAN_IN)), 1)
+    return batches.map(summarize).treeReduce(lambda one, two: list(map(merge, one, two)), depth)

@@ -1,17 +1,14 @@
-"""Regression trees that are stored as tables.
+"""Regression forests that are stored as tables.
 
 A fully grown tree has about as many nodes as it has rows to learn from. MLlib keeps every node in
-the memory of one machine, which limits its forests. Here the top of a tree, its *crown*, is split
-by Spark aggregations until a node's rows fit into one task. The rows are then shuffled by node, and
-each task grows the *subtree* below its node and returns it as a row of a table (Panda et al., VLDB
-2009). Predicting is a join against these tables.
+the memory of one machine, and fixes its thresholds in advance, so it cannot part rows that share a
+bin. Here the top of every tree, its *crown*, is split level by level from sums that Spark gathers
+over all rows. Once a node is small, its rows are shuffled to a task, which finishes the *subtree*
+below it (Panda et al., VLDB 2009). Both use the one rule in ``splits``, on exact sums, so the
+trees do not depend on where a node was split.
 
-Nodes are numbered from 1 at the root. A row goes from node ``n`` to ``2n + 1`` if its value of the
-node's feature reaches the threshold, and to ``2n`` otherwise.
+A row goes to a node's second child if its value in the node's column reaches the threshold.
 """
 
 # The deepest level whose node numbers fit into 64 bits with room to spare.
 MAX_DEPTH = 60
-# A split must lower the squared error by more than this share of the node's squared mean, which
-# is far above rounding noise.
-MIN_GAIN = 1e-18

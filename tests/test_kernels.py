@@ -8,7 +8,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays as matrices
 
 from reelward.operators.collaborative.kernels import arrays
-from reelward.operators.modelling.trees.subtrees import Grower
+from reelward.operators.modelling.learners import Forest, Trial
+from reelward.operators.modelling.matrices import Matrix
+from reelward.operators.modelling.trees.nodes import descend, new_nodes
+from reelward.operators.modelling.trees.subtrees import finish
 from reelward.operators.similarity.kernels import best_points
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
@@ -59,16 +62,21 @@ def test_the_points_kept_hold_the_best_items(items, need):
 @repeatable
 @given(small_matrices(6), st.sampled_from([None, 1, 2]))
 def test_trees_predict_leaf_means_alone_or_together(rows, max_features):
-    x, y, weights = rows[:, :3] - 1.5, rows[:, 3] / 10, rows[:, 4:].T.copy()
+    x, y = Matrix(rows[:, :2].T - 1.5, rows[None, :, 2], n_flags=3), rows[:, 3] / 8
+    weights, every_row = rows[:, 4:].T.astype(float), np.arange(len(rows))
     weights[:, 0] += 1
-    seeds, grower = [3**39, 5**27], Grower(x)
-    trees, _ = grower.grow(y, weights, seeds, 60, max_features)
-    for tree, weight, seed in zip(trees, weights, seeds, strict=True):
-        (alone,), gains = grower.grow(y, weight[None], [seed], 60, max_features)
-        predicted = tree.predict(x)
-        assert np.array_equal(alone.predict(x), predicted)
-        for value in set(predicted):
-            leaf = predicted == value
-            assert value == pytest.approx(np.average(y[leaf], weights=weight[leaf]))
-        before = weight @ (y - np.average(y, weights=weight)) ** 2
-        assert gains.sum() == pytest.approx(before - weight @ (y - predicted) ** 2, abs=1e-9)
+
+    def grow(trees):
+        places, members = np.nonzero(weights[trees])
+        sample = members, weights[trees][places, members], places
+        nodes = finish(Trial(Forest(2, max_features), range(5)), new_nodes(trees), x, y, sample)
+        last_root = np.full(len(rows), len(trees) - 1)
+        return nodes["value"][descend(nodes, x, every_row, last_root)], nodes["gain"].sum()
+
+    (predicted, gain), weight = grow([1]), weights[1]
+    assert np.array_equal(grow([0, 1])[0], predicted)
+    for value in set(predicted):
+        leaf = predicted == value
+        assert value == pytest.approx(np.average(y[leaf], weights=weight[leaf]))
+    before = weight @ (y - np.average(y, weights=weight)) ** 2
+    assert gain == pytest.approx(before - weight @ (y - predicted) ** 2, abs=1e-9)

@@ -10,10 +10,11 @@ from reelward.operators.modelling.encoding import Encoder, FeatureSpec
 from reelward.operators.modelling.learners import SINGLE_TREE, Boosting, Forest, Linear, Trial
 from reelward.operators.modelling.regression import Models
 from reelward.operators.modelling.selection import important_features, k_best
+from reelward.operators.modelling.trees import crown, growth
 from reelward.operators.modelling.trees.growth import grow_trees
-from reelward.operators.modelling.trees.subtrees import LEAF, Grower
 from reelward.operators.modelling.trees.tables import TreeTables
 from reelward.sources.tables import small_table
+from reelward.sources.workspace import materialize
 from tests.support import by_key
 
 SPEC = FeatureSpec(["dose", "noise", "flat"], ["shift"], ["ward"])
@@ -36,6 +37,20 @@ def data(spark):
     return Dataset.encode(table, Encoder.fit(table, SPEC), "id", "y", "fold")
 
 
+@pytest.fixture(scope="module")
+def continuous(spark):
+    """Measures that take any value, one with a long tail. A third of the rows are alike in all."""
+    random = np.random.default_rng(8)
+    rows = []
+    for number in range(600):
+        traits = random.lognormal(0, 2), random.normal(), 7.0, number % 2, "abc"[number % 7 % 3]
+        traits = traits if number % 3 else (1.0, 0.0, 7.0, 0, "a")
+        y = np.log(traits[0]) + np.sin(3 * traits[1]) + random.normal()
+        rows.append((number, number % 4, y, *traits))
+    table = small_table(spark, rows, COLUMNS)
+    return Dataset.encode(table, Encoder.fit(table, SPEC), "id", "y", "fold")
+
+
 def arrays(data):
     """Features, target and folds in order of id."""
     rows = sorted(data.rows.collect())
@@ -108,93 +123,108 @@ def test_least_squares_matches_numpy_despite_collinear_features(data):
         assert predictions(models, data, number) == pytest.approx(fitted)
 
 
-@pytest.mark.parametrize("depth", [1, 3])
-def test_a_subtree_makes_the_best_splits(data, depth):
-    x, y, _ = arrays(data)
-    weights = np.arange(len(y)) % 3
-    (tree,), gains = Grower(x).grow(y, weights[None], [1], depth)
-    x, y = x.repeat(weights, axis=0), y.repeat(weights)
-    assert tree.predict(x) == pytest.approx(exhaustive_tree(x, y, depth))
-    assert gains.sum() == pytest.approx(len(y) * (y.var() - (y - tree.predict(x)).var()))
-
-
-def test_a_subtree_tries_only_some_features_but_never_a_useless_one():
-    x = np.column_stack([np.zeros(64), np.arange(64) // 32, np.arange(64) % 2])
-    y, seeds = 10 * x[:, 1] + x[:, 2], np.random.default_rng(0).integers(2**63, size=20)
-
-    def roots(max_features):
-        trees, _ = Grower(x).grow(y, np.ones((20, 64)), seeds, 9, max_features)
-        return {tree.features[0] for tree in trees}
-
-    assert (roots(1), roots(2), roots(None)) == ({1, 2}, {1}, {1})
+def test_least_squares_takes_thousands_of_categories_in_several_columns(spark):
+    random = np.random.default_rng(6)
+    first, second = np.arange(9_000) % 5_000, random.integers(2_500, size=9_000)
+    dose, y = random.random(9_000), random.normal(size=9_000)
+    values = zip(range(9_000), [0] * 9_000, y, dose, map(str, first), map(str, second))
+    columns = "id long, fold int, y double, d double, a string, b string"
+    table = materialize(small_table(spark, values, columns))
+    encoder = Encoder.fit(table, FeatureSpec(["d"], [], ["a", "b"]))
+    wide = Dataset.encode(table, encoder, "id", "y", "fold")
+    errors = y - predictions(Models.fit(wide, [Trial(Linear(), wide.features)]), wide)
+    # The errors of a least-squares fit are at right angles to every feature.
+    products = [errors @ dose, *np.bincount(first, errors), *np.bincount(second, errors)]
+    assert len(wide.names) > 7_000 and np.abs(products).max() < 1e-6
 
 
-def test_a_subtree_stops_where_no_split_helps():
-    x = np.array([[0.0], [0.0], [1.0], [1.0]])
-    for y in ([0.1] * 4, [1.0, 3.0, 3.0, 1.0]):
-        (tree,), _ = Grower(x).grow(np.array(y), np.ones((1, 4)), [1], 9)
-        assert list(tree.features) == [LEAF]
-
-
-def test_a_crown_makes_the_splits_that_one_task_would(spark, data, tmp_path):
+def test_a_tree_makes_the_best_splits(data):
     x, y, _ = arrays(data)
-    trials = {0: Trial(SINGLE_TREE, [0, 3, 5])}
-    whole = grow_trees(data, trials, max_rows=1_000)
-    grow_trees(data, trials, max_rows=70).save(str(tmp_path))
-    crowned = TreeTables.load(spark, str(tmp_path))
-    assert (len(whole.crown), len(crowned.crown) > 1) == (0, True)
-    (root,) = crowned.crown[0].collect()
-    assert root.gain == pytest.approx(len(y) * (y.var() - (y - exhaustive_tree(x, y, 1)).var()))
-    assert predictions(crowned, data) == pytest.approx(predictions(whole, data))
-    assert crowned.weights() == pytest.approx(whole.weights(), abs=1e-3)
-
-
-def test_a_third_of_the_rows_being_alike_ends_as_a_leaf_of_the_crown(data):
-    alike = "if(id < 140, map(0, 9D, 1, 0D, 2, 0D, 3, 0D), x) AS x", "y + if(id < 140, 50, 0) AS y"
-    skewed = replace(data, rows=data.rows.selectExpr("id", "fold", *alike))
-    trees = grow_trees(skewed, {0: Trial(SINGLE_TREE, data.features)}, max_rows=130)
-    assert trees.crown[1].where("feature IS NULL").count() == 1
-    assert predictions(trees, skewed)[:140] == pytest.approx(arrays(skewed)[1][:140].mean())
-
-
-def test_a_crown_ignores_the_rows_outside_a_trees_sample(data):
-    distinct = replace(data, rows=data.rows.selectExpr("id", "fold", "y", "map(0, y) AS x"))
-    trees = grow_trees(distinct, {0: Trial(Forest(12), [0])}, max_rows=330)
-    assert len({root.gain for root in trees.crown[0].collect()}) == 12
-
-
-@pytest.mark.parametrize("max_rows", [None, 150], ids=["in tasks", "with crowns"])
-def test_a_forest_learns_the_signal_whatever_the_layout_or_the_held_out_targets(data, max_rows):
+    trees = grow_trees(data, {0: Trial(SINGLE_TREE, [0, 3, 5])})
+    root_gain = len(y) * (y.var() - (y - exhaustive_tree(x, y, 1)).var())
+    assert trees.crowns.first().node_gain[0] == pytest.approx(root_gain)
+    expected = exhaustive_tree(x[:, [0, 3, 5]], y, 60)
+    assert predictions(trees, data) == pytest.approx(expected, abs=1e-6)
+
+
+def test_no_leaf_is_left_with_rows_that_a_split_could_part(continuous):
+    x, y, fold = arrays(continuous)
+    trees = grow_trees(continuous, {0: Trial(SINGLE_TREE, continuous.features, held_out=1)})
+    x, y, predicted = x[fold != 1], y[fold != 1], predictions(trees, continuous)[fold != 1]
+    for value in np.unique(predicted):
+        leaf = predicted == value
+        assert value == pytest.approx(y[leaf].mean(), abs=1e-6)
+        assert np.ptp(y[leaf]) < 1e-6 or not np.ptp(x[leaf], axis=0).any()
+
+
+def test_a_node_tries_only_some_features_but_never_a_useless_one(data):
+    columns = "10 * (id % 2) + id div 200 AS y", "map(0, 1D, 1, id % 2, 2, id div 200) AS x"
+    steps = replace(data, rows=data.rows.selectExpr("id", "fold", *columns))
+    trials = [Trial(Forest(20, n_tried, bootstrap=False), [0, 1, 2]) for n_tried in (1, 2, None)]
+    crowns = sorted(grow_trees(steps, dict(enumerate(trials))).crowns.collect())
+    assert [set(crown.node_column[:20]) for crown in crowns] == [{1, 2}, {1}, {1}]
+
+
+def test_trees_are_the_same_wherever_nodes_are_split(spark, continuous, tmp_path, monkeypatch):
+    learners = [SINGLE_TREE, Forest(6), Forest(6, max_features=2)]
+    trials = {n: Trial(each, continuous.features, held_out=1) for n, each in enumerate(learners)}
+    mostly_in_tasks = grow_trees(continuous, trials)
+    monkeypatch.setattr(growth, "_WAVE_NODES", 2_500)
+    monkeypatch.setattr(crown, "_CELLS_PER_PASS", 15_000)
+    dealt_anew = replace(continuous, rows=continuous.rows.repartition(7))
+    grow_trees(dealt_anew, trials, max_rows=12).save(str(tmp_path))
+    mostly_by_sums = TreeTables.load(spark, str(tmp_path))
+
+    def crown_sizes(trees):
+        return [len(row.node_column) for row in trees.crowns.collect()]
+
+    assert min(crown_sizes(mostly_in_tasks)) >= 3 and mostly_by_sums.n_waves > 1
+    assert sum(crown_sizes(mostly_by_sums)) > 10 * sum(crown_sizes(mostly_in_tasks))
+    for number in trials:
+        expected = predictions(mostly_in_tasks, continuous, number)
+        assert predictions(mostly_by_sums, continuous, number) == pytest.approx(expected, rel=1e-12)
+    assert mostly_by_sums.weights() == pytest.approx(mostly_in_tasks.weights(), rel=1e-9)
+
+
+def test_a_forest_learns_the_signal_whatever_the_layout_or_the_held_out_targets(data):
     _, y, fold = arrays(data)
     trials = [Trial(Forest(12, max_features=3), data.features, held_out=1)]
-    models = Models.fit(data, trials, max_rows)
+    models = Models.fit(data, trials)
     predicted, (weights,) = predictions(models, data), models.weights()
     assert np.std((y - predicted)[fold == 1]) < 0.45 * y.std()
     assert np.std((y - predicted)[fold != 1]) > 0.1
     assert (weights.sum(), weights[2]) == (pytest.approx(1), 0)
     assert set(np.argsort(-weights)[:2]) == {0, 5}
+    assert len(set(models.families[0].crowns.first().node_gain[:12])) == 12
 
     spoiled = data.rows.selectExpr("id", "fold", "if(fold = 1, -y, y) AS y", "x").repartition(7)
-    again = Models.fit(replace(data, rows=spoiled), trials, max_rows)
+    again = Models.fit(replace(data, rows=spoiled), trials)
     assert predictions(again, data) == pytest.approx(predicted, rel=1e-12)
 
 
-def test_boosting_is_the_same_by_mllib_as_in_a_task(data):
+def test_boosting_fits_each_tree_to_the_errors_left(data):
     x, y, _ = arrays(data)
-    expected = exhaustive_tree(x, y, 2)
-    for _ in range(5):
+    expected = np.full(len(y), y.mean())
+    for _ in range(12):
         expected += 0.3 * exhaustive_tree(x, y - expected, 2)
-    trial = Trial(Boosting(n_trees=6, max_depth=2, learning_rate=0.3), data.features)
-    by_mllib, in_tasks = Models.fit(data, [trial]), Models.fit(data, [trial, trial])
-    assert [type(each.families[0]) is TreeTables for each in (by_mllib, in_tasks)] == [False, True]
-    assert predictions(by_mllib, data) == pytest.approx(expected)
-    assert predictions(in_tasks, data) == pytest.approx(expected)
-    assert by_mllib.weights()[0] == pytest.approx(in_tasks.weights()[0])
+    trial = Trial(Boosting(n_trees=12, max_depth=2, learning_rate=0.3), data.features)
+    assert predictions(Models.fit(data, [trial]), data) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_booster_is_the_same_alone_and_among_others(continuous):
+    trial = Trial(Boosting(n_trees=7), continuous.features, held_out=1)
+    others = [Trial(Boosting(3, max_depth=4), [0, 5], held_out=2), Trial(Boosting(11), [2])]
+    spoiled = continuous.rows.selectExpr("id", "fold", "if(fold = 1, -y, y) AS y", "x")
+    alone = Models.fit(continuous, [trial])
+    among = Models.fit(replace(continuous, rows=spoiled.repartition(7)), [*others, trial])
+    assert np.array_equal(predictions(alone, continuous), predictions(among, continuous, 2))
+    assert np.array_equal(alone.weights()[0], among.weights()[2])
 
 
 def test_errors_are_measured_on_the_right_rows(data):
     _, y, fold = arrays(data)
-    models = Models.fit(data, [Trial(learner, [], 2) for learner in (Linear(), Boosting())])
+    learners = Linear(), Boosting(), SINGLE_TREE
+    models = Models.fit(data, [Trial(learner, [], 2) for learner in learners])
     sides = (models.test_errors(), fold == 2), (models.training_errors([1]), fold != 2)
     for errors, rows in sides:
         off = np.abs(y[rows] - y[fold != 2].mean())
