@@ -12,9 +12,9 @@ from reelward.functions.dates import parse_timestamp
 from reelward.operators.ranking import last_row_per_key
 from reelward.plans.hospital.cohorts import with_cohort
 from reelward.plans.hospital.discharges import stays_per_patient, tidy_discharges
-from reelward.sources.deliveries import KeyedTable
+from reelward.sources.deliveries import AppendTable, KeyedTable
 from reelward.sources.tables import read_table, write_tables
-from reelward.sources.workspace import output_folder
+from reelward.sources.workspace import Scratch, output_folder
 
 OK, MALFORMED, BAD_NUMBER = "ok", "malformed", "bad_number"
 
@@ -24,6 +24,7 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _SEVEN_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{6}}\z"
 _ID_AND_YEAR = r'\A("?)\d{1,18}\1,("?)\d{4}\2,'
 _PATIENT = ["cohort", "patient_id"]
+_RECORD = "cohort string, patient_id long, line_id long, diagnosis string"
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -55,7 +56,9 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 class StayCounts:
     """The stored number of stays and last diagnosis per cohort and patient.
 
-    Each row remembers the line behind its diagnosis, so deliveries may come in any order.
+    Every record is first entered in a journal, by which its line is recognised if it comes again.
+    Each count remembers the line behind its diagnosis. So deliveries may overlap and come in any
+    order, and after a stop the counts catch up with the journal.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -64,6 +67,7 @@ class StayCounts:
             "last_line_id long"
         )
         self._table = KeyedTable(spark, f"{folder}/stay_counts", schema, _PATIENT)
+        self._journal = AppendTable(spark, f"{folder}/merged_records", StructType.fromDDL(_RECORD))
 
     def start(self, discharges: DataFrame) -> None:
         """Store the counts of the discharges on file, unless that has been done."""
@@ -76,9 +80,17 @@ class StayCounts:
         )
         self._table.upsert("start", counts)
 
-    def merge(self, delivery: str, lines: DataFrame) -> None:
-        """Add one stay per readable line. Merging a delivery of the same name changes nothing."""
-        records = with_cohort(parse_feed(lines)).select(*_PATIENT, "line_id", "diagnosis")
+    def merge(self, lines: DataFrame) -> None:
+        """Add one stay per readable line that has not been merged before."""
+        new = with_cohort(parse_feed(lines.join(self._journal.read(), "line_id", "left_anti")))
+        if not new.isEmpty():
+            self._journal.append(f"delivery {len(self._journal.deliveries())}", new)
+        counted = set(self._table.deliveries())
+        for delivery in self._journal.deliveries():
+            if delivery not in counted:
+                self._count(delivery, self._journal.changes(delivery))
+
+    def _count(self, delivery: str, records: DataFrame) -> None:
         arrived = last_row_per_key(records, _PATIENT, "line_id", F.count("*").alias("n_arrived"))
         is_outdated = F.col("line_id") < F.col("last_line_id")
         diagnosis = F.when(is_outdated, F.col("last_diagnosis")).otherwise(F.col("diagnosis"))
@@ -92,10 +104,6 @@ class StayCounts:
         )
         self._table.upsert(delivery, merged)
 
-    def last_line_id(self) -> int | None:
-        """The highest line that has added a stay."""
-        return self._table.read().agg(F.max("last_line_id")).first()[0]
-
     def read(self) -> DataFrame:
         """The current counts, with what the feed did to each in ``change_kind``."""
         n_added = F.col("n_added")
@@ -113,12 +121,13 @@ def ingest_discharge_feed(
     file and line they came from.
     """
     lines = read_table(spark, input_dir, "discharge_feed")
-    parsed, is_ok = parse_feed(lines), F.col("status") == OK
-    tables = {
-        "feed_accepted": parsed.where(is_ok).drop("file_name", "line_no", "raw_line"),
-        "feed_quarantine": parsed.where(~is_ok).select(*lines.columns, "status"),
-    }
-    accepted, rejected = write_tables(tables, output_folder(spark, output_dir)).values()
+    with Scratch(spark) as scratch:
+        parsed, is_ok = scratch.hold(parse_feed(lines)), F.col("status") == OK
+        tables = {
+            "feed_accepted": parsed.where(is_ok).drop("file_name", "line_no", "raw_line"),
+            "feed_quarantine": parsed.where(~is_ok).select(*lines.columns, "status"),
+        }
+        accepted, rejected = write_tables(tables, output_folder(spark, output_dir)).values()
     return accepted.unionByName(rejected.select("line_id", "status"), allowMissingColumns=True)
 
 
@@ -127,20 +136,18 @@ def merge_discharge_feed(
 ) -> DataFrame:
     """Store the stay counts of the discharges, merge the feed into them, and return them.
 
-    Line ids rise with delivery, so the lines beyond the highest one merged are the new ones. They
-    are merged in ``n_deliveries`` stretches, and a later run takes up just what came since.
+    The feed is merged in ``n_deliveries`` stretches of lines. A later run takes up every line that
+    has not been merged yet, however late it comes.
     """
     lines = read_table(spark, input_dir, "discharge_feed")
     counts = StayCounts(spark, output_folder(spark, output_dir))
     counts.start(read_table(spark, input_dir, "discharges"))
-    merged_up_to = counts.last_line_id()
-    new = lines if merged_up_to is None else lines.where(F.col("line_id") > merged_up_to)
-    first, last = new.agg(F.min("line_id"), F.max("line_id")).first()
+    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
     if first is not None:
         length = math.ceil((last - first + 1) / n_deliveries)
         for start in range(first, last + 1, length):
             end = min(start + length - 1, last)
-            counts.merge(f"lines {start} to {end}", new.where(F.col("line_id").between(start, end)))
+            counts.merge(lines.where(F.col("line_id").between(start, end)))
     return counts.read()
 
 

@@ -10,8 +10,10 @@ from reelward.functions.dates import epoch_date
 from reelward.operators.ranking import top_k_per_group
 from reelward.plans.movies.catalog import POPULAR_ABOVE, rating_counts
 from reelward.sources.deliveries import AppendTable, KeyedTable
+from reelward.sources.folders import TemporaryFolder
+from reelward.sources.schemas import SCHEMAS
 from reelward.sources.tables import read_table, write_table
-from reelward.sources.workspace import output_folder, scratch_folder
+from reelward.sources.workspace import output_folder, shared_folder
 
 _RATING = "user_id long, movie_id long, movie_rating double, rated_at long"
 _COUNT = (
@@ -32,14 +34,35 @@ class GrowingCatalog:
         counts, ratings = StructType.fromDDL(_COUNT), StructType.fromDDL(_RATING)
         self._counts = KeyedTable(spark, f"{folder}/movie_counts", counts, ["movie_id"])
         self._published = AppendTable(spark, f"{folder}/popular_ratings", ratings)
+        self._journal = AppendTable(spark, f"{folder}/ratings_taken_in", SCHEMAS["ratings"])
 
-    def apply(self, delivery: int, ratings: DataFrame) -> None:
+    def catch_up(self, ratings: DataFrame) -> None:
+        """Of all ratings so far, take in those not seen before: one delivery per year, in order.
+
+        A delivery is first entered in a journal. That is how a later run tells the new rows of any
+        year from the old ones, and how it completes a delivery that was interrupted.
+        """
+        year = F.coalesce(F.year(epoch_date(F.col("rated_at"))), F.lit(0))
+        n_before = len(self._journal.deliveries())
+        new = ratings.exceptAll(self._journal.read()) if n_before else ratings
+        sorting = TemporaryFolder(ratings.sparkSession, shared_folder(ratings.sparkSession))
+        by_year = write_table(new.withColumn("year", year), sorting.path, "new", ["year"])
+        years = sorted(row.year for row in by_year.select("year").distinct().collect())
+        for number, own in enumerate(years, n_before):
+            self._journal.append(f"{own} {number}", by_year.where(F.col("year") == own))
+        sorting.remove()
+        done = set(self._published.deliveries())
+        for name in self._journal.deliveries():
+            if name not in done:
+                self.apply(int(name.split()[0]), self._journal.changes(name), name)
+
+    def apply(self, delivery: int, ratings: DataFrame, name: str | None = None) -> None:
         """Take in a numbered delivery of rating rows. Applying it again changes nothing.
 
-        What it publishes follows from the counts as it left them, so after a stop between the two
-        steps the second one is simply made up for.
+        Deliveries that share a number need a ``name`` each. What one publishes follows from the
+        counts as it left them, so after a stop between the two steps the second is made up for.
         """
-        name = str(delivery)
+        name = name or str(delivery)
         arrived = ratings.selectExpr("user_id", "movie_id", "rating AS movie_rating", "rated_at")
         self._counts.upsert(name, self._counted(arrived, delivery))
         popular = self._counts.changes(name).where(_IS_POPULAR)
@@ -83,13 +106,10 @@ def refresh_popular_catalog(
 ) -> DataFrame:
     """Feed the ratings to the stored catalog year by year, and say when each movie entered it.
 
-    Ratings without a usable time come first, as year 0. Years already taken in are skipped.
+    Ratings without a usable time come first, as year 0. A later run takes in whatever rows have
+    been added to the table since, also those of earlier years.
     """
-    year = F.coalesce(F.year(epoch_date(F.col("rated_at"))), F.lit(0))
-    dated = read_table(spark, input_dir, "ratings").withColumn("year", year)
-    by_year = write_table(dated, scratch_folder(spark), "deliveries", partition_by=["year"])
     catalog = GrowingCatalog(spark, output_folder(spark, output_dir))
-    for delivery in sorted(row.year for row in by_year.select("year").distinct().collect()):
-        catalog.apply(delivery, by_year.where(F.col("year") == delivery))
+    catalog.catch_up(read_table(spark, input_dir, "ratings"))
     entered_year = F.col("entered_with").cast("int").alias("entered_year")
     return catalog.movies().select("movie_id", "n_ratings", entered_year, "n_at_entry")

@@ -33,9 +33,18 @@ class _DeliveredTable:
         self._folder = folder
         self._schema = schema
 
+    def deliveries(self) -> list[str]:
+        """The deliveries that have been applied, in that order."""
+        return [mark.delivery for mark in self._marks() if mark.kind == _PART]
+
     def has(self, delivery: str) -> bool:
         """Whether the delivery has been applied."""
-        return any(mark.delivery == delivery for mark in self._marks())
+        return delivery in self.deliveries()
+
+    def changes(self, delivery: str) -> DataFrame:
+        """The rows that one delivery added or replaced, as it left them."""
+        own = [mark for mark in self._marks() if mark.delivery == delivery]
+        return self._load(own).drop("version")
 
     def _marks(self) -> list[_Mark]:
         fields = (name.split("-", 2) for name in list_names(self._spark, f"{self._folder}/_done"))
@@ -107,11 +116,6 @@ class KeyedTable(_DeliveredTable):
         both = amounts.join(stored, self._keys, "left")
         self.upsert(delivery, both.selectExpr(*self._keys, *sums))
 
-    def changes(self, delivery: str) -> DataFrame:
-        """The rows that one delivery inserted or replaced, as it left them."""
-        own = [mark for mark in self._marks() if mark.delivery == delivery]
-        return self._load(own).drop("version")
-
     def read(self) -> DataFrame:
         """The current rows."""
         marks = self._marks()

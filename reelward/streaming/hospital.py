@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from reelward.functions.columns import array_of, text_literal
 from reelward.operators.cleaning import limit_breaches
-from reelward.operators.reshaping import stack
 from reelward.plans.hospital.checkups import RULES, CheckupRules
 from reelward.plans.hospital.cohorts import with_cohort
 from reelward.plans.hospital.discharges import stays_per_patient, tidy_discharges
-from reelward.session import concurrently
 from reelward.sources.tables import stream_table
 from reelward.sources.workspace import output_folder
 from reelward.streaming.runner import FILES_PER_BATCH, append_stream, upsert_stream
@@ -44,8 +42,8 @@ def stream_checkup_limits(
 ) -> DataFrame:
     """Check arriving checkups against their cohort's limits, and return the verdict on each.
 
-    Whole rows are appended to ``checkups_accepted`` or, with the columns that break a limit, to
-    ``checkups_quarantine``.
+    One stream appends the whole rows to ``checkups/verdict=accepted`` or, with the columns that
+    break a limit, to ``checkups/verdict=quarantine``.
     """
     broken = F.coalesce(
         *[F.when(F.col("cohort") == cohort, _broken(rules)) for cohort, rules in RULES.items()]
@@ -53,13 +51,9 @@ def stream_checkup_limits(
     checked = with_cohort(stream_table(spark, input_dir, "checkups", files_per_batch)).withColumns(
         {"n_broken": F.size(broken), "broken_columns": F.array_join(broken, ",")}
     )
-    outlets = {
-        "checkups_accepted": checked.where(F.col("n_broken") == 0),
-        "checkups_quarantine": checked.where(F.col("n_broken") > 0),
-    }
-    folder = output_folder(spark, output_dir)
-    stored = concurrently(spark, lambda name: append_stream(outlets[name], folder, name), outlets)
-    return stack(stored).select("row_id", "cohort", "patient_id", "n_broken", "broken_columns")
+    judged = checked.withColumn("verdict", F.expr("if(n_broken = 0, 'accepted', 'quarantine')"))
+    stored = append_stream(judged, output_folder(spark, output_dir), "checkups", ["verdict"])
+    return stored.select("row_id", "cohort", "patient_id", "n_broken", "broken_columns")
 
 
 def _broken(rules: CheckupRules) -> Column:

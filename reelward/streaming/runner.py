@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelward.sources.deliveries import KeyedTable
-from reelward.sources.workspace import materialize
+from reelward.sources.workspace import Scratch
 
 # The most input files in one micro-batch, which bounds the work that a failure can undo.
 FILES_PER_BATCH = 10_000
@@ -20,10 +20,13 @@ def catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_stream(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def append_stream(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Append a stream to the table ``folder/name``, each row once, and return the table."""
     path = f"{folder}/{name}"
-    catch_up(rows.writeStream.format("parquet").option("path", path), folder, name)
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+    catch_up(writer.option("path", path), folder, name)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -63,7 +66,8 @@ def add_stream(
     table = KeyedTable(spark, f"{folder}/{name}", schema, keys)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.add(str(batch_id), summarize(materialize(batch, spark)))
+        with Scratch(spark) as scratch:
+            table.add(str(batch_id), summarize(scratch.hold(batch)))
 
     catch_up(rows.writeStream.outputMode("update").foreachBatch(store), folder, name)
     return table.read()

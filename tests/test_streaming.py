@@ -54,7 +54,7 @@ def test_checkups_are_accepted_or_quarantined_once(spark, odd_dir, tmp_path):
             deliver(tmp_path / "in", "checkups", part)
         verdicts = hospital.stream_checkup_limits(spark, f"{tmp_path}/in", f"{tmp_path}/out", 1)
     assert_matches_spec(verdicts, odd_dir, "broken_limits")
-    quarantined = spark.read.parquet(f"{tmp_path}/out/checkups_quarantine")
+    quarantined = spark.read.parquet(f"{tmp_path}/out/checkups").where("verdict = 'quarantine'")
     assert quarantined.count() == verdicts.where("n_broken > 0").count()
     doubly_broken = quarantined.where("broken_columns = 'glucose,tsh'")
     assert {row.glucose for row in doubly_broken.collect()} == {600}
