@@ -6,7 +6,7 @@ packed into one row of arrays and sent once to every block of entities that read
 what a block makes of its lists returns to Spark.
 
 A block's work is bounded. An entity that would exceed the bound, or that reads a list too long
-for one row, is *heavy*. Heavy entities are left to the caller, who handles them by joins.
+for one row, is *heavy*. Heavy entities are left to the caller, for tiles or joins.
 """
 
 from __future__ import annotations
@@ -33,12 +33,16 @@ class Limits:
         list_readers: The most entities that read one list.
         entity_work: The most entries that one entity of a block reads.
         block_work: About how many entries a whole block reads.
+        few_entities: Up to this many heavy entities are handled by joins, and more in tiles.
+        tile_rows: About how many ratings each side of a tile has.
     """
 
     list_length: int = 5_000
     list_readers: int = 50_000
     entity_work: int = 500_000
     block_work: int = 2_000_000
+    few_entities: int = 100
+    tile_rows: int = 1_000_000
 
 
 class Blocks:

@@ -1,21 +1,25 @@
-"""Matrix factorisation, whose cost grows with the ratings and not with pairs of raters."""
+"""Matrix factorisation, whose cost grows with the ratings and not with pairs of raters.
 
-from __future__ import annotations
+Alternating least squares (Zhou et al., AAIM 2008) solves a small system for each id. Its terms are
+plain sums over that id's ratings, which every task adds up before the shuffle. So a hit movie or a
+shared account costs no task more than any other ratings do, whereas MLlib keeps all ratings of an
+id in one block.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelward.functions.columns import array_of
 from reelward.functions.numbers import SEED
 from reelward.functions.vectors import dot
+from reelward.operators.collaborative import TARGET
 from reelward.operators.collaborative.baselines import Biases
 from reelward.operators.collaborative.knn import on_scale
-from reelward.operators.ranking import number_rows
-from reelward.sources.workspace import materialize
-
-_RATINGS_PER_BLOCK = 2_000_000
+from reelward.sources.workspace import Scratch
 
 
 class FactorModel:
@@ -25,35 +29,18 @@ class FactorModel:
         self, ratings: DataFrame, rank: int = 8, penalty: float = 0.15, n_passes: int = 8
     ) -> None:
         self._biases = Biases.fit(ratings, n_passes=3)
-        # MLlib takes 32-bit ids, so both sides are numbered first.
-        known = {"entity": self._biases.entities, "context": self._biases.contexts}
-        numbers = {
-            side: number_rows(rows.select(side), [], [side], f"{side}_no")
-            for side, rows in known.items()
-        }
-        n_ratings = ratings.count()
-        if not n_ratings:
-            no_factors = F.array().cast("array<double>")
-            self._factors = {side: rows.select(side, no_factors) for side, rows in numbers.items()}
-            return
-        residuals = (
-            self._biases.with_baseline(ratings)
-            .join(numbers["entity"], "entity")
-            .join(numbers["context"], "context")
-            .selectExpr("entity_no", "context_no", "rating - baseline AS rating")
-        )
-        als = ALS(rank=rank, regParam=penalty, maxIter=n_passes, seed=SEED, checkpointInterval=5)
-        als.setUserCol("entity_no").setItemCol("context_no")
-        als.setNumBlocks(max(4, math.ceil(n_ratings / _RATINGS_PER_BLOCK)))
-        model = als.fit(materialize(residuals))
-        self._factors = {
-            side: materialize(
-                numbers[side]
-                .join(learned, F.col(f"{side}_no") == F.col("id"))
-                .select(side, F.col("features").cast("array<double>"))
-            )
-            for side, learned in (("entity", model.userFactors), ("context", model.itemFactors))
-        }
+        draws = (f"xxhash64(context, {SEED + i}) / {2.0**63}" for i in range(rank))
+        known = self._biases.contexts.selectExpr("context", f"{array_of(draws, 'double')} factors")
+        self._factors = {}
+        with Scratch(ratings.sparkSession) as scratch:
+            explained = self._biases.with_baseline(ratings)
+            residuals = scratch.hold(explained.selectExpr(*TARGET, "rating - baseline AS rating"))
+            for done in range(1, n_passes + 1):
+                store = scratch.result if done == n_passes else scratch.hold
+                for side, other in (TARGET, TARGET[::-1]):
+                    fitted = store(_solve(residuals.join(known, other), side, rank, penalty))
+                    scratch.release(known)
+                    self._factors[side] = known = fitted
 
     def predict(self, targets: DataFrame) -> DataFrame:
         """Add ``is_cold`` (a side was not in training) and ``estimate``, then the mean rating."""
@@ -64,3 +51,21 @@ class FactorModel:
         warm_estimate = on_scale(F.col("baseline") + dot("entity_factors", "context_factors"))
         estimate = F.when(is_cold, self._biases.mean).otherwise(warm_estimate)
         return joined.select(*targets.columns, is_cold.alias("is_cold"), estimate.alias("estimate"))
+
+
+def _solve(rows: DataFrame, side: str, rank: int, penalty: float) -> DataFrame:
+    """Each id's ``factors``, given those of the other side, with a penalty per rating."""
+    lower = np.tril_indices(rank)
+    sums = [f"avg(factors[{i}] * factors[{j}])" for i, j in zip(*lower)]
+    sums += [f"avg(factors[{i}] * rating)" for i in range(rank)]
+
+    @F.arrow_udf("array<double>")
+    def solved(equations: pa.Array) -> pa.Array:
+        terms = equations.flatten().to_numpy().reshape(len(equations), -1)
+        matrices = np.empty((len(terms), rank, rank))
+        matrices[:, lower[0], lower[1]] = matrices[:, lower[1], lower[0]] = terms[:, :-rank]
+        factors = np.linalg.solve(matrices + penalty * np.eye(rank), terms[:, -rank:, None])
+        return pa.FixedSizeListArray.from_arrays(factors.ravel(), rank).cast(pa.list_(pa.float64()))
+
+    equations = rows.groupBy(side).agg(F.expr(f"{array_of(sums, 'double')} AS equations"))
+    return equations.select(side, solved("equations").alias("factors"))

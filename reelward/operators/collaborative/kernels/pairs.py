@@ -18,11 +18,19 @@ from reelward.operators.collaborative.measures import MEASURES, TERMS, Setting,
 
 
 def related_in_block(
-    reads: pa.Table, lists: pa.Table, measures: Sequence[str], min_support: int
+    reads: pa.Table,
+    lists: pa.Table,
+    measures: Sequence[str],
+    min_support: int,
+    only_higher: bool,
+    k: int | None,
 ) -> pa.Table:
-    """The measures between the block's entities and the related entities with higher ids."""
-    pairs = _Pairs(reads.sort_by("entity"), lists, measures, only_higher=True)
+    """The block's entities with all related ones, or with the ``k`` best by the first measure."""
+    pairs = _Pairs(reads.sort_by("entity"), lists, measures, only_higher)
     related = np.flatnonzero(pairs.n_shared >= min_support)
+    if k is not None:
+        order = [arrays.highest_first(pairs.scores(measures[0], related)[0]), pairs.other[related]]
+        related = related[arrays.among_first(arrays.codes(pairs.entity[related]), order, k)]
     return pa.table(
         {
             "entity": pairs.entity[related],

@@ -46,3 +46,8 @@ class Setting(NamedTuple):
 def terms_of(measures: Iterable[str]) -> list[str]:
     """The terms that have to be summed for the measures."""
     return sorted({term for name in measures for term in MEASURES[name].terms})
+
+
+def pair_schema(measures: Iterable[str]) -> str:
+    """The columns of a table of related pairs."""
+    return ", ".join(["entity long, other long, n_shared long", *[f"{m} double" for m in measures]])

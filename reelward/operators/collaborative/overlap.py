@@ -2,7 +2,8 @@
 
 Entities *meet* in the ordinary contexts that they share, and their signatures add what they share
 in hubs. Most entities meet the others within their block, which passes on only the pairs asked
-for. A heavy entity meets them in a join, whose sums Spark spreads over many tasks.
+for. A few heavy entities meet them in a join, whose sums Spark spreads over many tasks, and a whole
+crowd of them is compared in tiles.
 """
 
 from __future__ import annotations
@@ -16,16 +17,23 @@ from pyspark.sql import functions as F
 from reelward.functions.columns import expressions, total
 from reelward.operators.collaborative import TARGET
 from reelward.operators.collaborative.blocks import Blocks, Limits
+from reelward.operators.collaborative.crowd import Crowd
 from reelward.operators.collaborative.hubs import Hubs
 from reelward.operators.collaborative.kernels.pairs import partners_in_block, related_in_block
-from reelward.operators.collaborative.measures import MEASURES, TERMS, Setting, terms_of
+from reelward.operators.collaborative.measures import (
+    MEASURES,
+    TERMS,
+    Setting,
+    pair_schema,
+    terms_of,
+)
 from reelward.operators.joins import tiled_join
 from reelward.operators.ranking import best_first, top_k_per_group
 from reelward.operators.reshaping import stack
 from reelward.sources.workspace import materialize
 
 # The most hubs. Where signatures get compared with each other there must be few distinct ones;
-# otherwise only their width counts.
+# otherwise only their width counts. The raters of any further large contexts form the crowd.
 _MAX_COMPARED_HUBS = 4
 _MAX_HUBS = 16
 _PARTNERS = (
@@ -38,19 +46,57 @@ def related_pairs(
     ratings: DataFrame, measures: Sequence[str], min_support: int, limits: Limits = Limits()
 ) -> DataFrame:
     """Every related pair, with ``entity`` below ``other``: its ``n_shared`` and ``measures``."""
-    hubs = Hubs.find(ratings, limits.list_length, _MAX_HUBS)
-    meetings = _meetings(ratings, hubs, n_skipped=min_support - 1)
-    blocks = Blocks(meetings, _as_raters(meetings), "context", limits)
-    pairs = blocks.run(
-        partial(related_in_block, measures=measures, min_support=min_support),
-        ", ".join(["entity long, other long, n_shared long", *[f"{m} double" for m in measures]]),
-    )
-    if blocks.heavy_reads is None:
-        return pairs
-    sums = _joined_sums(blocks.heavy_reads, meetings, measures).where("entity < other")
-    of_heavy = _with_hubs(sums, hubs).where(f"n_shared >= {min_support}")
-    scores = [_score(name, hubs).alias(name) for name in measures]
-    return pairs.unionByName(of_heavy.select("entity", "other", "n_shared", *scores))
+    relations = Relations(ratings, measures, min_support, limits)
+    pairs = relations.pairs(only_higher=True)
+    return pairs.union(relations.crowd.related(measures, min_support)) if relations.crowd else pairs
+
+
+class Relations:
+    """Which entities are related, and how closely. Some may form a ``crowd``."""
+
+    def __init__(
+        self, ratings: DataFrame, measures: Sequence[str], min_support: int, limits: Limits
+    ) -> None:
+        self._measures, self._min_support, self._limits = measures, min_support, limits
+        self._hubs = Hubs.find(ratings, limits.list_length, _MAX_HUBS)
+        self._meetings = _meetings(ratings, self._hubs, n_skipped=min_support - 1)
+        self._blocks = Blocks(self._meetings, _as_raters(self._meetings), "context", limits)
+        self.crowd, self._heavy_reads = Crowd.among(self._blocks.heavy_reads, ratings, limits)
+
+    def pairs(self, only_higher: bool = False, k: int | None = None) -> DataFrame:
+        """Each entity outside the crowd with every related ``other``, or with its best ``k``."""
+        return self._pairs(self._blocks, self._heavy_reads, self._meetings, only_higher, k)
+
+    def crowd_candidates(self, large_contexts: DataFrame, k: int) -> DataFrame:
+        """Each entity of the crowd with the best ``k`` that it meets outside the large contexts.
+
+        Their scores lack what they share in large contexts that are no hubs.
+        """
+        meetings = materialize(self._meetings.join(large_contexts, "context", "left_anti"))
+        blocks = Blocks(self.crowd.own(meetings), _as_raters(meetings), "context", self._limits)
+        return self._pairs(blocks, blocks.heavy_reads, meetings, only_higher=False, k=k)
+
+    def _pairs(
+        self,
+        blocks: Blocks,
+        heavy_reads: DataFrame | None,
+        meetings: DataFrame,
+        only_higher: bool,
+        k: int | None,
+    ) -> DataFrame:
+        measures, min_support = self._measures, self._min_support
+        options = {"min_support": min_support, "only_higher": only_higher, "k": k}
+        kernel = partial(related_in_block, measures=measures, **options)
+        pairs = blocks.run(kernel, pair_schema(measures))
+        if heavy_reads is None:
+            return pairs
+        sums = _joined_sums(heavy_reads, meetings, measures)
+        met = _with_hubs(sums.where("entity < other") if only_higher else sums, self._hubs)
+        scores = {name: _score(name, self._hubs) for name in measures}
+        of_heavy = met.where(f"n_shared >= {min_support}").withColumns(scores)
+        if k is not None:
+            of_heavy = top_k_per_group(of_heavy, ["entity"], best_first(measures[0], "other"), k)
+        return pairs.union(of_heavy.select(*pairs.columns))
 
 
 class PartnerSearch:
@@ -81,11 +127,11 @@ class PartnerSearch:
         self.hubs = hubs = Hubs.find(ratings, limits.list_length, max_hubs)
         self.has_distant_partners = min_support == 1 and bool(hubs.ids)
         self._meetings = _meetings(ratings, hubs, n_skipped)
-        self._targets = hubs.sign(targets.select(*TARGET), "entity")
+        self.targets = hubs.sign(targets.select(*TARGET), "entity")
 
         n_wanted = F.lit(k).cast("int")
         # A target reads the list of its context, unless that is a hub.
-        questions = self._targets.select(
+        questions = self.targets.select(
             "entity",
             F.col("context").alias("target"),
             F.when(~hubs.holds(), F.col("context")).alias("context"),
@@ -95,21 +141,23 @@ class PartnerSearch:
         )
         reads = stack([self._meetings.where(asking), questions])
         self._blocks = Blocks(reads, _as_raters(self._meetings), "context", limits)
+        self.crowd, self._heavy_reads = Crowd.among(self._blocks.heavy_reads, ratings, limits)
 
     def partners(self) -> DataFrame:
         """Per ``setting``, counted from 0, each target's best ``k`` partners; all if ``k`` is None.
 
         A row has the partner as ``other``, its ``rating`` in the target's context, the setting's
         measure as ``score`` and the same over the shared hubs alone as ``hub_score``. Where there
-        are distant partners, all close ones are returned.
+        are distant partners, all close ones are returned. The ``crowd``'s targets are left out.
         """
         found = self._blocks.run(partial(partners_in_block, settings=self.settings), _PARTNERS)
-        heavy = self._blocks.heavy_reads
+        heavy = self._heavy_reads
         return found if heavy is None else found.unionByName(self._joined_partners(heavy))
 
     def hub_targets(self) -> DataFrame:
         """The targets that can have distant partners, with their ``entity_signature``."""
-        return self._targets.where(self.hubs.holds()).dropna(subset="entity_signature")
+        in_hubs = self.targets.where(self.hubs.holds()).dropna(subset="entity_signature")
+        return self.crowd.without(in_hubs) if self.crowd else in_hubs
 
     def _joined_partners(self, reads: DataFrame) -> DataFrame:
         measures = {setting.measure for setting in self.settings}

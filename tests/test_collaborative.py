@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from reelward.operators.collaborative.baselines import Biases
 from reelward.operators.collaborative.blocks import Blocks, Limits
+from reelward.operators.collaborative.crowd import Crowd
 from reelward.operators.collaborative.knn import VARIANTS, Normalizer
 from reelward.operators.collaborative.measures import MEASURES, Setting
 from reelward.operators.collaborative.neighborhood import nearest_neighbors
-from reelward.operators.collaborative.overlap import PartnerSearch, related_pairs
+from reelward.operators.collaborative.overlap import PartnerSearch, related_pairs, swap_sides
 from reelward.operators.collaborative.slope_one import SlopeOne
-from reelward.operators.collaborative.unrated import UnratedEstimates, unrated_pairs
+from reelward.operators.collaborative.unrated import (
+    UnratedEstimates,
+    best_by_similar_contexts,
+    unrated_pairs,
+)
 from reelward.plans.movies.predictions import rating_factor_model
 from reelward.plans.movies.training import training_ratings
 from reelward.sources.tables import small_table
@@ -30,6 +35,7 @@ ROUTES = {
     "hubs": Limits(list_length=30, block_work=500),
     "hubs and heavy entities": Limits(list_length=12, list_readers=25, entity_work=70),
     "joins alone": Limits(entity_work=0),
+    "a crowd in tiles": Limits(12, 25, entity_work=70, few_entities=0, tile_rows=150),
 }
 by_route = pytest.mark.parametrize("limits", ROUTES.values(), ids=ROUTES)
 
@@ -235,6 +241,24 @@ def test_best_unrated_contexts_and_their_coverage(ratings, limits):
         assert coverage[entity][1:] == (len(own), len(unrated), n_predictable)
 
 
+def test_an_entity_too_large_for_a_tile_is_left_to_the_joins(ratings):
+    crowd, rest = Crowd.among(ratings, ratings, Limits(few_entities=0, tile_rows=30))
+    assert {row.entity for row in rest.collect()} == {5, 40}
+    assert set(by_key(crowd.entities, "entity")) == set(OF_ENTITY) - {5, 40}
+
+
+def test_best_unrated_by_the_model_that_compares_contexts(ratings):
+    setting, n = Setting("cosine", 3), 4
+    found = best_by_similar_contexts(swap_sides(ratings), setting, n, K, Limits(tile_rows=400))
+    best = by_key(found, "entity", "rank_no")
+    for context, raters in OF_CONTEXT.items():
+        scores = {each: mean_centred(each, context, setting) for each in OF_ENTITY.keys() - raters}
+        ranked = sorted(scores, key=lambda each: (-round(scores[each], 9), each))
+        for rank, each in enumerate(ranked[:n], start=1):
+            assert best.pop((context, rank))[1:3] == pytest.approx((each, scores[each]))
+    assert not best
+
+
 def test_unrated_pairs_are_listed_for_known_entities_only(ratings):
     found = by_key(unrated_pairs(ratings, [5, 71, 71, 99]), "entity", "context")
     assert set(found) == {pair for pair in UNRATED if pair[0] in (5, 71)}
