@@ -2,7 +2,8 @@
 
 Let ``n[g]`` count the open sequences with ``g`` free places. Each piece goes where the sum of all
 ``n[g] ** 2`` becomes smallest. That keeps gaps of every size in stock, so that later pieces often
-fill one exactly. Only documents longer than a sequence are cut (Ding et al. 2024).
+fill one exactly. Gaps so small that they are dead ends are left out of the sum, or the rule would
+shun near misses. Only documents longer than a sequence are cut (Ding et al. 2024).
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from reelward.llm.word_tokens import SLICE_BYTES, encoder, read_definition
 from reelward.sources.workspace import materialize
 
 SEQUENCE_LENGTH = 2_048
+# A gap of at most this share of a sequence is not counted, although a piece may still fill it.
+_DEAD_END_SHARE = 1 / 256
 _NO_PLACE = np.iinfo(np.int64).max
 
 
@@ -133,13 +136,14 @@ def _best_gap(n_with_gap: np.ndarray, length: int, may_stock_up: bool) -> int:
     capacity = len(n_with_gap) - 1
     if length == capacity:
         return capacity
-    before, after = n_with_gap[length:capacity], n_with_gap[: capacity - length]
-    growth = 2 * (after - before) + 2
-    # A sequence that becomes full is no longer counted.
-    growth[0] -= 1
-    growth[before == 0] = _NO_PLACE
+    # What one sequence more, or one less, with each gap does to the sum.
+    more, less = 1 + 2 * n_with_gap, 1 - 2 * n_with_gap
+    dead_ends = slice(int(capacity * _DEAD_END_SHARE) + 1)
+    more[dead_ends] = less[dead_ends] = 0
+    growth = less[length:capacity] + more[: capacity - length]
+    growth[n_with_gap[length:capacity] == 0] = _NO_PLACE
     left = int(growth.argmin())
-    growth_by_new = 2 * n_with_gap[capacity - length] + 1 if may_stock_up else _NO_PLACE - 1
+    growth_by_new = more[capacity - length] if may_stock_up else _NO_PLACE - 1
     return length + left if growth[left] <= growth_by_new else capacity
 
 

@@ -53,7 +53,7 @@ def test_the_query_holds_the_ids_of_the_library_in_nearly_the_fewest_sequences(
     packed = queries.packed_pieces(spark, medium_dir)
     assert rows_of(packed.drop("sequence_id", "offset")) == sorted(expected)
     fewest = math.ceil(sum(row[3] for row in expected) / 2048)
-    assert count_gapless_sequences(packed, 2048) <= 1.01 * fewest
+    assert count_gapless_sequences(packed, 2048) <= fewest + 1
 
 
 @settings(deadline=None)
