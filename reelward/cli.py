@@ -8,6 +8,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,9 +26,12 @@ _OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions that turn ``spark`` and ``input_dir``, and no more, into a table."""
-    modules = [
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
+    """The public functions that turn ``spark`` and ``input_dir``, and no more, into a table.
+
+    They are looked for in the given modules, by default in all batch and streaming jobs.
+    """
+    modules = modules or [
         import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
@@ -40,9 +44,9 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job that the arguments name. Its result is stored, or else shown."""
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output")

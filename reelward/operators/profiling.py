@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from reelward.functions.columns import array_of, quoted, text_literal
 from reelward.operators.ranking import number_rows
@@ -73,6 +74,36 @@ def value_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ())
     return number_rows(counts, keys, [F.desc("n_rows"), "cell"], "rank_no")
 
 
+def typed_value_counts(rows: DataFrame) -> DataFrame:
+    """``n_rows`` for every value of every column, null included.
+
+    A fractional number stands in ``reading``, and any other value as text in ``cell``.
+    """
+    entries = [
+        f"struct({text_literal(name)}, string(NULL), double({quoted(name)}))"
+        if kind in ("double", "float")
+        else f"struct({text_literal(name)}, string({quoted(name)}), double(NULL))"
+        for name, kind in rows.dtypes
+    ]
+    return (
+        rows.selectExpr(f"inline(array({', '.join(entries)})) AS (column_name, cell, reading)")
+        .groupBy("column_name", "cell", "reading")
+        .agg(F.expr("count(*) AS n_rows"))
+    )
+
+
+def range_profile(rows: DataFrame) -> DataFrame:
+    """The ``column_profile``, with the ``min_value`` and ``max_value`` of each numeric column."""
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    ranges = [
+        f"struct({text_literal(name)}, double(min({quoted(name)})), double(max({quoted(name)})))"
+        for name in numbers
+    ]
+    entry = "struct<column_name: string, min_value: double, max_value: double>"
+    found = rows.agg(F.expr(f"{array_of(ranges, entry)} AS ranges")).selectExpr("inline(ranges)")
+    return column_profile(rows).join(found, "column_name", "left")
+
+
 def approximate_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, the exact ``n_filled`` and a HyperLogLog estimate, ``approx_distinct``."""
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelward.operators.profiling import content_profile
+from reelward.functions.numbers import percent
+from reelward.operators.profiling import content_profile, range_profile
 from reelward.operators.reshaping import stack_labelled
+from reelward.session import concurrently
 from reelward.sources.csv_files import read_csv
 from reelward.sources.schemas import HOSPITAL_TABLES, SCHEMAS
 from reelward.sources.tables import write_tables
@@ -27,3 +30,23 @@ def load_hospital_csv(
     stored = write_tables(tables, output_folder(spark, output_dir)).values()
     profiles = dict(zip(HOSPITAL_TABLES, map(content_profile, stored), strict=True))
     return stack_labelled(profiles, "table_name")
+
+
+def profile_hospital_csv(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
+    """Store each ``<table>.csv`` with whatever columns it has, and profile what was stored.
+
+    Names come from the header and types from all the values, so a column that nobody announced is
+    kept and shows up in the profile, with its type, its nulls and, for numbers, its range.
+    """
+    paths = [f"{input_dir}/{name}.csv" for name in HOSPITAL_TABLES]
+    loaded = concurrently(spark, lambda path: read_csv(spark, path, multiline=multiline), paths)
+    tables = {f"{name}.parquet": rows for name, rows in zip(HOSPITAL_TABLES, loaded, strict=True)}
+    stored = write_tables(tables, output_folder(spark, output_dir)).values()
+    profiles = dict(zip(HOSPITAL_TABLES, map(range_profile, stored), strict=True))
+    return stack_labelled(profiles, "table_name").select(
+        *("table_name", "column_name", "column_no", "data_type", "n_rows", "n_null"),
+        percent(F.col("n_null"), F.col("n_rows")).alias("null_pct"),
+        *("min_value", "max_value"),
+    )

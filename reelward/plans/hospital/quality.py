@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelward.functions.columns import all_of
 from reelward.functions.numbers import percent
-from reelward.operators.profiling import column_profile, distinct_values, text_columns, value_counts
+from reelward.operators.profiling import (
+    column_profile,
+    distinct_values,
+    text_columns,
+    typed_value_counts,
+    value_counts,
+)
+from reelward.operators.ranking import number_rows
 from reelward.operators.reshaping import stack_labelled
 from reelward.operators.statistics import approximate_percentiles, box_summary
 from reelward.plans.hospital.checkups import MEASURES, RULES, CheckupCleaning, plan_cleaning
 from reelward.plans.hospital.cohorts import POST, PRE, with_cohort
+from reelward.plans.hospital.discharges import tidy_discharges
+from reelward.plans.hospital.members import repair_post_members, repair_pre_members
 from reelward.sources.schemas import HOSPITAL_TABLES, column_range
-from reelward.sources.tables import read_table, read_tables, small_table
+from reelward.sources.tables import read_table, read_tables, small_table, write_table
+from reelward.sources.workspace import Scratch, output_folder
 
 _PERCENTS = (1, 25, 50, 75, 99)
 
@@ -46,6 +58,42 @@ def checkup_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return value_counts(checkups, column_range("checkups", "bmi_class", "needs_doctor"), ["cohort"])
 
 
+def profile_cleaned_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recheck the cleaned tables: how often every value of every column occurs, per cohort.
+
+    Null counts as a value, last among equally common ones. Each column's nulls, 0 if it has none,
+    are also stored as ``cleaned_null_profile``.
+    """
+    members, discharges, checkups, aliases = read_tables(
+        spark, input_dir, *HOSPITAL_TABLES, "town_aliases"
+    )
+    cleanings, tidy = plan_cleaning(checkups), tidy_discharges(discharges)
+    tables = {
+        "members": {PRE: repair_pre_members(members), POST: repair_post_members(members, aliases)},
+        "discharges": {cohort: tidy.where(F.col("cohort") == cohort) for cohort in cleanings},
+        "checkups": {cohort: cleaning.cleaned() for cohort, cleaning in cleanings.items()},
+    }
+
+    def counted(cohorts: Mapping[str, DataFrame]) -> DataFrame:
+        values = (typed_value_counts(rows.drop("row_id", "cohort")) for rows in cohorts.values())
+        return stack_labelled(dict(zip(cohorts, values, strict=True)), "cohort")
+
+    keys = ["table_name", "cohort", "column_name"]
+    order = [F.desc("n_rows"), F.asc_nulls_last("reading"), F.asc_nulls_last("cell")]
+    counts = stack_labelled({name: counted(each) for name, each in tables.items()}, "table_name")
+    with Scratch(spark) as scratch:
+        ranked = number_rows(scratch.hold(counts), keys, order, "rank_no")
+    n_null = F.expr("sum(if(cell IS NULL AND reading IS NULL, n_rows, 0)) AS n_null")
+    nulls = ranked.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), n_null)
+    nulls = nulls.withColumn("null_pct", percent(F.col("n_null"), F.col("n_rows")))
+    nulls = write_table(nulls, output_folder(spark, output_dir), "cleaned_null_profile")
+    return ranked.join(nulls.selectExpr(*keys, "n_rows AS n_total"), keys).selectExpr(
+        *keys, "rank_no", "cell", "reading", "n_rows", "100 * n_rows / n_total AS pct"
+    )
+
+
 def columns_only_in_post(spark: SparkSession, input_dir: str) -> DataFrame:
     """The checkup columns that became usable after the pandemic, and how many values they take."""
     cleanings = plan_cleaning(read_table(spark, input_dir, "checkups"))

@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelward.functions.columns import quoted, text_literal
+from reelward.operators.reshaping import conform
 from reelward.sources.tables import InputError, nan_as_null, require_columns
 
 _DIALECT = {
@@ -15,6 +17,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WHOLE_NUMBER = text_literal(r"\A[+-]?\d++\z")
+_NUMBER = text_literal(r"(?i)\A[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf(inity)?)\z")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -25,11 +29,11 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Read a CSV file or folder. Empty fields and NaN arrive as null.
+    """Read a CSV file or folder. Empty fields, and NaN in a declared number, arrive as null.
 
     With a ``schema``, its columns are found by name and others are ignored; a missing column, a
-    file with a different header or a value of the wrong type is an error. Without one, types
-    are inferred at the cost of a further pass.
+    file with a different header or a value of the wrong type is an error. Without one, all
+    columns are kept, with the types that ``infer_types`` finds in a further pass.
 
     A file whose text may hold line breaks has to be read by one task. Pass ``multiline=False``
     when there are none, and Spark splits large files.
@@ -39,14 +43,32 @@ def read_csv(
         return spark.read.csv(path, multiLine=multiline, mode="FAILFAST", **_DIALECT, **options)
 
     try:
-        untyped = load(inferSchema=schema is None)
+        untyped = load(enforceSchema=False)
     except AnalysisException as error:
         raise InputError(f"cannot read CSV at {path}") from error
-    wanted = untyped.schema if schema is None else schema
-    require_columns(untyped.columns, wanted.names, f"the header of {path}")
+    if schema is None:
+        return conform(untyped, infer_types(untyped))
+    require_columns(untyped.columns, schema.names, f"the header of {path}")
     in_file_order = [
-        wanted[name] if name in wanted.names else StructField(name, StringType())
+        schema[name] if name in schema.names else StructField(name, StringType())
         for name in untyped.columns
     ]
     typed = load(schema=StructType(in_file_order), enforceSchema=False)
-    return nan_as_null(typed, wanted.names)
+    return nan_as_null(typed, schema.names)
+
+
+def infer_types(fields: DataFrame) -> dict[str, str]:
+    """For columns of text, the narrowest of ``bigint``, ``double`` and ``string`` that fits all.
+
+    Spark's own inference also makes dates of text and trims it, which would alter the fields.
+    """
+
+    def widest(name: str) -> str:
+        return f"""max(CASE
+            WHEN {name} RLIKE {_WHOLE_NUMBER} AND try_cast({name} AS bigint) IS NOT NULL THEN 1
+            WHEN {name} RLIKE {_NUMBER} THEN 2
+            WHEN {name} IS NOT NULL THEN 3 END)"""
+
+    found = fields.selectExpr(*[widest(quoted(name)) for name in fields.columns]).first()
+    kinds = {1: "bigint", 2: "double"}
+    return {name: kinds.get(each, "string") for name, each in zip(fields.columns, found)}

@@ -9,10 +9,19 @@ from reelward.plans.hospital.reports import discharge_type_counts
 from reelward.plans.movies.audience import monthly_top_movies, viewing_history
 from reelward.plans.movies.predictions import predict_knn_means
 from reelward.plans.movies.recommendations import recommendation_exposure, top_n_for_user
+from reelward.sources import workspace
 
 
 @pytest.fixture
-def plan_of(spark, odd_dir, capsys):
+def plan_of(spark, odd_dir, capsys, monkeypatch):
+    """The plans of a job's result and of every step that it stores on the way."""
+
+    def explain_and_copy(rows, *arguments, copy=workspace._copy):
+        rows.explain("formatted")
+        return copy(rows, *arguments)
+
+    monkeypatch.setattr(workspace, "_copy", explain_and_copy)
+
     def explain(job, **options):
         job(spark, odd_dir, **options).explain("formatted")
         return capsys.readouterr().out

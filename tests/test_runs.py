@@ -9,19 +9,27 @@ import pytest
 from reelward.cli import find_jobs, main
 from reelward.plans.hospital.feed import StayCounts, ingest_discharge_feed, merge_discharge_feed
 from reelward.plans.hospital.study import health_study_run
+from reelward.plans.movies.collaborative import collaborative_run
 from reelward.plans.movies.deployment import movie_deployment_run
-from reelward.plans.movies.refresh import GrowingCatalog
+from reelward.plans.movies.refresh import GrowingCatalog, refresh_popular_catalog
+from reelward.sources import deliveries
 from reelward.sources.tables import InputError, read_tables
 from reelward.sql_specs import sql_spec
 from tests.samples import odd_tables
-from tests.support import assert_matches_spec, input_table, rows_of, run_sql, write_inputs
+from tests.support import (
+    assert_matches_spec,
+    input_table,
+    leave_debris,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
 
 
-def leave_debris(folder, *names):
-    """Made-up remains of a run that was stopped while writing."""
-    for name in names:
-        (folder / name / "_temporary").mkdir(parents=True)
-        (folder / name / "part-00000.parquet").write_bytes(b"cut off")
+def mark_and_stop(*arguments, mark=deliveries.touch):
+    """Stop a run right after it has marked a delivery as done."""
+    mark(*arguments)
+    raise InterruptedError
 
 
 @pytest.mark.parametrize(
@@ -80,7 +88,7 @@ def test_feed_deliveries_may_come_in_any_order_and_twice(spark, odd_dir, tmp_pat
     counts = StayCounts(spark, str(tmp_path))
     counts.start(discharges)
     for part in (1, 0, 1):
-        counts.merge(f"part {part}", lines.where(f"line_id % 2 = {part}"))
+        counts.merge(lines.where(f"line_id % 2 = {part}"))
     assert_matches_spec(counts.read(), odd_dir, "merged_stay_counts")
 
 
@@ -93,6 +101,43 @@ def test_a_later_merge_takes_up_only_the_new_lines(spark, odd_dir, tmp_path):
     assert_matches_spec(merged, odd_dir, "merged_stay_counts")
 
 
+def test_lines_that_come_late_are_merged_too_and_a_stop_loses_none(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    tables, output_dir = odd_tables(), f"{tmp_path}/out"
+    del tables["discharge_feed"][:90]
+    merge_discharge_feed(spark, write_inputs(tmp_path / "in", **tables), output_dir)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(deliveries, "touch", mark_and_stop)
+        merge_discharge_feed(spark, odd_dir, output_dir)
+    for _ in range(2):
+        merged = merge_discharge_feed(spark, odd_dir, output_dir)
+        assert_matches_spec(merged, odd_dir, "merged_stay_counts")
+
+
+def test_new_ratings_of_a_year_already_taken_in_count_once(spark, tmp_path, monkeypatch):
+    def refresh(n_ratings):
+        ratings = [(user % 5, 1, 3.0, 1_600_000_000) for user in range(n_ratings)]
+        input_dir = write_inputs(tmp_path / str(n_ratings), ratings=ratings)
+        return rows_of(refresh_popular_catalog(spark, input_dir, f"{tmp_path}/out"))
+
+    assert refresh(12) == [(1, 12, 2020, 12)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(deliveries, "touch", mark_and_stop)
+        refresh(20)
+    assert refresh(30) == refresh(30) == [(1, 30, 2020, 12)]
+    assert GrowingCatalog(spark, f"{tmp_path}/out").ratings().count() == 30
+
+
+def test_the_collaborative_run_finishes_after_a_stop_and_stores_each_result(
+    spark, odd_dir, tmp_path
+):
+    leave_debris(tmp_path, "training_ratings", "top_recommendations")
+    collaborative_run(spark, odd_dir, str(tmp_path))
+    for name in ("training_ratings", "compare_recommenders", "tune_recommender"):
+        assert_matches_spec(spark.read.parquet(f"{tmp_path}/{name}"), odd_dir, name)
+
+
 def test_unreadable_feed_lines_are_quarantined_with_their_origin(spark, tmp_path):
     # Made-up lines, most of them damaged on purpose.
     lines = ["id,yr", '7,2018,,ND,,"a ""b"", c", x ', ""]
