@@ -13,11 +13,18 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelward.llm.arrays import Memo, list_column, number_values, row_bounds, substitute
-from reelward.llm.batches import computed, computed_by, shipped, whole_text
+from reelward.llm.arrays import (
+    Memo,
+    list_column,
+    number_values,
+    row_bounds,
+    struct_column,
+    substitute,
+)
+from reelward.llm.batches import ColumnWork, computed, computed_by, shipped, whole_text, with_fields
 from reelward.llm.merge_tree import Merger
 
 # The usual split for byte-level vocabularies: contractions, then letters, digits or other marks
@@ -38,9 +45,39 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PAT
     special tokens, and a null text counts as empty. Each row is encoded by itself, whatever its
     other columns hold.
     """
-    load_merger = shipped(documents.sparkSession, Merger(read_ranks(ranks_path)))
+    set_up = _encoder(documents.sparkSession, ranks_path, pattern)
+    return documents.withColumn("ids", computed_by(set_up, "array<int>", whole_text()))
+
+
+def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Add the bytes that each row's ``ids`` stand for as ``decoded``, in place of any such column.
+
+    They are bytes because a run of ids may end within a character. The result is null if the ids
+    are null, or if one of them is null or not in the vocabulary.
+    """
+    decode, ids = _decoder(encoded.sparkSession, ranks_path), F.col("ids").cast("array<int>")
+    return encoded.withColumn("decoded", computed(decode, "binary", ids))
+
+
+def encode_and_decode(
+    documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Like ``encode_texts`` and then ``decode_ids``, but in one Python worker per task."""
+    set_up_encoder = _encoder(documents.sparkSession, ranks_path, pattern)
+    decode = _decoder(documents.sparkSession, ranks_path)
 
-    def set_up() -> Callable[[pa.Array], pa.Array]:
+    def set_up() -> ColumnWork:
+        encode = set_up_encoder()
+        return lambda texts: struct_column(ids=(ids := encode(texts)), decoded=decode(ids))
+
+    both = computed_by(set_up, "ids array<int>, decoded binary", whole_text())
+    return with_fields(documents, both)
+
+
+def _encoder(spark: SparkSession, ranks_path: str, pattern: str) -> Callable[[], ColumnWork]:
+    load_merger = shipped(spark, Merger(read_ranks(ranks_path)))
+
+    def set_up() -> ColumnWork:
         split, merge = regex.compile(pattern).findall, Memo(load_merger())
 
         def encode(texts: pa.Array) -> pa.Array:
@@ -50,18 +87,13 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PAT
 
         return encode
 
-    return documents.withColumn("ids", computed_by(set_up, "array<int>", whole_text()))
+    return set_up
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add the bytes that each row's ``ids`` stand for as ``decoded``, in place of any such column.
-
-    They are bytes because a run of ids may end within a character. The result is null if the ids
-    are null, or if one of them is null or not in the vocabulary.
-    """
+def _decoder(spark: SparkSession, ranks_path: str) -> ColumnWork:
     by_rank = {rank: token for token, rank in read_ranks(ranks_path).items()}
     in_order = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-    tokens = encoded.sparkSession.sparkContext.broadcast(in_order)
+    tokens = spark.sparkContext.broadcast(in_order)
 
     def decode(lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
@@ -69,5 +101,4 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
         parts = list_column(row_bounds(lists), tokens.value.take(pc.if_else(is_known, ids, None)))
         return pc.if_else(lists.is_valid(), pc.binary_join(parts, b""), None)
 
-    decoded = computed(decode, "binary", F.col("ids").cast("array<int>"))
-    return encoded.withColumn("decoded", decoded)
+    return decode

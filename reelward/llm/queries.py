@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelward.llm.batches import whole_text
-from reelward.llm.byte_bpe import decode_ids, encode_texts
+from reelward.llm.byte_bpe import encode_and_decode
 from reelward.llm.html_text import extract_main_text
 from reelward.llm.minhash_dedup import near_duplicate_documents
 from reelward.llm.packing import cut_into_pieces, pack_pieces
@@ -95,9 +95,8 @@ def byte_pair_round_trips(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again; give digests of both."""
-    ranks_path = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    encoded = encode_texts(read_corpus_table(spark, input_dir, "documents"), ranks_path)
-    return decode_ids(encoded, ranks_path).selectExpr(
+    documents = read_corpus_table(spark, input_dir, "documents")
+    return encode_and_decode(documents, tokenizer_file(BYTE_RANKS, tokenizer_dir)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
