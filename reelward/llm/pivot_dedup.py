@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelward.functions.columns import expressions
 from reelward.llm.batches import computed
 from reelward.llm.components import connected_components, smallest_reachable
 from reelward.llm.tiles import Tile, map_tiles
@@ -29,6 +30,9 @@ _PIVOT_SPACING = 0.8
 _PIVOTS_PER_ROOT_OF_ROWS = 4
 _BLOCK_ROWS = 256
 
+# The rows of a batch on the two sides of a tile, and which of their pairs are candidates.
+_Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -55,35 +59,33 @@ def near_duplicate_vectors(
 
     A row is linked with nothing, and kept, if its id, label or vector is null, or its vector is
     empty, zero or has a null or non-finite component. Vectors of different lengths are not
-    compared. A repeated row counts as a further copy. An id with several different vectors is
-    indexed by the smallest, and all its rows get that result. Other columns are ignored.
+    compared. A repeated row counts as a further copy, and an id with several vectors has the links
+    of them all. Other columns are ignored.
     """
+    is_usable = (
+        F.expr("vec_id IS NOT NULL AND label IS NOT NULL")
+        & all_finite("embedding")
+        & F.exists("embedding", lambda value: value != 0)
+    )
+    fingerprint = F.expr("struct(xxhash64(label, embedding) high, hash(label, embedding) low)")
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding", "label")
+    rows = rows.withColumn("fingerprint", F.when(is_usable, fingerprint))
     with Scratch(embeddings.sparkSession) as scratch:
-        usable = scratch.hold(
-            rows.dropna()
-            .where(all_finite("embedding") & F.exists("embedding", lambda value: value != 0))
-            .groupBy("vec_id")
-            .agg(F.min(F.struct("embedding", "label")).alias("point"), F.count("*").alias("n"))
-        )
         # Equal vectors take part once, with their number.
-        points = scratch.hold(
-            usable.groupBy("point").agg(F.min("vec_id").alias("node"), F.sum("n").alias("n_copies"))
-        )
-        found = scratch.hold(
-            _search(points.select("node", "n_copies", "point.*"), min_cosine, index, scratch)
-        )
+        folded = expressions("min(vec_id) node", "count(*) n_copies", "first(embedding) embedding")
+        points = scratch.hold(rows.dropna().groupBy("fingerprint", "label").agg(*folded))
+        found = scratch.hold(_search(points, min_cosine, index, scratch))
         outcomes = (
             points.join(found.groupBy("node").agg(F.sum("n_links").alias("n")), "node", "left")
             .join(connected_components(found.select("node", "other")), "node", "left")
             .selectExpr(
-                "point",
+                "fingerprint",
                 "coalesce(n, 0) + n_copies - 1 AS n_links",
                 "coalesce(component, node) AS component",
             )
         )
         return scratch.result(
-            rows.join(usable.join(outcomes, "point"), "vec_id", "left").selectExpr(
+            rows.join(outcomes, "fingerprint", "left").selectExpr(
                 "vec_id",
                 "coalesce(n_links, 0) AS n_links",
                 "coalesce(component, vec_id) AS component_id",
@@ -122,72 +124,79 @@ def _search(points: DataFrame, min_cosine: float, index: PivotIndex, scratch: Sc
     """Per tile and linked ``node``: its ``n_links`` there, and an ``other`` of its component."""
     pivots = points.sparkSession.sparkContext.broadcast(choose_pivots(points, index.max_pivots))
     n_nearest = min(index.n_nearest, len(pivots.value))
-    min_shared = min(index.min_shared, n_nearest)
+    index = replace(index, min_shared=min(index.min_shared, n_nearest))
 
     def describe(vectors: pa.Array) -> pa.Array:
         nearest = nearest_pivots(matrix_of(vectors), pivots.value, n_nearest)
         lists = pa.FixedSizeListArray.from_arrays(nearest.ravel(), n_nearest)
         return lists.cast(pa.list_(pa.int32()))
 
+    block = F.xxhash64("label", F.size("embedding")).alias("block")
+    nearest = computed(describe, "array<int>", "embedding").alias("nearest")
+    postings = (
+        scratch.hold(points.select("node", block, nearest))
+        .withColumn("pivot", F.explode(F.slice("nearest", 1, index.n_lists)))
+        .select(F.xxhash64("block", "pivot").alias("group"), "pivot", "node", "nearest")
+    )
+
+    def retrieve(batch: pa.RecordBatch, tiles: Iterator[Tile]) -> pa.RecordBatch:
+        is_candidate = np.zeros(len(batch), bool)
+        for left, right, _ in _candidates(batch, tiles, index):
+            is_candidate[left] = is_candidate[right] = True
+        return batch.select(["group", "pivot", "node", "nearest"]).filter(pa.array(is_candidate))
+
     def verify(batch: pa.RecordBatch, tiles: Iterator[Tile]) -> pa.RecordBatch:
-        return _verify(batch, tiles, min_cosine, index.n_lists, min_shared)
+        return _verify(batch, _candidates(batch, tiles, index), min_cosine)
 
-    described = scratch.hold(
-        points.withColumn("nearest", computed(describe, "array<int>", "embedding"))
-    )
-    postings = described.selectExpr(
-        "*", f"explode(slice(nearest, 1, {index.n_lists})) AS pivot"
-    ).withColumn("group", F.xxhash64("label", F.size("embedding"), "pivot"))
+    # The lists are searched without the vectors, which only the candidates then fetch.
+    retrieved = map_tiles(_in_strips(postings, index, scratch), retrieve, postings.schema.toDDL())
+    candidates = _in_strips(scratch.hold(retrieved.distinct()), index, scratch)
+    vectors = points.select("node", "n_copies", "embedding", block)
+    members = candidates.join(vectors, "node").where("group = xxhash64(block, pivot)")
+    return map_tiles(members, verify, "node long, other long, n_links long")
+
+
+def _in_strips(postings: DataFrame, index: PivotIndex, scratch: Scratch) -> DataFrame:
+    """The postings with the number of strips that their list is cut into."""
     long_lists = scratch.hold(
         postings.groupBy("group")
         .agg(F.ceil(F.count("*") / index.strip_rows).alias("n_open"))
         .where("n_open > 1")
     )
-    members = postings.join(long_lists, "group", "left").selectExpr(
-        "group",
-        "node",
-        "n_copies",
-        "embedding",
-        "nearest",
-        "pivot",
-        "false AS settled",
-        "coalesce(n_open, 1) AS n_open",
-        "0 AS n_settled",
-    )
-    return map_tiles(members, verify, "node long, other long, n_links long")
+    planned = postings.join(long_lists, "group", "left").fillna({"n_open": 1})
+    return planned.selectExpr("*", "false AS settled", "0 AS n_settled")
+
+
+def _candidates(
+    batch: pa.RecordBatch, tiles: Iterator[Tile], index: PivotIndex
+) -> Iterator[_Candidates]:
+    """In each tile, the pairs that share enough pivots and meet in no list of a lower pivot."""
+    nearest, pivots = matrix_of(batch["nearest"], np.int32), batch["pivot"].to_numpy()
+    posted = nearest[:, : index.n_lists]
+    lower_lists = np.where(posted < pivots[:, None], posted, -1)
+    for left, right in tiles:
+        is_pair = _count_shared(nearest[left], nearest[right]) >= index.min_shared
+        if (is_pair := np.triu(is_pair, 1) if left is right else is_pair).any():
+            is_pair &= _count_shared(lower_lists[left], posted[right]) == 0
+            rows, columns = is_pair.any(axis=1), is_pair.any(axis=0)
+            yield left[rows], right[columns], is_pair[rows][:, columns]
 
 
 def _verify(
-    batch: pa.RecordBatch, tiles: Iterator[Tile], min_cosine: float, n_lists: int, min_shared: int
+    batch: pa.RecordBatch, candidates: Iterator[_Candidates], min_cosine: float
 ) -> pa.RecordBatch:
-    nodes, n_copies, pivots = (batch[name].to_numpy() for name in ("node", "n_copies", "pivot"))
+    nodes, n_copies = batch["node"].to_numpy(), batch["n_copies"].to_numpy()
     vectors = _unit_rows(matrix_of(batch["embedding"]))
-    nearest = matrix_of(batch["nearest"], np.int32)
-    n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
-    for left, right in tiles:
-        if not len(left) or not len(right):
-            continue
-        is_candidate = _count_shared(nearest[left], nearest[right]) >= min_shared
-        if left is right:
-            is_candidate = np.triu(is_candidate, 1)
-        rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
-        if not rows.any():
-            continue
-        pivot, first = pivots[left[0]], min(left[0], right[0])
-        left, right, is_candidate = left[rows], right[columns], is_candidate[rows][:, columns]
-        # A pair that meets in several lists counts in that of the lowest pivot only.
-        lower_lists = np.where(nearest[left, :n_lists] < pivot, nearest[left, :n_lists], -1)
-        is_candidate &= _count_shared(lower_lists, nearest[right, :n_lists]) == 0
-        is_link = is_candidate & (vectors[left] @ vectors[right].T >= min_cosine)
+    n_links, others = np.zeros(len(batch), np.int64), nodes.copy()
+    for left, right, is_pair in candidates:
+        is_link = is_pair & (vectors[left] @ vectors[right].T >= min_cosine)
         n_links[left] += is_link @ n_copies[right]
         n_links[right] += n_copies[left] @ is_link
-        ones, others = np.nonzero(is_link)
-        n_rows = max(left[-1], right[-1]) + 1 - first
-        reached = smallest_reachable(n_rows, left[ones] - first, right[others] - first)
-        roots[first : first + n_rows] = first + reached
-    smallest = np.full(len(batch), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, roots, nodes)
-    found = pa.record_batch([nodes, smallest[roots], n_links], ["node", "other", "n_links"])
+        rows, (ones, twos) = np.append(left, right), np.nonzero(is_link)
+        ids, places = np.unique(nodes[rows], return_inverse=True)
+        reached = smallest_reachable(len(ids), places[ones], places[len(left) + twos])
+        others[rows] = ids[reached[places]]
+    found = pa.record_batch([nodes, others, n_links], ["node", "other", "n_links"])
     return found.filter(pa.array(n_links > 0))
 
 
