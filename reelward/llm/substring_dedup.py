@@ -33,6 +33,7 @@ from reelward.llm.batches import computed, unused_name, whole_text, with_fields
 from reelward.llm.words import Words, run_hashes
 from reelward.sources.workspace import Scratch
 
+_TEXT = ["doc_id", "version"]
 _ANCHORS = "array<struct<position: int, anchor: long>>"
 _WINDOWS = "array<struct<position: int, high: long, low: int>>"
 _CUT = (
@@ -92,14 +93,19 @@ class Anchoring:
         )
         return list_column(bounds, windows)
 
-    def cut(self, texts: pa.Array, window_positions: pa.Array) -> pa.Array:
-        """Take the given windows out of each text, each word with the white space after it."""
+    def cut(self, texts: pa.Array, window_positions: pa.Array, is_copy: pa.Array) -> pa.Array:
+        """Cut the given windows, or all those of a copy, and the space after them, from a text."""
         words = Words(texts)
         # One unused number between texts keeps their spans from joining.
         firsts = words.bounds + np.arange(len(words.bounds))
         windows = firsts[row_numbers(row_bounds(window_positions))]
         windows += window_positions.flatten().to_numpy()
-        starts, ends = _union(windows, windows + self.window_words)
+        is_copy = is_copy.fill_null(False).to_numpy(zero_copy_only=False)
+        copies = np.flatnonzero(is_copy & (words.counts >= self.window_words))
+        starts, ends = _union(
+            np.append(windows, firsts[copies]),
+            np.append(windows + self.window_words, firsts[copies] + words.counts[copies]),
+        )
         bounds = np.searchsorted(starts, firsts)
         owners = row_numbers(bounds)
 
@@ -129,54 +135,59 @@ def remove_repeated_passages(documents: DataFrame, anchoring: Anchoring = Anchor
     A null text counts as empty. A row without an id neither loses words nor makes others lose
     them. Rows that share an id are each returned, and take nothing from each other.
     """
-    version, positions = unused_name(documents, "version"), unused_name(documents, "positions")
-    repeats = repeated_windows(documents, anchoring).toDF("doc_id", version, positions)
+    version, repeats = unused_name(documents, "version"), unused_name(documents, "repeats")
+    found = _repeats(documents, anchoring).toDF("doc_id", version, repeats)
     marked = (
-        documents.withColumn(version, F.hash(whole_text()))
-        .join(repeats.hint("shuffle_hash"), ["doc_id", version], "left")
+        documents.withColumn(version, F.xxhash64(whole_text()))
+        .join(found.hint("shuffle_hash"), ["doc_id", version], "left")
         .drop(version)
     )
-    cut = computed(anchoring.cut, _CUT, whole_text(), positions)
-    return with_fields(marked, cut).drop(positions)
+    cut = computed(anchoring.cut, _CUT, whole_text(), f"{repeats}.positions", f"{repeats}.is_copy")
+    return with_fields(marked, cut).drop(repeats)
 
 
-def repeated_windows(documents: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """The ``positions`` of the windows that an earlier document has too, for texts with any.
+def _repeats(documents: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """The texts that repeat something: ``is_copy`` as a whole, or the windows at ``positions``.
 
     A text is named by ``doc_id`` and ``version``, a hash that tells apart the texts of one id.
+    Exact copies hold most repeated words, and need no search.
     """
-    text_key = ["doc_id", "version"]
     texts = documents.where("doc_id IS NOT NULL").select(
-        "doc_id", F.hash(whole_text()).alias("version"), whole_text().alias("text")
+        "doc_id", F.xxhash64(whole_text()).alias("version"), whole_text().alias("text")
     )
-
-    def positions_by_text(places: DataFrame) -> DataFrame:
-        return places.groupBy(*text_key).agg(F.collect_list("position").alias("positions"))
-
     with Scratch(documents.sparkSession) as scratch:
+        whole = scratch.hold(texts.select(*_TEXT, F.hash("text").alias("check")))
+        copies = scratch.hold(_later(whole, ["version", "check"], scratch).select(_TEXT).distinct())
+
         found = computed(anchoring.anchors, _ANCHORS, "text").alias("found")
-        anchors = texts.select(*text_key, found).select(*text_key, F.inline("found"))
-        shared = scratch.hold(_shared(anchors, "anchor").select("anchor"))
-        seeds = scratch.hold(
-            positions_by_text(anchors.join(shared.hint("shuffle_hash"), "anchor", "left_semi"))
-        )
+        anchors = texts.select(*_TEXT, found).select(*_TEXT, F.inline("found"))
+        in_several_texts = F.expr("min(version) < max(version) AS is_shared")
+        shared = scratch.hold(anchors.groupBy("anchor").agg(in_several_texts).where("is_shared"))
+        seeds = _positions(anchors.join(shared.hint("shuffle_hash"), "anchor", "left_semi"))
+        seeds = scratch.hold(seeds.join(copies, _TEXT, "left_anti"))
 
         found = computed(anchoring.extensions, _WINDOWS, "text", "positions").alias("found")
-        extended = texts.join(seeds.hint("shuffle_hash"), text_key).select(*text_key, found)
-        windows = scratch.hold(extended).select(*text_key, F.inline("found"))
-        firsts = scratch.hold(_shared(windows, "high", "low"))
-        later = windows.join(firsts.hint("shuffle_hash"), ["high", "low"]).where("doc_id > first")
-        return scratch.result(positions_by_text(later))
-
-
-def _shared(places: DataFrame, *hashes: str) -> DataFrame:
-    """The hashes that occur in several documents, each with the ``first`` of them."""
-    return (
-        places.groupBy(*hashes)
+        extended = texts.join(seeds.hint("shuffle_hash"), _TEXT).select(*_TEXT, found)
+        windows = scratch.hold(extended).select(*_TEXT, F.inline("found"))
+        passages = _positions(_later(windows, ["high", "low"], scratch))
+        both = passages.unionByName(copies, allowMissingColumns=True)
+        repeats = "struct(positions, positions IS NULL AS is_copy) AS repeats"
+        return scratch.result(both.selectExpr(*_TEXT, repeats))
+
+
+def _later(places: DataFrame, hashes: list[str], scratch: Scratch) -> DataFrame:
+    """The places whose hashes also occur in a document with a smaller id."""
+    firsts = scratch.hold(
+        places.groupBy(hashes)
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last")
         .drop("last")
     )
+    return places.join(firsts.hint("shuffle_hash"), hashes).where("doc_id > first")
+
+
+def _positions(places: DataFrame) -> DataFrame:
+    return places.groupBy(_TEXT).agg(F.collect_list("position").alias("positions"))
 
 
 def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
