@@ -26,9 +26,9 @@ def whole_text(name: str = "text") -> Column:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """A table just read, dealt over all cores if its files are too few to occupy them."""
+    """A table just read, dealt over all cores if its files would occupy half of them at most."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() > cores else table.repartition(cores)
+    return table if 2 * table.rdd.getNumPartitions() > cores else table.repartition(cores)
 
 
 def shipped(spark: SparkSession, model: Model) -> Callable[[], Model]:
