@@ -79,7 +79,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=purpose)
         command.add_argument("--input", required=True, help="the folder of the input tables")
         command.add_argument("--output", help="the folder for the job's tables and its result")
         for option in list(inspect.signature(job).parameters.values())[2:]:
