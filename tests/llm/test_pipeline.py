@@ -1,9 +1,10 @@
-"""The corpus pipeline, stage by stage and from end to end."""
+"""The corpus pipeline, stage by stage and from end to end, and the command line."""
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from reelward.cli import main
 from reelward.llm import queries, sql
 from reelward.sources.tables import small_table
 from reelward.sources.workspace import materialize
@@ -54,3 +55,12 @@ def test_the_run_finishes_with_one_document_or_none(spark, small_dir, tmp_path,
     for name, count in (("documents", n_rows), ("labels", 0)):
         pq.write_table(read_sample(small_dir, name)[:count], tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == n_rows
+
+
+def test_the_command_line_lists_and_runs_the_corpus_jobs(spark, small_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["--help"], [queries])
+    assert "document_duplicates" in capsys.readouterr().out
+    main(["page_texts", "--input", small_dir, "--output", str(tmp_path)], [queries])
+    stored = spark.read.parquet(f"{tmp_path}/results/page_texts")
+    assert stored.count() == len(read_sample(small_dir, "pages"))
