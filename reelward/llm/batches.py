@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 Model = TypeVar("Model")
 ColumnWork = Callable[..., pa.Array]
@@ -26,8 +27,15 @@ def whole_text(name: str = "text") -> Column:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """A table just read, dealt over all cores if its files would occupy half of them at most."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    """A table just read, dealt over all cores if its files would occupy half of them at most.
+
+    Unless the session sets a size for Arrow batches, this sets a small one. Batches of 64 MB, held
+    several times over outside the heap, cost an executor hundreds of megabytes and save no time.
+    """
+    spark = table.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    cores = spark.sparkContext.defaultParallelism
     return table if 2 * table.rdd.getNumPartitions() > cores else table.repartition(cores)
 
 

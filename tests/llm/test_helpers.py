@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelward.llm.arrays import Memo
-from reelward.llm.batches import map_groups, slices
+from reelward.llm.batches import map_groups, slices, spread
 from reelward.llm.components import LINKS, connected_components
 from reelward.llm.tiles import components_within_groups, map_tiles
 from reelward.llm.words import Words
@@ -46,6 +46,15 @@ def test_slices_are_bounded_and_lose_no_row():
     assert all(sum(map(len, part["text"].to_pylist()[:-1])) <= 1_000 for part in parts)
 
 
+def test_batches_are_made_small_unless_the_session_says_otherwise(spark):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    assert spread(session.range(9, numPartitions=1)).rdd.getNumPartitions() > 1
+    assert int(session.conf.get(setting)) < 10 << 20
+    session.conf.set(setting, "20m")
+    spread(session.range(9))
+    assert session.conf.get(setting) == "20m"
+
+
 def test_groups_arrive_whole_across_batches(spark):
     def sizes(batch, bounds):
         return pa.record_batch({"key": batch["key"].take(bounds[:-1]), "size": np.diff(bounds)})
