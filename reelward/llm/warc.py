@@ -1,7 +1,7 @@
 """Web archives in the WARC format (ISO 28500): writing pages as records, and reading any records.
 
-Files go through Spark's own readers and writers, so they can lie in any store that it reaches. A
-task holds one whole file, which may have up to 2 GB if the executors have the memory for it.
+Files go through Spark's own readers and writers, so they can lie in any store that it reaches. They
+are streamed both ways, so a task's memory depends on the largest record and not on the file.
 """
 
 from __future__ import annotations
@@ -11,17 +11,17 @@ import hashlib
 import math
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
-from itertools import islice
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from reelward.llm.batches import computed, whole_text
+from reelward.llm.file_streams import FileStream, map_files
 from reelward.session import concurrently
 from reelward.sources.folders import TemporaryFolder, list_names, move
 from reelward.sources.workspace import dropping_shuffle_files
@@ -30,14 +30,21 @@ RECORDS = (
     "archive string, offset long, length long, sha256 binary, is_record boolean,"
     " record_type string, record_id string, target_uri string, content binary"
 )
-_RECORDS_PER_BATCH = 1_000
 _END = b"\r\n\r\n"
 _HEADER = re.compile(rb"WARC/\d\.\d+\r\n((?:[^\r\n]+\r\n)*)\r\n")
-_GZIP_START = b"\x1f\x8b\x08"
+_PLAIN_START, _GZIP_START = b"WARC/", b"\x1f\x8b"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _READ_BYTES = 1 << 14
 
 
+class _Record(NamedTuple):
+    """A sound record: the bytes that it takes up as stored, its header fields and its block."""
+
+    length: int
+    fields: dict[str, str]
+    content: bytes
+
+
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime, pages_per_archive: int = 2_000
 ) -> None:
@@ -96,19 +103,16 @@ def read_records(spark: SparkSession, folder: str, with_content: bool = True) ->
     ``archive`` is the file's name. ``offset``, ``length`` and ``sha256`` describe the record's
     bytes as stored, and ``content`` is its block. Damage does not stop the reading: the bytes up to
     the next sound record become a row with ``is_record`` false. Every byte thus belongs to exactly
-    one row.
+    one row. Offsets do not count a byte order mark that opens a file; it is damage at offset -3.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
-
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, data in zip(*batch.columns):
-                rows = _rows(name.as_py(), data.as_py(), with_content)
-                while some := list(islice(rows, _RECORDS_PER_BATCH)):
-                    yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
-
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select(F.substring_index("path", "/", -1), "content").mapInArrow(parse, RECORDS)
+    plain, gzipped = (
+        map_files(spark, folder, suffix, mark, partial(_rows, read, mark, with_content), RECORDS)
+        for suffix, mark, read in (
+            (".warc", _PLAIN_START, _plain_record),
+            (".warc.gz", _GZIP_START, _gzipped_record),
+        )
+    )
+    return plain.union(gzipped)
 
 
 def _resource_record(captured_at: datetime) -> Column:
@@ -133,53 +137,67 @@ def _member(record: bytes) -> bytes:
     return member + _EMPTY_MEMBER if member[-1] else member
 
 
-def _rows(name: str, data: bytes, with_content: bool) -> Iterator[tuple]:
-    read, mark = (_gzipped_record, _GZIP_START) if name.endswith(".gz") else (_record, b"WARC/")
-
-    def located(start: int, end: int) -> tuple:
-        return name, start, end - start, hashlib.sha256(data[start:end]).digest()
-
-    done = start = 0
-    while (start := data.find(mark, start)) >= 0:
-        if not (record := read(data, start)):
-            start += 1
-            continue
-        if done < start:
-            yield *located(done, start), False, None, None, None, None
-        done, fields, content = record
-        described = map(fields.get, ("warc-type", "warc-record-id", "warc-target-uri"))
-        yield *located(start, done), True, *described, content if with_content else None
-        start = done
-    if done < len(data):
-        yield *located(done, len(data)), False, None, None, None, None
-
-
-def _record(data: bytes, start: int) -> tuple[int, dict[str, str], bytes] | None:
-    """The end, header fields and block of the record at ``start``, if there is a sound one."""
-    if not (header := _HEADER.match(data, start)):
+def _rows(
+    read: Callable[[FileStream], _Record | None], mark: bytes, with_content: bool, file: FileStream
+) -> Iterator[tuple]:
+    def damaged(start: int, end: int, digest: bytes) -> tuple:
+        return file.name, start, end - start, digest, False, None, None, None, None
+
+    while file.reach(1):
+        start, damage, record = file.offset, hashlib.sha256(), None
+        while file.reach(1) and not (record := read(file)):
+            damage.update(file.take(file.find(mark, 1)))
+        if start < file.offset:
+            yield damaged(start, file.offset, damage.digest())
+        if record:
+            start, digest = file.offset, hashlib.sha256(file.take(record.length)).digest()
+            described = map(record.fields.get, ("warc-type", "warc-record-id", "warc-target-uri"))
+            content = record.content if with_content else None
+            yield file.name, start, record.length, digest, True, *described, content
+    if file.skipped:
+        yield damaged(-len(file.skipped), 0, hashlib.sha256(file.skipped).digest())
+
+
+def _header(data: bytes | bytearray) -> tuple[dict[str, str], int, int] | None:
+    """The fields of the header that opens the bytes, and the start and end of its block."""
+    if not (header := _HEADER.match(data)):
         return None
     lines = (line.partition(":") for line in header[1].decode(errors="replace").split("\r\n"))
     fields = {name.lower(): value.strip() for name, _, value in lines}
     if not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
         return None
-    end = header.end() + int(length)
-    if not data.startswith(_END, end):
+    return fields, header.end(), header.end() + int(length)
+
+
+def _plain_record(file: FileStream) -> _Record | None:
+    """The record that comes next in the file, if it is sound."""
+    file.find(_END)
+    if not (header := _header(file.ahead)):
+        return None
+    fields, start, end = header
+    length = end + len(_END)
+    if file.offset + length > file.size or not file.reach(length) or file.ahead[end:length] != _END:
         return None
-    return end + len(_END), fields, data[header.end() : end]
+    return _Record(length, fields, bytes(file.ahead[start:end]))
 
 
-def _gzipped_record(data: bytes, start: int) -> tuple[int, dict[str, str], bytes] | None:
-    inflater, parts, end = zlib.decompressobj(wbits=31), [], start
+def _gzipped_record(file: FileStream) -> _Record | None:
+    """The gzip member that comes next in the file, if it holds just one sound record."""
+    inflater, parts, length = zlib.decompressobj(wbits=31), [], 0
     try:
-        while not inflater.eof and end < len(data):
-            parts.append(inflater.decompress(data[end : end + _READ_BYTES]))
-            end = min(end + _READ_BYTES, len(data))
+        while not inflater.eof and file.reach(length + 1):
+            stored = file.ahead[length : length + _READ_BYTES]
+            parts.append(inflater.decompress(stored))
+            length += len(stored)
     except zlib.error:
         return None
     inflated = b"".join(parts)
-    if not inflater.eof or not (record := _record(inflated, 0)) or record[0] != len(inflated):
+    if not inflater.eof or not (header := _header(inflated)):
+        return None
+    fields, start, end = header
+    if inflated[end:] != _END:
         return None
-    end -= len(inflater.unused_data)
-    if data.startswith(_EMPTY_MEMBER, end):
-        end += len(_EMPTY_MEMBER)
-    return end, *record[1:]
+    length -= len(inflater.unused_data)
+    if file.reach(length + len(_EMPTY_MEMBER)) and file.ahead.startswith(_EMPTY_MEMBER, length):
+        length += len(_EMPTY_MEMBER)
+    return _Record(length, fields, inflated[start:end])
