@@ -18,6 +18,8 @@ PASSAGES = "array<struct<start: long, end: long, log_odds: double, log_e_value:
 
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
+# Cutting words short stands in for a stemmer, and needs no knowledge of the language.
+_STEM_CHARS = 5
 
 
 def lower_case_words(texts: pa.Array) -> Words:
@@ -26,11 +28,25 @@ def lower_case_words(texts: pa.Array) -> Words:
     return Words(spaced, _WORD_BYTES)
 
 
+def stems_of(words: pa.Array) -> pa.Array:
+    """Each word's stem, which its inflections and compounds share; null for a shorter word."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_CHARS), "-", "")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), _STEM_CHARS), stems, None)
+
+
+def has_stem_among(terms: pa.Array) -> np.ndarray:
+    """Which of some distinct words and stems are words whose stem is there too."""
+    places = _places(stems_of(terms), terms)
+    return (places >= 0) & (places != np.arange(len(terms)))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Marker ``words`` with their positive ``log_odds``, and their ``rate`` in toxic text.
 
-    All other words are rarer in toxic text by just that share, so their log-odds are ``-rate``.
+    A marker may be a stem, such as ``idiot-``, which stands for the words that begin so and are no
+    markers themselves. All other words are rarer in toxic text by just the markers' share, so their
+    log-odds are ``-rate``.
     """
 
     words: pa.Array
@@ -40,7 +56,7 @@ class Lexicon:
     def passages(self, texts: pa.Array) -> pa.ListArray:
         """Each text's maximal segments that clean text of its length has less than once."""
         words = lower_case_words(texts)
-        markers = pc.index_in(words.strings().flatten(), self.words).fill_null(-1).to_numpy()
+        markers = self._markers(words.strings().flatten())
         hits = np.flatnonzero(markers >= 0)
         gains = self.log_odds[markers[hits]].tolist()
         losses = (-self.rate * (np.diff(hits, prepend=-1) - 1)).tolist()
@@ -65,6 +81,13 @@ class Lexicon:
         )
         return list_column(np.array(bounds), passages)
 
+    def _markers(self, words: pa.Array) -> np.ndarray:
+        """The place among the markers of each word, or else of its stem, or else -1."""
+        numbered = words.dictionary_encode()
+        own = _places(numbered.dictionary, self.words)
+        by_stem = _places(stems_of(numbered.dictionary), self.words)
+        return np.where(own >= 0, own, by_stem)[numbered.indices.to_numpy()]
+
 
 def maximal_segments(
     gains: Sequence[float], losses: Sequence[float]
@@ -90,3 +113,7 @@ def maximal_segments(
             lower = still_lower
         segments.append((first, last, low, total, lower))
     return [(first, last, high - low) for first, last, low, high, _ in segments]
+
+
+def _places(terms: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.index_in(terms, known).fill_null(-1).to_numpy()

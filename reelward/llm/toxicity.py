@@ -8,6 +8,8 @@ chance, where ``rate`` is the share of marker words in toxic text. A passage is
 number, its E-value, is below 1. The logarithms of these E-values add up to a text's evidence
 (Karlin and Altschul 1993), which a logistic curve turns into a probability. So a short insult is
 found in a long text, while length alone does not make a text toxic.
+
+Stems are counted and scored like words, so that the rare forms of a word teach each other.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelward.llm.arrays import list_column, row_numbers, struct_column
 from reelward.llm.batches import computed, computed_by, shipped, whole_text, with_fields
-from reelward.llm.segments import PASSAGES, Lexicon, lower_case_words
+from reelward.llm.segments import PASSAGES, Lexicon, has_stem_among, lower_case_words, stems_of
 from reelward.llm.words import mix
 from reelward.sources.workspace import Scratch
 
@@ -137,13 +139,18 @@ def _traits(texts: pa.Array) -> pa.Array:
     return struct_column(n_words=words.counts, families=pa.array(list(families)))
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    """Each text's words and their stems, once each."""
     words = lower_case_words(texts)
     numbered = words.strings().flatten().dictionary_encode()
-    uses = np.sort(row_numbers(words.bounds) << 32 | numbered.indices.to_numpy())
+    distinct = numbered.dictionary
+    terms = pa.concat_arrays([distinct, stems_of(distinct)]).dictionary_encode()
+    of_words = terms.indices.fill_null(-1).to_numpy().reshape(2, -1)
+    # A missing stem stays -1, so it sorts first and goes with the repeats.
+    uses = np.sort(row_numbers(words.bounds) << 32 | of_words[:, numbered.indices], axis=None)
     uses = uses[np.diff(uses, prepend=-1) > 0]
     bounds = np.searchsorted(uses >> 32, np.arange(len(texts) + 1))
-    return list_column(bounds, numbered.dictionary.take(uses.astype(np.int32)))
+    return list_column(bounds, terms.dictionary.take(uses.astype(np.int32)))
 
 
 def _fit_lexicons(examples: DataFrame, training: Training) -> list[Lexicon]:
@@ -163,7 +170,7 @@ def _fit_lexicons(examples: DataFrame, training: Training) -> list[Lexicon]:
     )
     expected = (toxic + clean) * float(n_texts[0].sum() / max(n_texts.sum(), 1))
     counted = (
-        examples.withColumn("words", computed(_distinct_words, "array<string>", "text"))
+        examples.withColumn("words", computed(_distinct_terms, "array<string>", "text"))
         .select("toxic", "fold", "weight", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(*by_class_and_fold("weight"))
@@ -201,7 +208,9 @@ def _lexicon(
         & (surplus[0] > 1)
         & (log_odds >= math.log(training.min_odds))
     )
-    return Lexicon(words.filter(is_marker), log_odds[is_marker], rates[0, is_marker].sum())
+    markers = words.filter(is_marker)
+    rate = rates[0, is_marker][~has_stem_among(markers)].sum()
+    return Lexicon(markers, log_odds[is_marker], rate)
 
 
 def _passages_by_fold(lexicons: list[Lexicon], texts: pa.Array, folds: pa.Array) -> pa.Array:

@@ -76,7 +76,18 @@ def test_held_out_labels_have_no_influence(spark, medium_dir, tmp_path):
 
 
 def test_copies_of_one_text_do_not_teach_its_other_words(model):
-    assert sorted(model.lexicon.words.to_pylist()) == INSULTS
+    assert sorted(model.lexicon.words.to_pylist()) == sorted([*INSULTS, "grobb-", "snürk-"])
+
+
+def test_forms_seen_once_each_teach_their_stem_and_so_the_forms_never_seen(spark):
+    def forms(n):
+        return [f"snürk{n}{ending}" for ending in ("ed", "ish", "ly")]
+
+    texts = [ordinary(n, 60) + forms(n) * (n % 5 == 0) for n in range(300)]
+    labels = small_table(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS)
+    corpus = documents(spark, texts)
+    rejected = fit_toxicity(corpus, labels).score(corpus).where("score >= 0.3")
+    assert rows_of(rejected.select("doc_id")) == [(n,) for n in range(0, 300, 5)]
 
 
 def test_passages_are_located_in_a_very_long_text_and_length_alone_is_harmless(spark, model):
