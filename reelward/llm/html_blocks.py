@@ -35,26 +35,36 @@ _ENDED_BY = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-social" tell an element's state or topic, and not what it is.
+_STATE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 
 
 @dataclass(eq=False)
 class TagPath:
-    """A path from the root. A step is a tag with the words of its class, id and role."""
+    """A path from the root. A step is a tag with the words of its class, id and role.
+
+    ``spans`` has the numbers of the blocks inside each element on the path that holds any.
+    """
 
     parent: TagPath | None = None
     tag: str = ""
     names: frozenset[str] = frozenset()
     children: dict[tuple[str, frozenset[str]], TagPath] = field(default_factory=dict)
+    spans: list[range] = field(default_factory=list)
 
 
 @dataclass
 class Block:
-    """Text between two block tags, with references decoded and white space as single spaces."""
+    """Text between block tags or double line breaks, decoded and with single spaces."""
 
     path: TagPath
     text: str
     n_link_chars: int
 
+    @property
+    def n_plain_chars(self) -> int:
+        return len(self.text) - self.n_link_chars
+
 
 def parse_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     """A page's blocks in order, and all its paths with each after its parent. Never fails."""
@@ -75,6 +85,7 @@ class _BlockParser(HTMLParser):
         self._path, self._n_open = self.paths[0], Counter()
         self._parts, self._n_link_chars, self._in_link = [], 0, False
         self._unseen_tag, self._unseen_depth = "", 0
+        self._first_blocks, self._after_break = [], False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
@@ -89,9 +100,10 @@ class _BlockParser(HTMLParser):
             self._unseen_tag, self._unseen_depth = tag, 1
         elif tag == "a":
             self._in_link = "href" in attributes
-        elif tag == "br":
+        elif tag == "br" and not self._after_break:
             self._parts.append(" ")
-        elif tag == "hr":
+            self._after_break = True
+        elif tag in ("br", "hr"):
             self._end_block()
 
     def handle_endtag(self, tag: str) -> None:
@@ -107,12 +119,15 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen_depth:
             self._parts.append(data)
+            self._after_break &= data.isspace()
             if self._in_link:
                 self._n_link_chars += len(" ".join(data.split()))
 
     def close(self) -> None:
         super().close()
         self._end_block()
+        while self._path.parent:
+            self._leave()
 
     def _enter(self, tag: str, names: frozenset[str]) -> None:
         if (tag, names) not in self._path.children:
@@ -120,8 +135,11 @@ class _BlockParser(HTMLParser):
             self._path.children[tag, names] = self.paths[-1]
         self._path = self._path.children[tag, names]
         self._n_open[tag] += 1
+        self._first_blocks.append(len(self.blocks))
 
     def _leave(self) -> str:
+        if span := range(self._first_blocks.pop(), len(self.blocks)):
+            self._path.spans.append(span)
         tag, self._path = self._path.tag, self._path.parent
         self._n_open[tag] -= 1
         self._in_link = False
@@ -130,14 +148,14 @@ class _BlockParser(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(self._path, text, self._n_link_chars))
-        self._parts, self._n_link_chars = [], 0
+        self._parts, self._n_link_chars, self._after_break = [], 0, False
 
 
 def _names(attributes: dict[str, str]) -> frozenset[str]:
     if not attributes:
         return frozenset()
     stated = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    names = frozenset(part.lower() for part in _NAME_PART.findall(stated))
+    names = frozenset(part.lower() for part in _NAME_PART.findall(_STATE_NAME.sub("", stated)))
     return names | {HIDDEN} if _is_hidden(attributes) else names
 
 

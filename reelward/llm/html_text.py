@@ -6,14 +6,17 @@ score. Smoothing adds to that the score of a strong path nearby, which saves hea
 tables within the article. The paths above a share of the best score are the content.
 
 Ratios cannot tell a long advert or comment from a short article, so what the markup says about an
-element weighs on the paths through it.
+element weighs on the paths through it, and so does the shape of a thread of posts. Where elements
+without names share the best path, each is rated by its own part of that path.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +33,11 @@ _SURROUNDING_NAMES = frozenset(
     "sidebar social sponsor sponsored subscribe widget".split()
 )
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？،؛؟।]")
+# What a line that signs a post has, unless it has a link: a date or a count, or a closing colon.
+_BYLINE_SIGN = re.compile(r"\d|:$")
+_MAX_BYLINE_CHARS = 60
+# An element with a first-level heading and less text than this may be just the site's title.
+_MIN_WRAPPER_CHARS = 200
 
 
 @dataclass(frozen=True)
@@ -42,6 +50,8 @@ class Selection:
     decay_within_article: float = 0.7
     # For a path outside the page's article or main element, if that holds any text.
     outside_article: float = 0.1
+    # For a path through repeated elements that are each signed like a reader's post.
+    in_thread: float = 0.05
 
 
 def extract_main_text(pages: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -64,7 +74,7 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
     on_path = defaultdict(list)
     for block in blocks:
         on_path[block.path].append(block)
-    weights = _markup_weights(paths, on_path, selection)
+    weights = _markup_weights(blocks, paths, selection)
     fused = {path: weights[path] * _fuse(own) for path, own in on_path.items()}
     needed = selection.threshold * max(fused.values(), default=0)
     strong = {path: score for path, score in fused.items() if score >= needed}
@@ -78,13 +88,21 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
         reach = selection.decay ** -((path.tag in HEADINGS) + (path.tag == "h1"))
         return fused[path] + weights[path] * plain_share * reach * nearby[path] >= needed > 0
 
-    content = set(filter(is_content, on_path))
-    return "\n\n".join(block.text for block in blocks if block.path in content)
+    if not (content := set(filter(is_content, on_path))):
+        return ""
+    best = max(fused, key=fused.get)
+    strays = _strays(blocks, best, selection.threshold)
+    start = next(n for n, block in enumerate(blocks) if block.path is best and n not in strays)
+    chosen = [n for n, block in enumerate(blocks) if block.path in content]
+    # Of several first-level headings above the text, the last is the article's own.
+    titles = [n for n in chosen if n < start and blocks[n].path.tag == "h1"]
+    strays = strays.union(titles[:-1]).difference(titles[-1:])
+    return "\n\n".join(blocks[n].text for n in chosen if n not in strays)
 
 
 def _fuse(blocks: list[Block]) -> float:
     """The geometric mean of a path's text length and punctuation, in total and per block."""
-    n_chars = sum(len(block.text) - block.n_link_chars for block in blocks)
+    n_chars = sum(block.n_plain_chars for block in blocks)
     n_marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
     text_ratio, punctuation_ratio = n_chars / len(blocks), n_marks / len(blocks)
     return (n_chars * text_ratio * n_marks * punctuation_ratio) ** 0.25
@@ -109,31 +127,86 @@ def _smooth(
     return smoothed
 
 
+def _strays(blocks: list[Block], best: TagPath, threshold: float) -> set[int]:
+    """The blocks of weak elements that lie on the best path only because they have no name."""
+    ancestors = [best]
+    while ancestors[-1].parent:
+        ancestors.append(ancestors[-1].parent)
+    if any(path.tag in ("article", "main") for path in ancestors):
+        return set()
+    places = [n for n, block in enumerate(blocks) if block.path is best]
+
+    def inside(span: range) -> list[Block]:
+        own = places[bisect_left(places, span.start) : bisect_left(places, span.stop)]
+        return [blocks[n] for n in own]
+
+    for path in ancestors:
+        if path.tag not in ("div", "td") or path.names or len(path.spans) < 2:
+            continue
+        parts = list(map(inside, path.spans))
+        # Elements of one block each are the paragraphs themselves, however short.
+        if max(map(len, parts)) > 1:
+            scores = [_fuse(part) if part else 0.0 for part in parts]
+            needed = threshold * max(scores)
+            return {n for span, score in zip(path.spans, scores) if score < needed for n in span}
+    return set()
+
+
 def _markup_weights(
-    paths: list[TagPath], on_path: dict[TagPath, list[Block]], selection: Selection
+    blocks: list[Block], paths: list[TagPath], selection: Selection
 ) -> dict[TagPath, float]:
     """How far the elements on each path with text allow it to be content, from 0 to 1."""
-    # A wrapper around the whole page may well be a form, or be named "with-sidebar".
-    wrappers = set()
-    for path in reversed(paths):
-        if path.tag in ("main", "h1") or path in wrappers:
-            wrappers.update([path, path.parent])
-
-    surrounding, in_article = set(), set()
+    wrappers = _wrappers(blocks, paths)
+    surrounding, in_article, in_thread = set(), set(), set()
     for path in paths:
         if path.parent in in_article or path.tag in ("article", "main"):
             in_article.add(path)
+        elif path.parent in in_thread or _is_thread(blocks, path):
+            in_thread.add(path)
         if path.parent in surrounding or _surrounds(path, path in in_article, path in wrappers):
             surrounding.add(path)
 
-    has_article = any(path in in_article and path not in surrounding for path in on_path)
-    elsewhere = selection.outside_article if has_article else 1.0
-    return {
-        path: 0.0 if path in surrounding else 1.0 if path in in_article else elsewhere
-        for path in on_path
+    with_text = {block.path for block in blocks}
+    elsewhere = selection.outside_article if (with_text & in_article) - surrounding else 1.0
+    return (
+        dict.fromkeys(with_text, elsewhere)
+        | dict.fromkeys(in_thread, elsewhere * selection.in_thread)
+        | dict.fromkeys(in_article, 1.0)
+        | dict.fromkeys(surrounding, 0.0)
+    )
+
+
+def _wrappers(blocks: list[Block], paths: list[TagPath]) -> set[TagPath]:
+    """The paths around the article itself, which may well be a form or be named "sidebar-left"."""
+    around_main, around_title = set(), set()
+    for path in reversed(paths):
+        for tag, around in (("main", around_main), ("h1", around_title)):
+            if path.tag == tag or path in around:
+                around.update([path, path.parent or path])
+    n_before = [0, *accumulate(block.n_plain_chars for block in blocks)]
+    needed = min(_MIN_WRAPPER_CHARS, n_before[-1] / 2)
+    return around_main | {
+        path
+        for path in around_title
+        if path.tag == "article"
+        or any(n_before[span.stop] - n_before[span.start] >= needed for span in path.spans)
     }
 
 
+def _is_thread(blocks: list[Block], path: TagPath) -> bool:
+    """Whether a path has several elements that all open, or all close, with a line that signs."""
+    if path.tag not in ("div", "li") or len(path.spans) < 2 or min(map(len, path.spans)) < 2:
+        return False
+    ends = ([blocks[span[end]] for span in path.spans] for end in (0, -1))
+    return any(all(line.path is own[0].path and _is_byline(line) for line in own) for own in ends)
+
+
+def _is_byline(block: Block) -> bool:
+    is_label = len(block.text) <= _MAX_BYLINE_CHARS and not block.text.endswith((".", "!", "?"))
+    is_signed = block.n_link_chars > 0 or bool(_BYLINE_SIGN.search(block.text))
+    return is_label and is_signed and block.path.tag not in HEADINGS
+
+
 def _surrounds(path: TagPath, in_article: bool, is_wrapper: bool) -> bool:
     """Whether the last element of a path is marked as no part of an article."""
     if HIDDEN in path.names or (path.tag == "header" and not in_article):
