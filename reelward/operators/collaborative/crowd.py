@@ -67,6 +67,14 @@ class Crowd:
         kernel = partial(dense.related_in_tile, measures=measures, min_support=min_support)
         return self._against_all(self.own(self.ratings), kernel, pair_schema(measures))
 
+    def most_similar(self, setting: Setting, k: int) -> DataFrame:
+        """Each entity with its ``k`` best related ``other`` entities."""
+        measures, min_support = [setting.measure], setting.min_support
+        kernel = partial(dense.related_in_tile, measures=measures, min_support=min_support, k=k)
+        found = self._against_all(self.own(self.ratings), kernel, pair_schema(measures))
+        order = best_first(setting.measure, "other")
+        return top_k_per_group(found, ["entity"], order, k).drop("rank_no")
+
     def neighbors(self, targets: DataFrame, settings: Sequence[Setting], k: int) -> DataFrame:
         """Per ``setting``, the ``k`` best related raters for each of the crowd's targets."""
         kernel = partial(dense.neighbors_in_tile, settings=settings, k=k)

@@ -1,20 +1,28 @@
-"""About the most similar entities of each entity, with a bounded number of comparisons for each.
+"""About the most similar entities of each entity, with a recall that is measured on every run.
 
 Entities outside the crowd get their exact lists. One of the crowd is compared with those that it
-meets in small contexts, and with those in its bucket in each of a few random orders of the crowd.
+meets in small contexts, and with those in its bucket in each of some random orders of the crowd.
 The orders come from the signs of random projections of the ratings in large contexts, which keep
 entities of like mind together (Charikar, STOC 2002). All scores are exact.
+
+A fixed number of orders finds less and less of a growing crowd's best. So a sample of the crowd
+gets its exact lists too, and the orders are doubled until the sample shows ``MIN_RECALL``. Where
+that would cost more than comparing everyone, the whole crowd gets its exact lists.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelward.functions.columns import expressions
+from reelward.functions.numbers import score_key
 from reelward.operators.collaborative.blocks import Limits
 from reelward.operators.collaborative.crowd import Crowd
 from reelward.operators.collaborative.kernels.dense import related_in_tile
@@ -24,9 +32,18 @@ from reelward.operators.ranking import best_first, running_total, top_k_per_grou
 from reelward.operators.reshaping import stack
 from reelward.sources.workspace import materialize
 
+# The share of the exact lists' entries for which an entry as good as the list's last must be found.
+MIN_RECALL = 0.8
+# The orders that a search starts with.
 N_ORDERS = 6
 BUCKET_ENTITIES = 2_048
 _N_PROJECTIONS = 24
+_SAMPLE_ENTITIES = 2_000
+# The most that one look at the sample risks passing lists whose recall is too low.
+_RISK = 1e-4
+# A comparison in a bucket counts as this many in a tile, since each order shuffles the ratings.
+_BUCKET_COST = 4
+_log = logging.getLogger(__name__)
 
 
 def most_similar(
@@ -39,16 +56,56 @@ def most_similar(
     """Up to ``k`` related ``other`` entities per entity, with ``n_shared``, measure and rank."""
     relations = Relations(ratings, [setting.measure], setting.min_support, limits)
     found = relations.pairs(k=k)
-    if crowd := relations.crowd:
-        contexts = ratings.groupBy("context").agg(*expressions("count(*) n", "avg(rating) mean"))
-        large = materialize(contexts.where(f"n > {limits.list_length}"))
-        close = _scored(relations.crowd_candidates(large, k), ratings, setting.measure)
-        alike = _within_buckets(buckets(crowd, large, bucket_entities), crowd, setting, k)
-        found = stack([found, close, alike]).dropDuplicates(["entity", "other"])
+    if relations.crowd:
+        found = stack([found, _crowd_lists(relations, setting, k, bucket_entities)])
     return top_k_per_group(found, ["entity"], best_first(setting.measure, "other"), k)
 
 
-def buckets(crowd: Crowd, large: DataFrame, bucket_entities: int) -> DataFrame:
+def _crowd_lists(relations: Relations, setting: Setting, k: int, bucket_entities: int) -> DataFrame:
+    """The crowd's lists: from as many orders as ``MIN_RECALL`` takes, or else exact."""
+    crowd, ratings, measure = relations.crowd, relations.crowd.ratings, setting.measure
+    if crowd.entities.count() <= _SAMPLE_ENTITIES:
+        return crowd.most_similar(setting, k)
+    drawn = crowd.entities.orderBy(F.xxhash64("entity"), "entity").limit(_SAMPLE_ENTITIES)
+    exact = materialize(replace(crowd, entities=materialize(drawn)).most_similar(setting, k))
+    contexts = ratings.groupBy("context").agg(*expressions("count(*) n", "avg(rating) mean"))
+    large = materialize(contexts.where(f"n > {crowd.limits.list_length}"))
+    found = _scored(relations.crowd_candidates(large, k), ratings, measure)
+    n_entities, first, last = ratings.select("entity").distinct().count(), 1, N_ORDERS
+    while True:
+        placed = buckets(crowd, large, bucket_entities, first, last)
+        met = stack([found, _within_buckets(placed, crowd, setting, k)])
+        distinct = met.dropDuplicates(["entity", "other"])
+        best = top_k_per_group(distinct, ["entity"], best_first(measure, "other"), k)
+        found = materialize(best.drop("rank_no"))
+        n_hits, n_wanted = _count_hits(found, exact, measure), exact.count()
+        _log.info("%d orders find %d of the sample's %d best", last, n_hits, n_wanted)
+        if _shows_recall(n_hits, n_wanted, k):
+            return found
+        first, last = last + 1, 2 * last
+        if last * bucket_entities * _BUCKET_COST > n_entities:
+            _log.info("%d orders would cost more than exact lists; making those", last)
+            return crowd.most_similar(setting, k)
+
+
+def _count_hits(found: DataFrame, exact: DataFrame, measure: str) -> int:
+    """How many found pairs score at least as the last entry of their entity's ``exact`` list."""
+    lowest = exact.groupBy("entity").agg(F.min(score_key(measure)).alias("lowest"))
+    return found.join(lowest, "entity").where(score_key(measure) >= F.col("lowest")).count()
+
+
+def _shows_recall(n_hits: int, n_wanted: int, k: int) -> bool:
+    """Whether the sample's hits exceed ``MIN_RECALL`` by more than its luck could explain.
+
+    Each entity's part in that surplus lies in a range of width ``k`` (Hoeffding's inequality).
+    """
+    luck = k * math.sqrt(_SAMPLE_ENTITIES * math.log(1 / _RISK) / 2)
+    return n_hits - MIN_RECALL * n_wanted >= luck
+
+
+def buckets(
+    crowd: Crowd, large: DataFrame, bucket_entities: int, first: int = 1, last: int = N_ORDERS
+) -> DataFrame:
     """Each entity's ``bucket`` in each ``order_no``, by how it rates the ``large`` contexts."""
 
     def side(number: int) -> str:
@@ -59,7 +116,7 @@ def buckets(crowd: Crowd, large: DataFrame, bucket_entities: int) -> DataFrame:
     sides = f"array({', '.join(map(side, range(_N_PROJECTIONS)))}) AS sides"
     placed = (
         own.join(large, "context")
-        .withColumn("order_no", F.explode(F.sequence(F.lit(1), F.lit(N_ORDERS))))
+        .withColumn("order_no", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .groupBy("order_no", "entity")
         .agg(*expressions(sides, "bit_xor(xxhash64(context, rating)) AS taste"))
         .join(own.groupBy("entity").count(), "entity")

@@ -70,6 +70,25 @@ def test_approximate_lists_have_true_scores_and_most_of_the_best(spark, n_hits,
     assert n_right > 0.9 * 40 * len(ranked)
 
 
+@pytest.mark.parametrize(
+    ("n_hits", "bucket_entities", "is_exact"), [(5, 16, False), (20, 64, True), (50, 64, True)]
+)
+def test_recall_holds_in_a_crowd_of_many_buckets(spark, n_hits, bucket_entities, is_exact):
+    stars = made_up_stars(4_000, n_hits, hit_share=1)
+    limits = Limits(list_length=500, tile_rows=50_000)
+    found = most_similar(stored(spark, stars), Setting("msd", 5), 20, limits, bucket_entities)
+    ranked = {user: ranked_others(stars, user, 5) for user in range(0, len(stars), 20)}
+    best = {user: list(others)[:20] for user, others in ranked.items()}
+    last = {user: ranked[user][others[-1]][1] for user, others in best.items()}
+    n_right = n_in_place = 0
+    for user, other, n_shared, msd, rank_no in found.where("entity % 20 = 0").collect():
+        assert (n_shared, msd) == pytest.approx(ranked[user].pop(other))
+        n_right += msd > last[user] - 1e-9
+        n_in_place += other == best[user][rank_no - 1]
+    assert n_right >= 0.8 * 20 * len(ranked)
+    assert (n_in_place == 20 * len(ranked)) == is_exact
+
+
 @pytest.mark.parametrize("n_users", [1_000, 4_000])
 def test_the_comparisons_per_user_do_not_grow_with_the_crowd(spark, n_users):
     ratings = stored(spark, made_up_stars(n_users, 5, hit_share=1))
