@@ -24,18 +24,21 @@ from reelward.sources.workspace import materialize
 _MATCHES = "query_id long, vec_id long, score long"
 _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 4_096
-_NO_SCORE = np.iinfo(np.int64).min
+# A score beyond 64 bits is held at the nearer of these two.
+_NO_SCORE, _TOO_HIGH = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def quantized(vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, or null for a vector that cannot be scored.
+    """``floor(scale * x)`` of each component, or null if any of them is null or not finite.
 
-    That is one with a null or non-finite component, or so long that scores could leave 64 bits.
+    The results are doubles, which hold them exactly even where they exceed 64 bits.
     """
-    scaled = F.transform(vector, lambda value: value.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
-    floored = F.transform(scaled, lambda value: F.floor(value))
-    return F.when(all_finite(vector) & (squared_length < 2.0**62), floored)
+
+    def floored(value: Column) -> Column:
+        scaled = value.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.when(all_finite(vector), F.transform(vector, floored))
 
 
 def top_inner_products(
@@ -54,14 +57,18 @@ def top_inner_products(
     Rows with a null id or vector take no part. A short vector counts as filled up with zeros. An
     id that is on several rows asks once, with its smallest vector, and is listed once, with its
     best score. Other columns are ignored.
+
+    Vectors may be of any length, and may hold their integers as doubles. The search fails only if
+    a score that belongs in a list reaches the ends of 64 bits.
     """
     queries = materialize(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     n_blocks = share_count(candidates, candidates.count(), block_candidates)
     n_batches = max(math.ceil(queries.count() / block_queries), 1)
 
     def dealt(rows: DataFrame, own: str, n_own: int, across: str, n_across: int) -> DataFrame:
+        kind = "array<double>" if ("vector", "array<double>") in rows.dtypes else "array<long>"
         return (
-            rows.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
+            rows.selectExpr("bigint(vec_id) AS vec_id", f"cast(vector AS {kind}) AS vector")
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own))
             .withColumn(across, each_below(F.lit(n_across)))
             .repartition(min(n_blocks * n_batches, MAX_TASKS), "block", "batch")
@@ -77,7 +84,10 @@ def top_inner_products(
         .applyInArrow(lambda asked, offered: search(asked, offered), _MATCHES)
     )
     best = top_k_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
+    problem = F.format_string("the score of vectors %d and %d leaves 64 bits", "query_id", "vec_id")
+    fits = F.col("score").between(_NO_SCORE + 1, _TOO_HIGH - 1)
+    score = F.when(fits, F.col("score")).otherwise(F.raise_error(problem)).alias("score")
+    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", score)
 
 
 class SortedLists:
@@ -128,12 +138,16 @@ class SortedLists:
         highs = self._vectors[self._ascending[-depth], dimensions]
         lows = self._vectors[self._ascending[depth - 1], dimensions]
         terms = queries * np.where(queries >= 0, highs, lows).astype(np.float64)
-        return terms.sum(axis=1) + 1e-12 * np.abs(terms).sum(axis=1)
+        return np.maximum(terms.sum(axis=1) + 1e-12 * np.abs(terms).sum(axis=1), _NO_SCORE)
 
 
 def _search_block(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    queries = matrix_of(asked["vector"].combine_chunks(), np.int64, width=1)
-    vectors = matrix_of(offered["vector"].combine_chunks(), np.int64, queries.shape[1])
+    def matrix(rows: pa.Table, width: int) -> np.ndarray:
+        column = rows["vector"].combine_chunks()
+        return matrix_of(column, column.type.value_type.to_pandas_dtype(), width)
+
+    queries = matrix(asked, 1)
+    vectors = matrix(offered, queries.shape[1])
     lists = SortedLists(offered["vec_id"].to_numpy(), vectors[:, : queries.shape[1]])
     query_ids, matches = asked["vec_id"].to_numpy(), [np.empty((3, 0), np.int64)]
     for start in range(0, len(asked), _QUERIES_AT_ONCE):
@@ -147,16 +161,28 @@ def _best_per_query(
     askers: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
 ) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
     """The matches with each query's best ``k`` distinct ids, and their places from 0."""
-    order = np.lexsort((-scores, ids, askers))
+    # Unlike negation, inversion also reverses the order at the lowest integer.
+    order = np.lexsort((~scores, ids, askers))
     order = order[(np.diff(askers[order], prepend=-1) != 0) | (np.diff(ids[order], prepend=0) != 0)]
-    order = order[np.lexsort((-scores[order], askers[order]))]
+    order = order[np.lexsort((~scores[order], askers[order]))]
     places = np.arange(len(order)) - np.searchsorted(askers[order], askers[order])
     kept = order[places < k]
     return (askers[kept], ids[kept], scores[kept]), places[places < k]
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact integer products, through the faster doubles while no sum can exceed 53 bits."""
-    if int(np.abs(queries).sum(axis=1).max()) * int(np.abs(vectors).max()) < 1 << 53:
-        return (queries.astype(np.float64) @ vectors.T.astype(np.float64)).astype(np.int64)
-    return queries @ vectors.T
+    """Exact integer products, held at the ends of 64 bits.
+
+    They go through the faster doubles while no sum can exceed 53 bits, and through Python's
+    integers for the pairs whose sums could overflow.
+    """
+    asked, offered = np.asarray(queries, np.float64), np.asarray(vectors, np.float64).T
+    if np.abs(asked).sum(axis=1).max() * np.abs(offered).max() < 2.0**53:
+        return (asked @ offered).astype(np.int64)
+    with np.errstate(invalid="ignore"):
+        scores = queries.astype(np.int64) @ vectors.T.astype(np.int64)
+    is_large, whole = np.abs(asked) @ np.abs(offered) >= 2.0**62, np.frompyfunc(int, 1, 1)
+    for asker in np.flatnonzero(is_large.any(axis=1)):
+        exact = whole(vectors[is_large[asker]]) @ whole(queries[asker])
+        scores[asker, is_large[asker]] = np.clip(exact, _NO_SCORE, _TOO_HIGH)
+    return scores

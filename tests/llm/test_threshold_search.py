@@ -59,4 +59,26 @@ def test_odd_rows(spark):
     ]
     assert rows_of(top_inner_products(odd, odd.limit(0), 5)) == []
     assert rows_of(top_inner_products(odd.limit(0), odd, 5)) == []
-    assert spark.sql("SELECT array(1e30F) AS x").select(quantized("x", 256)).first()[0] is None
+    huge = spark.sql("SELECT array(1e30F) AS x").select(quantized("x", 256))
+    assert huge.first()[0] == [256 * int(np.float32(1e30))]
+
+
+def test_very_long_vectors_ask_and_are_found(spark, tmp_path):
+    rows = [(0, [0.5, 0.25]), (1, [1e7, 0.0]), (2, [-0.3, 0.9]), (50, [1.0, 3e12])]
+    table = small_table(spark, rows, "vec_id long, embedding array<float>").toArrow()
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    expected = stated(sql.NEAREST_VECTORS, embeddings=table)
+    assert_same(queries.nearest_vectors(spark, str(tmp_path)), expected)
+
+
+def test_only_a_listed_score_beyond_64_bits_fails(spark):
+    def best(candidates, k):
+        rows = enumerate([[3.0, 3.0, 1.0], *candidates])
+        table = small_table(spark, rows, "vec_id long, vector array<double>")
+        return rows_of(top_inner_products(table.where("vec_id = 0"), table, k))
+
+    cancelling, too_low, too_high = [1e30, -1e30, 7.0], [-1e30], [2.0**62]
+    assert best([cancelling, too_low], 1) == [(0, 1, 1, 7)]
+    for beyond, k in ((too_low, 2), (too_high, 1)):
+        with pytest.raises(Exception, match="vectors 0 and 2 leaves 64 bits"):
+            best([cancelling, beyond], k)
