@@ -186,6 +186,13 @@ def test_trees_are_the_same_wherever_nodes_are_split(spark, continuous, tmp_path
     assert mostly_by_sums.weights() == pytest.approx(mostly_in_tasks.weights(), rel=1e-9)
 
 
+def test_a_single_tree_beside_a_forest_is_finished_by_several_tasks(continuous):
+    tree, forest = (Trial(each, continuous.features) for each in (SINGLE_TREE, Forest(30)))
+    alone, beside = grow_trees(continuous, {0: tree}), grow_trees(continuous, {0: tree, 1: forest})
+    assert beside.subtrees.where("trial = 0").count() >= 2
+    assert np.array_equal(predictions(alone, continuous), predictions(beside, continuous))
+
+
 def test_a_forest_learns_the_signal_whatever_the_layout_or_the_held_out_targets(data):
     _, y, fold = arrays(data)
     trials = [Trial(Forest(12, max_features=3), data.features, held_out=1)]
