@@ -2,8 +2,9 @@
 
 An entity reads the raters of every context that it rated, or the ratings of every entity related
 to it. As a join, that is dozens of rows per rating to shuffle and aggregate. Here each list is
-packed into one row of arrays and sent once to every block of entities that reads it, and only
-what a block makes of its lists returns to Spark.
+compressed and sent once to every block of entities that reads it, and only what a block makes of
+its lists returns to Spark. To keep the copies few, blocks are large, and entities whose longest
+list is the same share a block, as they tend to share other lists too.
 
 A block's work is bounded. An entity that would exceed the bound, or that reads a list too long
 for one row, is *heavy*. Heavy entities are left to the caller, for tiles or joins.
@@ -11,17 +12,20 @@ for one row, is *heavy*. Heavy entities are left to the caller, for tiles or joi
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelward.operators.joins import MAX_TASKS, cogroup, share_count, side_sizes
+from reelward.functions.columns import expressions
+from reelward.operators.collaborative.kernels import shipping
+from reelward.operators.joins import side_sizes, task_count
 from reelward.sources.workspace import materialize
 
-Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+# Entities are kept together only in groups of up to this share of a block, so blocks stay even.
+_GROUP_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -32,17 +36,19 @@ class Limits:
         list_length: The most entries in a list.
         list_readers: The most entities that read one list.
         entity_work: The most entries that one entity of a block reads.
-        block_work: About how many entries a whole block reads.
+        block_work: About how many entries a block reads in one step.
         few_entities: Up to this many heavy entities are handled by joins, and more in tiles.
         tile_rows: About how many ratings each side of a tile has.
+        block_values: About how many numbers, over all fields of its entries, a whole block reads.
     """
 
     list_length: int = 5_000
     list_readers: int = 50_000
     entity_work: int = 500_000
-    block_work: int = 2_000_000
+    block_work: int = 500_000
     few_entities: int = 100
     tile_rows: int = 1_000_000
+    block_values: int = 160_000_000
 
 
 class Blocks:
@@ -50,11 +56,13 @@ class Blocks:
 
     ``reads`` has a row with ``entity`` and ``key`` for every list that an entity reads; a row with
     a null key reads nothing but reaches the block too. ``entries`` has a row with ``key`` for
-    every entry of a list. Both are read more than once and should be cheap to read.
+    every entry of a list. Both are read more than once and should be cheap to read. Their columns
+    hold numbers, and an entry's whole numbers are never null.
     """
 
     def __init__(self, reads: DataFrame, entries: DataFrame, key: str, limits: Limits) -> None:
         self._reads, self._entries, self._key = reads, entries, key
+        self._step_work = limits.block_work
         self.heavy_reads: DataFrame | None = None
         lists = side_sizes(reads, entries, key).selectExpr(
             key,
@@ -67,37 +75,68 @@ class Blocks:
             "zeroifnull(sum(double(length) * n_readers) FILTER (WHERE NOT is_oversized))",
             "count_if(is_oversized)",
         ).first()
-        self._n_blocks = share_count(reads, work, limits.block_work)
+        self._fields = [name for name in entries.columns if name != key]
+        self._n_blocks = task_count(reads, work * len(self._fields), limits.block_values)
         if n_oversized or n_entries > limits.entity_work:
-            self._set_heavy_aside(materialize(lists), n_oversized > 0, limits.entity_work)
-
-    def run(self, kernel: Kernel, schema: str) -> DataFrame:
-        """Call the kernel per block, on its reads and on one row of arrays per list it reads."""
-        key = self._key
-        fields = [name for name in self._entries.columns if name != key]
-        block = f"int(pmod(xxhash64(entity), {self._n_blocks})) AS block"
-        reads = self._reads.selectExpr("*", block)
+            group_work = max(_GROUP_SHARE * work / self._n_blocks, 1)
+            self._place(materialize(lists), n_oversized > 0, limits.entity_work, group_work)
+        else:
+            self._reads = reads.selectExpr("*", self._block_of("entity"))
+
+    def run(self, kernel: shipping.Kernel, schema: str) -> DataFrame:
+        """Call the kernel on the reads of some entities at a time, and a row of arrays per list."""
+        key, fields, reads = self._key, self._fields, self._reads
         lists = (
             self._entries.selectExpr(key, f"struct({', '.join(fields)}) AS entry", "NULL AS block")
             .union(reads.selectExpr(key, "NULL", "block").dropna(subset=key))
             .groupBy(key)
             .agg(F.expr("collect_list(entry) AS list"), F.expr("collect_set(block) AS blocks"))
             .selectExpr(key, *[f"list.{name}" for name in fields], "blocks")
-            .selectExpr(key, *fields, "explode(blocks) AS block")
+            .where("size(blocks) > 0")
+        )
+        run_block = partial(
+            shipping.run_block,
+            kernel=kernel,
+            of_reads=to_arrow_schema(reads.drop("block").schema),
+            of_lists=to_arrow_schema(lists.drop("blocks").schema),
+            step_work=self._step_work,
+        )
+        return (
+            reads.mapInArrow(shipping.send_reads, shipping.PARCELS)
+            .union(lists.mapInArrow(shipping.send_lists, shipping.PARCELS))
+            .repartitionById(self._n_blocks, "block")
+            .mapInArrow(run_block, schema)
         )
-        n_tasks = min(self._n_blocks, MAX_TASKS)
-        by_block = [rows.repartitionById(n_tasks, "block") for rows in (reads, lists)]
-        return cogroup(*by_block, ["block"], kernel, schema)
 
-    def _set_heavy_aside(self, lists: DataFrame, has_oversized: bool, entity_work: int) -> None:
-        heavy = materialize(
+    def _block_of(self, group: str) -> str:
+        return f"int(pmod(xxhash64({group}), {self._n_blocks})) AS block"
+
+    def _place(
+        self, lists: DataFrame, has_oversized: bool, entity_work: int, group_work: float
+    ) -> None:
+        """Set the heavy entities aside, and give the reads of all others their ``block``."""
+        sums = expressions(
+            f"bool_or(is_oversized) OR sum(length) > {entity_work} AS is_heavy",
+            "double(sum(length)) AS work",
+            f"max_by({self._key}, turn) AS longest",
+            "max_by(n_readers, turn) AS n_readers",
+        )
+        part = f"pmod(xxhash64(entity), 1 + floor(n_readers * work / {group_work}))"
+        entities = materialize(
             self._reads.join(lists, self._key)
+            .withColumn("turn", F.expr(f"shiftleft(length, 32) + hash({self._key})"))
             .groupBy("entity")
-            .agg(F.expr(f"bool_or(is_oversized) OR sum(length) > {entity_work} AS is_heavy"))
-            .where("is_heavy")
+            .agg(*sums)
+            .selectExpr("entity", "is_heavy", self._block_of(f"longest, {part}"))
         )
+        heavy, reads = materialize(entities.where("is_heavy").select("entity")), self._reads
         if has_oversized:
-            self._entries = self._entries.join(lists.where("is_oversized"), self._key, "left_anti")
+            oversized = materialize(lists.where("is_oversized").select(self._key))
+            self._entries = self._entries.join(oversized, self._key, "left_anti")
         if not heavy.isEmpty():
-            self.heavy_reads = materialize(self._reads.join(heavy, "entity", "left_semi"))
-            self._reads = self._reads.join(heavy, "entity", "left_anti")
+            self.heavy_reads = materialize(reads.join(heavy, "entity", "left_semi"))
+            reads = reads.join(heavy, "entity", "left_anti")
+        # An entity that reads no list has no row yet, and can go anywhere.
+        anywhere = F.pmod(F.hash("entity"), F.lit(self._n_blocks))
+        placed = reads.join(entities.drop("is_heavy"), "entity", "left")
+        self._reads = materialize(placed.withColumn("block", F.coalesce("block", anywhere)))

@@ -38,10 +38,16 @@ def codes(ids: np.ndarray) -> np.ndarray:
 
 def group_by(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The group of each row, numbered in order of key, and one row of each group."""
-    distinct, group = np.unique(keys, return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[group] = np.arange(len(keys))
-    return group, example
+    n_bits = len(keys).bit_length()
+    if np.abs(keys).max(initial=0) >> (63 - n_bits):
+        order = np.argsort(keys)
+    else:
+        # Sorting values that end in their row's position is several times as fast as an argsort.
+        order = np.sort(keys << n_bits | np.arange(len(keys))) & ((1 << n_bits) - 1)
+    is_first = np.diff(keys[order], prepend=keys[order[:1]] - 1) != 0
+    group = np.empty(len(keys), np.int64)
+    group[order] = np.cumsum(is_first) - 1
+    return group, order[is_first]
 
 
 def union(parts: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
