@@ -1,15 +1,18 @@
 """Matrix factorisation, whose cost grows with the ratings and not with pairs of raters.
 
-Alternating least squares (Zhou et al., AAIM 2008) solves a small system for each id. Its terms are
-plain sums over that id's ratings, which every task adds up before the shuffle. So a hit movie or a
-shared account costs no task more than any other ratings do, whereas MLlib keeps all ratings of an
-id in one block.
+Alternating least squares (Zhou et al., AAIM 2008) solves a small system for each id. The ratings
+stay in blocks of ids, and a pass sends each vector of the other side once to each block that needs
+it. A hit movie or a shared account that is too large for a block has its terms summed by all tasks,
+whereas MLlib keeps all ratings of an id in one block.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +21,16 @@ from reelward.functions.numbers import SEED
 from reelward.functions.vectors import dot
 from reelward.operators.collaborative import TARGET
 from reelward.operators.collaborative.baselines import Biases
+from reelward.operators.collaborative.kernels import arrays, shipping
 from reelward.operators.collaborative.knn import on_scale
+from reelward.operators.joins import cogroup, hot_keys, task_count
 from reelward.sources.workspace import Scratch
 
+_BLOCK_RATINGS = 4_000_000
+_STEP_VALUES = 200_000
+_READS = pa.schema({"entity": pa.int64(), "other": pa.int64(), "rating": pa.float64()})
+_FACTORS = pa.schema({"other": pa.int64(), "factors": pa.list_(pa.float64())})
+
 
 class FactorModel:
     """Biases plus hidden factors, which alternating least squares fits to what the biases leave."""
@@ -35,12 +45,15 @@ class FactorModel:
         with Scratch(ratings.sparkSession) as scratch:
             explained = self._biases.with_baseline(ratings)
             residuals = scratch.hold(explained.selectExpr(*TARGET, "rating - baseline AS rating"))
+            halves = [_Half(residuals, *sides, scratch) for sides in (TARGET, TARGET[::-1])]
             for done in range(1, n_passes + 1):
                 store = scratch.result if done == n_passes else scratch.hold
-                for side, other in (TARGET, TARGET[::-1]):
-                    fitted = store(_solve(residuals.join(known, other), side, rank, penalty))
+                for side, half in zip(TARGET, halves, strict=True):
+                    fitted = store(half.solve(known, rank, penalty))
                     scratch.release(known)
                     self._factors[side] = known = fitted
+            for half in halves:
+                half.blocks.unpersist()
 
     def predict(self, targets: DataFrame) -> DataFrame:
         """Add ``is_cold`` (a side was not in training) and ``estimate``, then the mean rating."""
@@ -53,19 +66,70 @@ class FactorModel:
         return joined.select(*targets.columns, is_cold.alias("is_cold"), estimate.alias("estimate"))
 
 
-def _solve(rows: DataFrame, side: str, rank: int, penalty: float) -> DataFrame:
-    """Each id's ``factors``, given those of the other side, with a penalty per rating."""
-    lower = np.tril_indices(rank)
-    sums = [f"avg(factors[{i}] * factors[{j}])" for i, j in zip(*lower)]
+class _Half:
+    """The ratings laid out for fitting one side: in ``blocks``, except those of hot ids."""
+
+    def __init__(self, ratings: DataFrame, side: str, other: str, scratch: Scratch) -> None:
+        rows = ratings.selectExpr(f"{side} AS entity", f"{other} AS other", "rating")
+        n_rows = rows.count()
+        hot = hot_keys(rows, "entity", n_rows)
+        self._of_hot = scratch.hold(rows.where(F.col("entity").isin(*hot))) if hot else None
+        self._n_blocks = task_count(rows, n_rows, _BLOCK_RATINGS)
+        block = F.pmod(F.hash("entity"), F.lit(self._n_blocks))
+        placed = rows.where(~F.col("entity").isin(*hot)).withColumn("block", block)
+        readers = F.collect_set("block").alias("blocks")
+        self._readers = scratch.hold(placed.groupBy("other").agg(readers))
+        sent = placed.mapInArrow(shipping.send_reads, shipping.PARCELS)
+        self.blocks = sent.repartitionById(self._n_blocks, "block").persist()
+        self.blocks.count()
+
+    def solve(self, known: DataFrame, rank: int, penalty: float) -> DataFrame:
+        """Each id's ``factors``, given those of the other side, with a penalty per rating."""
+        known, kernel = known.toDF(*_FACTORS.names), partial(_solve_some, penalty=penalty)
+
+        def solve_block(reads: pa.Table, lists: pa.Table) -> pa.Table:
+            received = reads.to_batches() + lists.to_batches()
+            solved = shipping.run_block(received, kernel, _READS, _FACTORS, _STEP_VALUES)
+            return pa.Table.from_batches(solved, _FACTORS)
+
+        sent = (
+            known.join(self._readers, "other")
+            .mapInArrow(shipping.send_lists, shipping.PARCELS)
+            .repartitionById(self._n_blocks, "block")
+        )
+        columns = "other long, factors array<double>"
+        fitted = cogroup(self.blocks, sent, ["block"], solve_block, columns)
+        if self._of_hot is None:
+            return fitted
+        return fitted.union(_solve_by_sums(self._of_hot.join(known, "other"), rank, penalty))
+
+
+def _solve_some(reads: pa.Table, lists: pa.Table, penalty: float) -> pa.Table:
+    """The factors of some ids, all of whose ratings are at hand in order of id."""
+    ids, starts, sizes = np.unique(reads["entity"], return_index=True, return_counts=True)
+    vectors = arrays.entries(lists, "factors").reshape(len(lists), -1)
+    factors = vectors[pc.index_in(reads["other"], lists["other"]).to_numpy()].T.copy()
+    pairs = [(factors[i], factors[j]) for i, j in zip(*np.tril_indices(len(factors)))]
+    pairs += [(each, reads["rating"].to_numpy()) for each in factors]
+    terms = np.array([np.add.reduceat(one * two, starts) / sizes for one, two in pairs])
+    return pa.table([ids, _solutions(terms.T, len(factors), penalty)], schema=_FACTORS)
+
+
+def _solve_by_sums(rows: DataFrame, rank: int, penalty: float) -> DataFrame:
+    sums = [f"avg(factors[{i}] * factors[{j}])" for i, j in zip(*np.tril_indices(rank))]
     sums += [f"avg(factors[{i}] * rating)" for i in range(rank)]
 
     @F.arrow_udf("array<double>")
     def solved(equations: pa.Array) -> pa.Array:
-        terms = equations.flatten().to_numpy().reshape(len(equations), -1)
-        matrices = np.empty((len(terms), rank, rank))
-        matrices[:, lower[0], lower[1]] = matrices[:, lower[1], lower[0]] = terms[:, :-rank]
-        factors = np.linalg.solve(matrices + penalty * np.eye(rank), terms[:, -rank:, None])
-        return pa.FixedSizeListArray.from_arrays(factors.ravel(), rank).cast(pa.list_(pa.float64()))
-
-    equations = rows.groupBy(side).agg(F.expr(f"{array_of(sums, 'double')} AS equations"))
-    return equations.select(side, solved("equations").alias("factors"))
+        return _solutions(equations.flatten().to_numpy().reshape(len(equations), -1), rank, penalty)
+
+    equations = rows.groupBy("entity").agg(F.expr(f"{array_of(sums, 'double')} AS equations"))
+    return equations.select("entity", solved("equations").alias("factors"))
+
+
+def _solutions(terms: np.ndarray, rank: int, penalty: float) -> pa.Array:
+    """Solve a system per line of ``terms``: its lower triangle, and then its right-hand side."""
+    lower, matrices = np.tril_indices(rank), np.empty((len(terms), rank, rank))
+    matrices[:, lower[0], lower[1]] = matrices[:, lower[1], lower[0]] = terms[:, :-rank]
+    factors = np.linalg.solve(matrices + penalty * np.eye(rank), terms[:, -rank:, None])
+    return pa.FixedSizeListArray.from_arrays(factors.ravel(), rank).cast(pa.list_(pa.float64()))
