@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 from reelward.functions.columns import expressions
 from reelward.functions.dates import epoch_date
 from reelward.functions.titles import genre_list
+from reelward.operators.joins import task_count
 from reelward.plans.movies.refresh import GrowingCatalog
 from reelward.plans.movies.training import current_ratings, valid_rating
-from reelward.sources.tables import read_table, stream_table
+from reelward.session import overridden
+from reelward.sources.tables import InputError, read_table, stream_table
 from reelward.sources.workspace import output_folder
 from reelward.streaming.runner import FILES_PER_BATCH, add_stream, catch_up, upsert_stream
 
 # No genre has an empty name, so this one can stand for all of a user's movies.
 _ANY_GENRE = ""
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_RATINGS_PER_TASK = 500_000
+# A viewing takes ten bytes in a shuffle, and then hundreds as the counts of its genres.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
 
 
 def stream_popular_ratings(
@@ -87,8 +93,13 @@ def stream_user_genre_profiles(
         return tagged.groupBy(*keys).agg(F.expr("count(*) AS n_movies"))
 
     folder = output_folder(spark, output_dir)
+    # A stateful stream does not adapt its tasks to its input, so they are counted beforehand.
+    n_tasks = task_count(genres, _n_arrived(spark, input_dir), _RATINGS_PER_TASK)
+    n_partitions = max(n_tasks, int(spark.conf.get(_PARTITIONS)))
+    with overridden(spark, {_PARTITIONS: str(n_partitions), **_SMALL_TASKS}):
+        counts = add_stream(first_views, per_user, keys, folder, "user_genre_profiles")
     return (
-        add_stream(first_views, per_user, keys, folder, "user_genre_profiles")
+        counts.repartition(n_tasks, "user_id")
         .withColumn("n_seen", F.max("n_movies").over(Window.partitionBy("user_id")))
         .where(F.col("genre") != _ANY_GENRE)
         .withColumn("weight", F.col("n_movies") / F.col("n_seen"))
@@ -110,6 +121,14 @@ def _first_views(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _n_arrived(spark: SparkSession, input_dir: str) -> int:
+    """The number of ratings so far. A stream may start before the first file is there."""
+    try:
+        return read_table(spark, input_dir, "ratings").count()
+    except InputError:
+        return 0
+
+
 def _genres(spark: SparkSession, input_dir: str) -> DataFrame:
     movies = read_table(spark, input_dir, "movies")
     return movies.select("movie_id", genre_list(F.col("genres")).alias("genres"))
