@@ -237,3 +237,16 @@ def test_errors_are_measured_on_the_right_rows(data):
         off = np.abs(y[rows] - y[fold != 2].mean())
         expected = rows.sum(), np.sqrt(np.mean(off**2)), off.mean(), np.mean(off / np.abs(y[rows]))
         assert all(each == pytest.approx(expected) for each in errors)
+
+
+def test_forests_that_differ_only_in_size_share_their_first_trees(continuous):
+    trials = dict(enumerate(Trial(Forest(n, 2), continuous.features, 1) for n in (7, 3, 7)))
+    waves = growth._waves(continuous, trials, growth.MAX_NODE_ROWS)
+    assert sum(len(grove.nodes) for wave in waves for grove in wave) == 7
+    among = grow_trees(continuous, trials)
+    for number in (1, 2):
+        alone = grow_trees(continuous, {number: trials[number]})
+        expected = predictions(alone, continuous, number)
+        assert predictions(among, continuous, number) == pytest.approx(expected, abs=1e-12)
+        own = {cell: weight for cell, weight in among.weights().items() if cell[0] == number}
+        assert own == pytest.approx(alone.weights(), rel=1e-9)
