@@ -28,12 +28,19 @@ def send_reads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def send_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``PARCELS`` for rows of a key, an array per field, and the ``blocks`` that read them."""
+    """The ``PARCELS`` for rows of a key, an array per field, and the ``blocks`` that read them.
+
+    If the first field holds whole numbers, a list is sorted by it and only its steps are sent.
+    """
     for lists in parcels.gathered(batches):
         key, *names = lists.drop_columns("blocks").column_names
         keys, lengths = lists[key].to_numpy(), pc.list_value_length(lists[names[0]]).to_numpy()
         starts, keys = np.cumsum(lengths) - lengths, parcels.narrowed(keys)
         fields = {name: parcels.narrowed(arrays.entries(lists, name)) for name in names}
+        if _is_sent_in_steps(lists.schema):
+            order = np.lexsort((fields[names[0]], starts.repeat(lengths)))
+            fields = {name: values[order] for name, values in fields.items()}
+            fields[names[0]] = _steps(fields[names[0]], starts[lengths > 0])
         wanted = pc.list_parent_indices(lists["blocks"]).to_numpy()
         for block, copies in parcels.by_address(arrays.entries(lists, "blocks")):
             own = wanted[copies]
@@ -91,7 +98,10 @@ class _Lists:
         """One row of arrays for each of these lists."""
         lengths = self._lengths[places]
         entries, bounds = _spans(self._starts[places], lengths), np.append(0, np.cumsum(lengths))
-        fields = (parcels.widened(values[entries]) for values in self._fields)
+        fields = [parcels.widened(values[entries]) for values in self._fields]
+        if _is_sent_in_steps(self._schema):
+            climbed = np.append(0, np.cumsum(fields[0]))
+            fields[0] = climbed[1:] - climbed[bounds[:-1]].repeat(lengths)
         lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), values) for values in fields]
         return pa.table([self._keys[places], *lists], self._schema.names).cast(self._schema)
 
@@ -106,6 +116,17 @@ def _reads(received: Sequence[bytes], schema: pa.Schema) -> pa.Table:
     return pa.table(columns, schema.names).cast(schema)
 
 
+def _is_sent_in_steps(of_lists: pa.Schema) -> bool:
+    return pa.types.is_integer(of_lists.types[1].value_type)
+
+
+def _steps(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each value less the one before it, except at the starts of the lists."""
+    steps = np.diff(parcels.widened(values), prepend=0)
+    steps[starts] = values[starts]
+    return parcels.narrowed(steps)
+
+
 def _parcel(block: int, is_list: bool, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
     row = {"block": np.int32([block]), "is_list": [is_list], "parcel": [parcels.pack(columns)]}
     return pa.record_batch(row)

@@ -30,7 +30,7 @@ from reelward.operators.collaborative.measures import (
 from reelward.operators.joins import tiled_join
 from reelward.operators.ranking import best_first, top_k_per_group
 from reelward.operators.reshaping import stack
-from reelward.sources.workspace import materialize
+from reelward.sources.workspace import materialize, materialize_compact
 
 # The most hubs. Where signatures get compared with each other there must be few distinct ones;
 # otherwise only their width counts. The raters of any further large contexts form the crowd.
@@ -204,7 +204,7 @@ def _meetings(ratings: DataFrame, hubs: Hubs, n_skipped: int) -> DataFrame:
     if not hubs.ids:
         return ratings.select(*TARGET, "rating")
     n_larger_hubs = "size(array_compact(slice(entity_signature, 1, slot)))"
-    return materialize(
+    return materialize_compact(
         hubs.sign(ratings, "entity")
         .withColumn("slot", hubs.slot())
         .where(f"slot IS NULL OR {n_larger_hubs} >= {n_skipped}")

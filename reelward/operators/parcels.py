@@ -1,7 +1,8 @@
 """Arrays of numbers as one compressed value, for data that a shuffle copies to many tasks.
 
 In a shuffled row every number takes eight bytes, and unlike numbers lie side by side. In a *parcel*
-each array is compressed on its own, in the smallest type that holds it exactly.
+each array is compressed on its own, in the smallest type that holds it exactly: first the lowest
+byte of all its values, then the next. Fractions that repeat are stored once and then numbered.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SMALLER_TYPES = {"i": (np.int8, np.int16, np.int32), "f": (np.float16,)}
 _BYTES_AT_ONCE = 16_000_000
@@ -44,11 +46,8 @@ def widened(values: np.ndarray) -> np.ndarray:
 
 def pack(arrays: Mapping[str, np.ndarray]) -> bytes:
     """A parcel of named arrays, which are flattened and may differ in length."""
-    lists = {
-        name: pa.ListArray.from_arrays(np.int32([0, values.size]), values.ravel())
-        for name, values in arrays.items()
-    }
-    row, sink = pa.record_batch(lists), pa.BufferOutputStream()
+    row = pa.record_batch({name: _taken_apart(values.ravel()) for name, values in arrays.items()})
+    sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
         writer.write_batch(row)
@@ -58,7 +57,7 @@ def pack(arrays: Mapping[str, np.ndarray]) -> bytes:
 def unpack(parcel: bytes) -> dict[str, np.ndarray]:
     """All arrays of a parcel."""
     row = pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
-    return {name: row[name][0].values.to_numpy() for name in row.column_names}
+    return {name: _put_together(row[name][0]) for name in row.column_names}
 
 
 def joined(parcels: Iterable[bytes], name: str) -> np.ndarray:
@@ -67,7 +66,7 @@ def joined(parcels: Iterable[bytes], name: str) -> np.ndarray:
     def part(parcel: bytes) -> np.ndarray:
         field = pa.ipc.open_stream(parcel).schema.get_field_index(name)
         options = pa.ipc.IpcReadOptions(use_threads=False, included_fields=[field])
-        return pa.ipc.open_stream(parcel, options=options).read_all()[0][0].values.to_numpy()
+        return _put_together(pa.ipc.open_stream(parcel, options=options).read_all()[0][0])
 
     return np.concatenate(list(map(part, parcels)))
 
@@ -77,3 +76,22 @@ def by_address(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(narrowed(addresses), kind="stable")
     starts = np.flatnonzero(np.diff(addresses[order])) + 1
     return ((int(addresses[own[0]]), own) for own in np.split(order, starts) if len(own))
+
+
+def _taken_apart(values: np.ndarray) -> pa.StructArray:
+    """One row with the distinct values, or none of them, and a list for each byte of a value."""
+    distinct = values[:0]
+    if values.dtype == np.float64:
+        coded = pc.dictionary_encode(values.view(np.int64))
+        if 2 * len(coded.dictionary) < len(values):
+            distinct = coded.dictionary.to_numpy().view(np.float64)
+            values = narrowed(coded.indices.to_numpy())
+    parts = [distinct, *values.view(np.uint8).reshape(-1, values.itemsize).T.copy()]
+    lists = [pa.ListArray.from_arrays(np.int32([0, len(part)]), part) for part in parts]
+    return pa.StructArray.from_arrays(lists, list(map(str, range(len(lists)))))
+
+
+def _put_together(row: pa.StructScalar) -> np.ndarray:
+    distinct, *parts = (part.values.to_numpy() for part in row.values())
+    values = np.stack(parts, axis=1).ravel()
+    return distinct[values.view(f"i{len(parts)}")] if len(distinct) else values.view(distinct.dtype)

@@ -56,3 +56,24 @@ def test_small_steps_do_not_multiply_the_tasks_that_receive_a_list(spark):
     assert sorted(entity) == list(range(600))
     assert sum(n) == (np.bincount(np.arange(6_000) % 97) ** 2).sum()
     assert max(step) < 6_000 and len(set(task)) == spark.sparkContext.defaultParallelism
+
+
+def test_lists_travel_in_under_three_bytes_a_rating_and_arrive_whole():
+    random, arrived = np.random.default_rng(2), {}
+    others = [random.choice(1_000_000, 150, replace=False) for _ in range(500)]
+    others += [np.array([2**63 - 1, -(2**63), 0]), np.array([], int)]
+    ratings = [random.integers(1, 11, len(each)) / 2 for each in others]
+    lists = pa.record_batch({"context": np.arange(502), "other": others, "rating": ratings})
+    addressed = lists.append_column("blocks", [[0]] * 502)
+    (usual,), (odd,) = (shipping.send_lists([part]) for part in (addressed[:500], addressed[500:]))
+    assert usual.nbytes < 3 * 500 * 150
+
+    def note(reads, received):
+        for row in received.to_pylist():
+            arrived[row["context"]] = dict(zip(row["other"], row["rating"]))
+        return reads
+
+    reads = pa.record_batch({"entity": np.arange(502), "context": np.arange(502)})
+    sent = [usual, odd, *shipping.send_reads([reads.append_column("block", [0] * 502)])]
+    list(shipping.run_block(sent, note, reads.schema, lists.schema, 10_000))
+    assert arrived == {i: dict(zip(others[i], ratings[i])) for i in range(501)}
