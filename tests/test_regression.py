@@ -12,10 +12,12 @@ from reelward.operators.modelling.regression import Models
 from reelward.operators.modelling.selection import important_features, k_best
 from reelward.operators.modelling.trees import crown, growth
 from reelward.operators.modelling.trees.growth import grow_trees
+from reelward.operators.modelling.trees.scoring import score_trees
 from reelward.operators.modelling.trees.tables import TreeTables
+from reelward.plans.hospital import model_choice
 from reelward.sources.tables import small_table
 from reelward.sources.workspace import materialize
-from tests.support import by_key
+from tests.support import assert_same, by_key
 
 SPEC = FeatureSpec(["dose", "noise", "flat"], ["shift"], ["ward"])
 COLUMNS = (
@@ -250,3 +252,24 @@ def test_forests_that_differ_only_in_size_share_their_first_trees(continuous):
         assert predictions(among, continuous, number) == pytest.approx(expected, abs=1e-12)
         own = {cell: weight for cell, weight in among.weights().items() if cell[0] == number}
         assert own == pytest.approx(alone.weights(), rel=1e-9)
+
+
+@pytest.mark.parametrize("with_training", [False, True])
+def test_trees_vote_alike_while_growing_and_when_stored(continuous, with_training, monkeypatch):
+    trials = {n: Trial(Forest(n, 2), continuous.features, 1) for n in (2, 5)}
+    trials |= {0: Trial(SINGLE_TREE, [2], 2), 3: Trial(Forest(2), [0, 1])}
+    stored, folds = grow_trees(continuous, trials), {n: each.held_out for n, each in trials.items()}
+    monkeypatch.setattr(growth, "_WAVE_ROWS", 2_500)
+    scored = score_trees(continuous, trials, with_training)
+    rows = continuous.test_rows(folds)
+    rows = rows.union(continuous.training_rows(folds)) if with_training else rows
+    assert_same(scored.predictions, stored.predict(rows))
+    assert scored.weights() == pytest.approx(stored.weights(), rel=1e-9)
+
+
+def test_a_comparison_of_models_stores_no_trees(data, monkeypatch):
+    monkeypatch.delattr(growth, "node_lists")
+    learners = {"forest": Forest(3)}
+    on_all = model_choice.fit_on_all_features(data, learners, data.usable_folds)
+    scores = model_choice.fold_scores(data, learners, on_all).collect()
+    assert len(scores) == 16 and all(row.n_test == 100 and row.rmse > 0 for row in scores)
