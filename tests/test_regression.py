@@ -273,3 +273,11 @@ def test_a_comparison_of_models_stores_no_trees(data, monkeypatch):
     on_all = model_choice.fit_on_all_features(data, learners, data.usable_folds)
     scores = model_choice.fold_scores(data, learners, on_all).collect()
     assert len(scores) == 16 and all(row.n_test == 100 and row.rmse > 0 for row in scores)
+
+
+def test_a_search_of_settings_stores_no_trees(data, monkeypatch):
+    monkeypatch.delattr(growth, "node_lists")
+    search = model_choice.ForestSearch(None, data, [Forest(1, 1), Forest(12, 4)])
+    assert search.winner == Forest(12, 4) and 1 < search.winning_rmse < 2
+    with pytest.raises(ValueError, match="with_gaps"):
+        search.gaps()
