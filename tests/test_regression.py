@@ -14,7 +14,7 @@ from reelward.operators.modelling.trees import crown, growth
 from reelward.operators.modelling.trees.growth import grow_trees
 from reelward.operators.modelling.trees.scoring import score_trees
 from reelward.operators.modelling.trees.tables import TreeTables
-from reelward.plans.hospital import model_choice
+from reelward.plans.hospital import model_choice, stay_models
 from reelward.sources.tables import small_table
 from reelward.sources.workspace import materialize
 from tests.support import assert_same, by_key
@@ -281,3 +281,13 @@ def test_a_search_of_settings_stores_no_trees(data, monkeypatch):
     assert search.winner == Forest(12, 4) and 1 < search.winning_rmse < 2
     with pytest.raises(ValueError, match="with_gaps"):
         search.gaps()
+
+
+def test_rows_are_spread_once_for_all_waves_and_predicted_on_the_way(data, monkeypatch):
+    spread, calls = Dataset.spread, []
+    monkeypatch.setattr(Dataset, "spread", lambda *given: calls.append(1) or spread(*given))
+    monkeypatch.setattr(growth, "_WAVE_ROWS", 500)
+    monkeypatch.delattr(TreeTables, "predict")
+    rows = stay_models._predict_all(data, Trial(Forest(4), data.features, 0)).toPandas()
+    assert len(calls) == 1 and rows.prediction.count() == 400
+    assert (rows.y - rows.prediction).std() < 0.4 * rows.y.std()
