@@ -3,10 +3,14 @@
 In a shuffled row every number takes eight bytes, and unlike numbers lie side by side. In a *parcel*
 each array is compressed on its own, in the smallest type that holds it exactly: first the lowest
 byte of all its values, then the next. Fractions that repeat are stored once and then numbered.
+
+Every sender has a parcel for every receiver, so parcels multiply with the square of the data. Each
+therefore carries no more about an array than its name, type and length.
 """
 
 from __future__ import annotations
 
+import marshal
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
@@ -46,29 +50,17 @@ def widened(values: np.ndarray) -> np.ndarray:
 
 def pack(arrays: Mapping[str, np.ndarray]) -> bytes:
     """A parcel of named arrays, which are flattened and may differ in length."""
-    row = pa.record_batch({name: _taken_apart(values.ravel()) for name, values in arrays.items()})
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
-        writer.write_batch(row)
-    return sink.getvalue().to_pybytes()
+    return marshal.dumps({name: _taken_apart(values.ravel()) for name, values in arrays.items()})
 
 
 def unpack(parcel: bytes) -> dict[str, np.ndarray]:
     """All arrays of a parcel."""
-    row = pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
-    return {name: _put_together(row[name][0]) for name in row.column_names}
+    return {name: _put_together(*parts) for name, parts in marshal.loads(parcel).items()}
 
 
 def joined(parcels: Iterable[bytes], name: str) -> np.ndarray:
     """The arrays of one name from some parcels, end to end. The others stay compressed."""
-
-    def part(parcel: bytes) -> np.ndarray:
-        field = pa.ipc.open_stream(parcel).schema.get_field_index(name)
-        options = pa.ipc.IpcReadOptions(use_threads=False, included_fields=[field])
-        return _put_together(pa.ipc.open_stream(parcel, options=options).read_all()[0][0])
-
-    return np.concatenate(list(map(part, parcels)))
+    return np.concatenate([_put_together(*marshal.loads(parcel)[name]) for parcel in parcels])
 
 
 def by_address(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -78,20 +70,27 @@ def by_address(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(addresses[own[0]]), own) for own in np.split(order, starts) if len(own))
 
 
-def _taken_apart(values: np.ndarray) -> pa.StructArray:
-    """One row with the distinct values, or none of them, and a list for each byte of a value."""
+def _taken_apart(values: np.ndarray) -> tuple:
+    """The type, the distinct values or none of them, and a part for each byte of a value."""
     distinct = values[:0]
     if values.dtype == np.float64:
         coded = pc.dictionary_encode(values.view(np.int64))
         if 2 * len(coded.dictionary) < len(values):
             distinct = coded.dictionary.to_numpy().view(np.float64)
             values = narrowed(coded.indices.to_numpy())
-    parts = [distinct, *values.view(np.uint8).reshape(-1, values.itemsize).T.copy()]
-    lists = [pa.ListArray.from_arrays(np.int32([0, len(part)]), part) for part in parts]
-    return pa.StructArray.from_arrays(lists, list(map(str, range(len(lists)))))
+    parts = [distinct.view(np.uint8), *values.view(np.uint8).reshape(-1, values.itemsize).T.copy()]
+    return values.dtype.str, *map(_compressed, parts)
+
+
+def _put_together(kind: str, *parts: tuple[int, bytes]) -> np.ndarray:
+    distinct, *lines = (np.frombuffer(_expanded(*part), np.uint8) for part in parts)
+    values = np.stack(lines, axis=1).ravel().view(kind)
+    return distinct.view(np.float64)[values] if len(distinct) else values
+
+
+def _compressed(part: np.ndarray) -> tuple[int, bytes]:
+    return len(part), pa.compress(part, "zstd", asbytes=True) if len(part) else b""
 
 
-def _put_together(row: pa.StructScalar) -> np.ndarray:
-    distinct, *parts = (part.values.to_numpy() for part in row.values())
-    values = np.stack(parts, axis=1).ravel()
-    return distinct[values.view(f"i{len(parts)}")] if len(distinct) else values.view(distinct.dtype)
+def _expanded(length: int, compressed: bytes) -> bytes:
+    return pa.decompress(compressed, length, "zstd", asbytes=True) if length else b""

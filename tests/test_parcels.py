@@ -77,3 +77,12 @@ def test_lists_travel_in_under_three_bytes_a_rating_and_arrive_whole():
     sent = [usual, odd, *shipping.send_reads([reads.append_column("block", [0] * 502)])]
     list(shipping.run_block(sent, note, reads.schema, lists.schema, 10_000))
     assert arrived == {i: dict(zip(others[i], ratings[i])) for i in range(501)}
+
+
+def test_a_parcel_of_a_few_reads_is_small():
+    columns = {name: np.arange(1_000) * 1_000 for name in ("entity", "context", "target")}
+    columns |= {name: np.full(1_000, 4.5) for name in ("rating", "hub0", "hub1", "hub2")}
+    reads = pa.record_batch({**columns, "block": np.arange(1_000) % 100})
+    sent = pa.Table.from_batches(shipping.send_reads([reads]))
+    assert len(sent) == 100 and sent.nbytes < 100 * 1_500
+    assert sorted(parcels.joined(sent["parcel"].to_pylist(), "target")) == list(columns["target"])
