@@ -27,6 +27,8 @@ from reelward.sources.workspace import materialize, materialize_compact
 
 # Entities are kept together only in groups of up to this share of a block, so blocks stay even.
 _GROUP_SHARE = 1 / 16
+# One task puts lists together from about this many entries and reads.
+_ROWS_PER_GATHERING = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -72,13 +74,15 @@ class Blocks:
             f"n_left > {limits.list_readers} OR n_right > {limits.list_length} AS is_oversized",
         )
         lists = materialize(lists)
-        n_entries, work, n_oversized = lists.selectExpr(
+        self._n_reads, n_entries, work, n_oversized = lists.selectExpr(
+            "zeroifnull(sum(n_readers))",
             "zeroifnull(sum(length))",
             "zeroifnull(sum(double(length) * n_readers) FILTER (WHERE NOT is_oversized))",
             "count_if(is_oversized)",
         ).first()
         self._fields = [name for name in entries.columns if name != key]
         self._n_blocks = task_count(reads, work * len(self._fields), limits.block_values)
+        self._n_gatherings = task_count(reads, self._n_reads + n_entries, _ROWS_PER_GATHERING)
         if n_oversized or n_entries > limits.entity_work:
             group_work = max(_GROUP_SHARE * work / self._n_blocks, 1)
             self._place(lists, n_oversized > 0, limits.entity_work, group_work)
@@ -92,24 +96,22 @@ class Blocks:
         """
         key, reads = self._key, self._reads.drop(*unused)
         fields = [name for name in self._fields if name not in unused]
-        lists = (
-            self._entries.selectExpr(key, f"struct({', '.join(fields)}) AS entry", "NULL AS block")
-            .union(reads.selectExpr(key, "NULL", "block").dropna(subset=key))
-            .groupBy(key)
-            .agg(F.expr("collect_list(entry) AS list"), F.expr("collect_set(block) AS blocks"))
-            .selectExpr(key, *[f"list.{name}" for name in fields], "blocks")
-            .where("size(blocks) > 0")
-        )
+        lists = self._entries.selectExpr(key, *[f"array({name}) AS {name}" for name in fields])
+        copies = _meet(
+            reads.select(key, "block").dropna(subset=key),
+            self._entries.select(key, *fields),
+            self._n_gatherings,
+        ).mapInArrow(partial(shipping.gather_lists, names=lists.columns), shipping.PARCELS)
         run_block = partial(
             shipping.run_block,
             kernel=kernel,
             of_reads=to_arrow_schema(reads.drop("block").schema),
-            of_lists=to_arrow_schema(lists.drop("blocks").schema),
+            of_lists=to_arrow_schema(lists.schema),
             step_work=self._step_work,
         )
         return (
             reads.mapInArrow(shipping.send_reads, shipping.PARCELS)
-            .union(lists.mapInArrow(shipping.send_lists, shipping.PARCELS))
+            .union(copies)
             .repartitionById(self._n_blocks, "block")
             .mapInArrow(run_block, schema)
         )
@@ -146,3 +148,14 @@ class Blocks:
         anywhere = F.pmod(F.hash("entity"), F.lit(self._n_blocks))
         placed = reads.join(entities.drop("is_heavy"), "entity", "left")
         self._reads = materialize_compact(placed.withColumn("block", F.coalesce("block", anywhere)))
+
+
+def _meet(asking: DataFrame, answering: DataFrame, n_tasks: int) -> DataFrame:
+    """The rows of two tables as parcels, dealt to tasks by their first column."""
+
+    def sent(rows: DataFrame, is_list: bool) -> DataFrame:
+        task = F.pmod(F.xxhash64(F.col(rows.columns[0]).cast("long")), n_tasks)
+        send = partial(shipping.send_rows, is_list=is_list)
+        return rows.withColumn("task", task).mapInArrow(send, shipping.PARCELS)
+
+    return sent(asking, False).union(sent(answering, True)).repartitionById(n_tasks, "block")

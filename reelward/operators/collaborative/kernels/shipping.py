@@ -27,6 +27,40 @@ def send_reads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _parcel(block, False, {name: values[own] for name, values in columns.items()})
 
 
+def send_rows(batches: Iterable[pa.RecordBatch], is_list: bool) -> Iterator[pa.RecordBatch]:
+    """The ``PARCELS`` for rows that each name their ``task``, sorted by their first column."""
+    for rows in parcels.gathered(batches):
+        order = np.argsort(rows[0].to_numpy(), kind="stable")
+        columns = {name: rows[name].to_numpy() for name in rows.column_names}
+        columns = {name: parcels.narrowed(values)[order] for name, values in columns.items()}
+        for task, own in parcels.by_address(columns.pop("task")):
+            yield _parcel(task, is_list, {name: values[own] for name, values in columns.items()})
+
+
+def gather_lists(
+    batches: Iterable[pa.RecordBatch], names: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Put lists together from parcels of entries, and send them to each ``block`` that asks."""
+    asked, offered = _by_side(batches)
+    if not asked or not offered:
+        return
+    key, *fields = names
+    keys = parcels.widened(parcels.joined(offered, key))
+    order = np.argsort(keys)
+    keys, starts = np.unique(keys[order], return_index=True)
+    wanted, blocks = (parcels.widened(parcels.joined(asked, name)) for name in (key, "block"))
+    known = np.flatnonzero(np.isin(wanted, keys))
+    places = np.searchsorted(keys, wanted[known])
+    _, first = arrays.group_by(places * (blocks.max() + 1) + blocks[known])
+    of_entries = np.append(starts, len(order)).astype(np.int32)
+    of_copies = np.searchsorted(places[first], np.arange(len(keys) + 1)).astype(np.int32)
+    lists = {key: keys}
+    for name in fields:
+        lists[name] = pa.ListArray.from_arrays(of_entries, parcels.joined(offered, name)[order])
+    lists["blocks"] = pa.ListArray.from_arrays(of_copies, blocks[known[first]])
+    yield from send_lists([pa.record_batch(lists)])
+
+
 def send_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``PARCELS`` for rows of a key, an array per field, and the ``blocks`` that read them.
 
@@ -57,13 +91,11 @@ def run_block(
     step_work: int,
 ) -> Iterator[pa.RecordBatch]:
     """Call the kernel on a block's entities, as many at a time as read ``step_work`` entries."""
-    received: dict[bool, list[bytes]] = {False: [], True: []}
-    for batch in batches:
-        for row in batch.to_pylist():
-            received[row["is_list"]].append(row["parcel"])
-    if not received[False]:
+    asked, offered = _by_side(batches)
+    if not asked:
         return
-    reads, lists = _reads(received.pop(False), of_reads), _Lists(received.pop(True), of_lists)
+    reads, lists = _reads(asked, of_reads), _Lists(offered, of_lists)
+    del asked, offered
     places, work = lists.find(reads[of_lists.names[0]])
     entity = reads["entity"].to_numpy()
     work_before = (np.cumsum(work + 1) - work - 1)[np.searchsorted(entity, entity)]
@@ -106,6 +138,15 @@ class _Lists:
         return pa.table([self._keys[places], *lists], self._schema.names).cast(self._schema)
 
 
+def _by_side(batches: Iterable[pa.RecordBatch]) -> tuple[list[bytes], list[bytes]]:
+    """A task's parcels of reads, and those of what they read."""
+    received = [], []
+    for batch in batches:
+        for row in batch.to_pylist():
+            received[row["is_list"]].append(row["parcel"])
+    return received
+
+
 def _reads(received: Sequence[bytes], schema: pa.Schema) -> pa.Table:
     """A block's reads, sorted by entity."""
     order, columns = np.argsort(parcels.joined(received, "entity"), kind="stable"), []

@@ -86,3 +86,19 @@ def test_a_parcel_of_a_few_reads_is_small():
     sent = pa.Table.from_batches(shipping.send_reads([reads]))
     assert len(sent) == 100 and sent.nbytes < 100 * 1_500
     assert sorted(parcels.joined(sent["parcel"].to_pylist(), "target")) == list(columns["target"])
+
+
+def test_entries_reach_their_list_in_parcels_and_not_as_rows(spark, capsys):
+    columns = "id % 50 * 999 AS context", "id AS other", "if(id % 3 = 0, NULL, id / 7) AS rating"
+    entries = materialize(spark.range(600).selectExpr(*columns))
+    reads = materialize(spark.range(40, 60).selectExpr("id % 7 AS entity", "id * 999 AS context"))
+
+    def echo(reads, lists):
+        _, entry = arrays.join_entries(reads, lists, "context")
+        return pa.table({name: arrays.entries(lists, name)[entry] for name in ("other", "rating")})
+
+    found = Blocks(reads, entries, "context", Limits()).run(echo, "other long, rating double")
+    expected = [(n, n / 7 if n % 3 else np.nan) for n in range(600) if n % 50 >= 40]
+    np.testing.assert_array_equal(sorted(found.collect()), expected)
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
