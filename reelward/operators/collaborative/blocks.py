@@ -89,19 +89,27 @@ class Blocks:
         else:
             self._reads = reads.selectExpr("*", self._block_of("entity"))
 
-    def run(self, kernel: shipping.Kernel, schema: str, unused: Collection[str] = ()) -> DataFrame:
+    def run(
+        self,
+        kernel: shipping.Kernel,
+        schema: str,
+        unused: Collection[str] = (),
+        only_higher: bool = False,
+    ) -> DataFrame:
         """Call the kernel on the reads of some entities at a time, and a row of arrays per list.
 
-        The ``unused`` columns of reads and entries are not sent.
+        The ``unused`` columns of reads and entries are not sent. With ``only_higher``, neither is
+        an entry whose first field, an id, is above none of the block's entities that read it.
         """
         key, reads = self._key, self._reads.drop(*unused)
         fields = [name for name in self._fields if name not in unused]
         lists = self._entries.selectExpr(key, *[f"array({name}) AS {name}" for name in fields])
+        gather = partial(shipping.gather_lists, names=lists.columns, only_higher=only_higher)
         copies = _meet(
-            reads.select(key, "block").dropna(subset=key),
+            reads.select(key, "block", *(["entity"] if only_higher else [])).dropna(subset=key),
             self._entries.select(key, *fields),
             self._n_gatherings,
-        ).mapInArrow(partial(shipping.gather_lists, names=lists.columns), shipping.PARCELS)
+        ).mapInArrow(gather, shipping.PARCELS)
         run_block = partial(
             shipping.run_block,
             kernel=kernel,

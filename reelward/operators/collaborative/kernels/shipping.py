@@ -38,7 +38,7 @@ def send_rows(batches: Iterable[pa.RecordBatch], is_list: bool) -> Iterator[pa.R
 
 
 def gather_lists(
-    batches: Iterable[pa.RecordBatch], names: Sequence[str]
+    batches: Iterable[pa.RecordBatch], names: Sequence[str], only_higher: bool
 ) -> Iterator[pa.RecordBatch]:
     """Put lists together from parcels of entries, and send them to each ``block`` that asks."""
     asked, offered = _by_side(batches)
@@ -51,13 +51,18 @@ def gather_lists(
     wanted, blocks = (parcels.widened(parcels.joined(asked, name)) for name in (key, "block"))
     known = np.flatnonzero(np.isin(wanted, keys))
     places = np.searchsorted(keys, wanted[known])
-    _, first = arrays.group_by(places * (blocks.max() + 1) + blocks[known])
+    copy, first = arrays.group_by(places * (blocks.max() + 1) + blocks[known])
     of_entries = np.append(starts, len(order)).astype(np.int32)
     of_copies = np.searchsorted(places[first], np.arange(len(keys) + 1)).astype(np.int32)
     lists = {key: keys}
     for name in fields:
         lists[name] = pa.ListArray.from_arrays(of_entries, parcels.joined(offered, name)[order])
     lists["blocks"] = pa.ListArray.from_arrays(of_copies, blocks[known[first]])
+    if only_higher:
+        readers = parcels.joined(asked, "entity")[known]
+        floors = readers[first]
+        np.minimum.at(floors, copy, readers)
+        lists["floors"] = pa.ListArray.from_arrays(of_copies, floors)
     yield from send_lists([pa.record_batch(lists)])
 
 
@@ -65,22 +70,30 @@ def send_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``PARCELS`` for rows of a key, an array per field, and the ``blocks`` that read them.
 
     If the first field holds whole numbers, a list is sorted by it and only its steps are sent.
+    Given ``floors``, one per block, a block gets just the entries that lie above its floor there.
     """
     for lists in parcels.gathered(batches):
-        key, *names = lists.drop_columns("blocks").column_names
+        key, *names = [name for name in lists.column_names if name not in ("blocks", "floors")]
         keys, lengths = lists[key].to_numpy(), pc.list_value_length(lists[names[0]]).to_numpy()
         starts, keys = np.cumsum(lengths) - lengths, parcels.narrowed(keys)
         fields = {name: parcels.narrowed(arrays.entries(lists, name)) for name in names}
-        if _is_sent_in_steps(lists.schema):
+        if in_steps := _is_sent_in_steps(lists.schema):
             order = np.lexsort((fields[names[0]], starts.repeat(lengths)))
             fields = {name: values[order] for name, values in fields.items()}
-            fields[names[0]] = _steps(fields[names[0]], starts[lengths > 0])
+        floors = arrays.entries(lists, "floors") if "floors" in lists.column_names else None
         wanted = pc.list_parent_indices(lists["blocks"]).to_numpy()
         for block, copies in parcels.by_address(arrays.entries(lists, "blocks")):
             own = wanted[copies]
-            entries = _spans(starts[own], lengths[own])
+            entries, n_sent = _spans(starts[own], lengths[own]), lengths[own]
+            if floors is not None:
+                copy = np.arange(len(own)).repeat(n_sent)
+                is_above = fields[names[0]][entries] > floors[copies][copy]
+                entries = entries[is_above]
+                n_sent = np.bincount(copy[is_above], minlength=len(own)).astype(np.int32)
             sent = {name: values[entries] for name, values in fields.items()}
-            yield _parcel(block, True, {key: keys[own], "list length": lengths[own], **sent})
+            if in_steps:
+                sent[names[0]] = _steps(sent[names[0]], (np.cumsum(n_sent) - n_sent)[n_sent > 0])
+            yield _parcel(block, True, {key: keys[own], "list length": n_sent, **sent})
 
 
 def run_block(

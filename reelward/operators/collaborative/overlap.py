@@ -87,7 +87,7 @@ class Relations:
         measures, min_support = self._measures, self._min_support
         options = {"min_support": min_support, "only_higher": only_higher, "k": k}
         kernel = partial(related_in_block, measures=measures, **options)
-        pairs = blocks.run(kernel, pair_schema(measures))
+        pairs = blocks.run(kernel, pair_schema(measures), only_higher=only_higher)
         if heavy_reads is None:
             return pairs
         sums = _joined_sums(heavy_reads, meetings, measures)

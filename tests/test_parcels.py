@@ -102,3 +102,11 @@ def test_entries_reach_their_list_in_parcels_and_not_as_rows(spark, capsys):
     np.testing.assert_array_equal(sorted(found.collect()), expected)
     found.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_block_gets_no_entries_below_all_its_readers_if_pairs_count_once(spark):
+    entries = materialize(spark.range(400).selectExpr("id div 20 AS context", "id % 20 AS other"))
+    reads = materialize(spark.range(20).selectExpr("id AS entity", "id AS context"))
+    blocks = Blocks(reads, entries, "context", Limits())
+    found = blocks.run(lambda _, lists: lists, "context long, other array<long>", only_higher=True)
+    assert dict(found.collect()) == {n: list(range(n + 1, 20)) for n in range(19)}
