@@ -5,7 +5,9 @@ import tracemalloc
 import numpy as np
 
 from reelward.operators.modelling import boosting
-from reelward.operators.modelling.matrices import Matrix
+from reelward.operators.modelling.learners import Forest, Trial
+from reelward.operators.modelling.matrices import Batch, Matrix
+from reelward.operators.modelling.trees.crown import Grove
 from reelward.operators.modelling.trees.nodes import new_nodes
 
 ROWS = Matrix(np.zeros((0, 10_000)), np.indices((40, 10_000), np.int32)[0], n_flags=41)
@@ -30,3 +32,13 @@ def test_a_booster_predicts_a_few_rows_at_a_time():
     stump["column"][0], stump["child"][0], stump["value"] = 5, 1, [0.5, -1, 2]
     summed, peak = with_peak_bytes(lambda: boosting._summed([stump] * 100, ROWS))
     assert np.array_equal(summed, np.full(10_000, 200)) and peak < 20_000_000
+
+
+def test_rows_go_down_the_crowns_of_a_grove_in_few_bytes_a_tree():
+    nodes = new_nodes([*range(50), *np.arange(50).repeat(2)])
+    nodes["column"][:50], nodes["value"][:50], nodes["child"][:50] = 5, 0.5, range(50, 150, 2)
+    grove = Grove(0, Trial(Forest(50), range(41)), nodes, np.zeros(50, bool), 0)
+    batch = Batch(np.arange(10_000), None, None, ROWS)
+    (_, weights, places), peak = with_peak_bytes(lambda: grove.members(batch, np.arange(50)))
+    assert np.array_equal(places, np.arange(51, 150, 2).repeat(10_000)) and set(weights) == {1}
+    assert peak < 40 * len(places)
