@@ -12,7 +12,7 @@ for one row, is *heavy*. Heavy entities are left to the caller, for tiles or joi
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +29,7 @@ from reelward.sources.workspace import materialize, materialize_compact
 _GROUP_SHARE = 1 / 16
 # One task puts lists together from about this many entries and reads.
 _ROWS_PER_GATHERING = 1_500_000
+_READS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,9 @@ class Blocks:
         copies = _meet(
             reads.select(key, "block", *(["entity"] if only_higher else [])).dropna(subset=key),
             self._entries.select(key, *fields),
+            key,
             self._n_gatherings,
+            partial(shipping.send_rows, is_list=False),
         ).mapInArrow(gather, shipping.PARCELS)
         run_block = partial(
             shipping.run_block,
@@ -152,18 +155,23 @@ class Blocks:
         if not heavy.isEmpty():
             self.heavy_reads = materialize(reads.join(heavy, "entity", "left_semi"))
             reads = reads.join(heavy, "entity", "left_anti")
-        # An entity that reads no list has no row yet, and can go anywhere.
-        anywhere = F.pmod(F.hash("entity"), F.lit(self._n_blocks))
-        placed = reads.join(entities.drop("is_heavy"), "entity", "left")
-        self._reads = materialize_compact(placed.withColumn("block", F.coalesce("block", anywhere)))
-
-
-def _meet(asking: DataFrame, answering: DataFrame, n_tasks: int) -> DataFrame:
-    """The rows of two tables as parcels, dealt to tasks by their first column."""
+        n_tasks = task_count(reads, self._n_reads, _READS_PER_TASK)
+        send = partial(shipping.send_reads, address="task")
+        place = partial(
+            shipping.place_reads, of_reads=to_arrow_schema(reads.schema), n_blocks=self._n_blocks
+        )
+        self._reads = materialize_compact(
+            _meet(reads, entities.drop("is_heavy"), "entity", n_tasks, send).mapInArrow(
+                place, f"{reads.schema.toDDL()}, block int"
+            )
+        )
 
-    def sent(rows: DataFrame, is_list: bool) -> DataFrame:
-        task = F.pmod(F.xxhash64(F.col(rows.columns[0]).cast("long")), n_tasks)
-        send = partial(shipping.send_rows, is_list=is_list)
-        return rows.withColumn("task", task).mapInArrow(send, shipping.PARCELS)
 
-    return sent(asking, False).union(sent(answering, True)).repartitionById(n_tasks, "block")
+def _meet(
+    asking: DataFrame, answering: DataFrame, key: str, n_tasks: int, send_asking: Callable
+) -> DataFrame:
+    """The rows of two tables as parcels, dealt to tasks by a key that no row lacks."""
+    task = F.pmod(F.xxhash64(F.col(key).cast("long")), n_tasks)
+    sides = (asking, send_asking), (answering, partial(shipping.send_rows, is_list=True))
+    sent = [rows.withColumn("task", task).mapInArrow(way, shipping.PARCELS) for rows, way in sides]
+    return sent[0].union(sent[1]).repartitionById(n_tasks, "block")

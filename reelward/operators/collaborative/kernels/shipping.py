@@ -14,16 +14,19 @@ from reelward.operators.collaborative.kernels import arrays
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 PARCELS = "block int, is_list boolean, parcel binary"
+_ROWS_PER_BATCH = 50_000
 
 
-def send_reads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``PARCELS`` for reads that each name their ``block``."""
+def send_reads(
+    batches: Iterable[pa.RecordBatch], address: str = "block"
+) -> Iterator[pa.RecordBatch]:
+    """The ``PARCELS`` for reads that each name their block, or another ``address``."""
     for reads in parcels.gathered(batches):
         columns = {}
-        for name in reads.drop_columns("block").column_names:
+        for name in reads.drop_columns(address).column_names:
             columns[name] = parcels.narrowed(reads[name].fill_null(0).to_numpy())
             columns[f"{name} is null"] = reads[name].is_null().to_numpy().view(np.int8)
-        for block, own in parcels.by_address(reads["block"].to_numpy()):
+        for block, own in parcels.by_address(reads[address].to_numpy()):
             yield _parcel(block, False, {name: values[own] for name, values in columns.items()})
 
 
@@ -37,6 +40,23 @@ def send_rows(batches: Iterable[pa.RecordBatch], is_list: bool) -> Iterator[pa.R
             yield _parcel(task, is_list, {name: values[own] for name, values in columns.items()})
 
 
+def place_reads(
+    batches: Iterable[pa.RecordBatch], of_reads: pa.Schema, n_blocks: int
+) -> Iterator[pa.RecordBatch]:
+    """Give some entities' reads their ``block``. Those without one are dealt out in turn."""
+    asked, offered = _by_side(batches)
+    if not asked:
+        return
+    reads = _reads(asked, of_reads)
+    blocks = arrays.codes(reads["entity"].to_numpy()) % n_blocks
+    if offered:
+        placed, read = arrays.join_sorted(
+            parcels.widened(parcels.joined(offered, "entity")), reads["entity"].to_numpy()
+        )
+        blocks[read] = parcels.joined(offered, "block")[placed]
+    yield from reads.append_column("block", [blocks.astype(np.int32)]).to_batches(_ROWS_PER_BATCH)
+
+
 def gather_lists(
     batches: Iterable[pa.RecordBatch], names: Sequence[str], only_higher: bool
 ) -> Iterator[pa.RecordBatch]:

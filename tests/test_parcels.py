@@ -110,3 +110,19 @@ def test_a_block_gets_no_entries_below_all_its_readers_if_pairs_count_once(spark
     blocks = Blocks(reads, entries, "context", Limits())
     found = blocks.run(lambda _, lists: lists, "context long, other array<long>", only_higher=True)
     assert dict(found.collect()) == {n: list(range(n + 1, 20)) for n in range(19)}
+
+
+def test_reads_learn_their_block_in_parcels_and_keep_their_nulls():
+    entity = np.random.default_rng(3).integers(2_000, size=40_000)
+    reads = pa.record_batch({"entity": entity, "target": pa.array(entity, mask=entity % 2 == 0)})
+    homes = {"entity": np.arange(1_000), "block": np.arange(1_000) % 7, "task": [0] * 1_000}
+    sent = [
+        *shipping.send_reads([reads.append_column("task", entity * 0)], "task"),
+        *shipping.send_rows([pa.record_batch(homes)], is_list=True),
+    ]
+    assert sum(each.nbytes for each in sent) < 4 * len(reads)
+    placed = pa.Table.from_batches(shipping.place_reads(sent, reads.schema, 7))
+    assert placed.drop_columns("block") == pa.table(reads).sort_by("entity")
+    pairs = np.unique([placed["entity"], placed["block"]], axis=1)
+    assert list(pairs[0]) == list(range(2_000)) and list(pairs[1, :1_000]) == list(homes["block"])
+    assert set(pairs[1, 1_000:]) == set(range(7))
