@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
 from operator import eq, ne
 
 import numpy as np
@@ -18,6 +17,7 @@ from reelward.functions.columns import expressions, lookup
 from reelward.operators.joins import MAX_TASKS, task_count
 from reelward.operators.modelling.encoding import Encoder
 from reelward.operators.modelling.matrices import ENTRIES, Matrix
+from reelward.operators.parcels import narrowed, pack, unpack
 from reelward.sources.workspace import materialize
 
 # For each of some numbered fits, the fold that it does not see; None if it sees all.
@@ -126,17 +126,23 @@ class Dataset:
         worthwhile = min(n_rows // _FEWEST_ROWS_PER_TASK, cores)
         n_tasks = min(max(n_rows // _ROWS_PER_TASK, worthwhile, 2), MAX_TASKS)
 
-        def batches(rows: Iterable[Row]) -> Iterator[tuple]:
-            while some := list(islice(rows, _ROWS_PER_BATCH)):
-                *fields, positions, amounts = zip(*some)
-                entries = {
-                    "positions": pa.array(positions, pa.list_(pa.int32())),
-                    "amounts": pa.array(amounts, pa.list_(pa.float64())),
-                }
-                yield *map(np.array, fields), tuple(Matrix.of(pa.table(entries), *shape))
+        def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _ROWS_PER_BATCH):
+                    some = batch.slice(start, _ROWS_PER_BATCH)
+                    numbers, flags, _ = Matrix.of(some, *shape)
+                    fields = {name: some[name].to_numpy() for name in ("id", "fold", "y")}
+                    parcel = pack(fields | {"numbers": numbers, "flags": narrowed(flags)})
+                    yield pa.record_batch({"parcel": [parcel]})
+
+        def unpacked(row: Row) -> tuple:
+            ids, folds, y, *lines = unpack(row.parcel).values()
+            x = *(each.reshape(-1, len(ids)) for each in lines), shape[1] - shape[0]
+            return ids, folds, y, x
 
         spread = self.spread(n_tasks) if spread is None else spread
-        return spread.rdd.mapPartitions(batches)
+        # A batch enters the RDD as one value, and not as a Python object for each of its numbers.
+        return spread.mapInArrow(packed, "parcel binary").rdd.map(unpacked)
 
     def _repeated(self, held_out: HeldOut, matches: Callable[[int, int | None], bool]) -> DataFrame:
         by_fold = [

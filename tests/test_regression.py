@@ -291,3 +291,16 @@ def test_rows_are_spread_once_for_all_waves_and_predicted_on_the_way(data, monke
     rows = stay_models._predict_all(data, Trial(Forest(4), data.features, 0)).toPandas()
     assert len(calls) == 1 and rows.prediction.count() == 400
     assert (rows.y - rows.prediction).std() < 0.4 * rows.y.std()
+
+
+def test_a_batch_of_rows_reaches_python_as_one_value(data, monkeypatch):
+    to_rdd, sizes = type(data.rows).rdd.func, []
+    counting = property(lambda rows: sizes.append(rows.count()) or to_rdd(rows))
+    monkeypatch.setattr(type(data.rows), "rdd", counting)
+    ids, folds, y, matrices = zip(*data.arrays().collect())
+    assert sizes == [2]
+    order, (x, *expected) = np.argsort(np.concatenate(ids)), arrays(data)
+    numbers = np.hstack([numbers for numbers, _, _ in matrices])
+    assert np.array_equal(numbers.T[order], x[:, : data.n_numbers])
+    for found, wanted in zip((y, folds), expected):
+        assert np.concatenate(found)[order] == pytest.approx(wanted, abs=1e-6)
