@@ -277,7 +277,8 @@ def test_a_comparison_of_models_stores_no_trees(data, monkeypatch):
 
 def test_a_search_of_settings_stores_no_trees(data, monkeypatch):
     monkeypatch.delattr(growth, "node_lists")
-    search = model_choice.ForestSearch(None, data, [Forest(1, 1), Forest(12, 4)])
+    counts = replace(data, rows=data.rows.selectExpr("id", "fold", "rint(y) AS y", "x"))
+    search = model_choice.ForestSearch(None, counts, [Forest(1, 1), Forest(12, 4)])
     assert search.winner == Forest(12, 4) and 1 < search.winning_rmse < 2
     with pytest.raises(ValueError, match="with_gaps"):
         search.gaps()
